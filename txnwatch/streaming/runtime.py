@@ -1,0 +1,119 @@
+"""What the streaming jobs share: file feeds, replay, event time and a once-only sink."""
+
+from __future__ import annotations
+
+import math
+import re
+import time
+from collections.abc import Callable
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from txnwatch.functions.clock import moment, seconds_between
+from txnwatch.schema import Table
+from txnwatch.sources.database import read_table
+from txnwatch.sources.store import Changes, Store
+
+# The number of batches that a replayed table arrives in.
+REPLAY_BATCHES_SETTING = "spark.txnwatch.replayBatches"
+_DEFAULT_REPLAY_BATCHES = 3
+
+# The most files that one batch takes from a feed.
+FILES_PER_BATCH_SETTING = "spark.txnwatch.filesPerBatch"
+_DEFAULT_FILES_PER_BATCH = 1_000
+
+# Keyed tables are rewritten whole after this many batches, which keeps them quick to read.
+_BATCHES_PER_COMPACTION = 50
+
+
+def open_stream(
+    store: Store, table: Table, source: str, feed: str | None, order: str | None = None
+) -> DataFrame:
+    """`table` as a stream: from the folder of that name in `feed`, or else replayed from `source`.
+
+    A replay arrives sorted by `order`, if given; the files of a feed must then do so as well.
+    """
+    spark = store.spark
+    files_per_batch = int(spark.conf.get(FILES_PER_BATCH_SETTING, str(_DEFAULT_FILES_PER_BATCH)))
+    folder = f"{feed or store.location + '/replay'}/{table.name}"
+    if feed is None:
+        batches = int(spark.conf.get(REPLAY_BATCHES_SETTING, str(_DEFAULT_REPLAY_BATCHES)))
+        if not store.folders.exists(folder):
+            rows = read_table(spark, source, table).select(*table.columns)
+            _write_replay(store, rows, folder, order, batches)
+        files = len(store.folders.matching(f"{folder}/part-*"))
+        files_per_batch = min(files_per_batch, max(math.ceil(files / batches), 1))
+    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+def run_stream(
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    additions: Callable[[DataFrame], Changes],
+    every: str | None = None,
+    output_mode: str = "append",
+) -> None:
+    """Append `additions(batch)` to the store for each batch, in one commit named after the batch.
+
+    Spark repeats the batch during which it was stopped; if that one was committed, it is skipped.
+    """
+
+    def commit(batch: DataFrame, number: int) -> None:
+        label = f"{name}-{number}"
+        if store.has_commit(label):
+            # The batch must still be computed, because that is what saves the stream's state.
+            batch.write.format("noop").mode("append").save()
+            return
+        try:
+            changes = additions(batch.persist())
+            store.commit(append=changes, label=label)
+        finally:
+            batch.unpersist()
+        if (number + 1) % _BATCHES_PER_COMPACTION == 0:
+            for table in changes:
+                if table.upsert_key:
+                    store.compact(table)
+
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    query = (
+        stream.writeStream.foreachBatch(commit)
+        .outputMode(output_mode)
+        .option("checkpointLocation", f"{store.location}/checkpoints/{name}")
+        .trigger(**trigger)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def event_time(wall_clock: str) -> Column:
+    """A wall-clock time as the instant that watermarks need, the same in every session zone.
+
+    A watermark starts at 1970, so earlier times are moved just past it instead of being dropped.
+    """
+    seconds = seconds_between(moment(datetime(1970, 1, 1)), wall_clock)
+    return F.timestamp_seconds(F.greatest(seconds, F.lit(1)))
+
+
+def _write_replay(
+    store: Store, rows: DataFrame, folder: str, order: str | None, batches: int
+) -> None:
+    rows_per_file = max(math.ceil(rows.count() / batches), 1)
+    with store.folders.staged(folder) as staging:
+        rows = rows.orderBy(order) if order else rows
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(staging)
+        # A file stream takes files by modification time, so stamp them in the order of their rows.
+        files = sorted(store.folders.matching(f"{staging}/part-*"), key=_file_position)
+        for stamp, file in enumerate(files, start=int(time.time()) - len(files)):
+            store.folders.set_modified(file, stamp * 1_000)
+
+
+def _file_position(path: str) -> tuple[int, int]:
+    task, sequence = re.search(r"/part-(\d+)-[^/]*-c(\d+)\.[^/]*$", path).groups()
+    return int(task), int(sequence)
