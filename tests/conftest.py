@@ -80,3 +80,8 @@ def handmade_source(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_source(tmp_path_factory) -> str:
     return write_source(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["typical_source", "awkward_source"])
+def source(request) -> str:
+    return request.getfixturevalue(request.param)
