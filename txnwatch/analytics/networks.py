@@ -60,7 +60,7 @@ def risk_propagation(transactions: DataFrame, steps: int = 10, own_weight: float
         customers = links.join(materialize(accounts.drop("own_rate")), "account_id")
         merchants = customers.groupBy("merchant_key").agg(mean_risk.alias("risk"))
         accounts = (
-            join_aggregate(links, merchants, "merchant_key")
+            links.join(materialize(merchants), "merchant_key")
             .groupBy("account_id")
             .agg(own_rate.alias("own_rate"), blended.alias("risk"))
         )

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.analytics.detectors import TXN_SUMMARY, by_account
-from txnwatch.analytics.rules import DEFAULT_RULES, Rules
-from txnwatch.functions.spread import mean_and_stddev, outlier_threshold
+from txnwatch.analytics.rules import DEFAULT_RULES, Rules, amount_profiles
+from txnwatch.functions.spread import may_stand_out, mean_and_stddev, outlier_threshold
 from txnwatch.operators.joins import join_aggregate
 from txnwatch.operators.quantiles import median, ranked, value_counts
 from txnwatch.operators.slices import Slices
@@ -28,11 +29,16 @@ def prior_history_outliers(
 ) -> DataFrame:
     """Transactions that were high-value judged by the account's strictly earlier ones alone."""
     rows = with_earlier_totals(by_account(transactions.select(*TXN_SUMMARY)), **_moments())
-    return _above_threshold(rows.where(F.col("txns") >= min_history), rules).select(
-        *TXN_SUMMARY,
-        F.col("txns").alias("prior_txns"),
-        F.col("mean").alias("prior_mean"),
-        "threshold",
+    mean, stddev = mean_and_stddev(*map(F.col, _moments()))
+    return (
+        rows.where((F.col("txns") >= min_history) & _may_stand_out(rules))
+        .select(
+            *TXN_SUMMARY,
+            F.col("txns").alias("prior_txns"),
+            mean.alias("prior_mean"),
+            outlier_threshold(mean, stddev, rules.sigmas).alias("threshold"),
+        )
+        .where("amount > threshold")
     )
 
 
@@ -67,69 +73,71 @@ def clipped_outliers(
     """What the high-value rule removes when it is repeated on the rest until nothing stands out.
 
     The repeats never touch the table. What remains is always an account's smallest amounts, so
-    running sums in order of amount give every threshold that could arise, and each removal lowers
-    the threshold. A transaction therefore goes exactly if it, and every larger one, is above the
-    threshold of the amounts up to itself.
+    running sums in order of amount give every threshold that could arise. And as each removal
+    lowers the threshold, only the few rows that stand out from the amounts up to their own can go.
     """
     amounts = transactions.select("txn_id", "account_id", "amount")
     by_amount = Slices(amounts, "account_id", ("amount", "txn_id"))
-    summed = by_amount.with_running_sums(amounts, **_moments())
-    exceeding = materialize(
-        _above_threshold(summed, rules).select(*amounts.columns, "txns", "threshold")
-    )
-    # Counted from the top, a row has the same place among these as among all only if none is
-    # missing above it.
-    sizes = transactions.groupBy("account_id").agg(F.count("*").alias("all_txns"))
-    ranked = by_amount.lookup(by_amount.with_rank(exceeding, F.lit(1)), sizes)
-    removed = materialize(
-        ranked.withColumn("place", F.col("all_txns") - F.col("txns"))
-        .where(F.col("place") == F.col("last_rank") - F.col("rank"))
-        .select(*amounts.columns, "place", "threshold")
+    without_own = (F.col(name) - term for name, term in _moments().items())
+    candidates = materialize(
+        by_amount.with_running_sums(amounts, **_moments())
+        .where(_may_stand_out(rules))
+        .select(
+            *amounts.columns,
+            F.floor(F.col("txns") / chunk_rows).alias("chunk"),
+            outlier_threshold(*mean_and_stddev(*without_own), rules.sigmas).alias("lowered"),
+        )
     )
+    first = amount_profiles(transactions, rules).select("account_id", F.array("threshold"))
+    applied = _thresholds_in_turn(candidates, first.toDF("account_id", "thresholds"))
     survived = F.size(F.filter("thresholds", lambda threshold: threshold >= F.col("amount")))
     return (
-        removed.join(_thresholds_in_turn(removed, chunk_rows), "account_id")
+        candidates.join(applied, "account_id")
+        .where(F.col("amount") > F.element_at("thresholds", -1))
         .withColumn("round_no", survived + 1)
         .withColumn("threshold", F.element_at("thresholds", F.col("round_no")))
         .select(*amounts.columns, "round_no", "threshold")
     )
 
 
-def _thresholds_in_turn(removed: DataFrame, chunk_rows: int) -> DataFrame:
-    """Per account, the thresholds that were really applied, highest first.
+def _thresholds_in_turn(candidates: DataFrame, chains: DataFrame) -> DataFrame:
+    """Extend each account's `thresholds` by those that come to be applied after them.
 
-    The largest amount that survives one threshold brings the next. Each pass follows that chain
-    through one chunk per account and skips the chunks that a threshold covers whole.
+    A candidate's `lowered` is the threshold once it and all larger amounts are gone. Each pass
+    walks down one chunk of candidates per account, skipping the chunks that are gone already.
     """
-    entries = F.sort_array(F.collect_list(F.struct("place", "amount", "threshold")))
-    chunks = (
-        removed.groupBy("account_id", F.floor(F.col("place") / chunk_rows).alias("chunk"))
-        .agg(entries.alias("entries"), F.min("amount").alias("smallest"))
-        .withColumn("thresholds", F.array(F.lit(float("inf"))))
-    )
-
-    def follow(thresholds: Column, entry: Column) -> Column:
-        survives = entry["amount"] <= F.element_at(thresholds, -1)
-        return F.when(survives, F.array_append(thresholds, entry["threshold"])).otherwise(thresholds)
-
-    uncovered = F.col("smallest") <= F.element_at("thresholds", -1)
-    settled = None
+    entries = F.sort_array(F.collect_list(F.struct("amount", "txn_id", "lowered")), asc=False)
+    chunks = candidates.groupBy("account_id", "chunk").agg(entries.alias("entries"))
+    lowest, current = F.element_at("entries", -1), F.element_at("thresholds", -1)
+    gone = lowest["amount"] > current
+    start = F.struct("thresholds", F.coalesce("lowered", current).alias("lowered"))
+    settled = []
     while True:
         chains = materialize(
-            chunks.withColumn("thresholds", F.aggregate("entries", F.col("thresholds"), follow))
-            .groupBy("account_id")
+            chunks.join(chains, "account_id")
+            .groupBy("account_id", "thresholds")
             .agg(
-                F.min_by("thresholds", "chunk").alias("thresholds"),
-                F.min("smallest").alias("smallest"),
+                F.min_by(lowest["lowered"], F.when(gone, F.col("chunk"))).alias("lowered"),
+                F.max_by("entries", F.when(~gone, F.col("chunk"))).alias("entries"),
+                F.count_if(~gone).alias("chunks_left"),
             )
+            .withColumn("walked", F.aggregate("entries", start, _step_down)["thresholds"])
+            .withColumn("thresholds", F.coalesce("walked", "thresholds"))
+            .select("account_id", "thresholds", ((F.col("chunks_left") > 1) & gone).alias("more"))
         )
-        done, unfinished = chains.where(~uncovered), chains.where(uncovered).drop("smallest")
-        settled = done if settled is None else settled.unionByName(done)
-        if unfinished.isEmpty():
-            applied = F.slice("thresholds", 2, F.size("thresholds"))
-            return settled.select("account_id", applied.alias("thresholds"))
-        chunks = chunks.drop("thresholds").join(unfinished, "account_id").where(uncovered)
-        chunks = materialize(chunks)
+        settled.append(chains.where("NOT more"))
+        chains = chains.where("more").drop("more")
+        if chains.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+
+
+def _step_down(chain: Column, entry: Column) -> Column:
+    """Remove one more candidate if it is due, starting a new repeat if the current one kept it."""
+    thresholds, lowered = chain["thresholds"], chain["lowered"]
+    was_kept = entry["amount"] <= F.element_at(thresholds, -1)
+    extended = F.when(was_kept, F.array_append(thresholds, lowered)).otherwise(thresholds)
+    removed = F.struct(extended.alias("thresholds"), entry["lowered"].alias("lowered"))
+    return F.when(entry["amount"] > lowered, removed).otherwise(chain)
 
 
 def _moments() -> dict[str, Column]:
@@ -137,12 +145,5 @@ def _moments() -> dict[str, Column]:
     return {"txns": F.lit(1), "total": amount, "squares": amount * amount}
 
 
-def _above_threshold(rows: DataFrame, rules: Rules) -> DataFrame:
-    """The rows whose amount exceeds the threshold of the `_moments` that they carry."""
-    amount, count, total = F.col("amount"), F.col("txns"), F.col("total")
-    mean, stddev = mean_and_stddev(count, total, F.col("squares"))
-    return (
-        rows.where(amount * count > total)
-        .withColumns({"mean": mean, "threshold": outlier_threshold(mean, stddev, rules.sigmas)})
-        .where(amount > F.col("threshold"))
-    )
+def _may_stand_out(rules: Rules) -> Column:
+    return may_stand_out(F.col("amount"), *map(F.col, _moments()), rules.sigmas)

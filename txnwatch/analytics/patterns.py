@@ -17,7 +17,7 @@ from txnwatch.analytics.rules import (
 )
 from txnwatch.functions.clock import SECONDS_PER_DAY, period_number, seconds_between, shifted
 from txnwatch.functions.figures import flagged_count, is_flagged, money_total
-from txnwatch.functions.text import has_merchant, merchant_key, reads_as, same_text
+from txnwatch.functions.text import has_merchant, is_txn_type, merchant_key, same_text
 from txnwatch.operators.slices import Slices
 from txnwatch.operators.timelines import (
     Span,
@@ -28,6 +28,7 @@ from txnwatch.operators.timelines import (
     with_trailing_totals,
 )
 from txnwatch.schema import MONEY_TOTAL
+from txnwatch.sources.scratch import materialize
 
 OUTFLOW_TYPES = ("Transfer", "Withdrawal", "ATM")
 
@@ -136,7 +137,7 @@ def split_transfers(
 ) -> DataFrame:
     """Account-days on which several transfers, each under the large amount, add up to it."""
     amount = F.col("amount")
-    is_piece = (amount > 0) & (amount < rules.large_amount) & reads_as("txn_type", "Transfer")
+    is_piece = (amount > 0) & (amount < rules.large_amount) & is_txn_type("Transfer")
     return (
         transactions.where(is_piece)
         .groupBy("account_id", F.to_date("txn_date").alias("txn_day"))
@@ -157,10 +158,10 @@ def pass_through_funds(
 ) -> DataFrame:
     """Large deposits of which at least `min_percent` leaves the account again soon after."""
     amount = F.col("amount")
-    deposits = transactions.where((amount >= rules.large_amount) & reads_as("txn_type", "Deposit"))
-    outflows = transactions.where((amount > 0) & reads_as("txn_type", *OUTFLOW_TYPES))
+    deposits = transactions.where((amount >= rules.large_amount) & is_txn_type("Deposit"))
+    outflows = transactions.where((amount > 0) & is_txn_type(*OUTFLOW_TYPES))
     followed = with_span_totals(
-        by_account(deposits.select(*TXN_SUMMARY)),
+        by_account(materialize(deposits.select(*TXN_SUMMARY))),
         by_account(outflows),
         {"after": Span.after(within)},
         txns=F.lit(1),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from txnwatch.functions.clock import seconds_between
 from txnwatch.functions.spread import outlier_threshold
-from txnwatch.functions.text import reads_as, same_text
+from txnwatch.functions.text import is_txn_type, same_text
 from txnwatch.operators.slices import Slices
 from txnwatch.schema import HIGH_VALUE, LATE_NIGHT, OUT_OF_STATE, RAPID, ROUND_AMOUNT
 
@@ -51,7 +51,7 @@ class Rules:
 
     def is_late_night_transfer(self) -> Column:
         large = F.col("amount") >= self.large_amount
-        return large & self.is_night() & reads_as("txn_type", "Transfer")
+        return large & self.is_night() & is_txn_type("Transfer")
 
     def is_round_amount(self) -> Column:
         amount, whole = F.col("amount"), F.col("amount").cast("bigint")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from txnwatch.schema import MOMENT
 
+EPOCH = datetime(1970, 1, 1)
 SECONDS_PER_DAY = 86_400
 
 
@@ -35,6 +36,14 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (_column(end) - _column(start)).cast("bigint")
 
 
+def microseconds(time: str) -> Column:
+    """`time` as a plain number: the microseconds since 1970 on its own clock."""
+    elapsed = F.col(time) - moment(EPOCH)
+    seconds = elapsed.cast("bigint")
+    fraction = elapsed - seconds.cast("interval second")
+    return seconds * 1_000_000 + (fraction * 1_000_000).cast("bigint")
+
+
 def seconds_since_midnight(time: str) -> Column:
     return seconds_between(F.to_date(time).cast(MOMENT), time)
 

@@ -31,3 +31,16 @@ def mean_and_stddev(count: Column, total: Column, squares: Column) -> tuple[Colu
     offset = F.try_divide(excess.cast("double"), count)
     variance = F.try_divide(centred_squares.cast("double"), count) - F.pow(offset, 2)
     return centre.cast("double") + offset, F.sqrt(F.greatest(variance, F.lit(0.0)))
+
+
+def may_stand_out(
+    value: Column, count: Column, total: Column, squares: Column, sigmas: float
+) -> Column:
+    """A quick floating-point test that every value above the exact threshold passes.
+
+    It spares most rows the exact arithmetic. The margins dwarf any rounding error.
+    """
+    value, mean = value.cast("double"), total.cast("double") / count
+    distance = value - mean + F.abs(value) * 1e-9 + 1e-3
+    least_variance = squares.cast("double") / count * (1 - 1e-9) - F.pow(mean, 2)
+    return (distance > 0) & (F.pow(distance, 2) >= sigmas**2 * least_variance)

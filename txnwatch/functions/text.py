@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from txnwatch.schema import TXN_TYPES
+
 CURRENCY_SIGN = "₹"
 
 
@@ -23,6 +25,15 @@ def reads_as(column: str, *spellings: str) -> Column:
     return loose(column).isin(*spellings)
 
 
+def is_txn_type(*txn_types: str) -> Column:
+    """Whether a transaction is loosely of one of these usual types.
+
+    The collation is needed only for the few rows that aren't spelled in the usual way.
+    """
+    usual = F.col("txn_type").isin(*TXN_TYPES)
+    return F.col("txn_type").isin(*txn_types) | (~usual & reads_as("txn_type", *txn_types))
+
+
 def has_merchant() -> Column:
     """Whether a transaction names a merchant: one that is neither null nor only spaces."""
     return F.trim("merchant") != ""

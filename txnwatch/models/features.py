@@ -19,7 +19,7 @@ from txnwatch.analytics.rules import (
     is_away,
     seconds_since_previous,
 )
-from txnwatch.functions.text import reads_as
+from txnwatch.functions.text import is_txn_type
 from txnwatch.schema import TXN_TYPES
 
 # Where levels begin: seconds of pause, size of the amount, and the natural logarithm of its ratio
@@ -54,7 +54,7 @@ def transaction_features(transactions: DataFrame, accounts: DataFrame) -> DataFr
     rows = histories.lookup(rows, home_cities(accounts))
 
     usual = F.try_divide(F.col("log_total") - F.col("log_amount"), F.col("seen") - 1)
-    kinds = (F.when(reads_as("txn_type", kind), i) for i, kind in enumerate(TXN_TYPES, 1))
+    kinds = (F.when(is_txn_type(kind), i) for i, kind in enumerate(TXN_TYPES, 1))
     features = {
         "away": is_away().eqNullSafe(True),
         "night": DEFAULT_RULES.is_night(),

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnwatch.operators.joins import join_aggregate
 from txnwatch.schema import MONEY, Field, Table
 
 VALID = "loaded"
@@ -33,8 +33,8 @@ def with_status(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame
     columns, reasons = rows.columns, [value_fault(table)]
     for field in _foreign_keys(table):
         found = f"_found_{field.name}"
-        known = parents[field.parent].select(F.col(field.parent.key).alias(found))
-        rows = rows.join(known, F.col(field.name) == F.col(found), "left")
+        known = _known_keys(field, parents).join(rows, field.name, "left_semi")
+        rows = join_aggregate(rows, known.withColumn(found, F.lit(True)), field.name, "left")
         reasons.append(F.when(F.col(found).isNull(), f"unknown_{field.parent.row_name}"))
     return rows.select(*columns, F.coalesce(*reasons, F.lit(VALID)).alias("status"))
 
@@ -47,20 +47,17 @@ def violations(
     `key` is the column that should identify `rows`. A row counts under each constraint it breaches.
     """
     checks = _value_checks((Field(key, "bigint"), *table.details))
-    counts = [_tally(column, name, F.count_if(breached)) for column, name, breached in checks]
-    tallies = [rows.agg(F.array(*counts).alias("tallies"))]
-
-    repeats = _tally(key, "primary_key", F.count(key) - F.count_distinct(key))
-    tallies.append(rows.agg(F.array(repeats).alias("tallies")))
-
+    counts = [(column, name, F.count_if(breached)) for column, name, breached in checks]
+    distinct_keys = rows.agg(F.count_distinct(key)).scalar()
+    counts.append((key, "primary_key", F.count(key) - distinct_keys))
     for field in _foreign_keys(table):
-        known = parents[field.parent].select(F.col(field.parent.key).alias(field.name))
-        named = rows.where(F.col(field.name).isNotNull()).groupBy(field.name).count()
-        orphans = _tally(field.name, "foreign_key", F.coalesce(F.sum("count"), F.lit(0)))
-        unknown = named.join(known, field.name, "left_anti")
-        tallies.append(unknown.agg(F.array(orphans).alias("tallies")))
-
-    return reduce(DataFrame.unionByName, tallies).select(F.inline("tallies"))
+        # Counting the matches lets Spark build the join from whichever side is the smaller.
+        named = rows.groupBy(field.name).count()
+        matched = named.join(_known_keys(field, parents), field.name).distinct()
+        with_parent = matched.agg(F.zeroifnull(F.sum("count"))).scalar()
+        counts.append((field.name, "foreign_key", F.count(field.name) - with_parent))
+    tallies = F.array(*(_tally(*count) for count in counts))
+    return rows.agg(tallies.alias("tallies")).select(F.inline("tallies"))
 
 
 def _value_checks(fields: tuple[Field, ...]) -> Iterator[tuple[str, str, Column]]:
@@ -74,6 +71,10 @@ def _value_checks(fields: tuple[Field, ...]) -> Iterator[tuple[str, str, Column]
             yield field.name, "decimal_range", value.isNotNull() & value.try_cast(MONEY).isNull()
 
 
+def _known_keys(field: Field, parents: Mapping[Table, DataFrame]) -> DataFrame:
+    return parents[field.parent].select(F.col(field.parent.key).alias(field.name))
+
+
 def _foreign_keys(table: Table) -> list[Field]:
     return [field for field in table.fields if field.parent]
 

@@ -7,7 +7,7 @@ space, which keeps the lineage short and survives lost executors.
 
 from __future__ import annotations
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,19 +41,20 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     shared = memberships.groupBy("group").count().where("count > 1").select("group")
     memberships = materialize(join_aggregate(memberships, shared, "group", "left_semi"))
     start = sources.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    reached = frontier = materialize(start)
-    for hops in count(1):
-        if frontier.isEmpty():
-            return reached
-        groups = memberships.join(frontier, "node").groupBy("group")
-        nearest = groups.agg(F.min("source").alias("source"))
-        found = join_aggregate(memberships, nearest, "group").select(
-            "node", F.lit(hops).alias("hops"), "source"
+    levels = [materialize(start)]
+    while not levels[-1].isEmpty():
+        hops = F.lit(len(levels)).alias("hops")
+        entered = memberships.join(levels[-1], "node")
+        groups = materialize(entered.groupBy("group").agg(F.min("source").alias("source")))
+        found = memberships.join(groups, "group").select("node", hops, "source")
+        # Links go both ways, so a node that was reached before lies in one of the last two levels.
+        nearest = (
+            reduce(DataFrame.unionByName, levels[-2:], found)
+            .groupBy("node")
+            .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
         )
-        best = F.min(F.struct("hops", "source")).alias("best")
-        reached = reached.unionByName(found).groupBy("node").agg(best).select("node", "best.*")
-        reached = materialize(reached)
-        frontier = reached.where(F.col("hops") == hops)
+        levels.append(materialize(nearest.where(F.col("hops") == len(levels))))
+    return reduce(DataFrame.unionByName, levels)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.functions.draws import DEFAULT_SEED, Draws
-from txnwatch.operators.slices import SLICE, Slices
+from txnwatch.operators.cuts import SLICE
+from txnwatch.operators.slices import Slices
 
 # Each pass of the search for a sample's last draw settles this many of its 64 bits.
 _BITS_PER_PASS = 10

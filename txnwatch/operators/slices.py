@@ -1,44 +1,20 @@
 """Ordered windows that don't put a busy key into one task.
 
-`Window.partitionBy(key)` sorts all of a key's rows in a single task. Here a small sample picks cut
-points inside the keys that are too large for that, and the windows are partitioned by key and
-slice. The cuts follow the data, so they also split a key whose rows share one day or one instant.
-What crosses a cut is restored exactly: the sample decides how work is spread, never a result.
+`Window.partitionBy(key)` sorts all of a key's rows in a single task. Here the keys that are too
+large for that are cut into slices, the windows run per slice, and what crosses a cut is restored
+exactly. The sample behind the cuts decides how the work is spread, never a result.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-SLICE = "_slice"
+from txnwatch.operators.cuts import SLICE, Cuts
 
-# Rows per slice. Unless it is set, the rows are counted and shared among the shuffle partitions.
-SLICE_ROWS_SETTING = "spark.txnwatch.sliceRows"
-
-# Bounds the sample, the cut points and the broadcast table of per-slice totals.
-MAX_CUTS = 16_383
-
-_MIN_SLICE_ROWS = 1_000
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 8
-
-
-@dataclass(frozen=True)
-class _Measure:
-    """An aggregate over a key's rows up to the current one, or over all of them if `whole`."""
-
-    value: Column
-    aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
-    whole: bool = False
+_START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 class Slices:
@@ -51,27 +27,17 @@ class Slices:
     def __init__(self, rows: DataFrame, key: str, order: Sequence[str]):
         self.key = key
         self.order = tuple(order)
-        positions = rows.select(key, *order)
-        self._position_type = positions.schema
-        self._cuts = _sample_cuts(positions)
-
-    @property
-    def window(self) -> WindowSpec:
-        """The rows of one slice, in order."""
-        return Window.partitionBy(self.key, SLICE).orderBy(*self.order)
-
-    def is_cut(self) -> Column:
-        """Whether a row's key is spread over several slices."""
-        keys = sorted({cut[0] for cut in self._cuts})
-        key_type = self._position_type[0].dataType
-        return F.col(self.key).isin([F.lit(key).cast(key_type) for key in keys])
+        self.cuts = Cuts(rows.select(key, *order))
+        self.window = Window.partitionBy(key, SLICE).orderBy(*order)
+        self._across = Window.partitionBy(key).orderBy(SLICE)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the slice number, which rises along the order. A cut is its slice's last row."""
-        if SLICE in rows.columns:
-            return rows
-        position = F.struct(self.key, *self.order)
-        return self._count_cuts(rows, SLICE, lambda cut: cut < position)
+        return rows if SLICE in rows.columns else self.cuts.assign(rows)
+
+    def lookup(self, rows: DataFrame, per_key: DataFrame) -> DataFrame:
+        """Left-join a table with one row per key, copying that row to each of the key's slices."""
+        spread = per_key.withColumn(SLICE, F.explode(self.cuts.slices_of_key()))
+        return self.assign(rows).join(spread, [self.key, SLICE], "left")
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add `prev_<column>` from the key's previous row; null on its first.
@@ -81,9 +47,9 @@ class Slices:
         """
         lagged = {f"prev_{column}": F.lag(column).over(self.window) for column in columns}
         rows = self.assign(rows)
-        if not self._cuts:
+        if not self.cuts:
             return rows.withColumns(lagged)
-        ends_slice = F.get(self._literal(self._cuts), SLICE) == F.struct(self.key, *self.order)
+        ends_slice = self.cuts.agrees_with(F.col(SLICE), *self.order)
         copies = F.when(ends_slice, F.lit([0, 1])).otherwise(F.lit([0]))
         return (
             rows.withColumn("_lent", F.explode(copies))
@@ -95,116 +61,95 @@ class Slices:
 
     def with_running_sums(self, rows: DataFrame, **terms: Column) -> DataFrame:
         """Add each term's sum over the key's rows up to and including the current one."""
-        measures = {name: _Measure(term, F.sum, _add) for name, term in terms.items()}
-        return self._with_measures(rows, measures)
+        rows = self.assign(rows)
+        sums = {name: F.sum(term) for name, term in terms.items()}
+        local = rows.withColumns(_over(sums, self.window.rowsBetween(_START, 0)))
+        earlier = _over({name: F.sum(name) for name in sums}, self._across.rowsBetween(_START, -1))
+        return self._add_carried(local, rows, sums, earlier)
 
-    def with_running_max(self, rows: DataFrame, **values: Column) -> DataFrame:
-        """Add each value's maximum over the key's rows up to and including the current one."""
-        measures = {name: _Measure(value, F.max, F.greatest) for name, value in values.items()}
-        return self._with_measures(rows, measures)
+    def with_sums_by_value(self, rows: DataFrame, ties: bool, **terms: Column) -> DataFrame:
+        """Add each term's sum over the key's rows that are lower in the first order column.
+
+        That column must be integral. With `ties`, the rows that are equal in it count as well.
+        """
+        rows, value = self._split_at_ties(rows), self.order[0]
+        sums = {name: F.sum(term) for name, term in terms.items()}
+        in_slice = Window.partitionBy(self.key, SLICE).orderBy(value)
+        local = rows.withColumns(_over(sums, in_slice.rangeBetween(_START, 0 if ties else -1)))
+        across = Window.partitionBy(self.key).orderBy(value).rangeBetween(_START, 0 if ties else -1)
+        others = {name: F.sum(name).over(across) - (F.col(name) if ties else 0) for name in sums}
+        return self._add_carried(local, rows, {**sums, value: F.min(value)}, others)
 
     def with_rank(self, rows: DataFrame, weight: Column) -> DataFrame:
         """Add `rank`, the running sum of `weight`, and `last_rank`, its sum over the whole key."""
-        measures = {
-            "rank": _Measure(weight, F.sum, _add),
-            "last_rank": _Measure(weight, F.sum, _add, whole=True),
+        rows, total = self.assign(rows), F.sum(weight)
+        local = {
+            "rank": total.over(self.window.rowsBetween(_START, 0)),
+            "last_rank": total.over(self.window.rowsBetween(_START, _END)),
         }
-        return self._with_measures(rows, measures)
-
-    def lookup(self, rows: DataFrame, per_key: DataFrame) -> DataFrame:
-        """Left-join a table with one row per key, copying that row to each of the key's slices."""
-        key = F.col(self.key)
-        spread = self._count_cuts(per_key, "_first", lambda cut: cut[self.key] < key)
-        spread = self._count_cuts(spread, "_last", lambda cut: cut[self.key] <= key)
-        each_slice = F.explode(F.sequence("_first", "_last")).alias(SLICE)
-        spread = spread.select(*per_key.columns, each_slice)
-        return self.assign(rows).join(spread, [self.key, SLICE], "left")
-
-    def _with_measures(self, rows: DataFrame, measures: dict[str, _Measure]) -> DataFrame:
-        def frame(window: WindowSpec, measure: _Measure, end: int) -> WindowSpec:
-            last = Window.unboundedFollowing if measure.whole else end
-            return window.rowsBetween(Window.unboundedPreceding, last)
+        others = {
+            "rank": F.sum("own").over(self._across.rowsBetween(_START, -1)),
+            "last_rank": F.sum("own").over(self._across.rowsBetween(_START, _END)) - F.col("own"),
+        }
+        return self._add_carried(rows.withColumns(local), rows, {"own": total}, others)
 
-        rows = self.assign(rows)
-        local = rows.withColumns(
-            {n: m.aggregate(m.value).over(frame(self.window, m, 0)) for n, m in measures.items()}
-        )
-        if not self._cuts:
+    def with_running_max(self, rows: DataFrame, column: str) -> DataFrame:
+        """Replace `column` by its maximum over the key's rows up to and including the current."""
+        rows, largest = self.assign(rows), F.max(column)
+        local = rows.withColumn(column, largest.over(self.window.rowsBetween(_START, 0)))
+        if not self.cuts:
             return local
-
-        # One row per slice of a cut key, so at most 2 * MAX_CUTS.
-        per_slice = (
-            rows.where(self.is_cut())
+        earlier = {"_earlier": largest.over(self._across.rowsBetween(_START, -1))}
+        joined = self._join_carried(local, rows, {column: largest}, earlier)
+        return joined.withColumn(column, F.greatest(column, "_earlier")).drop("_earlier")
+
+    def _add_carried(
+        self,
+        local: DataFrame,
+        rows: DataFrame,
+        per_slice: Mapping[str, Column],
+        carried: Mapping[str, Column],
+    ) -> DataFrame:
+        """Add to each named sum within a slice what the key's other slices contribute."""
+        if not self.cuts:
+            return local
+        renamed = {f"_carried_{name}": value for name, value in carried.items()}
+        types = dict(local.dtypes)
+        totals = {
+            name: F.coalesce(F.col(name) + F.col(other), name, other).cast(types[name])
+            for name, other in zip(carried, renamed)
+        }
+        joined = self._join_carried(local, rows, per_slice, renamed)
+        return joined.withColumns(totals).drop(*renamed)
+
+    def _join_carried(
+        self,
+        local: DataFrame,
+        rows: DataFrame,
+        per_slice: Mapping[str, Column],
+        carried: Mapping[str, Column],
+    ) -> DataFrame:
+        # Only the slices of cut keys have a row, so the broadcast holds at most 2 * MAX_CUTS.
+        summaries = (
+            rows.where(self.cuts.is_cut())
             .groupBy(self.key, SLICE)
-            .agg(*(m.aggregate(m.value).alias(n) for n, m in measures.items()))
+            .agg(*(value.alias(name) for name, value in per_slice.items()))
+            .select(self.key, SLICE, *(value.alias(name) for name, value in carried.items()))
         )
-        by_slice = Window.partitionBy(self.key).orderBy(SLICE)
-        others = (m.aggregate(n).over(frame(by_slice, m, -1)).alias(n) for n, m in measures.items())
-        carried = per_slice.select(self.key, SLICE, F.struct(*others).alias("_carried"))
-        combined = {
-            n: (F.coalesce if m.whole else m.combine)(F.col("_carried")[n], F.col(n))
-            for n, m in measures.items()
-        }
-        return (
-            local.join(F.broadcast(carried), [self.key, SLICE], "left")
-            .withColumns({n: value.cast(local.schema[n].dataType) for n, value in combined.items()})
-            .drop("_carried")
+        return local.join(F.broadcast(summaries), [self.key, SLICE], "left")
+
+    def _split_at_ties(self, rows: DataFrame) -> DataFrame:
+        """Give the rows that tie with a cut slices of their own, so no other slice shares a value."""
+        rows, number, value = self.cuts.assign(rows), F.col(SLICE), self.order[0]
+        if not self.cuts:
+            return rows
+        part = (
+            F.when(self.cuts.agrees_with(number - 1, value), 0)
+            .when(self.cuts.agrees_with(number, value), 2)
+            .otherwise(1)
         )
+        return rows.withColumn(SLICE, number * 3 + part)
 
-    def _count_cuts(
-        self, rows: DataFrame, name: str, is_before: Callable[[Column], Column]
-    ) -> DataFrame:
-        """Add the number of leading cuts for which `is_before` holds, by binary search.
 
-        Each step is a projection of its own, which keeps the search in generated code.
-        """
-        rows = rows.withColumn(name, F.lit(0))
-        for level in reversed(range(len(self._cuts).bit_length())):
-            midpoints = self._literal(self._cuts[2**level - 1 :: 2 ** (level + 1)])
-            upper_half = F.when(is_before(F.get(midpoints, name)), 1).otherwise(0)
-            rows = rows.withColumn(name, F.col(name) * 2 + upper_half)
-        return rows
-
-    def _literal(self, cuts: list[tuple[str, ...]]) -> Column:
-        names = self._position_type.names
-        as_text = ArrayType(StructType([StructField(name, StringType()) for name in names]))
-        document = F.lit(json.dumps([dict(zip(names, cut)) for cut in cuts]))
-        return F.from_json(document, as_text).cast(ArrayType(self._position_type.toNullable()))
-
-
-def _add(carried: Column, local: Column) -> Column:
-    return F.coalesce(carried + local, carried, local)
-
-
-def _sample_cuts(positions: DataFrame) -> list[tuple[str, ...]]:
-    """Evenly spaced positions, in order and as text, inside the keys that exceed two slices."""
-    slice_rows = _slice_rows(positions)
-    if slice_rows is None:
-        return []
-    step = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = (
-        positions.sample(step / slice_rows, seed=0)
-        .limit(MAX_CUTS * step)
-        .orderBy(*positions.columns)
-        .select(*(F.col(column).cast("string") for column in positions.columns))
-        .collect()
-    )
-    cuts = []
-    for _, of_key in groupby(map(tuple, sample), key=itemgetter(0)):
-        of_key = list(of_key)
-        if len(of_key) >= 2 * step:
-            cuts += of_key[step - 1 : -1 : step]
-    return cuts
-
-
-def _slice_rows(rows: DataFrame) -> int | None:
-    """The number of rows to aim for in a slice; None if there are too few to be worth cutting."""
-    spark = rows.sparkSession
-    if configured := spark.conf.get(SLICE_ROWS_SETTING, None):
-        return int(configured)
-    row_count = rows.count()
-    if row_count < 2 * _MIN_SLICE_ROWS:
-        return None
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(partitions * _SLICES_PER_PARTITION, MAX_CUTS * 9 // 10)
-    return max(row_count // slices, _MIN_SLICE_ROWS)
+def _over(aggregates: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:
+    return {name: aggregate.over(window) for name, aggregate in aggregates.items()}

@@ -13,12 +13,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnwatch.functions.clock import interval, seconds_between, shifted
-from txnwatch.operators.slices import SLICE, Slices
+from txnwatch.functions.clock import microseconds, seconds_between
+from txnwatch.operators.cuts import SLICE
+from txnwatch.operators.slices import Slices
 
-# Among marks at the same moment, a reading comes before or after all the events.
-_BEFORE, _EVENT, _AFTER = 0, 1, 2
-_MARK_ORDER = ("_moment", "_phase", "_id")
+# The smallest step in time: what is strictly before a moment is at or before it less this.
+_TICK = timedelta(microseconds=1)
+
+# Marks are events and readings on one timeline. At the same moment, the events come first.
+_MARK_ORDER = ("_moment", "_reads", "_id")
 
 
 @dataclass(frozen=True)
@@ -33,34 +36,28 @@ class Timeline:
 
 @dataclass(frozen=True)
 class Span:
-    """A stretch of time measured from a row's own; negative lengths reach back."""
+    """The time after `start` up to and including `end`, both measured from a row's own time."""
 
     start: timedelta
     end: timedelta
-    includes_start: bool
-    includes_end: bool
-
-    @property
-    def edges(self) -> tuple[tuple[timedelta, int], tuple[timedelta, int]]:
-        return (
-            (self.start, _BEFORE if self.includes_start else _AFTER),
-            (self.end, _AFTER if self.includes_end else _BEFORE),
-        )
 
     @classmethod
     def before(cls, length: timedelta) -> Span:
         """Strictly earlier, by at most `length`."""
-        return cls(-length, timedelta(0), includes_start=True, includes_end=False)
+        return cls(-length - _TICK, -_TICK)
 
     @classmethod
     def after(cls, length: timedelta) -> Span:
         """Strictly later, by at most `length`."""
-        return cls(timedelta(0), length, includes_start=False, includes_end=True)
+        return cls(timedelta(0), length)
 
 
 def with_earlier_totals(timeline: Timeline, **terms: Column) -> DataFrame:
-    """Add each term's sum over the key's rows at strictly earlier times."""
-    return _swept(timeline, terms, F.array(_role(_BEFORE, sign=0), _role(_EVENT, sign=1)))
+    """Add each term's sum over the key's rows at strictly earlier times; null without any."""
+    rows = timeline.rows.withColumn("_moment", microseconds(timeline.time))
+    slices = Slices(rows, timeline.key, ("_moment", timeline.id))
+    summed = slices.with_sums_by_value(rows, ties=False, **terms)
+    return summed.select(*timeline.rows.columns, *terms)
 
 
 def with_trailing_totals(
@@ -71,11 +68,23 @@ def with_trailing_totals(
     That includes the row itself and all others at the same time. With `counted`, only the rows
     that meet it are summed.
     """
-    reads = _role(_AFTER, sign=0)
-    roles = F.array(reads, _role(_EVENT, sign=1), _role(_EVENT, sign=-1, delay=length))
+    # A row is added to the running sums at its own time and taken out again `length` later.
+    signs = F.lit([1, -1])
     if counted is not None:
-        roles = F.when(counted, roles).otherwise(F.array(reads))
-    return _swept(timeline, terms, roles)
+        signs = F.when(counted, signs).otherwise(F.lit([0]))
+    sign = F.col("_sign")
+    marks = (
+        timeline.rows.withColumn("_moment", microseconds(timeline.time))
+        .withColumn("_sign", F.explode(signs))
+        .withColumn("_moment", F.col("_moment") + F.when(sign < 0, length // _TICK).otherwise(0))
+    )
+    signed = {
+        name: F.when(sign > 0, term).when(sign < 0, -term).otherwise(0)
+        for name, term in terms.items()
+    }
+    slices = Slices(marks, timeline.key, ("_moment", timeline.id))
+    summed = slices.with_sums_by_value(marks, ties=True, **signed)
+    return summed.where(sign >= 0).select(*timeline.rows.columns, *terms)
 
 
 def with_span_totals(
@@ -85,34 +94,31 @@ def with_span_totals(
 
     Both inputs are read more than once, so materialize one that is costly to compute.
     """
-    edges = sorted({edge for span in spans.values() for edge in span.edges})
-    places = [
-        F.struct(shifted(anchors.time, offset).alias("_moment"), F.lit(phase).alias("_phase"))
-        for offset, phase in edges
-    ]
-    readings = anchors.rows.select("*", F.posexplode(F.array(*places)).alias("_edge", "_place"))
-    readings = readings.select(
-        *anchors.rows.columns, "_edge", "_place.*", F.col(anchors.id).alias("_id")
-    )
-    marks = readings.unionByName(
-        _event_marks(events, anchors.key, {f"_{name}": term for name, term in terms.items()}),
-        allowMissingColumns=True,
+    offsets = sorted({edge // _TICK for span in spans.values() for edge in (span.start, span.end)})
+    readings = (
+        _readings(anchors)
+        .withColumn("_offset", F.explode(F.lit(offsets)))
+        .withColumn("_moment", F.col("_moment") + F.col("_offset"))
     )
+    values = {f"_{name}": term for name, term in terms.items()}
+    marks = readings.unionByName(_events(events, anchors.key, values), allowMissingColumns=True)
     running = Slices(marks, anchors.key, _MARK_ORDER).with_running_sums(
-        marks, **{f"_{name}": F.coalesce(f"_{name}", F.lit(0)) for name in terms}
+        marks, **{name: F.zeroifnull(name) for name in values}
     )
 
-    def reading(name: str, edge: tuple[timedelta, int]) -> Column:
-        return F.max(F.when(F.col("_edge") == edges.index(edge), F.col(f"_{name}")))
+    def total(name: str, span: Span) -> Column:
+        start, end = (
+            F.max(F.when(F.col("_offset") == edge // _TICK, F.col(name)))
+            for edge in (span.start, span.end)
+        )
+        return (end - start).cast(running.schema[name].dataType)
 
     totals = [
-        (reading(name, span.edges[1]) - reading(name, span.edges[0]))
-        .cast(running.schema[f"_{name}"].dataType)
-        .alias(f"{name}_{span_name}")
+        total(f"_{name}", span).alias(f"{name}_{span_name}")
         for span_name, span in spans.items()
         for name in terms
     ]
-    return running.where(F.col("_phase") != _EVENT).groupBy(*anchors.rows.columns).agg(*totals)
+    return running.where("_reads").groupBy(*anchors.rows.columns).agg(*totals)
 
 
 def with_latest_change(
@@ -129,17 +135,10 @@ def with_latest_change(
     versions = changes.rows.unionByName(
         initial.select(changes.key, *details), allowMissingColumns=True
     )
-    events = _event_marks(replace(changes, rows=versions), key, {name: F.struct(*stamp, *details)})
-    readings = timeline.rows.withColumns(
-        {"_moment": F.col(timeline.time), "_phase": F.lit(_AFTER), "_id": F.col(timeline.id)}
-    )
-    marks = readings.unionByName(events, allowMissingColumns=True)
-    return (
-        Slices(marks, key, _MARK_ORDER)
-        .with_running_max(marks, **{name: F.col(name)})
-        .where(F.col("_phase") == _AFTER)
-        .select(*timeline.rows.columns, name)
-    )
+    events = _events(replace(changes, rows=versions), key, {name: F.struct(*stamp, *details)})
+    marks = _readings(timeline).unionByName(events, allowMissingColumns=True)
+    latest = Slices(marks, key, _MARK_ORDER).with_running_max(marks, name)
+    return latest.where("_reads").select(*timeline.rows.columns, name)
 
 
 def runs(timeline: Timeline, gap: timedelta, min_rows: int, **terms: Column) -> DataFrame:
@@ -159,7 +158,7 @@ def runs(timeline: Timeline, gap: timedelta, min_rows: int, **terms: Column) ->
     )
     slices = Slices(pieces, key, ("started_at", "first_id"))
     long_enough = F.col("row_count") >= min_rows
-    may_continue = F.col("_at_end") & slices.is_cut()
+    may_continue = F.col("_at_end") & slices.cuts.is_cut()
     pieces = (
         _join_pieces(slices.assign(pieces), slices, gap, sums)
         .where(long_enough | may_continue)
@@ -186,34 +185,15 @@ def _join_pieces(pieces: DataFrame, slices: Slices, gap: timedelta, sums: list[s
     )
 
 
-def _event_marks(events: Timeline, key: str, values: Mapping[str, Column]) -> DataFrame:
-    return events.rows.select(
-        F.col(events.key).alias(key),
-        F.col(events.time).alias("_moment"),
-        F.lit(_EVENT).alias("_phase"),
-        F.col(events.id).alias("_id"),
-        *(value.alias(name) for name, value in values.items()),
-    )
+def _readings(timeline: Timeline) -> DataFrame:
+    return timeline.rows.select("*", *_place(timeline, reads=True))
 
 
-def _role(phase: int, sign: int, delay: timedelta = timedelta(0)) -> Column:
-    """A mark that a row leaves: a sign of 1 adds it to the sums, -1 takes it out, 0 reads them."""
-    return F.struct(
-        interval(delay).alias("_delay"), F.lit(phase).alias("_phase"), F.lit(sign).alias("_sign")
-    )
+def _events(events: Timeline, key: str, values: Mapping[str, Column]) -> DataFrame:
+    named = (value.alias(name) for name, value in values.items())
+    return events.rows.select(F.col(events.key).alias(key), *_place(events, reads=False), *named)
 
 
-def _swept(timeline: Timeline, terms: Mapping[str, Column], roles: Column) -> DataFrame:
-    marks = timeline.rows.select("*", F.inline(roles))
-    marks = marks.withColumn(timeline.time, F.col(timeline.time) + F.col("_delay"))
-    sign = F.col("_sign")
-    signed = {
-        name: F.when(sign > 0, term).when(sign < 0, -term).otherwise(0)
-        for name, term in terms.items()
-    }
-    return (
-        Slices(marks, timeline.key, (timeline.time, "_phase", timeline.id))
-        .with_running_sums(marks, **signed)
-        .where(sign == 0)
-        .select(*timeline.rows.columns, *terms)
-    )
+def _place(timeline: Timeline, reads: bool) -> list[Column]:
+    place = (microseconds(timeline.time), F.lit(reads), F.col(timeline.id))
+    return [value.alias(name) for name, value in zip(_MARK_ORDER, place)]

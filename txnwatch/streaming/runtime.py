@@ -6,12 +6,11 @@ import math
 import re
 import time
 from collections.abc import Callable
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnwatch.functions.clock import moment, seconds_between
+from txnwatch.functions.clock import EPOCH, moment, seconds_between
 from txnwatch.schema import Table
 from txnwatch.sources.database import read_table
 from txnwatch.sources.store import Changes, Store
@@ -97,7 +96,7 @@ def event_time(wall_clock: str) -> Column:
 
     A watermark starts at 1970, so earlier times are moved just past it instead of being dropped.
     """
-    seconds = seconds_between(moment(datetime(1970, 1, 1)), wall_clock)
+    seconds = seconds_between(moment(EPOCH), wall_clock)
     return F.timestamp_seconds(F.greatest(seconds, F.lit(1)))
 
 
