@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
 
 from tests import awkward, handmade
 from tests.support import write_source
-from txnwatch.operators.slices import SLICE_ROWS_SETTING
+from txnwatch.operators.cuts import SLICE_ROWS_SETTING
 from txnwatch.session import get_session
+from txnwatch.sources.store import Store
 
 
 @pytest.fixture(scope="session")
@@ -85,3 +87,25 @@ def empty_source(tmp_path_factory) -> str:
 @pytest.fixture(params=["typical_source", "awkward_source"])
 def source(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def stopped(monkeypatch):
+    """Runs a job and cuts it off once `commits` commits are done, just before or after one."""
+
+    def run(job: Callable[[], object], commits: int, just_after: bool = False) -> None:
+        commit, done = Store.commit, []
+
+        def commit_or_stop(store: Store, **changes) -> None:
+            if len(done) < commits:
+                done.append(commit(store, **changes))
+                if len(done) < commits or not just_after:
+                    return
+            raise RuntimeError("stopped by the test")
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Store, "commit", commit_or_stop)
+            with pytest.raises(Exception, match="stopped by the test"):
+                job()
+
+    return run

@@ -7,7 +7,7 @@ import pytest
 from tests.support import assert_matches_sql
 from txnwatch import crosscheck
 from txnwatch.cli import commands
-from txnwatch.operators.slices import SLICE_ROWS_SETTING
+from txnwatch.operators.cuts import SLICE_ROWS_SETTING
 
 COMMANDS = commands()
 STATEMENTS = crosscheck.statements()
