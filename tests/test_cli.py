@@ -37,8 +37,8 @@ def test_rule_thresholds_are_options(run):
 
 
 def test_a_job_takes_its_target_and_dates(spark, run, tmp_path):
-    options = ("--target", f"{tmp_path}/board", "--account-type", "Current", "--today", "2024-03-03")
-    run("dashboard_refresh", *options)
+    choices = ("--account-type", "Current", "--today", "2024-03-03")
+    run("dashboard_refresh", "--target", f"{tmp_path}/board", *choices)
     trend = spark.read.parquet(Store(spark, f"{tmp_path}/board").folder("trend"))
     assert rows_of(trend, "total") == [(4,)]
 

@@ -9,7 +9,6 @@ from datetime import datetime, timedelta
 from random import Random
 
 import pyarrow as pa
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -128,7 +127,8 @@ def test_ids_are_consecutive_from_the_start_given(spark, thin_slices, rows):
 
 
 def test_a_key_with_a_third_of_the_rows_at_one_instant_is_spread(spark):
-    table = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id % 1000) AS key", "7 AS time", "id")
+    key = "if(id % 3 = 0, -1, id % 1000) AS key"
+    table = spark.range(90_000).selectExpr(key, "7 AS time", "id")
     sizes = Slices(table, "key", ("time", "id")).assign(table).groupBy("key", SLICE).count()
     assert max(rows_of(sizes, "count")) < (90_000 / 12,)
 

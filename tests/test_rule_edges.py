@@ -71,6 +71,19 @@ def test_one_transaction_can_hit_several_rules(spark, handmade_source):
     assert hits == [111, 111, 111, 302, 303, 304, 304, 401, 402, 402, 403, 502]
 
 
+def test_void_and_repeated_payments_count_as_failed_attempts(spark, tmp_path):
+    attempts = [
+        txn(1, 1, "2025-01-01 10:00", "0"),
+        txn(2, 1, "2025-01-01 10:01", "900", merchant="Gems"),
+        txn(3, 1, "2025-01-01 10:02", "500", merchant="GEMS "),
+        txn(4, 1, "2025-01-01 10:03", "20", merchant="Tea"),
+        txn(5, 1, "2025-01-01 10:18", "20", merchant="Tea"),
+    ]
+    source = write_source(tmp_path, {TRANSACTIONS: attempts})
+    found = worklists.multiple_failed_attempts(spark, source)
+    assert rows_of(found, "txn_id", "failed_attempts", "failed_amount") == [(3, 2, 900)]
+
+
 def test_failed_attempts_can_be_told_by_a_status_of_the_callers(spark, handmade_source):
     found = detectors.multiple_failed_attempts(
         read_table(spark, handmade_source, TRANSACTIONS),
@@ -78,7 +91,7 @@ def test_failed_attempts_can_be_told_by_a_status_of_the_callers(spark, handmade_
         min_failures=3,
         within=timedelta(hours=5),
     )
-    assert ids_of(found) == [204, 205]
+    assert ids_of(found) == [204]
 
 
 def test_key_figures_of_everything_and_of_an_idle_type(spark, handmade_source):

@@ -152,8 +152,8 @@ def test_made_up_tables_follow_their_ranges_however_they_are_split(spark):
 
 
 def test_a_seeded_database_is_sound_and_has_an_alert_per_flag(spark, tmp_path):
-    summary = setup.seed_bank_database(spark, tmp_path, accounts=10, transactions=100, flag_rate=0.3)
+    counts = setup.seed_bank_database(spark, tmp_path, accounts=10, transactions=100, flag_rate=0.3)
 
-    assert rows_of(summary) == [(10, 100, 30, 30, Decimal("30.0"))]
+    assert rows_of(counts) == [(10, 100, 30, 30, Decimal("30.0"))]
     assert set(rows_of(integrity.stored_table_audit(spark, tmp_path), "violations")) == {(0,)}
     assert set(rows_of(worklists.city_mismatches_all(spark, tmp_path), "is_flagged")) == {(1,)}

@@ -73,8 +73,9 @@ def test_a_stopped_ingest_loses_and_repeats_nothing(
 
 def test_incomplete_and_very_late_rows_are_set_aside(spark, awkward_source, tmp_path):
     pace.stream_high_frequency(spark, awkward_source, tmp_path)
-    others = f"SELECT DISTINCT * FROM txn_intake ANTI JOIN ({SQL['timely_intake']}) USING (intake_id)"
-    set_aside = Store(spark, tmp_path).read(pace.SET_ASIDE).drop("reason")
+    timely = SQL["timely_intake"]
+    others = f"SELECT DISTINCT * FROM txn_intake ANTI JOIN ({timely}) USING (intake_id)"
+    set_aside = Store(spark, tmp_path).read(pace.set_aside_by("high_frequency")).drop("reason")
     assert assert_matches_sql(set_aside, awkward_source, others) > 0
 
 
@@ -87,7 +88,7 @@ def test_compaction_keeps_the_figures(spark, awkward_source, tmp_path, monkeypat
 
 def test_a_late_arrival_makes_an_earlier_arrival_rapid(spark, empty_source, tmp_path):
     def deliver(intake_id: int, time: str) -> list[int]:
-        row = {**txn(0, 1, time), "intake_id": intake_id, "received_at": at(f"2026-01-0{intake_id}")}
+        row = txn(0, 1, time, intake_id=intake_id, received_at=at(f"2026-01-0{intake_id}"))
         write_table(tmp_path / "feed" / "txn_intake" / f"{intake_id}.parquet", TXN_INTAKE, [row])
         found = pace.stream_rapid_transactions(spark, empty_source, tmp_path, tmp_path / "feed")
         return ids_of(found, "intake_id")

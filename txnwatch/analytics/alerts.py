@@ -11,6 +11,7 @@ from txnwatch.analytics.detectors import by_account
 from txnwatch.functions.clock import seconds_between
 from txnwatch.functions.draws import DEFAULT_SEED, Draws
 from txnwatch.functions.figures import is_flagged
+from txnwatch.operators.joins import not_referred_to
 from txnwatch.operators.numbering import assign_ids
 from txnwatch.operators.quantiles import percentile, ranked, value_counts
 from txnwatch.operators.timelines import Span, Timeline, with_span_totals
@@ -29,7 +30,7 @@ def alerts_for_flags(
     A flag does not say which rule set it, so the label is drawn.
     """
     flagged = transactions.where(is_flagged()).select("txn_id", "txn_date")
-    unalerted = flagged.join(alerts, "txn_id", "left_anti")
+    unalerted = not_referred_to(flagged, alerts, "txn_id")
     label = Draws("txn_id", seed).one_of("label", RULE_LABELS)
     return _as_alerts(unalerted.withColumn("rule_triggered", label), first_id, seed)
 
@@ -38,7 +39,7 @@ def alerts_for_hits(
     hits: DataFrame, alerts: DataFrame, first_id: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A new alert for each (`txn_id`, `txn_date`, `rule_triggered`) that has none by that label."""
-    unalerted = hits.join(alerts, ["txn_id", "rule_triggered"], "left_anti")
+    unalerted = not_referred_to(hits, alerts, "txn_id", "rule_triggered")
     return _as_alerts(unalerted, first_id, seed)
 
 

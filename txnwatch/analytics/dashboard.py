@@ -39,7 +39,8 @@ def key_figures(
     transactions: DataFrame, accounts: DataFrame, alerts: DataFrame, account_type: str = ALL_TYPES
 ) -> DataFrame:
     """One row with the five key figures and their card texts. The alert count is not filtered."""
-    totals = reports.account_totals(transactions).join(of_type(accounts, account_type), "account_id")
+    selected = of_type(accounts, account_type)
+    totals = reports.account_totals(transactions).join(selected, "account_id")
     return _with_cards(totals.agg(*_summed()), alerts)
 
 

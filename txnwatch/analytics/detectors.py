@@ -15,10 +15,12 @@ from txnwatch.analytics.rules import (
     is_away,
     seconds_since_previous,
 )
+from txnwatch.functions.clock import shifted
 from txnwatch.functions.text import has_merchant, merchant_key
 from txnwatch.operators.joins import join_aggregate
 from txnwatch.operators.slices import Slices
 from txnwatch.operators.timelines import Timeline, with_trailing_totals
+from txnwatch.sources.scratch import materialize
 
 BUSY_DAY_TXNS = 10
 
@@ -133,21 +135,30 @@ def multiple_failed_attempts(
     transactions: DataFrame,
     failed: Column | None = None,
     min_failures: int = 2,
-    within: timedelta = timedelta(hours=24),
+    within: timedelta = timedelta(minutes=15),
 ) -> DataFrame:
-    """Transactions that went through soon after several attempts on the account had failed.
+    """Payments straight after a failed attempt, once that has happened several times `within`.
 
-    `failed` tells the failed attempts apart. The stored table has no status, so by default they
-    are the transactions that moved no money or were reversed: a zero or negative amount.
+    `failed` tells the failed attempts apart. The stored table has no status, so by default an
+    attempt failed if it moved no money, was a reversal, or had to be repeated: the account's next
+    transaction is of the same type at the same merchant.
     """
-    failed = F.col("amount") <= 0 if failed is None else failed.eqNullSafe(True)
-    attempts = transactions.select(*TXN_SUMMARY, failed.alias("failed"))
+    declined = F.col("amount") <= 0 if failed is None else failed.eqNullSafe(True)
+    inferred = has_merchant() & F.lit(failed is None)
+    attempts = transactions.select(
+        *TXN_SUMMARY,
+        declined.alias("declined"),
+        F.when(inferred, F.struct(merchant_key(), "txn_type")).alias("payee"),
+    )
+    follow_ups = materialize(
+        account_histories(attempts)
+        .with_previous(attempts, "txn_date", "amount", "declined", "payee")
+        .where(F.col("txn_date") < shifted("prev_txn_date", within))
+        .where("prev_declined OR prev_payee = payee")
+        .select(*TXN_SUMMARY, "declined", "prev_amount")
+    )
     counted = with_trailing_totals(
-        by_account(attempts),
-        within,
-        counted=F.col("failed"),
-        failed_attempts=F.lit(1),
-        failed_amount=F.abs("amount"),
+        by_account(follow_ups), within, failed_attempts=F.lit(1), failed_amount=F.abs("prev_amount")
     )
-    suspicious = ~F.col("failed") & (F.col("failed_attempts") >= min_failures)
-    return counted.where(suspicious).drop("failed")
+    suspicious = ~F.col("declined") & (F.col("failed_attempts") >= min_failures)
+    return counted.where(suspicious).drop("declined", "prev_amount")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnwatch.analytics.dashboard import TREND_DAYS
+from txnwatch.functions.figures import is_flagged
 from txnwatch.functions.text import has_merchant, merchant_key
 from txnwatch.schema import MONEY
 from txnwatch.sources.scratch import materialize
@@ -25,7 +26,7 @@ def active_accounts(transactions: DataFrame, days: int = TREND_DAYS) -> DataFram
     daily = transactions.groupBy(F.to_date("txn_date").alias("day")).agg(
         F.count("*").alias("txns"),
         F.hll_sketch_agg(account, _REGISTER_BITS).alias("active"),
-        F.hll_sketch_agg(F.when(F.col("is_flagged") == 1, account), _REGISTER_BITS).alias("flagged"),
+        F.hll_sketch_agg(F.when(is_flagged(), account), _REGISTER_BITS).alias("flagged"),
     )
 
     # Cut the calendar into blocks as long as the trailing span. Every span is then the start of

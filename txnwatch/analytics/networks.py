@@ -11,7 +11,7 @@ from txnwatch.functions.clock import moment, period_number
 from txnwatch.functions.figures import flagged_count, is_flagged
 from txnwatch.functions.text import has_merchant, merchant_key
 from txnwatch.operators.graphs import connected_components, distances
-from txnwatch.operators.joins import join_aggregate
+from txnwatch.operators.joins import join_aggregate, referred_to
 from txnwatch.sources.scratch import materialize
 
 
@@ -29,14 +29,16 @@ def hops_from_alerted_accounts(
 ) -> DataFrame:
     """How many ring links lie between each account and the nearest one alerted from `since` on."""
     recent = alerts.where(F.col("flagged_at") >= moment(since))
-    alerted = transactions.join(recent, "txn_id", "left_semi")
+    alerted = referred_to(transactions, recent, "txn_id")
     sources = alerted.select(F.col("account_id").alias("node"))
     return distances(_flagged_visits(transactions), sources).withColumnsRenamed(
         {"node": "account_id", "source": "source_account_id"}
     )
 
 
-def risk_propagation(transactions: DataFrame, steps: int = 10, own_weight: float = 0.5) -> DataFrame:
+def risk_propagation(
+    transactions: DataFrame, steps: int = 10, own_weight: float = 0.5
+) -> DataFrame:
     """Each account's own flag rate, and its risk after mixing in that of its merchants' customers.
 
     In a step, a merchant takes the mean risk of its visits' accounts, and an account then blends

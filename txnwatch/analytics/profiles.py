@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnwatch.analytics.reports import daily_sums_by_type
 from txnwatch.analytics.rules import DEFAULT_RULES, Rules, home_cities, is_away
 from txnwatch.functions.figures import flagged_count, is_flagged, money_total
 from txnwatch.functions.spread import mean_and_stddev, outlier_threshold
 from txnwatch.functions.text import has_merchant, loose, merchant_key
+from txnwatch.operators.joins import referred_to
 from txnwatch.schema import MONEY
 
 
@@ -40,7 +42,7 @@ def branch_watchlist(
 ) -> DataFrame:
     """Each branch's accounts with the most money in alerted transactions."""
     exposure = (
-        transactions.join(alerts, "txn_id", "left_semi")
+        referred_to(transactions, alerts, "txn_id")
         .groupBy("account_id")
         .agg(F.count("*").alias("alerted_txns"), money_total("amount").alias("alerted_amount"))
     )
@@ -119,12 +121,7 @@ def flag_spikes(
 
     Days without flags count as zero, and a day is judged only once a full baseline precedes it.
     """
-    daily = (
-        transactions.where(is_flagged())
-        .join(accounts.select("account_id", "account_type"), "account_id")
-        .groupBy("account_type", F.to_date("txn_date").alias("day"))
-        .agg(F.count("*").alias("flagged"))
-    )
+    daily = daily_sums_by_type(transactions.where(is_flagged()), accounts, flagged=F.lit(1))
     by_day = Window.partitionBy("account_type").orderBy(F.unix_date("day"))
     baseline = by_day.rangeBetween(-baseline_days, -1)
     count = F.col("flagged").cast(MONEY)
@@ -135,8 +132,12 @@ def flag_spikes(
     )
     first_day = transactions.agg(F.to_date(F.min("txn_date"))).scalar()
     return (
-        daily.withColumns(
-            {"baseline_mean": mean, "threshold": outlier_threshold(mean, stddev, sigmas)}
+        daily.select(
+            "account_type",
+            "day",
+            "flagged",
+            mean.alias("baseline_mean"),
+            outlier_threshold(mean, stddev, sigmas).alias("threshold"),
         )
         .where((F.col("flagged") >= min_flagged) & (F.col("flagged") > F.col("threshold")))
         .where(F.datediff("day", first_day) >= baseline_days)

@@ -27,6 +27,17 @@ def account_totals(transactions: DataFrame) -> DataFrame:
     )
 
 
+def daily_sums_by_type(transactions: DataFrame, accounts: DataFrame, **terms: Column) -> DataFrame:
+    """Each term's sum per `day` and `account_type`. A busy account joins as one row a day."""
+    return (
+        transactions.groupBy("account_id", F.to_date("txn_date").alias("day"))
+        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+        .join(accounts.select("account_id", "account_type"), "account_id")
+        .groupBy("day", "account_type")
+        .agg(*(F.sum(name).alias(name) for name in terms))
+    )
+
+
 def volume_by_account_type(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Activity per account type, busiest first."""
     return (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.functions.figures import flagged_count, percentage
+from txnwatch.operators.joins import referred_to
 from txnwatch.schema import ACCOUNTS, ALERTS, TRANSACTIONS, Table
 from txnwatch.sources.scratch import materialize
 
@@ -32,11 +33,11 @@ def load_summary(accounts: DataFrame, transactions: DataFrame, alerts: DataFrame
 def rows_to_delete(
     requests: DataFrame, accounts: DataFrame, transactions: DataFrame, alerts: DataFrame
 ) -> DataFrame:
-    """(`table_name`, `row_id`, `cause`) for the stored rows that requests name and their dependants.
+    """(`table_name`, `row_id`, `cause`) of the rows that requests name, and their dependants.
 
     A request may hold an `account_id`, a `txn_id`, both or neither.
     """
-    closed = materialize(accounts.join(requests, "account_id", "left_semi").select("account_id"))
+    closed = materialize(referred_to(accounts, requests, "account_id").select("account_id"))
     named = requests.select("txn_id", F.lit("requested").alias("named")).distinct()
     dropped = materialize(
         transactions.join(closed.withColumn("closed", F.lit("cascade")), "account_id", "left")

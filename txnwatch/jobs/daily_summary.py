@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnwatch.analytics.reports import daily_sums_by_type
 from txnwatch.functions.clock import moment, nearest_second
-from txnwatch.functions.figures import flagged_count, money_total
+from txnwatch.functions.figures import is_flagged
 from txnwatch.operators.constraints import value_fault
 from txnwatch.operators.merging import changed_totals
 from txnwatch.periods import INTAKE_CUTOFF
@@ -65,12 +66,5 @@ def merge_delivery(store: Store, delivery: DataFrame, accounts: DataFrame) -> No
 
 
 def _summarise(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    return (
-        transactions.join(accounts.select("account_id", "account_type"), "account_id")
-        .groupBy(F.to_date("txn_date").alias("day"), "account_type")
-        .agg(
-            F.count("*").alias("txns"),
-            money_total("amount").alias("total_amount"),
-            flagged_count().alias("flagged"),
-        )
-    )
+    terms = {"txns": F.lit(1), "total_amount": F.col("amount"), "flagged": is_flagged().cast("int")}
+    return daily_sums_by_type(transactions, accounts, **terms)

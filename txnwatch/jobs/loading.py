@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.functions.clock import nearest_second
@@ -25,6 +25,18 @@ from txnwatch.sources.scratch import materialize
 _BATCHES = 4
 _MIN_BATCH_ROWS = 5_000
 
+LOAD_REPORT = Table.of(
+    "load_report",
+    table_name="string",
+    rows_before="bigint",
+    rows_added="bigint",
+    rows_refused="bigint",
+    rows_after="bigint",
+    flagged_rows="bigint",
+    flagged_pct="decimal(4,1)",
+)
+_OPENING_COUNTS = Table.of("opening_counts", table_name="string", stored="bigint", refused="bigint")
+
 
 def load_accounts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the waiting accounts. Returns what became of each."""
@@ -48,15 +60,27 @@ def load_bank_database(
 ) -> DataFrame:
     """Load accounts, then transactions, then alert on every unalerted flag.
 
-    Returns each table's size before this run and as counted afterwards.
+    Returns each table's size before the load and as counted afterwards. The opening counts are
+    stored until the load ends, so a resumed load reports the same as one that was never stopped.
     """
     database = Database.over(spark, source, target)
-    before = {table: database.read(table).count() for table in STORED_TABLES}
+    if database.read(_OPENING_COUNTS).isEmpty():
+        database.commit(replace={_OPENING_COUNTS: _counts(database)})
     load_intake(database, ACCOUNTS)
     load_intake(database, TRANSACTIONS, batch_rows)
     raise_alerts_for_flags(database)
-    counts = [_counts(database, table, before[table]) for table in STORED_TABLES]
-    return reduce(DataFrame.unionByName, counts)
+
+    before = database.read(_OPENING_COUNTS).toDF("table_name", "rows_before", "refused_before")
+    report = _counts(database).join(before, "table_name").withColumns(
+        {
+            "rows_added": F.col("stored") - F.col("rows_before"),
+            "rows_refused": F.col("refused") - F.col("refused_before"),
+            "rows_after": F.col("stored"),
+            "flagged_pct": percentage(F.col("flagged_rows"), F.col("stored"), 1),
+        }
+    )
+    database.commit(replace={LOAD_REPORT: report, _OPENING_COUNTS: _OPENING_COUNTS.no_rows(spark)})
+    return database.read(LOAD_REPORT)
 
 
 def load_intake(database: Database, table: Table, batch_rows: int | None = None) -> None:
@@ -109,19 +133,11 @@ def _load_and_report(database: Database, table: Table, batch_rows: int | None =
     )
 
 
-def _counts(database: Database, table: Table, rows_before: int) -> DataFrame:
-    refused: Column = F.lit(0)
-    if table != ALERTS:
+def _counts(database: Database) -> DataFrame:
+    def of_table(table: Table) -> DataFrame:
+        flagged = flagged_count() if table == TRANSACTIONS else F.lit(None)
+        counts = database.read(table).agg(F.count("*"), flagged).toDF("stored", "flagged_rows")
         refused = database.read(quarantine_of(table)).agg(F.count("*")).scalar()
-    flagged = flagged_count() if table == TRANSACTIONS else F.lit(None).cast("bigint")
-    stored = database.read(table).agg(F.count("*").alias("after"), flagged.alias("flagged_rows"))
-    share = percentage(F.col("flagged_rows"), F.col("after"), 1).cast("decimal(4,1)")
-    return stored.select(
-        F.lit(table.name).alias("table_name"),
-        F.lit(rows_before).cast("bigint").alias("rows_before"),
-        (F.col("after") - rows_before).alias("rows_added"),
-        refused.cast("bigint").alias("rows_refused"),
-        F.col("after").alias("rows_after"),
-        "flagged_rows",
-        share.alias("flagged_pct"),
-    )
+        return counts.withColumns({"table_name": F.lit(table.name), "refused": refused})
+
+    return reduce(DataFrame.unionByName, map(of_table, STORED_TABLES))

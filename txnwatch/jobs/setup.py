@@ -14,8 +14,8 @@ from txnwatch.functions.draws import DEFAULT_SEED
 from txnwatch.jobs.alerting import raise_alerts_for_flags
 from txnwatch.periods import REPORTING_DAY
 from txnwatch.schema import ACCOUNTS, ALERTS, STORED_TABLES, TRANSACTIONS, Table
+from txnwatch.session import run_together
 from txnwatch.sources.database import Database, read_tables
-from txnwatch.sources.store import run_together
 from txnwatch.sources.synthetic import synthetic_accounts, synthetic_transactions
 
 

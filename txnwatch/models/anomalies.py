@@ -53,5 +53,5 @@ def _distance(points: DataFrame, names: list[str]) -> Column:
     whitening = np.linalg.inv(np.linalg.cholesky(matrix + _VARIANCE_FLOOR * np.eye(len(names))))
 
     centred = [F.col(name) - mean for name, mean in zip(names, means)]
-    axes = [sum(x * weight for x, weight in zip(centred, row) if weight) for row in whitening.tolist()]
+    axes = [sum(x * float(weight) for x, weight in zip(centred, row)) for row in whitening]
     return F.sqrt(sum(F.pow(axis, 2) for axis in axes))

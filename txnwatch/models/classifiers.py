@@ -1,4 +1,4 @@
-"""Logistic models that learn from the flags and alerts before a cut-off and judge what follows."""
+"""Logistic models that learn from the flags and alerts before a cut-off and score what follows."""
 
 from __future__ import annotations
 

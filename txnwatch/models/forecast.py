@@ -36,15 +36,14 @@ def daily_volume_forecast(
     origin = F.to_date(moment(first_day))
     time, number = F.col("txn_date"), F.datediff(F.to_date("txn_date"), origin).cast("bigint")
     series = {"txns": F.lit(1), "flagged": is_flagged().cast("int")}
-
+    terms = {**series, **{f"{name}_moment": unit * number for name, unit in series.items()}}
     per_weekday = (
         transactions.where((time >= moment(first_day)) & (time < moment(last_day + _DAY)))
+        .groupBy("account_id", (number % _WEEK).cast("int").alias("weekday"))
+        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
         .join(accounts.select("account_id", "account_type"), "account_id")
-        .groupBy("account_type", (number % _WEEK).cast("int").alias("weekday"))
-        .agg(
-            *(F.sum(unit).alias(name) for name, unit in series.items()),
-            *(F.sum(unit * number).alias(f"{name}_moment") for name, unit in series.items()),
-        )
+        .groupBy("account_type", "weekday")
+        .agg(*(F.sum(name).alias(name) for name in terms))
     )
 
     # Weekdays are numbered from the first day of the history.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,10 +11,14 @@ from pyspark.sql import functions as F
 
 from txnwatch.analytics.rules import DEFAULT_RULES, home_cities, is_away
 from txnwatch.functions.draws import DEFAULT_SEED
+from txnwatch.session import run_together
 from txnwatch.sources.scratch import materialize
 
 HABITS = ("log_txns", "log_amount", "night_share", "away_share")
 
+# A single start of k-means can settle on a poor grouping, so the best of several is kept.
+_STARTS = 4
+
 
 def account_habits(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """How often, how much, how late and how far from home each active account transacts."""
@@ -46,5 +52,7 @@ def account_segments(
     if not varying:
         return habits.withColumn("segment", F.lit(0))
     points = habits.withColumn("features", array_to_vector(F.array(*varying)))
-    k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment")
-    return k_means.fit(points).transform(points).drop("features")
+    k_means = KMeans(k=segments, maxIter=50, tol=0.01, predictionCol="segment")
+    fits = [partial(k_means.fit, points, {k_means.seed: seed + i}) for i in range(_STARTS)]
+    best = min(run_together(points.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
+    return best.transform(points).drop("features")

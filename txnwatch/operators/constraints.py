@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnwatch.operators.joins import join_aggregate
+from txnwatch.operators.joins import join_aggregate, referred_to
 from txnwatch.schema import MONEY, Field, Table
 
 VALID = "loaded"
@@ -33,7 +33,7 @@ def with_status(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame
     columns, reasons = rows.columns, [value_fault(table)]
     for field in _foreign_keys(table):
         found = f"_found_{field.name}"
-        known = _known_keys(field, parents).join(rows, field.name, "left_semi")
+        known = referred_to(_known_keys(field, parents), rows, field.name)
         rows = join_aggregate(rows, known.withColumn(found, F.lit(True)), field.name, "left")
         reasons.append(F.when(F.col(found).isNull(), f"unknown_{field.parent.row_name}"))
     return rows.select(*columns, F.coalesce(*reasons, F.lit(VALID)).alias("status"))

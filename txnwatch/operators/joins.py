@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,19 @@ def join_aggregate(
     return rows.join(aggregate.hint("rebalance"), on, how)
 
 
+def referred_to(rows: DataFrame, referrers: DataFrame, *key: str) -> DataFrame:
+    """The `rows` whose unique key occurs in `referrers`, however many of those share one.
+
+    Adaptive execution cannot split the right side of a semi-join, so it is deduplicated first.
+    """
+    return rows.join(referrers.select(*key).distinct(), list(key), "left_semi")
+
+
+def not_referred_to(rows: DataFrame, referrers: DataFrame, *key: str) -> DataFrame:
+    """The rest of `rows`: those whose unique key does not occur in `referrers`."""
+    return rows.join(referrers.select(*key).distinct(), list(key), "left_anti")
+
+
 def not_yet_stored(batch: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
     """The rows of a batch whose id is not in a large stored table."""
     return batch.join(stored.where(in_range_of(batch, id_column)), id_column, "left_anti")

@@ -139,7 +139,7 @@ class Slices:
         return local.join(F.broadcast(summaries), [self.key, SLICE], "left")
 
     def _split_at_ties(self, rows: DataFrame) -> DataFrame:
-        """Give the rows that tie with a cut slices of their own, so no other slice shares a value."""
+        """Put the rows that tie with a cut in slices of their own; no others share a value."""
         rows, number, value = self.cuts.assign(rows), F.col(SLICE), self.order[0]
         if not self.cuts:
             return rows

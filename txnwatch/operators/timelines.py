@@ -60,31 +60,22 @@ def with_earlier_totals(timeline: Timeline, **terms: Column) -> DataFrame:
     return summed.select(*timeline.rows.columns, *terms)
 
 
-def with_trailing_totals(
-    timeline: Timeline, length: timedelta, *, counted: Column | None = None, **terms: Column
-) -> DataFrame:
+def with_trailing_totals(timeline: Timeline, length: timedelta, **terms: Column) -> DataFrame:
     """Add each term's sum over the key's rows that are less than `length` old at the row's time.
 
-    That includes the row itself and all others at the same time. With `counted`, only the rows
-    that meet it are summed.
+    That includes the row itself and all others at the same time.
     """
-    # A row is added to the running sums at its own time and taken out again `length` later.
-    signs = F.lit([1, -1])
-    if counted is not None:
-        signs = F.when(counted, signs).otherwise(F.lit([0]))
-    sign = F.col("_sign")
+    # A row enters the running sums at its own time and leaves them again `length` later.
+    enters = F.col("_delay") == 0
     marks = (
         timeline.rows.withColumn("_moment", microseconds(timeline.time))
-        .withColumn("_sign", F.explode(signs))
-        .withColumn("_moment", F.col("_moment") + F.when(sign < 0, length // _TICK).otherwise(0))
+        .withColumn("_delay", F.explode(F.lit([0, length // _TICK])))
+        .withColumn("_moment", F.col("_moment") + F.col("_delay"))
     )
-    signed = {
-        name: F.when(sign > 0, term).when(sign < 0, -term).otherwise(0)
-        for name, term in terms.items()
-    }
+    signed = {name: F.when(enters, term).otherwise(-term) for name, term in terms.items()}
     slices = Slices(marks, timeline.key, ("_moment", timeline.id))
     summed = slices.with_sums_by_value(marks, ties=True, **signed)
-    return summed.where(sign >= 0).select(*timeline.rows.columns, *terms)
+    return summed.where(enters).select(*timeline.rows.columns, *terms)
 
 
 def with_span_totals(

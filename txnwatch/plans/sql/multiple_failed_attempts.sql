@@ -1,9 +1,18 @@
-SELECT txn.txn_id, txn.account_id, txn.txn_date, txn.amount,
-       count(*) AS failed_attempts, sum(abs(failed.amount))::DECIMAL(25, 2) AS failed_amount
-FROM bank_transactions AS txn
-JOIN bank_transactions AS failed
-    ON failed.account_id = txn.account_id
-    AND failed.txn_date <= txn.txn_date AND failed.txn_date > txn.txn_date - INTERVAL 24 HOUR
-WHERE txn.amount > 0 AND failed.amount <= 0
-GROUP BY ALL
-HAVING count(*) >= 2
+WITH follow_ups AS (
+    SELECT txn.txn_id, txn.account_id, txn.txn_date, txn.amount, abs(attempt.amount) AS attempted
+    FROM ({with_previous}) AS txn
+    JOIN bank_transactions AS attempt ON attempt.txn_id = txn.prev_txn_id
+    WHERE txn.pause < 900 AND (
+        attempt.amount <= 0
+        OR attempt.txn_type = txn.txn_type
+            AND lower(trim(attempt.merchant, ' ')) = nullif(lower(trim(txn.merchant, ' ')), '')
+    )
+)
+SELECT txn_id, account_id, txn_date, amount, count(*) OVER lately AS failed_attempts,
+       (sum(attempted) OVER lately)::DECIMAL(25, 2) AS failed_amount
+FROM follow_ups
+WINDOW lately AS (
+    PARTITION BY account_id ORDER BY epoch_us(txn_date)
+    RANGE BETWEEN 899999999 PRECEDING AND CURRENT ROW
+)
+QUALIFY amount > 0 AND failed_attempts >= 2

@@ -60,7 +60,7 @@ def unusual_merchants(spark: SparkSession, source: str) -> DataFrame:
 
 
 def multiple_failed_attempts(spark: SparkSession, source: str, min_failures: int = 2) -> DataFrame:
-    """Every payment within a day of several void or reversed ones on the same account."""
+    """Every payment that follows several void, reversed or repeated ones within minutes."""
     transactions = read_table(spark, source, TRANSACTIONS)
     return detectors.multiple_failed_attempts(transactions, min_failures=min_failures)
 

@@ -1,11 +1,16 @@
-"""A Spark session with the settings that the jobs run best with."""
+"""Starting a Spark session, and keeping it busy."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # Tuning only: no result depends on these, nor on the session's time zone.
 _TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -29,3 +34,10 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Submit independent Spark actions at once, so that one's last tasks don't idle the cluster."""
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -13,14 +13,13 @@ the file system must rename folders atomically, as for a streaming checkpoint.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnwatch.schema import Table
+from txnwatch.session import run_together
 from txnwatch.sources.folders import Folders
 from txnwatch.sources.scratch import scratch_path
 
@@ -124,11 +123,3 @@ def write_parquet(rows: DataFrame, table: Table, path: str) -> None:
         rows.hint("rebalance", table.partition).write.partitionBy(table.partition).parquet(path)
     else:
         rows.write.parquet(path)
-
-
-def run_together(spark: SparkSession, actions: list[Callable[[], None]]) -> None:
-    """Submit independent Spark actions at once, so that one's last tasks don't idle the cluster."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()

@@ -10,7 +10,7 @@ from txnwatch.schema import ACCOUNTS, TXN_MESSAGES, Table
 from txnwatch.sources.database import read_table
 from txnwatch.sources.messages import MESSAGE_QUARANTINE, OK, TXN_DETAILS, parse_messages
 from txnwatch.sources.store import Changes, Store
-from txnwatch.streaming.runtime import open_stream, run_stream
+from txnwatch.streaming.runtime import Keep, open_stream, run_stream
 
 INGESTED = Table.of("ingested_messages", message_id="bigint", delivery_id="bigint", **TXN_DETAILS)
 
@@ -36,7 +36,8 @@ def stream_ingest_messages(
         .withColumn("status", status)
     )
 
-    def additions(batch: DataFrame) -> Changes:
+    def additions(batch: DataFrame, keep: Keep) -> Changes:
+        batch = keep(batch)
         fresh = not_yet_stored(batch.where(is_valid), store.read(INGESTED), "message_id")
         firsts = fresh.groupBy("message_id").agg(
             F.min("delivery_id").alias("delivery_id"), F.min_by("txn", "delivery_id").alias("txn")

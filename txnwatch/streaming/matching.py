@@ -47,7 +47,7 @@ def stream_alert_matching(
         flagged.withWatermark("txn_clock", _ORDER_SLACK),
         raised.withWatermark("alert_clock", _ORDER_SLACK),
     )
-    run_stream(matches, store, "matching", lambda batch: {ALERT_MATCHES: batch}, every)
+    run_stream(matches, store, "matching", lambda batch, _: {ALERT_MATCHES: batch}, every)
 
     if feed is None and not store.has_commit(_CLOSING):
         transactions, alerts = read_tables(spark, source, TRANSACTIONS, ALERTS)

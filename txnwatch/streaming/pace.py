@@ -16,18 +16,13 @@ from pyspark.sql import functions as F
 from txnwatch.analytics.detectors import BUSY_DAY_TXNS
 from txnwatch.analytics.rules import DEFAULT_RULES, Rules
 from txnwatch.functions.clock import period_number, seconds_between, shifted
-from txnwatch.operators.joins import in_range_of, join_aggregate
+from txnwatch.operators.joins import in_range_of, join_aggregate, not_yet_stored
 from txnwatch.schema import MOMENT, TXN_INTAKE, Table
 from txnwatch.sources.store import Changes, Store
-from txnwatch.streaming.runtime import event_time, open_stream, run_stream
+from txnwatch.streaming.runtime import Keep, open_stream, run_stream
 
 MAX_LATENESS = timedelta(hours=168)
 
-# How far the files of a feed may overlap in `received_at`.
-_ARRIVAL_SLACK = "1 day"
-
-SET_ASIDE = TXN_INTAKE.extended("intake_set_aside", reason="string")
-
 # Per account-day, the count and as many of the earliest times as it takes to be busy.
 DAY_TALLIES = Table.of(
     "day_tallies",
@@ -87,6 +82,11 @@ def stream_rapid_transactions(
     return store.read(RAPID_ARRIVALS).drop("slot")
 
 
+def set_aside_by(name: str) -> Table:
+    """The rows that the stream `high_frequency` or `rapid` could not use, each with its reason."""
+    return TXN_INTAKE.extended(f"{name}_set_aside", reason="string")
+
+
 def _watch_intake(
     store: Store,
     source: str,
@@ -95,22 +95,24 @@ def _watch_intake(
     name: str,
     detect: Callable[[DataFrame], Changes],
 ) -> None:
-    """Pass each intake row to `detect` once, setting aside the incomplete and the too late."""
+    """Pass each intake row to `detect` once, setting aside the incomplete and the too late.
+
+    Repeats are known by their stored ids. Unlike a watermark, that drops nothing if the files of a
+    feed come out of order.
+    """
+    seen = Table.of(f"{name}_seen", intake_id="bigint")
     reason = F.when(F.isnull("account_id") | F.isnull("txn_date"), "missing_value").when(
         F.col("received_at") > shifted("txn_date", MAX_LATENESS), "too_late"
     )
-    arrivals = (
-        open_stream(store, TXN_INTAKE, source, feed, order="received_at")
-        .withColumn("arrival", event_time("received_at"))
-        .withWatermark("arrival", _ARRIVAL_SLACK)
-        .dropDuplicates(["intake_id", "arrival"])
-        .select(*TXN_INTAKE.columns, reason.alias("reason"))
-    )
 
-    def additions(batch: DataFrame) -> Changes:
-        usable = batch.where("reason IS NULL").select("intake_id", "account_id", "txn_date")
-        return {**detect(usable), SET_ASIDE: batch.where("reason IS NOT NULL")}
+    def additions(batch: DataFrame, keep: Keep) -> Changes:
+        fresh = not_yet_stored(batch, store.read(seen), "intake_id").dropDuplicates(["intake_id"])
+        fresh = keep(fresh.withColumn("reason", reason))
+        usable = fresh.where("reason IS NULL").select("intake_id", "account_id", "txn_date")
+        unusable = fresh.where("reason IS NOT NULL")
+        return {**detect(usable), set_aside_by(name): unusable, seen: fresh}
 
+    arrivals = open_stream(store, TXN_INTAKE, source, feed, order="received_at")
     run_stream(arrivals, store, name, additions, every)
 
 

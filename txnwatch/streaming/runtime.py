@@ -6,6 +6,7 @@ import math
 import re
 import time
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from txnwatch.schema import Table
 from txnwatch.sources.database import read_table
 from txnwatch.sources.store import Changes, Store
 
+# Caches a DataFrame that is used more than once, until its batch is committed.
+Keep = Callable[[DataFrame], DataFrame]
+
 # The number of batches that a replayed table arrives in.
 REPLAY_BATCHES_SETTING = "spark.txnwatch.replayBatches"
 _DEFAULT_REPLAY_BATCHES = 3
@@ -41,7 +45,7 @@ def open_stream(
         batches = int(spark.conf.get(REPLAY_BATCHES_SETTING, str(_DEFAULT_REPLAY_BATCHES)))
         if not store.folders.exists(folder):
             rows = read_table(spark, source, table).select(*table.columns)
-            _write_replay(store, rows, folder, order, batches)
+            _write_replay(store, rows.orderBy(order, table.key) if order else rows, folder, batches)
         files = len(store.folders.matching(f"{folder}/part-*"))
         files_per_batch = min(files_per_batch, max(math.ceil(files / batches), 1))
     reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
@@ -52,11 +56,11 @@ def run_stream(
     stream: DataFrame,
     store: Store,
     name: str,
-    additions: Callable[[DataFrame], Changes],
+    additions: Callable[[DataFrame, Keep], Changes],
     every: str | None = None,
     output_mode: str = "append",
 ) -> None:
-    """Append `additions(batch)` to the store for each batch, in one commit named after the batch.
+    """Append each batch's `additions` to the store, in one commit named after the batch.
 
     Spark repeats the batch during which it was stopped; if that one was committed, it is skipped.
     """
@@ -67,11 +71,14 @@ def run_stream(
             # The batch must still be computed, because that is what saves the stream's state.
             batch.write.format("noop").mode("append").save()
             return
-        try:
-            changes = additions(batch.persist())
+        with ExitStack() as batch_scope:
+
+            def keep(rows: DataFrame) -> DataFrame:
+                batch_scope.callback(rows.unpersist)
+                return rows.persist()
+
+            changes = additions(batch, keep)
             store.commit(append=changes, label=label)
-        finally:
-            batch.unpersist()
         if (number + 1) % _BATCHES_PER_COMPACTION == 0:
             for table in changes:
                 if table.upsert_key:
@@ -100,12 +107,9 @@ def event_time(wall_clock: str) -> Column:
     return F.timestamp_seconds(F.greatest(seconds, F.lit(1)))
 
 
-def _write_replay(
-    store: Store, rows: DataFrame, folder: str, order: str | None, batches: int
-) -> None:
+def _write_replay(store: Store, rows: DataFrame, folder: str, batches: int) -> None:
     rows_per_file = max(math.ceil(rows.count() / batches), 1)
     with store.folders.staged(folder) as staging:
-        rows = rows.orderBy(order) if order else rows
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(staging)
         # A file stream takes files by modification time, so stamp them in the order of their rows.
         files = sorted(store.folders.matching(f"{staging}/part-*"), key=_file_position)

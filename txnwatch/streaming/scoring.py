@@ -1,4 +1,4 @@
-"""Rules that judge each arriving transaction on its own."""
+"""Rules that look at each arriving transaction on its own."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ from txnwatch.schema import (
 )
 from txnwatch.sources.database import read_table
 from txnwatch.sources.store import Changes, Store
-from txnwatch.streaming.runtime import open_stream, run_stream
+from txnwatch.streaming.runtime import Keep, open_stream, run_stream
 
 RULE_ALERTS = Table.of(
     "rule_alerts",
@@ -62,7 +62,7 @@ def stream_rule_alerts(
     homes = home_cities(read_table(spark, source, ACCOUNTS))
     placed = open_stream(store, TRANSACTIONS, source, feed).join(homes, "account_id", "left")
     hits = one_row_per_hit(placed, instant_rules(rules), *TXN_SUMMARY)
-    run_stream(hits, store, "rule_alerts", lambda batch: {RULE_ALERTS: batch}, every)
+    run_stream(hits, store, "rule_alerts", lambda batch, _: {RULE_ALERTS: batch}, every)
     return store.read(RULE_ALERTS)
 
 
@@ -89,8 +89,8 @@ def stream_outlier_scoring(
         .select(*ARRIVED_OUTLIERS.columns)
     )
 
-    def additions(batch: DataFrame) -> Changes:
-        fresh = not_yet_stored(batch, store.read(ARRIVED_OUTLIERS), "intake_id")
+    def additions(batch: DataFrame, keep: Keep) -> Changes:
+        fresh = not_yet_stored(keep(batch), store.read(ARRIVED_OUTLIERS), "intake_id")
         return {ARRIVED_OUTLIERS: fresh.dropDuplicates(["intake_id"])}
 
     run_stream(outliers, store, "outlier_scoring", additions, every)

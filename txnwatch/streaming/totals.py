@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnwatch.analytics.reports import daily_sums_by_type
 from txnwatch.functions.figures import is_flagged, money_total
 from txnwatch.functions.text import has_merchant, merchant_key
 from txnwatch.operators.merging import changed_totals
 from txnwatch.schema import ACCOUNTS, MOMENT, MONEY_TOTAL, TRANSACTIONS, Table
 from txnwatch.sources.database import read_table
 from txnwatch.sources.store import Changes, Store
-from txnwatch.streaming.runtime import open_stream, run_stream
+from txnwatch.streaming.runtime import Keep, open_stream, run_stream
 
 LIVE_FIGURES = Table.of(
     "live_figures",
@@ -38,27 +39,14 @@ def stream_dashboard(
     feed: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the figures per day and account type current.
-
-    Each batch is added to the stored table. With no state in the stream, adaptive execution stays
-    on and can split a busy account in the join.
-    """
+    """Keep the figures per day and account type current, by adding each batch to those stored."""
     store = Store(spark, target)
-    types = read_table(spark, source, ACCOUNTS).select("account_id", "account_type")
-    transactions = open_stream(store, TRANSACTIONS, source, feed).select(
-        "account_id", F.to_date("txn_date").alias("day"), "amount", "is_flagged"
-    )
+    accounts = read_table(spark, source, ACCOUNTS)
+    transactions = open_stream(store, TRANSACTIONS, source, feed)
+    terms = {"total": F.lit(1), "total_amount": F.col("amount"), "flagged": F.col("is_flagged")}
 
-    def additions(batch: DataFrame) -> Changes:
-        figures = (
-            batch.join(types, "account_id")
-            .groupBy("day", "account_type")
-            .agg(
-                F.count("*").alias("total"),
-                money_total("amount").alias("total_amount"),
-                F.sum("is_flagged").alias("flagged"),
-            )
-        )
+    def additions(batch: DataFrame, _: Keep) -> Changes:
+        figures = daily_sums_by_type(batch, accounts, **terms)
         return {LIVE_FIGURES: changed_totals(LIVE_FIGURES, store.read(LIVE_FIGURES), figures)}
 
     run_stream(transactions, store, "dashboard", additions, every)
@@ -87,5 +75,5 @@ def stream_merchant_surges(
         .where(F.col("flagged") >= min_flagged)
         .withColumn("window_start", F.col("window.start"))
     )
-    run_stream(surges, store, "surges", lambda batch: {MERCHANT_SURGES: batch}, every, "update")
+    run_stream(surges, store, "surges", lambda batch, _: {MERCHANT_SURGES: batch}, every, "update")
     return store.read(MERCHANT_SURGES)
