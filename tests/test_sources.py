@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, ids_of, rows_of, txn, write_source
 from txnwatch.jobs import exchange, setup
 from txnwatch.plans import integrity, worklists
-from txnwatch.schema import ACCOUNT_TYPES, ALERTS, STORED_TABLES, TRANSACTIONS, TXN_TYPES, Table
+from txnwatch.schema import (
+    ACCOUNT_TYPES,
+    ACCOUNTS,
+    ALERTS,
+    STORED_TABLES,
+    TRANSACTIONS,
+    TXN_TYPES,
+    Table,
+)
 from txnwatch.sources import scratch
 from txnwatch.sources.database import Database, read_table
 from txnwatch.sources.files import FILE_FORMATS, read_files, write_files
@@ -151,6 +159,18 @@ def test_made_up_tables_follow_their_ranges_however_they_are_split(spark):
     assert txns.merchant.isna().mean() == pytest.approx(0.2, abs=0.03)
 
 
+def test_made_up_transactions_fit_the_stored_accounts(spark, awkward_source, empty_source):
+    homes = dict(rows_of(read_table(spark, awkward_source, ACCOUNTS), "account_id", "city"))
+    made_up = setup.generate_transactions(spark, awkward_source).toArrow().to_pandas()
+
+    assert sorted(made_up.txn_id) == list(range(1, 100 * len(homes) + 1))
+    assert set(made_up.account_id) == set(homes)
+    assert made_up.is_flagged.sum() == 5 * len(homes)
+    away = made_up.city != made_up.account_id.map(homes)
+    assert away.groupby(made_up.is_flagged).mean().tolist() == [0, pytest.approx(0.4, abs=0.12)]
+    assert rows_of(setup.generate_transactions(spark, empty_source)) == []
+
+
 def test_a_seeded_database_is_sound_and_has_an_alert_per_flag(spark, tmp_path):
     counts = setup.seed_bank_database(spark, tmp_path, accounts=10, transactions=100, flag_rate=0.3)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import partial
 
 import pytest
@@ -18,10 +19,11 @@ from tests.support import (
 )
 from tests.test_messages import expected_ingest
 from txnwatch import crosscheck
+from txnwatch.jobs.setup import setup_bank_database
 from txnwatch.schema import ALERTS, RAPID, TRANSACTIONS, TXN_INTAKE
 from txnwatch.sources.messages import MESSAGE_QUARANTINE
 from txnwatch.sources.store import Store
-from txnwatch.streaming import ingest, matching, pace, runtime, scoring, totals
+from txnwatch.streaming import feeds, ingest, matching, pace, scoring, sink, totals
 
 SQL = crosscheck.statements()
 
@@ -29,7 +31,7 @@ SQL = crosscheck.statements()
 @pytest.fixture
 def with_two_stops(configure, stopped):
     """Runs a stream in five batches, stopping it once before a commit and once just after one."""
-    configure(runtime.REPLAY_BATCHES_SETTING, 5)
+    configure(feeds.REPLAY_BATCHES_SETTING, 5)
     configure("spark.sql.shuffle.partitions", 2)
 
     def run(stream):
@@ -79,8 +81,20 @@ def test_incomplete_and_very_late_rows_are_set_aside(spark, awkward_source, tmp_
     assert assert_matches_sql(set_aside, awkward_source, others) > 0
 
 
+def test_a_table_in_many_files_is_replayed_without_a_copy(spark, handmade_source, tmp_path):
+    setup_bank_database(spark, handmade_source, tmp_path / "bank")
+    for age, file in enumerate((tmp_path / "bank").glob("bank_transactions.parquet/*/part-*")):
+        os.utime(file, (0, 1_700_000_000 - age * 30 * 86_400))
+
+    result = totals.stream_dashboard(spark, tmp_path / "bank", tmp_path / "live")
+
+    assert_matches_sql(result, handmade_source, SQL["stream_dashboard"])
+    assert len(list((tmp_path / "live").glob("commit=*"))) == 3
+    assert not (tmp_path / "live" / "replay").exists()
+
+
 def test_compaction_keeps_the_figures(spark, awkward_source, tmp_path, monkeypatch):
-    monkeypatch.setattr(runtime, "_BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(sink, "_BATCHES_PER_COMPACTION", 2)
     result = totals.stream_dashboard(spark, awkward_source, tmp_path)
     assert_matches_sql(result, awkward_source, SQL["stream_dashboard"])
     assert len(Store(spark, tmp_path).parts(totals.LIVE_FIGURES.name)) == 2

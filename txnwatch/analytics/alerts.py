@@ -14,8 +14,8 @@ from txnwatch.functions.figures import is_flagged
 from txnwatch.operators.joins import not_referred_to
 from txnwatch.operators.numbering import assign_ids
 from txnwatch.operators.quantiles import percentile, ranked, value_counts
-from txnwatch.operators.timelines import Span, Timeline, with_span_totals
-from txnwatch.schema import ALERTS, RULE_LABELS
+from txnwatch.operators.timelines import Span, Timeline, runs, with_span_totals
+from txnwatch.schema import ALERTS, MONEY_TOTAL, RULE_LABELS
 from txnwatch.sources.scratch import materialize
 
 # An alert is expected from one second to this long after its transaction.
@@ -113,6 +113,24 @@ def alert_context(
     return around.drop("txn_date").join(prior_alerts, "alert_id")
 
 
+def alert_cases(
+    alerts: DataFrame, transactions: DataFrame, quiet: timedelta = timedelta(hours=24)
+) -> DataFrame:
+    """An account's alerts grouped into cases; a case ends once none comes for `quiet`."""
+    placed = materialize(
+        alerts.join(transactions, "txn_id").select("alert_id", "account_id", "flagged_at", "amount")
+    )
+    raised = Timeline(placed, "account_id", "flagged_at", "alert_id")
+    return runs(raised, quiet, min_rows=1, amount=F.col("amount")).select(
+        F.col("first_id").alias("first_alert_id"),
+        "account_id",
+        F.col("started_at").alias("opened_at"),
+        F.col("ended_at").alias("last_alert_at"),
+        F.col("row_count").alias("total_alerts"),
+        F.col("amount").cast(MONEY_TOTAL).alias("total_flagged_amount"),
+    )
+
+
 def _as_alerts(findings: DataFrame, first_id: int, seed: int) -> DataFrame:
     delay = Draws("txn_id", seed).integer("delay", 1, ALERT_DEADLINE_SECONDS)
     numbered = assign_ids(materialize(findings), "alert_id", ("txn_id", "rule_triggered"), first_id)

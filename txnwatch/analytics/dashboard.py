@@ -48,22 +48,25 @@ def key_figures_by_choice(
     transactions: DataFrame, accounts: DataFrame, alerts: DataFrame
 ) -> DataFrame:
     """`key_figures` for every choice of the filter, from a single pass over the transactions."""
-    per_spelling = (
-        accounts.join(reports.account_totals(transactions), "account_id", "left")
-        .rollup("account_type")
+    # `selected` is the type in its compared form, and null for the roll-up's grand total.
+    totals = (
+        reports.account_totals(transactions)
+        .join(accounts, "account_id")
+        .groupBy("account_type")
+        .agg(*_summed())
+        .rollup(loose("account_type").alias("selected"))
         .agg(*_summed())
     )
-    # The roll-up leaves the type null on its grand total, which it omits if there are no accounts.
-    everything = accounts.sparkSession.range(1).select(F.lit(0).alias("txns"))
-    per_choice = (
-        per_spelling.unionByName(everything, allowMissingColumns=True)
-        .groupBy(loose("account_type").alias("selected"))
-        .agg(F.collect_list("account_type").alias("spellings"), *_summed())
-    )
-    choices = F.when(F.col("selected").isNull(), F.lit([ALL_TYPES])).otherwise(
-        F.array_remove("spellings", ALL_TYPES)
+    choice = F.col("choice")
+    choices = (
+        accounts.sparkSession.range(1)
+        .select(F.lit(ALL_TYPES).alias("choice"))
+        .union(accounts.select("account_type"))
+        .distinct()
+        .withColumn("selects", F.when(choice != ALL_TYPES, loose(choice)))
     )
-    return _with_cards(per_choice.withColumn("choice", F.explode(choices)), alerts, "choice")
+    figures = choices.join(totals, F.col("selects").eqNullSafe(F.col("selected")), "left")
+    return _with_cards(figures, alerts, "choice")
 
 
 def flagged_by_account_type(transactions: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Loading intakes: validate, quarantine, number and append.
 
 Rows are committed together with receipts for their intake ids, so a rerun or a resumed run takes
-up only the rows that have neither a receipt nor a place in the quarantine.
+up only the rows that have neither a receipt nor a place in the quarantine. The intakes are read
+from the source, or from an `inbox` folder if one is given.
 """
 
 from __future__ import annotations
@@ -18,12 +19,12 @@ from txnwatch.jobs.alerting import raise_alerts_for_flags
 from txnwatch.operators.constraints import VALID, with_status
 from txnwatch.operators.numbering import assign_ids
 from txnwatch.schema import ACCOUNTS, ALERTS, INTAKES, MOMENT, STORED_TABLES, TRANSACTIONS, Table
-from txnwatch.sources.database import Database
+from txnwatch.sources.database import Database, read_table
 from txnwatch.sources.scratch import materialize
 
 # Unless a batch size is given, a load is committed in this many batches of at least this size.
 _BATCHES = 4
-_MIN_BATCH_ROWS = 5_000
+_MIN_BATCH_ROWS = 20_000
 
 LOAD_REPORT = Table.of(
     "load_report",
@@ -38,25 +39,43 @@ LOAD_REPORT = Table.of(
 _OPENING_COUNTS = Table.of("opening_counts", table_name="string", stored="bigint", refused="bigint")
 
 
-def load_accounts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def load_accounts(
+    spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Load the waiting accounts. Returns what became of each."""
-    return _load_and_report(Database.over(spark, source, target), ACCOUNTS)
+    database = Database.over(spark, source, target)
+    load_intake(database, ACCOUNTS, inbox or source)
+    return _outcomes(database, ACCOUNTS)
 
 
 def load_transactions(
-    spark: SparkSession, source: str, target: str | None = None, batch_rows: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    inbox: str | None = None,
+    batch_rows: int | None = None,
 ) -> DataFrame:
     """Load the waiting transactions into folders by day. Returns what became of each."""
-    return _load_and_report(Database.over(spark, source, target), TRANSACTIONS, batch_rows)
+    database = Database.over(spark, source, target)
+    load_intake(database, TRANSACTIONS, inbox or source, batch_rows)
+    return _outcomes(database, TRANSACTIONS)
 
 
-def load_alerts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def load_alerts(
+    spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Load the alerts that other systems raised. Returns what became of each."""
-    return _load_and_report(Database.over(spark, source, target), ALERTS)
+    database = Database.over(spark, source, target)
+    load_intake(database, ALERTS, inbox or source)
+    return _outcomes(database, ALERTS)
 
 
 def load_bank_database(
-    spark: SparkSession, source: str, target: str | None = None, batch_rows: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    inbox: str | None = None,
+    batch_rows: int | None = None,
 ) -> DataFrame:
     """Load accounts, then transactions, then alert on every unalerted flag.
 
@@ -66,8 +85,8 @@ def load_bank_database(
     database = Database.over(spark, source, target)
     if database.read(_OPENING_COUNTS).isEmpty():
         database.commit(replace={_OPENING_COUNTS: _counts(database)})
-    load_intake(database, ACCOUNTS)
-    load_intake(database, TRANSACTIONS, batch_rows)
+    load_intake(database, ACCOUNTS, inbox or source)
+    load_intake(database, TRANSACTIONS, inbox or source, batch_rows)
     raise_alerts_for_flags(database)
 
     before = database.read(_OPENING_COUNTS).toDF("table_name", "rows_before", "refused_before")
@@ -83,11 +102,13 @@ def load_bank_database(
     return database.read(LOAD_REPORT)
 
 
-def load_intake(database: Database, table: Table, batch_rows: int | None = None) -> None:
+def load_intake(
+    database: Database, table: Table, inbox: str, batch_rows: int | None = None
+) -> None:
     """Append the valid new rows of `table`'s intake in intake order, and quarantine the others."""
     receipts, quarantine = receipts_of(table), quarantine_of(table)
     waiting = (
-        database.read(INTAKES[table])
+        read_table(database.spark, inbox, INTAKES[table])
         .dropDuplicates(["intake_id"])
         .join(database.read(receipts), "intake_id", "left_anti")
         .join(database.read(quarantine), "intake_id", "left_anti")
@@ -120,8 +141,8 @@ def quarantine_of(table: Table) -> Table:
     return INTAKES[table].extended(f"{INTAKES[table].name}_quarantine", status="string")
 
 
-def _load_and_report(database: Database, table: Table, batch_rows: int | None = None) -> DataFrame:
-    load_intake(database, table, batch_rows)
+def _outcomes(database: Database, table: Table) -> DataFrame:
+    """Every intake row dealt with so far: as it is stored, or the reason why it was refused."""
     receipts = database.read(receipts_of(table))
     # As a literal, this bound lets the scan skip the files that were there before the load.
     first_id = receipts.agg(F.min(table.key)).first()[0]

@@ -1,4 +1,7 @@
-"""Changes to rows that are already stored: deletes, merges and clean-ups."""
+"""Changes to rows that are already stored: deletes, merges and clean-ups.
+
+Requests and updates are read from the source, or from an `inbox` folder if one is given.
+"""
 
 from __future__ import annotations
 
@@ -15,7 +18,7 @@ from txnwatch.schema import (
     STORED_TABLES,
     Table,
 )
-from txnwatch.sources.database import Database
+from txnwatch.sources.database import Database, read_table
 from txnwatch.sources.scratch import materialize
 
 DELETION_LOG = Table.of("deletion_log", table_name="string", row_id="bigint", cause="string")
@@ -26,14 +29,17 @@ _APPLIED_UPDATES = Table.of(
 ).keyed_by("account_id")
 
 
-def cascade_delete(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def cascade_delete(
+    spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Carry out the delete requests, with the dependent rows. Returns the rows removed.
 
     The three tables and the deletion log change in one commit, so no reader meets an orphan.
     """
     database = Database.over(spark, source, target)
     stored = {table: database.read(table) for table in STORED_TABLES}
-    deleted = materialize(upkeep.rows_to_delete(database.read(DELETE_REQUESTS), *stored.values()))
+    requests = read_table(spark, inbox or source, DELETE_REQUESTS)
+    deleted = materialize(upkeep.rows_to_delete(requests, *stored.values()))
     affected = {row.table_name for row in deleted.select("table_name").distinct().collect()}
     if affected:
         remaining = {
@@ -45,12 +51,13 @@ def cascade_delete(spark: SparkSession, source: str, target: str | None = None)
     return deleted
 
 
-def upsert_accounts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def upsert_accounts(
+    spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Apply the account updates, newest winning. Returns each account and what happened to it."""
     database = Database.over(spark, source, target)
-    updates = materialize(
-        upkeep.winning_updates(database.read(ACCOUNT_UPDATES), database.read(_APPLIED_UPDATES))
-    )
+    waiting = read_table(spark, inbox or source, ACCOUNT_UPDATES)
+    updates = materialize(upkeep.winning_updates(waiting, database.read(_APPLIED_UPDATES)))
     merged = materialize(upkeep.merged_accounts(database.read(ACCOUNTS), updates))
     if not updates.isEmpty():
         database.commit(replace={ACCOUNTS: merged}, append={_APPLIED_UPDATES: updates})

@@ -15,7 +15,7 @@ from txnwatch.jobs.alerting import raise_alerts_for_flags
 from txnwatch.periods import REPORTING_DAY
 from txnwatch.schema import ACCOUNTS, ALERTS, STORED_TABLES, TRANSACTIONS, Table
 from txnwatch.session import run_together
-from txnwatch.sources.database import Database, read_tables
+from txnwatch.sources.database import Database, read_table, read_tables
 from txnwatch.sources.synthetic import synthetic_accounts, synthetic_transactions
 
 
@@ -64,6 +64,19 @@ def seed_bank_database(
     return load_summary(*map(database.read, STORED_TABLES))
 
 
+def generate_transactions(
+    spark: SparkSession,
+    source: str,
+    per_account: int = 100,
+    flag_rate: float = 0.05,
+    today: date = REPORTING_DAY,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Make up transactions for the stored accounts, to test a system without real payments."""
+    accounts = read_table(spark, source, ACCOUNTS)
+    return synthetic_transactions(accounts, per_account * accounts.count(), today, flag_rate, seed)
+
+
 def _enter_in_catalog(spark: SparkSession, full_name: str, table: Table, path: str) -> None:
     layout = f"PARTITIONED BY ({table.partition} date)" if table.partition else ""
     spark.sql(

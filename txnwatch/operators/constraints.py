@@ -34,7 +34,7 @@ def with_status(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame
     for field in _foreign_keys(table):
         found = f"_found_{field.name}"
         known = referred_to(_known_keys(field, parents), rows, field.name)
-        rows = join_aggregate(rows, known.withColumn(found, F.lit(True)), field.name, "left")
+        rows = join_aggregate(rows, known.withColumn(found, F.lit(True)), field.name, how="left")
         reasons.append(F.when(F.col(found).isNull(), f"unknown_{field.parent.row_name}"))
     return rows.select(*columns, F.coalesce(*reasons, F.lit(VALID)).alias("status"))
 

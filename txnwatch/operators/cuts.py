@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import cached_property
 from itertools import groupby
 from operator import itemgetter
 
@@ -39,6 +40,7 @@ class Cuts:
     def __len__(self) -> int:
         return len(self._points)
 
+    @cached_property
     def is_cut(self) -> Column:
         """Whether a row's key is divided."""
         key_type = self._types[self._key]
@@ -48,7 +50,7 @@ class Cuts:
         """The numbers of all the slices that a row's key has."""
         slices = F.from_json(F.lit(json.dumps(self._slices_by_key)), "map<string, array<int>>")
         own = slices[F.col(self._key).cast("string")]
-        return F.when(self.is_cut(), own).otherwise(F.lit([0]))
+        return F.when(self.is_cut, own).otherwise(F.lit([0]))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the slice number, which rises along the order. A cut is the last row of its slice.
@@ -60,7 +62,7 @@ class Cuts:
         depth = len(self._points).bit_length()
         midpoints = [self._points[2**level - 1 :: 2 ** (level + 1)] for level in range(depth)]
         rows = rows.withColumns(
-            {SLICE: F.lit(0), "_is_cut": self.is_cut(), "_levels": self._literal(midpoints)}
+            {SLICE: F.lit(0), "_is_cut": self.is_cut, "_levels": self._literal(midpoints)}
         )
         for level in reversed(range(depth)):
             past = "false"
@@ -76,9 +78,9 @@ class Cuts:
     def agrees_with(self, cut_number: Column, *columns: str) -> Column:
         """Whether a row has the key and `columns` of the cut that ends the numbered slice."""
         points = self._literal([self._points])[0]
-        agrees = self.is_cut()
+        agrees = self.is_cut
         for name in (*columns, self._key):
-            agrees &= F.col(name) == F.get(points[name], cut_number)
+            agrees = agrees & (F.col(name) == F.get(points[name], cut_number))
         return agrees
 
     def _literal(self, point_lists: list[list[tuple[str, ...]]]) -> Column:

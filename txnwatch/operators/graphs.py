@@ -39,7 +39,7 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """
     memberships = memberships.distinct()
     shared = memberships.groupBy("group").count().where("count > 1").select("group")
-    memberships = materialize(join_aggregate(memberships, shared, "group", "left_semi"))
+    memberships = materialize(join_aggregate(memberships, shared, "group", how="left_semi"))
     start = sources.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
     levels = [materialize(start)]
     while not levels[-1].isEmpty():
@@ -60,7 +60,7 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of every link to that end's own least neighbour."""
     least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    moved = join_aggregate(links, least, "low", "left")
+    moved = join_aggregate(links, least, "low", how="left")
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 
 def join_aggregate(
-    rows: DataFrame, aggregate: DataFrame, on: str | list[str], how: str = "inner"
+    rows: DataFrame, aggregate: DataFrame, *key: str, how: str = "inner"
 ) -> DataFrame:
     """Join `rows` with a table that was just grouped by the join key.
 
-    Adaptive execution splits a busy key only when both sides come straight from a shuffle, and a
-    plain join would reuse the aggregate's partitioning instead. Rebalancing the aggregate, the
-    smaller side, restores that. Spark still broadcasts it if its measured size is small.
+    Adaptive execution splits a busy key only if the join itself shuffles both sides, and a plain
+    join would reuse the aggregate's partitioning instead. So the aggregate, the smaller side, is
+    scattered first: by another hash, since dealing rows out in turn may differ on a retry.
     """
-    return rows.join(aggregate.hint("rebalance"), on, how)
+    return rows.join(aggregate.repartition(F.xxhash64(*key)), list(key), how)
 
 
 def referred_to(rows: DataFrame, referrers: DataFrame, *key: str) -> DataFrame:

@@ -131,7 +131,7 @@ class Slices:
     ) -> DataFrame:
         # Only the slices of cut keys have a row, so the broadcast holds at most 2 * MAX_CUTS.
         summaries = (
-            rows.where(self.cuts.is_cut())
+            rows.where(self.cuts.is_cut)
             .groupBy(self.key, SLICE)
             .agg(*(value.alias(name) for name, value in per_slice.items()))
             .select(self.key, SLICE, *(value.alias(name) for name, value in carried.items()))

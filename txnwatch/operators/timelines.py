@@ -149,7 +149,7 @@ def runs(timeline: Timeline, gap: timedelta, min_rows: int, **terms: Column) ->
     )
     slices = Slices(pieces, key, ("started_at", "first_id"))
     long_enough = F.col("row_count") >= min_rows
-    may_continue = F.col("_at_end") & slices.cuts.is_cut()
+    may_continue = F.col("_at_end") & slices.cuts.is_cut
     pieces = (
         _join_pieces(slices.assign(pieces), slices, gap, sums)
         .where(long_enough | may_continue)

@@ -17,6 +17,11 @@ def alert_context(spark: SparkSession, source: str) -> DataFrame:
     return alerts.alert_context(*read_tables(spark, source, ALERTS, TRANSACTIONS))
 
 
+def alert_cases(spark: SparkSession, source: str) -> DataFrame:
+    """Alerts that follow each other on one account within a day, bundled as a single case."""
+    return alerts.alert_cases(*read_tables(spark, source, ALERTS, TRANSACTIONS))
+
+
 def account_risk_profile(spark: SparkSession, source: str) -> DataFrame:
     """Everything known about each account, in one row."""
     return profiles.account_risk_profile(*read_tables(spark, source, *STORED_TABLES))

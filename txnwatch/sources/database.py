@@ -51,6 +51,11 @@ class Database(Store):
         """The tables that the rows of `table` must refer to."""
         return {field.parent: self.read(field.parent) for field in table.fields if field.parent}
 
+    def sole_folder(self, table: Table) -> str | None:
+        """Where all of the table's rows lie, if it is an opening table that has not changed."""
+        path = self._opening_path(table)
+        return path if self.folders.exists(path) and not self.parts(table.name) else None
+
     def _source(self) -> str | None:
         note = f"{self.location}/{_SOURCE_NOTE}/location"
         return self.folders.read_text(note) if self.folders.exists(note) else None

@@ -10,7 +10,8 @@ from txnwatch.schema import ACCOUNTS, TXN_MESSAGES, Table
 from txnwatch.sources.database import read_table
 from txnwatch.sources.messages import MESSAGE_QUARANTINE, OK, TXN_DETAILS, parse_messages
 from txnwatch.sources.store import Changes, Store
-from txnwatch.streaming.runtime import Keep, open_stream, run_stream
+from txnwatch.streaming.feeds import open_stream
+from txnwatch.streaming.sink import Keep, run_stream
 
 INGESTED = Table.of("ingested_messages", message_id="bigint", delivery_id="bigint", **TXN_DETAILS)
 

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.analytics.alerts import ALERT_DEADLINE_SECONDS
-from txnwatch.functions.clock import seconds_between, shifted
+from txnwatch.functions.clock import EPOCH, moment, seconds_between, shifted
 from txnwatch.functions.figures import is_flagged
 from txnwatch.schema import ALERTS, TRANSACTIONS, Table
 from txnwatch.sources.database import read_tables
 from txnwatch.sources.store import Store
-from txnwatch.streaming.runtime import event_time, open_stream, run_stream
+from txnwatch.streaming.feeds import open_stream
+from txnwatch.streaming.sink import run_stream
 
 ALERT_MATCHES = Table.of(
     "alert_matches", txn_id="bigint", alert_id="bigint", account_id="bigint", delay_seconds="bigint"
@@ -37,8 +38,8 @@ def stream_alert_matching(
 ) -> DataFrame:
     """Pair flagged transactions with their timely alerts; those without get a null `alert_id`.
 
-    A transaction is known to have missed its alert once both streams have moved past its deadline.
-    A replay has an end, at which the transactions still waiting are settled too.
+    Both feeds must come in time order. A transaction is known to have missed its alert once they
+    have moved past its deadline. A replay has an end, at which those still waiting are settled too.
     """
     store = Store(spark, target)
     flagged = _flagged(open_stream(store, TRANSACTIONS, source, feed, order="txn_date"))
@@ -57,15 +58,23 @@ def stream_alert_matching(
 
 
 def _flagged(transactions: DataFrame) -> DataFrame:
-    clock = event_time("txn_date").alias("txn_clock")
+    clock = _event_time("txn_date").alias("txn_clock")
     return transactions.where(is_flagged()).select("txn_id", "account_id", "txn_date", clock)
 
 
 def _raised(alerts: DataFrame) -> DataFrame:
-    clock = event_time("flagged_at").alias("alert_clock")
+    clock = _event_time("flagged_at").alias("alert_clock")
     return alerts.select("alert_id", F.col("txn_id").alias("alerted_id"), "flagged_at", clock)
 
 
+def _event_time(wall_clock: str) -> Column:
+    """A wall-clock time as the instant that watermarks need, the same in every session zone.
+
+    A watermark starts at 1970, so earlier times are moved just past it instead of being dropped.
+    """
+    return F.timestamp_seconds(F.greatest(seconds_between(moment(EPOCH), wall_clock), F.lit(1)))
+
+
 def _matches(flagged: DataFrame, raised: DataFrame) -> DataFrame:
     delay = seconds_between("txn_date", "flagged_at").alias("delay_seconds")
     return flagged.join(raised, _is_timely(), "left").select(

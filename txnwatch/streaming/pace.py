@@ -19,7 +19,8 @@ from txnwatch.functions.clock import period_number, seconds_between, shifted
 from txnwatch.operators.joins import in_range_of, join_aggregate, not_yet_stored
 from txnwatch.schema import MOMENT, TXN_INTAKE, Table
 from txnwatch.sources.store import Changes, Store
-from txnwatch.streaming.runtime import Keep, open_stream, run_stream
+from txnwatch.streaming.feeds import open_stream
+from txnwatch.streaming.sink import Keep, run_stream
 
 MAX_LATENESS = timedelta(hours=168)
 
@@ -166,7 +167,7 @@ def _find_rapid(store: Store, rules: Rules, arrivals: DataFrame) -> Changes:
         "account_id", (F.col("slot") + 1).alias("slot"), F.col("last_at").alias("preceded_at")
     )
     rapid = (
-        join_aggregate(candidates, slots.drop("last_at").join(before, slot, "left"), slot)
+        join_aggregate(candidates, slots.drop("last_at").join(before, slot, "left"), *slot)
         .where(
             (position > F.col("first")) | rules.is_rapid(seconds_between("preceded_at", "txn_date"))
         )

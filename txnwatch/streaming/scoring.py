@@ -26,7 +26,8 @@ from txnwatch.schema import (
 )
 from txnwatch.sources.database import read_table
 from txnwatch.sources.store import Changes, Store
-from txnwatch.streaming.runtime import Keep, open_stream, run_stream
+from txnwatch.streaming.feeds import open_stream
+from txnwatch.streaming.sink import Keep, run_stream
 
 RULE_ALERTS = Table.of(
     "rule_alerts",

@@ -12,7 +12,8 @@ from txnwatch.operators.merging import changed_totals
 from txnwatch.schema import ACCOUNTS, MOMENT, MONEY_TOTAL, TRANSACTIONS, Table
 from txnwatch.sources.database import read_table
 from txnwatch.sources.store import Changes, Store
-from txnwatch.streaming.runtime import Keep, open_stream, run_stream
+from txnwatch.streaming.feeds import open_stream
+from txnwatch.streaming.sink import Keep, run_stream
 
 LIVE_FIGURES = Table.of(
     "live_figures",
