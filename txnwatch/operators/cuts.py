@@ -53,27 +53,13 @@ class Cuts:
         return F.when(self.is_cut, own).otherwise(F.lit([0]))
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the slice number, which rises along the order. A cut is the last row of its slice.
-
-        This is a binary search. Each step is a projection of its own, and so generated code.
-        """
-        if not self._points:
-            return rows.withColumn(SLICE, F.lit(0))
-        depth = len(self._points).bit_length()
-        midpoints = [self._points[2**level - 1 :: 2 ** (level + 1)] for level in range(depth)]
-        rows = rows.withColumns(
-            {SLICE: F.lit(0), "_is_cut": self.is_cut, "_levels": self._literal(midpoints)}
-        )
-        for level in reversed(range(depth)):
-            past = "false"
-            for name in reversed(self._types):
-                midpoint = f"get(_levels[{level}].`{name}`, {SLICE})"
-                past = f"(`{name}` > {midpoint} OR `{name}` = {midpoint} AND {past})"
-            halved = f"shiftleft({SLICE}, 1) | if(_is_cut AND {past}, 1, 0)"
-            rows = rows.withColumn(SLICE, F.expr(halved))
-        # The optimizer would trace a join key back through every step, at exponential cost. It
-        # stops at a generated column.
-        return rows.withColumn(SLICE, F.explode(F.array(SLICE))).drop("_is_cut", "_levels")
+        """Add the slice number, which rises along the order. A cut is the last row of its slice."""
+        rows = rows.withColumn(SLICE, F.lit(0))
+        if self._points:
+            rows = self._search(rows)
+        # The optimizer would trace a join key back through every step of the search, at
+        # exponential cost. It stops at a generated column.
+        return rows.withColumn(SLICE, F.explode(F.array(SLICE)))
 
     def agrees_with(self, cut_number: Column, *columns: str) -> Column:
         """Whether a row has the key and `columns` of the cut that ends the numbered slice."""
@@ -83,6 +69,20 @@ class Cuts:
             agrees = agrees & (F.col(name) == F.get(points[name], cut_number))
         return agrees
 
+    def _search(self, rows: DataFrame) -> DataFrame:
+        """A binary search in which each step is a projection of its own, and so generated code."""
+        depth = len(self._points).bit_length()
+        midpoints = [self._points[2**level - 1 :: 2 ** (level + 1)] for level in range(depth)]
+        rows = rows.withColumns({"_is_cut": self.is_cut, "_levels": self._literal(midpoints)})
+        for level in reversed(range(depth)):
+            past = "false"
+            for name in reversed(self._types):
+                midpoint = f"get(_levels[{level}].`{name}`, {SLICE})"
+                past = f"(`{name}` > {midpoint} OR `{name}` = {midpoint} AND {past})"
+            narrowed = f"shiftleft({SLICE}, 1) | if(_is_cut AND {past}, 1, 0)"
+            rows = rows.withColumn(SLICE, F.expr(narrowed))
+        return rows.drop("_is_cut", "_levels")
+
     def _literal(self, point_lists: list[list[tuple[str, ...]]]) -> Column:
         """For each list of points, a struct with an array of values per column."""
         document = json.dumps([dict(zip(self._types, zip(*points))) for points in point_lists])

@@ -1,9 +1,10 @@
-"""Starting a Spark session, and keeping it busy."""
+"""Starting a Spark session, adjusting it and keeping it busy."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,29 +12,30 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Tuning only: no result depends on these, nor on the session's time zone.
-_TUNING = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. `settings` and the cluster's own tuning win over ours."""
-    builder = (
+    """Start or join a session. The jobs run on any other just as well, in any time zone."""
+    return (
         SparkSession.builder.appName("txnwatch")
         .config("spark.ui.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         .config(map=dict(settings or {}))
+        .getOrCreate()
     )
-    spark = builder.getOrCreate()
-    for name, value in _TUNING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+
+
+@contextmanager
+def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of `settings` that the session's owner has not chosen."""
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unchosen:
+            spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:

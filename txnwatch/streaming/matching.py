@@ -83,9 +83,13 @@ def _matches(flagged: DataFrame, raised: DataFrame) -> DataFrame:
 
 
 def _is_timely() -> Column:
-    # The stored times decide; the looser bound on the clocks tells Spark when to drop its state.
+    """The stored times decide; the looser bound on the clocks tells Spark when to drop its state.
+
+    The first is wrapped so that Spark does not try to read a bound from it too.
+    """
+    soonest, latest = shifted("txn_date", _SOONEST), shifted("txn_date", _DEADLINE)
     return (
         (F.col("txn_id") == F.col("alerted_id"))
-        & F.col("flagged_at").between(shifted("txn_date", _SOONEST), shifted("txn_date", _DEADLINE))
+        & F.coalesce(F.col("flagged_at").between(soonest, latest), F.lit(False))
         & F.col("alert_clock").between(F.col("txn_clock"), shifted("txn_clock", _DEADLINE))
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from txnwatch.session import defaulting
 from txnwatch.sources.store import Changes, Store
 
 # Caches a DataFrame that is used more than once, until its batch is committed.
@@ -15,6 +16,8 @@ Keep = Callable[[DataFrame], DataFrame]
 # Keyed tables are rewritten whole after this many batches, which keeps them quick to read.
 _BATCHES_PER_COMPACTION = 50
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def run_stream(
     stream: DataFrame,
@@ -49,14 +52,28 @@ def run_stream(
                     store.compact(table)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(commit)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{store.location}/checkpoints/{name}")
         .trigger(**trigger)
-        .start()
     )
+    # A stream copies the session's settings when it starts.
+    with defaulting(store.spark, _stream_settings(store.spark)):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    state = "spark.sql.streaming.stateStore"
+    return {
+        # Every partition of the state is saved with every batch, whether it changed or not.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        # State on disk, saved as changes, can grow beyond an executor's memory.
+        f"{state}.providerClass": _ROCKSDB,
+        f"{state}.rocksdb.changelogCheckpointing.enabled": "true",
+    }

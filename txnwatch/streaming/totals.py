@@ -64,7 +64,7 @@ def stream_merchant_surges(
 ) -> DataFrame:
     """Keep a table of the 24-hour windows, one every 6 hours, with many flags at one merchant.
 
-    No window ever closes, so the state grows with the history; keep it in RocksDB.
+    No window ever closes, so the state, which lies on disk, grows with the history.
     """
     store = Store(spark, target)
     surges = (
