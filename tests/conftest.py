@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Duser.timezone={zone}",
+            "spark.driver.extraJavaOptions": f"-Duser.timezone={zone} -XX:+UseParallelGC",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.session.timeZone": zone,
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
 from txnwatch import crosscheck
 from txnwatch.cli import commands
 from txnwatch.operators.cuts import SLICE_ROWS_SETTING
+from txnwatch.session import defaulting
 
 COMMANDS = commands()
 STATEMENTS = crosscheck.statements()
@@ -27,22 +30,29 @@ SORTED = {
     "high_frequency_detail",
 }
 
-pytestmark = pytest.mark.parametrize("name", sorted(COMMANDS.keys() & STATEMENTS.keys()))
-
 
-def checked_rows(spark, name: str, source: str) -> int:
-    result = COMMANDS[name](spark, source)
-    return assert_matches_sql(result, source, STATEMENTS[name], ordered=name in SORTED)
+@pytest.fixture(scope="module", params=["typical", "awkward", "empty"])
+def tables(request) -> str:
+    return request.param
 
 
-def test_typical_tables(spark, name, typical_source):
-    assert checked_rows(spark, name, typical_source) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables):
+    """Runs the selected comparisons several at a time; each alone leaves most cores idle."""
+    source = request.getfixturevalue(f"{tables}_source")
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [case["name"] for case in cases if case["tables"] == tables]
 
+    def compare(name: str) -> int:
+        result = COMMANDS[name](spark, source)
+        return assert_matches_sql(result, source, STATEMENTS[name], ordered=name in SORTED)
 
-def test_awkward_tables(spark, name, awkward_source, configure):
-    configure(SLICE_ROWS_SETTING, 16)
-    assert checked_rows(spark, name, awkward_source) > 0
+    thin_slices = {SLICE_ROWS_SETTING: "16"} if tables == "awkward" else {}
+    with defaulting(spark, thin_slices), ThreadPoolExecutor(max_workers=6) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
 
 
-def test_empty_tables(spark, name, empty_source):
-    checked_rows(spark, name, empty_source)
+@pytest.mark.parametrize("name", sorted(COMMANDS.keys() & STATEMENTS.keys()))
+def test_same_result(comparisons, tables, name):
+    row_count = comparisons[name].result()
+    assert row_count > 0 or tables == "empty"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnwatch.analytics.dashboard import TREND_DAYS
-from txnwatch.functions.figures import is_flagged
+from txnwatch.functions.figures import cents, is_flagged
 from txnwatch.functions.text import has_merchant, merchant_key
 from txnwatch.schema import MONEY
 from txnwatch.sources.scratch import materialize
@@ -72,8 +72,7 @@ def amount_quantiles(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Estimated percentiles of the amount per account type and transaction type."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     # The sketch holds doubles, in which whole cents are exact.
-    cents = (F.col("amount") * 100).cast("bigint")
-    estimates = F.percentile_approx(cents, list(quantiles.values()), _QUANTILE_ACCURACY)
+    estimates = F.percentile_approx(cents("amount"), list(quantiles.values()), _QUANTILE_ACCURACY)
     return (
         transactions.join(accounts.select("account_id", "account_type"), "account_id")
         .groupBy("account_type", "txn_type")

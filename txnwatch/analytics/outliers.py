@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from txnwatch.analytics.detectors import TXN_SUMMARY, by_account
 from txnwatch.analytics.rules import DEFAULT_RULES, Rules, amount_profiles
+from txnwatch.functions.figures import cents
 from txnwatch.functions.spread import may_stand_out, mean_and_stddev, outlier_threshold
-from txnwatch.operators.joins import join_aggregate
 from txnwatch.operators.quantiles import median, ranked, value_counts
 from txnwatch.operators.slices import Slices
 from txnwatch.operators.timelines import with_earlier_totals
@@ -21,7 +21,7 @@ from txnwatch.sources.scratch import materialize
 MEDIAN_DEVIATIONS = Decimal("4.4478")
 
 # The most rows of one account that are gathered into an array.
-_CHUNK_ROWS = 20_000
+_CHUNK_ROWS = 100_000
 
 
 def prior_history_outliers(
@@ -44,25 +44,27 @@ def prior_history_outliers(
 
 def median_outliers(transactions: DataFrame, deviations: Decimal = MEDIAN_DEVIATIONS) -> DataFrame:
     """Transactions far above their account's median, measured in median absolute deviations."""
-    amounts = value_counts(transactions, "account_id", F.col("amount"))
-    centres = materialize(ranked(amounts, "account_id").agg(median().alias("median_amount")))
-    distance = F.abs(F.col("value") - F.col("median_amount")).cast("decimal(17,3)")
-    distances = amounts.join(centres, "account_id").withColumn("value", distance)
-    distances = materialize(distances.select(amounts.columns))
-    spreads = ranked(distances, "account_id").agg(median().alias("deviation"))
-    limits = spreads.where("deviation > 0").join(centres, "account_id")
-    # An amount in whole cents is above the limit exactly if it is above the limit's floor.
-    limit = F.col("median_amount") + F.lit(deviations) * F.col("deviation")
-    limits = limits.withColumn("limit", F.floor(limit, F.lit(2)).cast("decimal(18,2)"))
+    # Counted in quarter cents, both medians are whole numbers.
+    quarters, middle = cents("amount") * 4, median().cast("bigint")
+    amounts = value_counts(transactions, "account_id", quarters)
+    centres = materialize(ranked(amounts, "account_id").agg(middle.alias("centre")))
+    distance = F.abs(F.col("value") - F.col("centre"))
+    distances = materialize(amounts.join(centres, "account_id").withColumn("value", distance))
+    limits = materialize(
+        ranked(distances, "account_id")
+        .agg(F.min("centre").alias("centre"), middle.alias("deviation"))
+        .where("deviation > 0")
+        .withColumn("limit", F.col("centre") + (F.col("deviation") * deviations).cast("bigint"))
+    )
     return (
-        join_aggregate(transactions, limits, "account_id")
-        .where(F.col("amount") > F.col("limit"))
+        transactions.join(limits, "account_id")
+        .where(quarters > F.col("limit"))
         .select(
             "txn_id",
             "account_id",
             "amount",
-            F.col("median_amount").cast("double"),
-            F.col("deviation").cast("double").alias("median_deviation"),
+            (F.col("centre") / 400).alias("median_amount"),
+            (F.col("deviation") / 400).alias("median_deviation"),
         )
     )
 
@@ -77,10 +79,11 @@ def clipped_outliers(
     lowers the threshold, only the few rows that stand out from the amounts up to their own can go.
     """
     amounts = transactions.select("txn_id", "account_id", "amount")
-    by_amount = Slices(amounts, "account_id", ("amount", "txn_id"))
+    sortable = amounts.withColumn("cents", cents("amount"))
     without_own = (F.col(name) - term for name, term in _moments().items())
     candidates = materialize(
-        by_amount.with_running_sums(amounts, **_moments())
+        Slices(sortable, "account_id", ("cents", "txn_id"))
+        .with_running_sums(sortable, **_moments())
         .where(_may_stand_out(rules))
         .select(
             *amounts.columns,
@@ -107,14 +110,15 @@ def _thresholds_in_turn(candidates: DataFrame, chains: DataFrame) -> DataFrame:
     walks down one chunk of candidates per account, skipping the chunks that are gone already.
     """
     entries = F.sort_array(F.collect_list(F.struct("amount", "txn_id", "lowered")), asc=False)
-    chunks = candidates.groupBy("account_id", "chunk").agg(entries.alias("entries"))
     lowest, current = F.element_at("entries", -1), F.element_at("thresholds", -1)
     gone = lowest["amount"] > current
     start = F.struct("thresholds", F.coalesce("lowered", current).alias("lowered"))
     settled = []
     while True:
         chains = materialize(
-            chunks.join(chains, "account_id")
+            candidates.groupBy("account_id", "chunk")
+            .agg(entries.alias("entries"))
+            .join(chains, "account_id")
             .groupBy("account_id", "thresholds")
             .agg(
                 F.min_by(lowest["lowered"], F.when(gone, F.col("chunk"))).alias("lowered"),
@@ -129,6 +133,7 @@ def _thresholds_in_turn(candidates: DataFrame, chains: DataFrame) -> DataFrame:
         chains = chains.where("more").drop("more")
         if chains.isEmpty():
             return reduce(DataFrame.unionByName, settled)
+        candidates = candidates.join(chains, "account_id", "left_semi")
 
 
 def _step_down(chain: Column, entry: Column) -> Column:

@@ -16,7 +16,7 @@ from txnwatch.analytics.rules import (
     seconds_since_previous,
 )
 from txnwatch.functions.clock import SECONDS_PER_DAY, period_number, seconds_between, shifted
-from txnwatch.functions.figures import flagged_count, is_flagged, money_total
+from txnwatch.functions.figures import cents, flagged_count, is_flagged, money_total
 from txnwatch.functions.text import has_merchant, is_txn_type, merchant_key, same_text
 from txnwatch.operators.slices import Slices
 from txnwatch.operators.timelines import (
@@ -113,13 +113,13 @@ def city_mismatches_as_of(
 def duplicate_charges(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Charges that repeat an account's earlier one, same merchant and amount, within minutes."""
     charges = transactions.where(has_merchant() & (F.col("amount") > 0))
-    charges = charges.select(*TXN_SUMMARY, merchant_key())
+    charges = charges.select(*TXN_SUMMARY, merchant_key(), cents("amount").alias("cents"))
     # In this order, the charges for one amount at one merchant stand together by time.
-    slices = Slices(charges, "account_id", ("amount", "merchant_key", "txn_date", "txn_id"))
+    slices = Slices(charges, "account_id", ("cents", "merchant_key", "txn_date", "txn_id"))
     pairs = slices.with_previous(charges, *slices.order)
     pause = seconds_since_previous()
     return (
-        pairs.where("amount = prev_amount AND merchant_key = prev_merchant_key")
+        pairs.where("cents = prev_cents AND merchant_key = prev_merchant_key")
         .where(rules.is_rapid(pause))
         .select(
             "txn_id",

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from txnwatch.schema import MONEY, MONEY_TOTAL
 
 
+def cents(amount: str) -> Column:
+    """An amount as a whole number, which sorts and groups faster than a decimal."""
+    return (F.col(amount) * 100).cast("bigint")
+
+
 def money_total(amount: Column | str) -> Column:
     return F.sum(amount).cast(MONEY_TOTAL)
 

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import json
 from functools import cached_property
-from itertools import groupby
-from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
@@ -15,11 +13,12 @@ SLICE = "_slice"
 # Rows per slice. Unless it is set, the rows are counted and shared among the shuffle partitions.
 SLICE_ROWS_SETTING = "spark.txnwatch.sliceRows"
 
-# Bounds the collected sample, the cut points and any table with a row per slice.
+# Bounds the sample, the collected cut points and any table with a row per slice.
 MAX_CUTS = 16_383
 
 _MIN_SLICE_ROWS = 1_000
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 12
+_SLICES_OF_A_BUSY_KEY = 3
 _SAMPLES_PER_SLICE = 8
 
 
@@ -93,25 +92,25 @@ class Cuts:
 
 
 def _sample_points(positions: DataFrame) -> list[tuple[str, ...]]:
-    """Evenly spaced positions, in order and as text, inside the keys that exceed two slices."""
+    """Evenly spaced positions, in order and as text, inside the keys that fill several slices."""
     slice_rows = _slice_rows(positions)
     if slice_rows is None:
         return []
     step = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = (
-        positions.sample(step / slice_rows, seed=0)
-        .dropna()
+    key, *order = positions.columns
+    of_key = Window.partitionBy(key).orderBy(*order)
+    all_of_key = of_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_busy = F.count("*").over(all_of_key) >= _SLICES_OF_A_BUSY_KEY * step
+    points = (
+        positions.where(F.rand(seed=0) < step / slice_rows)
         .limit(MAX_CUTS * step)
-        .orderBy(*positions.columns)
+        .dropna()
+        .withColumn("_chosen", is_busy & (F.row_number().over(of_key) % step == 0))
+        .where("_chosen")
+        .orderBy(key, *order)
         .selectExpr(*(f"cast(`{name}` AS string)" for name in positions.columns))
-        .collect()
     )
-    points = []
-    for _, of_key in groupby(map(tuple, sample), key=itemgetter(0)):
-        of_key = list(of_key)
-        if len(of_key) >= 2 * step:
-            points += of_key[step - 1 : -1 : step]
-    return points
+    return [tuple(point) for point in points.collect()]
 
 
 def _slice_rows(rows: DataFrame) -> int | None:
@@ -120,7 +119,7 @@ def _slice_rows(rows: DataFrame) -> int | None:
     if configured := spark.conf.get(SLICE_ROWS_SETTING, None):
         return int(configured)
     row_count = rows.count()
-    if row_count < 2 * _MIN_SLICE_ROWS:
+    if row_count < _SLICES_OF_A_BUSY_KEY * _MIN_SLICE_ROWS:
         return None
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     slices = min(partitions * _SLICES_PER_PARTITION, MAX_CUTS * 9 // 10)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from contextlib import ExitStack
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,9 @@ _BATCHES_PER_COMPACTION = 50
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Streams start one at a time, so that none loses its default settings to another.
+_STARTING = Lock()
+
 
 def run_stream(
     stream: DataFrame,
@@ -59,7 +63,7 @@ def run_stream(
         .trigger(**trigger)
     )
     # A stream copies the session's settings when it starts.
-    with defaulting(store.spark, _stream_settings(store.spark)):
+    with _STARTING, defaulting(store.spark, _stream_settings(store.spark)):
         query = writer.start()
     try:
         query.awaitTermination()
