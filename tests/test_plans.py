@@ -77,7 +77,7 @@ def test_scans_read_only_the_columns_and_rows_needed(spark, typical_source, plan
 
 
 def test_the_trend_skips_old_days(spark, handmade_source, tmp_path, plan_of):
-    setup_bank_database(spark, handmade_source, tmp_path)
+    setup_bank_database(spark, handmade_source, tmp_path, by_day_from=1)
     plan = plan_of(dashboard.daily_trend_filtered(spark, tmp_path, today=date(2024, 5, 31)))
     assert re.search(r"PartitionFilters: \[[^]]*txn_day#\d+ >= 2024-03-02", plan)
 

@@ -82,7 +82,7 @@ def test_incomplete_and_very_late_rows_are_set_aside(spark, awkward_source, tmp_
 
 
 def test_a_table_in_many_files_is_replayed_without_a_copy(spark, handmade_source, tmp_path):
-    setup_bank_database(spark, handmade_source, tmp_path / "bank")
+    setup_bank_database(spark, handmade_source, tmp_path / "bank", by_day_from=1)
     for age, file in enumerate((tmp_path / "bank").glob("bank_transactions.parquet/*/part-*")):
         os.utime(file, (0, 1_700_000_000 - age * 30 * 86_400))
 

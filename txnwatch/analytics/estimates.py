@@ -23,7 +23,7 @@ _QUANTILE_ACCURACY = 4_000
 def active_accounts(transactions: DataFrame, days: int = TREND_DAYS) -> DataFrame:
     """Estimated distinct accounts on each day, and over that day and the `days` before it."""
     account = F.col("account_id")
-    daily = transactions.groupBy(F.to_date("txn_date").alias("day")).agg(
+    daily = _in_fewer_tasks(transactions).groupBy(F.to_date("txn_date").alias("day")).agg(
         F.count("*").alias("txns"),
         F.hll_sketch_agg(account, _REGISTER_BITS).alias("active"),
         F.hll_sketch_agg(F.when(is_flagged(), account), _REGISTER_BITS).alias("flagged"),
@@ -74,7 +74,8 @@ def amount_quantiles(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     # The sketch holds doubles, in which whole cents are exact.
     estimates = F.percentile_approx(cents("amount"), list(quantiles.values()), _QUANTILE_ACCURACY)
     return (
-        transactions.join(accounts.select("account_id", "account_type"), "account_id")
+        _in_fewer_tasks(transactions)
+        .join(accounts.select("account_id", "account_type"), "account_id")
         .groupBy("account_type", "txn_type")
         .agg(
             F.count("*").alias("txns"),
@@ -93,7 +94,7 @@ def heavy_merchants(transactions: DataFrame, min_share: float = 0.005) -> DataFr
     A frequent-items sketch names at most 2 / `min_share` candidates, missing none that qualifies,
     and a second scan counts only those. The long tail of small merchants is never shuffled.
     """
-    visits = transactions.where(has_merchant()).select(merchant_key())
+    visits = _in_fewer_tasks(transactions).where(has_merchant()).select(merchant_key())
     candidates = visits.freqItems(["merchant_key"], min_share / 2).toDF("keys")
     candidates = candidates.select(F.explode("keys").alias("candidate"))
     counts = materialize(
@@ -107,6 +108,13 @@ def heavy_merchants(transactions: DataFrame, min_share: float = 0.005) -> DataFr
     )
 
 
+def _in_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """One task merges a group's sketches, so tie their number to the cluster, not to the files."""
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.coalesce(max(partitions, 2 * spark.sparkContext.defaultParallelism))
+
+
 def _mark(at: Column, direction: int, adds: bool, reads: bool) -> Column:
     return F.struct(
         at.alias("at"),

@@ -21,12 +21,25 @@ from pyspark.sql import DataFrame
 
 from txnwatch import jobs, plans, streaming
 from txnwatch.analytics.rules import Rules
-from txnwatch.session import get_session
+from txnwatch.session import defaulting, get_session, is_local
 
 Command = Callable[..., DataFrame]
 
 _CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
+_HELP = {
+    "source": "the folder that holds the tables",
+    "target": "the folder to write to; without it, a trial run in scratch space",
+    "inbox": "the folder that holds the waiting rows, if not the source",
+    "feed": "the folder in which new files land; without it, the source is replayed",
+    "every": 'keep running, looking for new files this often, like "1 minute"',
+    "batch_rows": "commit this many rows at a time",
+    "url": "the database's JDBC URL",
+    "properties": "JDBC properties, such as the user",
+    "statement": "Spark SQL, with :name for each parameter",
+    "parameters": "numbers and times are read as such, unless in double quotes",
+}
+
 
 def commands() -> dict[str, Command]:
     """The public functions of the plans, jobs and streams that start from a session, by name."""
@@ -49,11 +62,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     available = commands()
     options = vars(_parser(available).parse_args(arguments))
     command = available[options["command"]]
-    result = command(get_session(), **_call_arguments(command, options))
-    if options["output"]:
-        result.write.parquet(options["output"])
-    else:
-        result.show(options["show"], truncate=False)
+    spark = get_session()
+    one_machine = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with defaulting(spark, one_machine if is_local(spark) else {}):
+        result = command(spark, **_call_arguments(command, options))
+        if options["output"]:
+            result.write.parquet(options["output"])
+        else:
+            result.show(options["show"], truncate=False)
 
 
 def _parser(available: Mapping[str, Command]) -> argparse.ArgumentParser:
@@ -71,18 +87,19 @@ def _parser(available: Mapping[str, Command]) -> argparse.ArgumentParser:
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, kind: type) -> None:
     def add(name: str, **settings: object) -> None:
-        parser.add_argument(f"--{name.replace('_', '-')}", **settings)
+        default = "default: %(default)s" if settings.get("default") is not None else None
+        option = f"--{name.replace('_', '-')}"
+        parser.add_argument(option, help=_HELP.get(name, default), **settings)
 
     if kind is Rules:
         for name, field_kind in get_type_hints(Rules).items():
-            add(name, type=field_kind, default=getattr(Rules, name), help="default: %(default)s")
+            add(name, type=field_kind, default=getattr(Rules, name))
     elif get_origin(kind) is Mapping:
         add(parameter.name, nargs="*", default=[], metavar="NAME=VALUE")
     elif parameter.default is parameter.empty:
         add(parameter.name, type=kind, required=True)
     else:
-        convert = _CONVERTERS.get(kind, kind)
-        add(parameter.name, type=convert, default=parameter.default, help="default: %(default)s")
+        add(parameter.name, type=_CONVERTERS.get(kind, kind), default=parameter.default)
 
 
 def _call_arguments(command: Command, options: Mapping[str, object]) -> dict[str, object]:

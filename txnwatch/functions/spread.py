@@ -40,7 +40,7 @@ def may_stand_out(
 
     It spares most rows the exact arithmetic. The margins dwarf any rounding error.
     """
-    value, mean = value.cast("double"), total.cast("double") / count
+    mean = total.cast("double") / count
     distance = value - mean + F.abs(value) * 1e-9 + 1e-3
     least_variance = squares.cast("double") / count * (1 - 1e-9) - F.pow(mean, 2)
-    return (distance > 0) & (F.pow(distance, 2) >= sigmas**2 * least_variance)
+    return (value * count > total) & (F.pow(distance, 2) >= sigmas**2 * least_variance)

@@ -15,17 +15,21 @@ from txnwatch.jobs.alerting import raise_alerts_for_flags
 from txnwatch.periods import REPORTING_DAY
 from txnwatch.schema import ACCOUNTS, ALERTS, STORED_TABLES, TRANSACTIONS, Table
 from txnwatch.session import run_together
-from txnwatch.sources.database import Database, read_table, read_tables
+from txnwatch.sources.database import BY_DAY_FROM, Database, read_table, read_tables
 from txnwatch.sources.synthetic import synthetic_accounts, synthetic_transactions
 
 
 def setup_bank_database(
-    spark: SparkSession, source: str, target: str | None = None, name: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    name: str | None = None,
+    by_day_from: int = BY_DAY_FROM,
 ) -> DataFrame:
     """Copy the three tables to `target` and enter them in Spark's catalog as database `name`.
 
-    Transactions are kept in one folder per day. Whatever exists already is left as it is, so the
-    job can be run any number of times. Returns one row per stored column, with its counts.
+    From `by_day_from` rows on, transactions are kept in a folder per day. Whatever exists already
+    is left as it is, so the job can be repeated. Returns each stored column with its counts.
     """
     database = Database(spark, target)
     location = database.folders.absolute(database.location)
@@ -33,8 +37,8 @@ def setup_bank_database(
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", args=[name, location])
 
     def set_up(table: Table, rows: DataFrame) -> None:
-        path = database.create_if_absent(table, rows)
-        _enter_in_catalog(spark, f"{name}.{table.name}", table, database.folders.absolute(path))
+        path = database.create_if_absent(table, rows, by_day_from)
+        _enter_in_catalog(database, f"{name}.{table.name}", table, path)
 
     inputs = zip(STORED_TABLES, read_tables(spark, source, *STORED_TABLES))
     run_together(spark, [partial(set_up, table, rows) for table, rows in inputs])
@@ -77,14 +81,15 @@ def generate_transactions(
     return synthetic_transactions(accounts, per_account * accounts.count(), today, flag_rate, seed)
 
 
-def _enter_in_catalog(spark: SparkSession, full_name: str, table: Table, path: str) -> None:
-    layout = f"PARTITIONED BY ({table.partition} date)" if table.partition else ""
-    spark.sql(
+def _enter_in_catalog(database: Database, full_name: str, table: Table, path: str) -> None:
+    by_day = table.partition and database.folders.matching(f"{path}/{table.partition}=*")
+    layout = f"PARTITIONED BY ({table.partition} date)" if by_day else ""
+    database.spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({table.ddl}) USING parquet {layout} LOCATION ?",
         args=[full_name, path],
     )
-    if table.partition:
-        spark.catalog.recoverPartitions(full_name)
+    if by_day:
+        database.spark.catalog.recoverPartitions(full_name)
 
 
 def _describe(rows: DataFrame, table: Table) -> DataFrame:

@@ -14,6 +14,9 @@ from txnwatch.schema import SUPPLIED_TABLES, Table
 from txnwatch.sources.folders import Folders
 from txnwatch.sources.store import Store, write_parquet
 
+# Fewer transactions than this are not worth a folder per day: the files would be tiny.
+BY_DAY_FROM = 20_000_000
+
 _SOURCE_NOTE = "_source"
 
 
@@ -34,13 +37,17 @@ class Database(Store):
             database.folders.write_text(f"{staging}/location", source)
         return database
 
-    def create_if_absent(self, table: Table, rows: DataFrame) -> str:
+    def create_if_absent(
+        self, table: Table, rows: DataFrame, by_day_from: int = BY_DAY_FROM
+    ) -> str:
         """Store `rows` as an opening table, unless there is one. Returns where it lies."""
         path = self._opening_path(table)
         if not self.folders.exists(path):
+            if table.partition and rows.count() >= by_day_from:
+                rows = table.laid_out(rows)
             with self.folders.staged(path) as staging:
-                write_parquet(table.laid_out(rows), table, staging)
-        return path
+                write_parquet(rows, table, staging)
+        return self.folders.absolute(path)
 
     def next_id(self, table: Table) -> int:
         """One above the table's largest key, or 1 if it has no rows."""

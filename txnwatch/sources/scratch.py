@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txnwatch.session import is_local
 from txnwatch.sources.folders import Folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -39,11 +40,6 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this application's own process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 @cache
 def _own_folder(spark: SparkSession, parent: str) -> str:
     return Folders(spark, parent).temporary(parent, "txnwatch")
