@@ -30,6 +30,9 @@ SORTED = {
     "high_frequency_detail",
 }
 
+# Makes small tables take the paths that large ones would.
+AS_IF_LARGE = {SLICE_ROWS_SETTING: "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="module", params=["typical", "awkward", "empty"])
 def tables(request) -> str:
@@ -47,8 +50,8 @@ def comparisons(request, spark, tables):
         result = COMMANDS[name](spark, source)
         return assert_matches_sql(result, source, STATEMENTS[name], ordered=name in SORTED)
 
-    thin_slices = {SLICE_ROWS_SETTING: "16"} if tables == "awkward" else {}
-    with defaulting(spark, thin_slices), ThreadPoolExecutor(max_workers=6) as pool:
+    settings = AS_IF_LARGE if tables == "awkward" else {}
+    with defaulting(spark, settings), ThreadPoolExecutor(max_workers=6) as pool:
         yield {name: pool.submit(compare, name) for name in names}
 
 

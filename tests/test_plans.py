@@ -9,6 +9,7 @@ import pytest
 
 from txnwatch.cli import commands
 from txnwatch.jobs.setup import setup_bank_database
+from txnwatch.operators.joins import join_aggregate
 from txnwatch.plans import dashboard, reports, worklists
 
 COMMANDS = commands()
@@ -40,15 +41,6 @@ def as_if_large(configure):
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
 
 
-@pytest.fixture(scope="module")
-def source_in_many_files(spark, typical_source, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("many_files")
-    for name in ("accounts.parquet", "bank_transactions.parquet"):
-        rows = spark.read.parquet(f"{typical_source}/{name}")
-        rows.repartition(8).write.parquet(f"{folder}/{name}")
-    return str(folder)
-
-
 @pytest.mark.parametrize("name", CORE_QUERIES)
 def test_no_python_and_no_products(spark, typical_source, plan_of, name):
     plan = plan_of(COMMANDS[name](spark, typical_source))
@@ -95,11 +87,20 @@ def test_all_five_rules_shuffle_the_transactions_once(spark, typical_source, pla
         "amount_outliers",
         "amount_outliers_all",
         "city_mismatches_all",
+        "daily_trend_filtered",
         "median_outliers",
         "approx_amount_quantiles",
     ],
 )
-def test_joins_split_the_busy_account(spark, source_in_many_files, plan_of, as_if_large, name):
-    result = COMMANDS[name](spark, source_in_many_files)
-    result.toArrow()
-    assert "skew=true" in plan_of(result)
+def test_accounts_too_large_to_broadcast_join_by_slice(
+    spark, typical_source, plan_of, as_if_large, name
+):
+    plan = plan_of(COMMANDS[name](spark, typical_source))
+    assert re.search(r"SortMergeJoin \[account_id#\d+L, _slice", plan)
+
+
+def test_adaptive_execution_can_split_a_join_with_an_aggregate(spark, plan_of, as_if_large):
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    joined = join_aggregate(rows, rows.groupBy("key").count(), "key")
+    assert joined.toArrow().num_rows == 60_000
+    assert "skew=true" in plan_of(joined)

@@ -12,6 +12,7 @@ from txnwatch.analytics.detectors import BUSY_DAY_TXNS
 from txnwatch.functions.clock import moment
 from txnwatch.functions.figures import flagged_count, money_total, percentage
 from txnwatch.functions.text import CURRENCY_SIGN, loose, money_text, reads_as
+from txnwatch.operators.joins import with_account
 from txnwatch.schema import TRANSACTIONS
 from txnwatch.sources.scratch import materialize
 
@@ -97,7 +98,8 @@ def transactions_of_type(
     """The transactions that a choice of the filter selects; no join if it selects everything."""
     if account_type == ALL_TYPES:
         return transactions
-    return transactions.join(of_type(accounts, account_type), "account_id", "left_semi")
+    selected = of_type(accounts, account_type).select("account_id")
+    return with_account(transactions, selected, "left_semi")
 
 
 def alerts_by_rule(alerts: DataFrame) -> DataFrame:
@@ -183,7 +185,7 @@ def filtered_datasets(
     selected = transactions_of_type(transactions, accounts, account_type)
     accounts = of_type(accounts, account_type)
     if account_type != ALL_TYPES:
-        alerts = materialize(alerts.join(selected, "txn_id", "left_semi"))
+        alerts = materialize(alerts.join(selected.select("txn_id"), "txn_id"))
     # Each table that reads transactions joins the accounts itself, which applies the filter.
     tables = datasets(transactions, accounts, alerts, account_type, today)
     del tables["types"]

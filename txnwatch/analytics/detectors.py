@@ -17,7 +17,7 @@ from txnwatch.analytics.rules import (
 )
 from txnwatch.functions.clock import shifted
 from txnwatch.functions.text import has_merchant, merchant_key
-from txnwatch.operators.joins import join_aggregate
+from txnwatch.operators.joins import with_account
 from txnwatch.operators.slices import Slices
 from txnwatch.operators.timelines import Timeline, with_trailing_totals
 from txnwatch.sources.scratch import materialize
@@ -40,20 +40,11 @@ def busy_days(transactions: DataFrame, more_than: int = BUSY_DAY_TXNS) -> DataFr
     )
 
 
-def amount_outliers(
-    transactions: DataFrame, rules: Rules = DEFAULT_RULES, holders: DataFrame | None = None
-) -> DataFrame:
-    """Transactions above their account's high-value threshold, with its statistics.
-
-    With the account table as `holders`, only its accounts count and `customer_name` is added.
-    """
-    profiles = amount_profiles(transactions, rules)
-    if holders is not None:
-        profiles = profiles.join(holders.select("account_id", "customer_name"), "account_id")
-    amounts = transactions.select("txn_id", "account_id", "amount", "is_flagged")
+def amount_outliers(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Transactions above their account's high-value threshold, with its statistics."""
     z_score = F.try_divide(F.col("amount") - F.col("account_mean"), "account_stddev")
     return (
-        join_aggregate(amounts, profiles, "account_id")
+        with_account(transactions, amount_profiles(transactions, rules))
         .where(F.col("amount") > F.col("threshold"))
         .withColumn("z_score", z_score)
     )
@@ -76,7 +67,7 @@ def rapid_transactions(transactions: DataFrame, rules: Rules = DEFAULT_RULES) ->
 def city_mismatches(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Transactions made outside their account's home city."""
     holders = accounts.select("account_id", "customer_name", F.col("city").alias("account_city"))
-    away = transactions.join(holders, "account_id").where(is_away())
+    away = with_account(transactions, holders).where(is_away())
     return away.select(
         "txn_id",
         "account_id",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from txnwatch.analytics.dashboard import TREND_DAYS
 from txnwatch.functions.figures import cents, is_flagged
 from txnwatch.functions.text import has_merchant, merchant_key
+from txnwatch.operators.joins import with_account
 from txnwatch.schema import MONEY
 from txnwatch.sources.scratch import materialize
 
@@ -74,8 +75,7 @@ def amount_quantiles(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     # The sketch holds doubles, in which whole cents are exact.
     estimates = F.percentile_approx(cents("amount"), list(quantiles.values()), _QUANTILE_ACCURACY)
     return (
-        _in_fewer_tasks(transactions)
-        .join(accounts.select("account_id", "account_type"), "account_id")
+        with_account(_in_fewer_tasks(transactions), accounts.select("account_id", "account_type"))
         .groupBy("account_type", "txn_type")
         .agg(
             F.count("*").alias("txns"),

@@ -12,6 +12,7 @@ from txnwatch.analytics.detectors import TXN_SUMMARY, by_account
 from txnwatch.analytics.rules import DEFAULT_RULES, Rules, amount_profiles
 from txnwatch.functions.figures import cents
 from txnwatch.functions.spread import may_stand_out, mean_and_stddev, outlier_threshold
+from txnwatch.operators.joins import with_account
 from txnwatch.operators.quantiles import median, ranked, value_counts
 from txnwatch.operators.slices import Slices
 from txnwatch.operators.timelines import with_earlier_totals
@@ -49,7 +50,8 @@ def median_outliers(transactions: DataFrame, deviations: Decimal = MEDIAN_DEVIAT
     amounts = value_counts(transactions, "account_id", quarters)
     centres = materialize(ranked(amounts, "account_id").agg(middle.alias("centre")))
     distance = F.abs(F.col("value") - F.col("centre"))
-    distances = materialize(amounts.join(centres, "account_id").withColumn("value", distance))
+    centred = with_account(amounts, centres, row_id="value")
+    distances = materialize(centred.withColumn("value", distance))
     limits = materialize(
         ranked(distances, "account_id")
         .agg(F.min("centre").alias("centre"), middle.alias("deviation"))
@@ -57,7 +59,7 @@ def median_outliers(transactions: DataFrame, deviations: Decimal = MEDIAN_DEVIAT
         .withColumn("limit", F.col("centre") + (F.col("deviation") * deviations).cast("bigint"))
     )
     return (
-        transactions.join(limits, "account_id")
+        with_account(transactions, limits)
         .where(quarters > F.col("limit"))
         .select(
             "txn_id",
@@ -95,7 +97,7 @@ def clipped_outliers(
     applied = _thresholds_in_turn(candidates, first.toDF("account_id", "thresholds"))
     survived = F.size(F.filter("thresholds", lambda threshold: threshold >= F.col("amount")))
     return (
-        candidates.join(applied, "account_id")
+        with_account(candidates, applied)
         .where(F.col("amount") > F.element_at("thresholds", -1))
         .withColumn("round_no", survived + 1)
         .withColumn("threshold", F.element_at("thresholds", F.col("round_no")))

@@ -80,7 +80,8 @@ def amount_outliers(
     limit: int | None = REPORT_ROWS,
 ) -> DataFrame:
     """The largest high-value transactions, beside their account's mean and threshold."""
-    outliers = detectors.amount_outliers(transactions, rules, holders=accounts)
+    holders = accounts.select("account_id", "customer_name")
+    outliers = detectors.amount_outliers(transactions, rules).join(holders, "account_id")
     return first_rows(outliers, limit, F.desc("amount"), "txn_id").select(
         "txn_id",
         "account_id",

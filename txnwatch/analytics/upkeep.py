@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.functions.figures import flagged_count, percentage
-from txnwatch.operators.joins import referred_to
+from txnwatch.operators.joins import referred_to, with_account
 from txnwatch.schema import ACCOUNTS, ALERTS, TRANSACTIONS, Table
 from txnwatch.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ def rows_to_delete(
     closed = materialize(referred_to(accounts, requests, "account_id").select("account_id"))
     named = requests.select("txn_id", F.lit("requested").alias("named")).distinct()
     dropped = materialize(
-        transactions.join(closed.withColumn("closed", F.lit("cascade")), "account_id", "left")
+        with_account(transactions, closed.withColumn("closed", F.lit("cascade")), "left")
         .join(named, "txn_id", "left")
         .select("txn_id", F.coalesce("named", "closed").alias("cause"))
         .where(F.col("cause").isNotNull())

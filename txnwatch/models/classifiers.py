@@ -71,4 +71,7 @@ def _fit(examples: DataFrame, classes: int) -> LogisticRegressionModel:
 
 
 def _with_chances(rows: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    return model.transform(with_vector(rows)).withColumn("chances", vector_to_array("probability"))
+    """Add each class's chance. The model is applied once per cell, of which there are 16,800."""
+    cells = model.transform(with_vector(rows.select(*TOP_LEVELS).distinct()))
+    chances = cells.select(*TOP_LEVELS, vector_to_array("probability").alias("chances"))
+    return rows.join(F.broadcast(chances), list(TOP_LEVELS))

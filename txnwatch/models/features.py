@@ -19,7 +19,6 @@ from txnwatch.analytics.rules import (
     is_away,
     seconds_since_previous,
 )
-from txnwatch.functions.text import is_txn_type
 from txnwatch.schema import TXN_TYPES
 
 # Where levels begin: seconds of pause, size of the amount, and the natural logarithm of its ratio
@@ -54,16 +53,23 @@ def transaction_features(transactions: DataFrame, accounts: DataFrame) -> DataFr
     rows = histories.lookup(rows, home_cities(accounts))
 
     usual = F.try_divide(F.col("log_total") - F.col("log_amount"), F.col("seen") - 1)
-    kinds = (F.when(is_txn_type(kind), i) for i, kind in enumerate(TXN_TYPES, 1))
+    rows = rows.withColumns(
+        {
+            "pause": F.coalesce(seconds_since_previous(), F.lit(_PAUSES[-1])),
+            "size": F.abs(F.col("amount").cast("double")),
+            "surprise": (F.col("log_amount") - usual) / _LOG_SCALE,
+        }
+    )
+    kinds = F.lit([kind.lower() for kind in TXN_TYPES])
     features = {
         "away": is_away().eqNullSafe(True),
         "night": DEFAULT_RULES.is_night(),
         "night_transfer": DEFAULT_RULES.is_late_night_transfer(),
         "round_amount": DEFAULT_RULES.is_round_amount(),
-        "pause": _level(F.coalesce(seconds_since_previous(), F.lit(_PAUSES[-1])), _PAUSES),
-        "size": _level(F.abs("amount"), _AMOUNTS),
-        "surprise": _level((F.col("log_amount") - usual) / _LOG_SCALE, _LOG_RATIOS),
-        "kind": F.coalesce(*kinds, F.lit(0)),
+        "pause": _level("pause", _PAUSES),
+        "size": _level("size", _AMOUNTS),
+        "surprise": _level("surprise", _LOG_RATIOS),
+        "kind": F.array_position(kinds, F.lower("txn_type")),
     }
     levels = (level.cast("int").alias(name) for name, level in features.items())
     return rows.select("txn_id", "account_id", "txn_date", "is_flagged", *levels)
@@ -79,7 +85,6 @@ def with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*map(F.expr, reached))))
 
 
-def _level(value: Column, starts: Sequence[float]) -> Column:
-    """How many of the ascending `starts` the value reaches; 0 if it is null."""
-    reached = (F.when(value >= start, i) for i, start in reversed(list(enumerate(starts, 1))))
-    return F.coalesce(*reached, F.lit(0))
+def _level(column: str, starts: Sequence[float]) -> Column:
+    """How many of `starts` the value reaches; 0 if it is null."""
+    return F.zeroifnull(sum((F.col(column) >= start).cast("int") for start in starts))

@@ -41,19 +41,20 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     shared = memberships.groupBy("group").count().where("count > 1").select("group")
     memberships = materialize(join_aggregate(memberships, shared, "group", how="left_semi"))
     start = sources.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
+    hops, source = F.min("hops").alias("hops"), F.min("source").alias("source")
     levels = [materialize(start)]
     while not levels[-1].isEmpty():
-        hops = F.lit(len(levels)).alias("hops")
         entered = memberships.join(levels[-1], "node")
-        groups = materialize(entered.groupBy("group").agg(F.min("source").alias("source")))
-        found = memberships.join(groups, "group").select("node", hops, "source")
+        groups = materialize(entered.groupBy("group").agg(hops, source))
+        found = memberships.join(groups, "group").selectExpr("node", "hops + 1 AS hops", "source")
         # Links go both ways, so a node that was reached before lies in one of the last two levels.
+        known = reduce(DataFrame.unionByName, levels[-2:]).withColumn("known", F.lit(True))
         nearest = (
-            reduce(DataFrame.unionByName, levels[-2:], found)
+            found.unionByName(known, allowMissingColumns=True)
             .groupBy("node")
-            .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
+            .agg(hops, source, F.max("known").alias("known"))
         )
-        levels.append(materialize(nearest.where(F.col("hops") == len(levels))))
+        levels.append(materialize(nearest.where("known IS NULL").drop("known")))
     return reduce(DataFrame.unionByName, levels)
 
 

@@ -5,6 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnwatch.operators.cuts import SLICE
+from txnwatch.operators.slices import Slices
+
+
+def with_account(
+    rows: DataFrame, per_account: DataFrame, how: str = "inner", row_id: str = "txn_id"
+) -> DataFrame:
+    """Join `rows`, which should be cheap to read twice, with a table of one row per account.
+
+    That table is broadcast if it is under the session's size limit. Beyond that, the busy
+    accounts are cut into slices, so the join is even whatever adaptive execution makes of it.
+    """
+    if _fits_broadcast(per_account):
+        return rows.join(F.broadcast(per_account), "account_id", how)
+    return Slices(rows, "account_id", [row_id]).lookup(rows, per_account, how).drop(SLICE)
+
 
 def join_aggregate(
     rows: DataFrame, aggregate: DataFrame, *key: str, how: str = "inner"
@@ -40,3 +56,8 @@ def in_range_of(batch: DataFrame, column: str, margin: int = 0) -> Column:
     """A filter to the batch's range of `column`, with literal bounds that let a scan skip files."""
     low, high = batch.agg(F.min(column) - margin, F.max(column) + margin).first()
     return F.col(column).between(low, high)
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -34,10 +34,10 @@ class Slices:
     def assign(self, rows: DataFrame) -> DataFrame:
         return rows if SLICE in rows.columns else self.cuts.assign(rows)
 
-    def lookup(self, rows: DataFrame, per_key: DataFrame) -> DataFrame:
-        """Left-join a table with one row per key, copying that row to each of the key's slices."""
+    def lookup(self, rows: DataFrame, per_key: DataFrame, how: str = "left") -> DataFrame:
+        """Join a table with one row per key, copying that row to each of the key's slices."""
         spread = per_key.withColumn(SLICE, F.explode(self.cuts.slices_of_key()))
-        return self.assign(rows).join(spread, [self.key, SLICE], "left")
+        return self.assign(rows).join(spread, [self.key, SLICE], how)
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add `prev_<column>` from the key's previous row; null on its first.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnwatch.operators.joins import not_yet_stored
+from txnwatch.operators.joins import not_yet_stored, with_account
 from txnwatch.schema import ACCOUNTS, TXN_MESSAGES, Table
 from txnwatch.sources.database import read_table
 from txnwatch.sources.messages import MESSAGE_QUARANTINE, OK, TXN_DETAILS, parse_messages
@@ -31,14 +31,10 @@ def stream_ingest_messages(
     known = read_table(spark, source, ACCOUNTS).select("account_id", F.lit(True).alias("known"))
     is_valid = F.col("status") == OK
     status = F.when(is_valid & F.isnull("known"), "unknown_account").otherwise(F.col("status"))
-    deliveries = (
-        parse_messages(open_stream(store, TXN_MESSAGES, source, feed, order="delivery_id"))
-        .join(known, "account_id", "left")
-        .withColumn("status", status)
-    )
-
-    def additions(batch: DataFrame, keep: Keep) -> Changes:
-        batch = keep(batch)
+
+    def additions(deliveries: DataFrame, keep: Keep) -> Changes:
+        deliveries = with_account(deliveries, known, "left", row_id="delivery_id")
+        batch = keep(parse_messages(deliveries).withColumn("status", status))
         fresh = not_yet_stored(batch.where(is_valid), store.read(INGESTED), "message_id")
         firsts = fresh.groupBy("message_id").agg(
             F.min("delivery_id").alias("delivery_id"), F.min_by("txn", "delivery_id").alias("txn")
@@ -48,5 +44,6 @@ def stream_ingest_messages(
             MESSAGE_QUARANTINE: batch.where(~is_valid),
         }
 
-    run_stream(deliveries, store, "ingest", additions, every)
+    messages = open_stream(store, TXN_MESSAGES, source, feed, order="delivery_id")
+    run_stream(messages, store, "ingest", additions, every)
     return store.read(INGESTED)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txnwatch.analytics.detectors import TXN_SUMMARY
 from txnwatch.analytics.rules import (
@@ -14,7 +13,7 @@ from txnwatch.analytics.rules import (
     instant_rules,
     one_row_per_hit,
 )
-from txnwatch.operators.joins import not_yet_stored
+from txnwatch.operators.joins import not_yet_stored, with_account
 from txnwatch.schema import (
     ACCOUNTS,
     MOMENT,
@@ -61,9 +60,13 @@ def stream_rule_alerts(
     """Alert on the city, night-transfer and round-amount rules as transactions come in."""
     store = Store(spark, target)
     homes = home_cities(read_table(spark, source, ACCOUNTS))
-    placed = open_stream(store, TRANSACTIONS, source, feed).join(homes, "account_id", "left")
-    hits = one_row_per_hit(placed, instant_rules(rules), *TXN_SUMMARY)
-    run_stream(hits, store, "rule_alerts", lambda batch, _: {RULE_ALERTS: batch}, every)
+
+    def additions(batch: DataFrame, _: Keep) -> Changes:
+        placed = with_account(batch, homes, "left")
+        return {RULE_ALERTS: one_row_per_hit(placed, instant_rules(rules), *TXN_SUMMARY)}
+
+    transactions = open_stream(store, TRANSACTIONS, source, feed)
+    run_stream(transactions, store, "rule_alerts", additions, every)
     return store.read(RULE_ALERTS)
 
 
@@ -83,16 +86,15 @@ def stream_outlier_scoring(
     if not store.parts(ACCOUNT_THRESHOLDS.name):
         history = read_table(spark, source, TRANSACTIONS)
         store.commit(replace={ACCOUNT_THRESHOLDS: amount_profiles(history, rules)})
-    outliers = (
-        open_stream(store, TXN_INTAKE, source, feed)
-        .join(store.read(ACCOUNT_THRESHOLDS), "account_id")
-        .where(F.col("amount") > F.col("threshold"))
-        .select(*ARRIVED_OUTLIERS.columns)
-    )
+    thresholds = store.read(ACCOUNT_THRESHOLDS)
 
     def additions(batch: DataFrame, keep: Keep) -> Changes:
-        fresh = not_yet_stored(keep(batch), store.read(ARRIVED_OUTLIERS), "intake_id")
-        return {ARRIVED_OUTLIERS: fresh.dropDuplicates(["intake_id"])}
+        outliers = with_account(batch, thresholds, row_id="intake_id").where("amount > threshold")
+        outliers = keep(outliers.distinct())
+        stored = store.read(ARRIVED_OUTLIERS)
+        return {ARRIVED_OUTLIERS: not_yet_stored(outliers, stored, "intake_id")}
 
-    run_stream(outliers, store, "outlier_scoring", additions, every)
+    intake = open_stream(store, TXN_INTAKE, source, feed)
+    amounts = intake.select("intake_id", "account_id", "amount")
+    run_stream(amounts, store, "outlier_scoring", additions, every)
     return store.read(ARRIVED_OUTLIERS)

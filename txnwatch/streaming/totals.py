@@ -43,7 +43,9 @@ def stream_dashboard(
     """Keep the figures per day and account type current, by adding each batch to those stored."""
     store = Store(spark, target)
     accounts = read_table(spark, source, ACCOUNTS)
-    transactions = open_stream(store, TRANSACTIONS, source, feed)
+    transactions = open_stream(store, TRANSACTIONS, source, feed).select(
+        "account_id", "txn_date", "amount", "is_flagged"
+    )
     terms = {"total": F.lit(1), "total_amount": F.col("amount"), "flagged": F.col("is_flagged")}
 
     def additions(batch: DataFrame, _: Keep) -> Changes:
