@@ -1,4 +1,4 @@
-"""Figures from mergeable sketches, for which only summaries are shuffled and never the rows."""
+"""Figures from mergeable sketches, which stay small however many rows they sum up."""
 
 from __future__ import annotations
 
@@ -24,7 +24,8 @@ _QUANTILE_ACCURACY = 4_000
 def active_accounts(transactions: DataFrame, days: int = TREND_DAYS) -> DataFrame:
     """Estimated distinct accounts on each day, and over that day and the `days` before it."""
     account = F.col("account_id")
-    daily = _in_fewer_tasks(transactions).groupBy(F.to_date("txn_date").alias("day")).agg(
+    by_day = _in_fewer_tasks(transactions).groupBy(F.to_date("txn_date").alias("day"))
+    daily = by_day.agg(
         F.count("*").alias("txns"),
         F.hll_sketch_agg(account, _REGISTER_BITS).alias("active"),
         F.hll_sketch_agg(F.when(is_flagged(), account), _REGISTER_BITS).alias("flagged"),
@@ -54,6 +55,7 @@ def active_accounts(transactions: DataFrame, days: int = TREND_DAYS) -> DataFram
     }
 
     def estimate(sketch: str) -> Column:
+        # A union of nothing has fewer registers, and would coarsen any sketch merged with it.
         filled = F.when(F.hll_sketch_estimate(sketch) > 0, F.col(sketch))
         return F.hll_sketch_estimate(F.hll_union_agg(filled, True))
 

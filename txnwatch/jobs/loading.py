@@ -90,7 +90,8 @@ def load_bank_database(
     raise_alerts_for_flags(database)
 
     before = database.read(_OPENING_COUNTS).toDF("table_name", "rows_before", "refused_before")
-    report = _counts(database).join(before, "table_name").withColumns(
+    compared = _counts(database).join(before, "table_name")
+    report = compared.withColumns(
         {
             "rows_added": F.col("stored") - F.col("rows_before"),
             "rows_refused": F.col("refused") - F.col("refused_before"),

@@ -16,6 +16,7 @@ SLICE_ROWS_SETTING = "spark.txnwatch.sliceRows"
 # Bounds the sample, the collected cut points and any table with a row per slice.
 MAX_CUTS = 16_383
 
+# Many slices per partition even out when they are hashed; a key with only a few is left whole.
 _MIN_SLICE_ROWS = 1_000
 _SLICES_PER_PARTITION = 12
 _SLICES_OF_A_BUSY_KEY = 3
@@ -69,7 +70,11 @@ class Cuts:
         return agrees
 
     def _search(self, rows: DataFrame) -> DataFrame:
-        """A binary search in which each step is a projection of its own, and so generated code."""
+        """Count the cuts before each row by binary search, one bit of the answer per step.
+
+        The bits found so far select the step's midpoint from a literal array. Each step is a
+        projection of its own, which keeps the search in generated code.
+        """
         depth = len(self._points).bit_length()
         midpoints = [self._points[2**level - 1 :: 2 ** (level + 1)] for level in range(depth)]
         rows = rows.withColumns({"_is_cut": self.is_cut, "_levels": self._literal(midpoints)})

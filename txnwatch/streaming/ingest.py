@@ -25,7 +25,7 @@ def stream_ingest_messages(
 ) -> DataFrame:
     """Store the first valid delivery of each message and quarantine the invalid deliveries.
 
-    Redeliveries are recognised by the stored table itself, so however late they come.
+    A redelivery is recognised however late it comes, because the stored table itself is checked.
     """
     store = Store(spark, target)
     known = read_table(spark, source, ACCOUNTS).select("account_id", F.lit(True).alias("known"))

@@ -65,7 +65,7 @@ def stream_rule_alerts(
         placed = with_account(batch, homes, "left")
         return {RULE_ALERTS: one_row_per_hit(placed, instant_rules(rules), *TXN_SUMMARY)}
 
-    transactions = open_stream(store, TRANSACTIONS, source, feed)
+    transactions = open_stream(store, TRANSACTIONS, source, feed).drop("merchant", "is_flagged")
     run_stream(transactions, store, "rule_alerts", additions, every)
     return store.read(RULE_ALERTS)
 
