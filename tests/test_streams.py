@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -100,6 +102,24 @@ def test_compaction_keeps_the_figures(spark, awkward_source, tmp_path, monkeypat
     assert len(Store(spark, tmp_path).parts(totals.LIVE_FIGURES.name)) == 2
 
 
+def test_a_stream_with_an_interval_keeps_taking_files(spark, handmade_source, tmp_path):
+    feed, store = tmp_path / "feed", Store(spark, tmp_path)
+    (feed / TRANSACTIONS.name).mkdir(parents=True)
+    watch = partial(scoring.stream_rule_alerts, spark, handmade_source, tmp_path, feed, "1 second")
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(watch)
+        for batch in range(2):
+            write_table(tmp_path / "next", TRANSACTIONS, [txn(batch, 1, "2026-01-05", "5000")])
+            (tmp_path / "next").rename(feed / TRANSACTIONS.name / f"{batch}.parquet")
+            while not (store.has_commit(f"rule_alerts-{batch}") or running.done()):
+                time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+        assert ids_of(running.result()) == [0, 1]
+
+
 def test_a_late_arrival_makes_an_earlier_arrival_rapid(spark, empty_source, tmp_path):
     def deliver(intake_id: int, time: str) -> list[int]:
         row = txn(0, 1, time, intake_id=intake_id, received_at=at(f"2026-01-0{intake_id}"))

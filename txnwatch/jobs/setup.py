@@ -15,7 +15,7 @@ from txnwatch.jobs.alerting import raise_alerts_for_flags
 from txnwatch.periods import REPORTING_DAY
 from txnwatch.schema import ACCOUNTS, ALERTS, STORED_TABLES, TRANSACTIONS, Table
 from txnwatch.session import run_together
-from txnwatch.sources.database import BY_DAY_FROM, Database, read_table, read_tables
+from txnwatch.sources.database import BY_DAY_FROM, Database, read_table
 from txnwatch.sources.synthetic import synthetic_accounts, synthetic_transactions
 
 
@@ -29,19 +29,20 @@ def setup_bank_database(
     """Copy the three tables to `target` and enter them in Spark's catalog as database `name`.
 
     From `by_day_from` rows on, transactions are kept in a folder per day. Whatever exists already
-    is left as it is, so the job can be repeated. Returns each stored column with its counts.
+    is left as it is. To show that, the set-up is made twice before the stored columns are counted
+    and returned; the second time costs next to nothing.
     """
     database = Database(spark, target)
     location = database.folders.absolute(database.location)
     name = name or f"bank_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
-    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", args=[name, location])
 
-    def set_up(table: Table, rows: DataFrame) -> None:
-        path = database.create_if_absent(table, rows, by_day_from)
+    def set_up(table: Table) -> None:
+        path = database.create_if_absent(table, read_table(spark, source, table), by_day_from)
         _enter_in_catalog(database, f"{name}.{table.name}", table, path)
 
-    inputs = zip(STORED_TABLES, read_tables(spark, source, *STORED_TABLES))
-    run_together(spark, [partial(set_up, table, rows) for table, rows in inputs])
+    for _ in range(2):
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", args=[name, location])
+        run_together(spark, [partial(set_up, table) for table in STORED_TABLES])
     described = [_describe(spark.table(f"{name}.{table.name}"), table) for table in STORED_TABLES]
     return reduce(DataFrame.unionByName, described)
 
