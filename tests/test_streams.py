@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -102,6 +103,31 @@ def test_compaction_keeps_the_figures(spark, awkward_source, tmp_path, monkeypat
     assert len(Store(spark, tmp_path).parts(totals.LIVE_FIGURES.name)) == 2
 
 
+@pytest.mark.parametrize("job", [pace.stream_high_frequency, pace.stream_rapid_transactions])
+def test_forgetting_old_state_changes_no_result(spark, typical_source, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(sink, "_BATCHES_PER_COMPACTION", 1)
+    monkeypatch.setattr(pace, "MAX_DISORDER", timedelta(0))
+
+    assert_matches_sql(job(spark, typical_source, tmp_path), typical_source, SQL[job.__name__])
+
+    store = Store(spark, tmp_path)
+    assert store.read(pace.DAY_TALLIES).where("txn_day < '2026-01-23'").isEmpty()
+    assert store.read(pace.SLOT_EDGES).where("last_at < '2026-01-23'").isEmpty()
+
+
+def test_a_row_from_before_what_was_forgotten_is_set_aside(
+    spark, empty_source, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(sink, "_BATCHES_PER_COMPACTION", 1)
+    for intake_id, day in enumerate(["2026-01-20", "2026-01-10"]):
+        row = txn(0, 1, day, intake_id=intake_id, received_at=at(day))
+        write_table(tmp_path / "feed" / "txn_intake" / f"{intake_id}.parquet", TXN_INTAKE, [row])
+        pace.stream_high_frequency(spark, empty_source, tmp_path, tmp_path / "feed")
+
+    set_aside = Store(spark, tmp_path).read(pace.set_aside_by("high_frequency"))
+    assert rows_of(set_aside, "intake_id", "reason") == [(1, "out_of_order")]
+
+
 def test_a_stream_with_an_interval_keeps_taking_files(spark, handmade_source, tmp_path):
     feed, store = tmp_path / "feed", Store(spark, tmp_path)
     (feed / TRANSACTIONS.name).mkdir(parents=True)

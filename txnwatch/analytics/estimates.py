@@ -12,6 +12,7 @@ from txnwatch.functions.figures import cents, is_flagged
 from txnwatch.functions.text import has_merchant, merchant_key
 from txnwatch.operators.joins import with_account
 from txnwatch.schema import MONEY
+from txnwatch.session import shuffle_partitions
 from txnwatch.sources.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8 percent.
@@ -113,8 +114,7 @@ def heavy_merchants(transactions: DataFrame, min_share: float = 0.005) -> DataFr
 def _in_fewer_tasks(rows: DataFrame) -> DataFrame:
     """One task merges a group's sketches, so tie their number to the cluster, not to the files."""
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.coalesce(max(partitions, 2 * spark.sparkContext.defaultParallelism))
+    return rows.coalesce(max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism))
 
 
 def _mark(at: Column, direction: int, adds: bool, reads: bool) -> Column:

@@ -8,6 +8,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnwatch.session import shuffle_partitions
+
 SLICE = "_slice"
 
 # Rows per slice. Unless it is set, the rows are counted and shared among the shuffle partitions.
@@ -126,6 +128,5 @@ def _slice_rows(rows: DataFrame) -> int | None:
     row_count = rows.count()
     if row_count < _SLICES_OF_A_BUSY_KEY * _MIN_SLICE_ROWS:
         return None
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(partitions * _SLICES_PER_PARTITION, MAX_CUTS * 9 // 10)
+    slices = min(shuffle_partitions(spark) * _SLICES_PER_PARTITION, MAX_CUTS * 9 // 10)
     return max(row_count // slices, _MIN_SLICE_ROWS)

@@ -90,10 +90,6 @@ class Store:
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         return table.conform(rows)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that has grown by many small commits as one folder."""
-        self.commit(replace={table: self.read(table)})
-
     def _commit(self, writers: Writers, label: str | None) -> None:
         commits = self.folders.matching(f"{self.location}/commit=*")
         number = int(commits[-1].rpartition("=")[2]) + 1 if commits else 1

@@ -7,23 +7,28 @@ plain aggregation, so a busy account's rows are never gathered in one task.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnwatch.analytics.detectors import BUSY_DAY_TXNS
 from txnwatch.analytics.rules import DEFAULT_RULES, Rules
-from txnwatch.functions.clock import period_number, seconds_between, shifted
+from txnwatch.functions.clock import interval, period_number, seconds_between, shifted
 from txnwatch.operators.joins import in_range_of, join_aggregate, not_yet_stored
 from txnwatch.schema import MOMENT, TXN_INTAKE, Table
 from txnwatch.sources.store import Changes, Store
 from txnwatch.streaming.feeds import open_stream
 from txnwatch.streaming.sink import Keep, run_stream
 
+# How long after a transaction its row may be received.
 MAX_LATENESS = timedelta(hours=168)
 
+# How far the files of a feed may be out of order, by `received_at`.
+MAX_DISORDER = timedelta(days=3)
+
 # Per account-day, the count and as many of the earliest times as it takes to be busy.
 DAY_TALLIES = Table.of(
     "day_tallies",
@@ -52,6 +57,16 @@ RAPID_ARRIVALS = Table.of(
 )
 
 
+@dataclass(frozen=True)
+class _Watcher:
+    """A rule, the table that it keeps, and the last transaction time that a row of it bears on."""
+
+    name: str
+    detect: Callable[[DataFrame], Changes]
+    state: Table
+    needed_until: Column
+
+
 def stream_high_frequency(
     spark: SparkSession,
     source: str,
@@ -62,7 +77,9 @@ def stream_high_frequency(
 ) -> DataFrame:
     """Keep a table of the account-days with too many transactions, and when each got there."""
     store = Store(spark, target)
-    _watch_intake(store, source, feed, every, "high_frequency", partial(_tally, store, more_than))
+    end_of_day = F.date_add("txn_day", 1).cast(MOMENT)
+    watcher = _Watcher("high_frequency", partial(_tally, store, more_than), DAY_TALLIES, end_of_day)
+    _watch_intake(watcher, store, source, feed, every)
     return store.read(BUSY_DAYS)
 
 
@@ -79,7 +96,9 @@ def stream_rapid_transactions(
     More rows can only make more transactions rapid, so nothing has to wait for stragglers.
     """
     store = Store(spark, target)
-    _watch_intake(store, source, feed, every, "rapid", partial(_find_rapid, store, rules))
+    end_of_gap = shifted("last_at", rules.rapid_gap)
+    watcher = _Watcher("rapid", partial(_find_rapid, store, rules), SLOT_EDGES, end_of_gap)
+    _watch_intake(watcher, store, source, feed, every)
     return store.read(RAPID_ARRIVALS).drop("slot")
 
 
@@ -89,32 +108,41 @@ def set_aside_by(name: str) -> Table:
 
 
 def _watch_intake(
-    store: Store,
-    source: str,
-    feed: str | None,
-    every: str | None,
-    name: str,
-    detect: Callable[[DataFrame], Changes],
+    watcher: _Watcher, store: Store, source: str, feed: str | None, every: str | None
 ) -> None:
-    """Pass each intake row to `detect` once, setting aside the incomplete and the too late.
+    """Pass each intake row to the watcher once, and forget what is too old to matter any more.
 
-    Repeats are known by their stored ids. Unlike a watermark, that drops nothing if the files of a
-    feed come out of order.
+    A watermark would silently drop a row from before that horizon; here it is set aside, like the
+    incomplete and the too late.
     """
-    seen = Table.of(f"{name}_seen", intake_id="bigint")
-    reason = F.when(F.isnull("account_id") | F.isnull("txn_date"), "missing_value").when(
-        F.col("received_at") > shifted("txn_date", MAX_LATENESS), "too_late"
-    )
+    seen = Table.of(f"{watcher.name}_seen", intake_id="bigint", received_at=MOMENT)
+    forgotten = Table.of(f"{watcher.name}_forgotten", horizon=MOMENT)
+    received = F.col("received_at")
 
     def additions(batch: DataFrame, keep: Keep) -> Changes:
+        reason = (
+            F.when(F.isnull("account_id") | F.isnull("txn_date"), "missing_value")
+            .when(received > shifted("txn_date", MAX_LATENESS), "too_late")
+            .when(received < store.read(forgotten).scalar(), "out_of_order")
+        )
         fresh = not_yet_stored(batch, store.read(seen), "intake_id").dropDuplicates(["intake_id"])
         fresh = keep(fresh.withColumn("reason", reason))
         usable = fresh.where("reason IS NULL").select("intake_id", "account_id", "txn_date")
         unusable = fresh.where("reason IS NOT NULL")
-        return {**detect(usable), set_aside_by(name): unusable, seen: fresh}
-
-    arrivals = open_stream(store, TXN_INTAKE, source, feed, order="received_at")
-    run_stream(arrivals, store, name, additions, every)
+        return {**watcher.detect(usable), set_aside_by(watcher.name): unusable, seen: fresh}
+
+    def trimmed() -> Changes:
+        arrivals = store.read(seen)
+        horizon = arrivals.agg((F.max(received) - interval(MAX_DISORDER)).alias("horizon"))
+        oldest_txn = horizon.scalar() - interval(MAX_LATENESS)
+        return {
+            forgotten: horizon,
+            seen: arrivals.where(received >= horizon.scalar()),
+            watcher.state: store.read(watcher.state).where(watcher.needed_until >= oldest_txn),
+        }
+
+    intake = open_stream(store, TXN_INTAKE, source, feed, order="received_at")
+    run_stream(intake, store, watcher.name, additions, every, trimmed=trimmed)
 
 
 def _tally(store: Store, more_than: int, arrivals: DataFrame) -> Changes:

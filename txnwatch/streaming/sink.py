@@ -14,7 +14,7 @@ from txnwatch.sources.store import Changes, Store
 # Caches a DataFrame that is used more than once, until its batch is committed.
 Keep = Callable[[DataFrame], DataFrame]
 
-# Keyed tables are rewritten whole after this many batches, which keeps them quick to read.
+# Keyed and trimmed tables are rewritten after this many batches, which keeps them quick to read.
 _BATCHES_PER_COMPACTION = 50
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,10 +30,12 @@ def run_stream(
     additions: Callable[[DataFrame, Keep], Changes],
     every: str | None = None,
     output_mode: str = "append",
+    trimmed: Callable[[], Changes] = dict,
 ) -> None:
     """Append each batch's `additions` to the store, in one commit named after the batch.
 
     Spark repeats the batch during which it was stopped; if that one was committed, it is skipped.
+    Now and then, tables are compacted, and replaced by what `trimmed` says is still needed of them.
     """
 
     def commit(batch: DataFrame, number: int) -> None:
@@ -51,9 +53,9 @@ def run_stream(
             changes = additions(batch, keep)
             store.commit(append=changes, label=label)
         if (number + 1) % _BATCHES_PER_COMPACTION == 0:
-            for table in changes:
-                if table.upsert_key:
-                    store.compact(table)
+            keyed = {table: store.read(table) for table in changes if table.upsert_key}
+            if rewritten := {**keyed, **trimmed()}:
+                store.commit(replace=rewritten)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
