@@ -113,9 +113,10 @@ def recent_alerts(
 ) -> DataFrame:
     """The alerts on the newest transactions, for display. Here cities must match to the letter."""
     holders = accounts.withColumnRenamed("city", "account_city")
-    alerted = alerts.join(transactions, "txn_id").join(holders, "account_id")
+    order = (F.desc("txn_date"), "txn_id", "alert_id")
+    newest = reports.first_with_account(alerts.join(transactions, "txn_id"), holders, limit, *order)
     same_city = F.col("city") == F.col("account_city")
-    return reports.first_rows(alerted, limit, F.desc("txn_date"), "txn_id", "alert_id").select(
+    return newest.select(
         "alert_id",
         "txn_id",
         "customer_name",

@@ -135,7 +135,7 @@ def _thresholds_in_turn(candidates: DataFrame, chains: DataFrame) -> DataFrame:
         chains = chains.where("more").drop("more")
         if chains.isEmpty():
             return reduce(DataFrame.unionByName, settled)
-        candidates = candidates.join(chains, "account_id", "left_semi")
+        candidates = materialize(with_account(candidates, chains, "left_semi"))
 
 
 def _step_down(chain: Column, entry: Column) -> Column:

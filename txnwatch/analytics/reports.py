@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnwatch.analytics import detectors
@@ -18,6 +18,19 @@ def first_rows(rows: DataFrame, limit: int | None, *order: Column | str) -> Data
     return ordered if limit is None else ordered.limit(limit)
 
 
+def first_with_account(
+    rows: DataFrame, accounts: DataFrame, limit: int | None, *order: Column | str
+) -> DataFrame:
+    """The `first_rows` of those whose account exists, with that account's columns.
+
+    Only an account's own first rows can be among them, so a busy one shrinks before the join.
+    """
+    if limit is not None:
+        place = F.row_number().over(Window.partitionBy("account_id").orderBy(*order))
+        rows = rows.withColumn("place", place).where(F.col("place") <= limit).drop("place")
+    return first_rows(rows.join(accounts, "account_id"), limit, *order)
+
+
 def account_totals(transactions: DataFrame) -> DataFrame:
     """Count, amount and flag sum per account: joining this, a busy account is a single row."""
     return transactions.groupBy("account_id").agg(
@@ -80,9 +93,8 @@ def amount_outliers(
     limit: int | None = REPORT_ROWS,
 ) -> DataFrame:
     """The largest high-value transactions, beside their account's mean and threshold."""
-    holders = accounts.select("account_id", "customer_name")
-    outliers = detectors.amount_outliers(transactions, rules).join(holders, "account_id")
-    return first_rows(outliers, limit, F.desc("amount"), "txn_id").select(
+    outliers = detectors.amount_outliers(transactions, rules)
+    return first_with_account(outliers, accounts, limit, F.desc("amount"), "txn_id").select(
         "txn_id",
         "account_id",
         "customer_name",
@@ -110,21 +122,29 @@ def city_mismatches(
 
 
 def alert_summary(
-    alerts: DataFrame, transactions: DataFrame, accounts: DataFrame, *extra_figures: Column
+    alerts: DataFrame, transactions: DataFrame, accounts: DataFrame, **also_count: Column
 ) -> DataFrame:
     """Alerts and the money behind them per rule and account type.
 
-    The unit is the alert, so a transaction with two alerts counts twice.
+    The unit is the alert, so a transaction with two alerts counts twice. Each of `also_count` adds
+    a column with the number of alerts that meet it.
     """
-    return (
+    counted = {"total_alerts": F.lit(True), **also_count}
+    per_account = (
         alerts.join(transactions.select("txn_id", "account_id", "amount"), "txn_id")
-        .join(accounts.select("account_id", "account_type"), "account_id")
+        .groupBy("account_id", "rule_triggered")
+        .agg(
+            F.sum("amount").alias("amount"),
+            *(F.count_if(condition).alias(name) for name, condition in counted.items()),
+        )
+    )
+    return (
+        per_account.join(accounts, "account_id")
         .groupBy("rule_triggered", "account_type")
         .agg(
-            F.count("*").alias("total_alerts"),
-            *extra_figures,
+            *(F.sum(name).alias(name) for name in counted),
             money_total("amount").alias("total_flagged_amount"),
-            money_mean(F.sum("amount"), F.count("*")).alias("avg_flagged_amount"),
+            money_mean(money_total("amount"), F.sum("total_alerts")).alias("avg_flagged_amount"),
         )
         .orderBy(F.desc("total_alerts"), "rule_triggered", "account_type")
     )

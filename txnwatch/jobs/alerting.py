@@ -75,7 +75,7 @@ def detect_flag_and_alert(
 
     unreported = database.read(_UNREPORTED).withColumn("is_new", F.lit(True))
     alerts = database.read(ALERTS).join(unreported, "alert_id", "left")
-    summary = alert_summary(alerts, judged, accounts, F.count("is_new").alias("new_alerts"))
+    summary = alert_summary(alerts, judged, accounts, new_alerts=F.col("is_new"))
     database.commit(replace={MONITORING_SUMMARY: summary, _UNREPORTED: _UNREPORTED.no_rows(spark)})
     return database.read(MONITORING_SUMMARY)
 

@@ -108,13 +108,13 @@ def load_intake(
 ) -> None:
     """Append the valid new rows of `table`'s intake in intake order, and quarantine the others."""
     receipts, quarantine = receipts_of(table), quarantine_of(table)
-    waiting = (
+    waiting = materialize(
         read_table(database.spark, inbox, INTAKES[table])
         .dropDuplicates(["intake_id"])
         .join(database.read(receipts), "intake_id", "left_anti")
         .join(database.read(quarantine), "intake_id", "left_anti")
     )
-    checked = materialize(with_status(waiting, table, database.parents_of(table)))
+    checked = materialize(with_status(waiting, "intake_id", table, database.parents_of(table)))
     is_valid = F.col("status") == VALID
     valid_rows, refused_rows = checked.agg(F.count_if(is_valid), F.count_if(~is_valid)).first()
     if refused_rows:

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnwatch.operators.joins import join_aggregate, referred_to
+from txnwatch.operators.joins import lookup, referred_to
 from txnwatch.schema import MONEY, Field, Table
 
 VALID = "loaded"
@@ -28,13 +28,18 @@ def value_fault(table: Table) -> Column:
     return F.coalesce(*faults)
 
 
-def with_status(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
-    """Add `status`: the first reason to refuse a row bound for `table`, else `VALID`."""
+def with_status(
+    rows: DataFrame, key: str, table: Table, parents: Mapping[Table, DataFrame]
+) -> DataFrame:
+    """Add `status`: the first reason to refuse a row bound for `table`, else `VALID`.
+
+    `key` is the column that identifies `rows`.
+    """
     columns, reasons = rows.columns, [value_fault(table)]
     for field in _foreign_keys(table):
         found = f"_found_{field.name}"
         known = referred_to(_known_keys(field, parents), rows, field.name)
-        rows = join_aggregate(rows, known.withColumn(found, F.lit(True)), field.name, how="left")
+        rows = lookup(rows, known.withColumn(found, F.lit(True)), field.name, key, "left")
         reasons.append(F.when(F.col(found).isNull(), f"unknown_{field.parent.row_name}"))
     return rows.select(*columns, F.coalesce(*reasons, F.lit(VALID)).alias("status"))
 

@@ -9,17 +9,22 @@ from txnwatch.operators.cuts import SLICE
 from txnwatch.operators.slices import Slices
 
 
+def lookup(rows: DataFrame, per_key: DataFrame, key: str, row_id: str, how: str) -> DataFrame:
+    """Join `rows`, which should be cheap to read again, with a table of one row per `key`.
+
+    That table is broadcast if it is under the session's size limit. Beyond that, the busy keys are
+    cut into slices along `row_id`, so the join is even whatever adaptive execution makes of it.
+    """
+    if _fits_broadcast(per_key):
+        return rows.join(F.broadcast(per_key), key, how)
+    return Slices(rows, key, [row_id]).lookup(rows, per_key, how).drop(SLICE)
+
+
 def with_account(
     rows: DataFrame, per_account: DataFrame, how: str = "inner", row_id: str = "txn_id"
 ) -> DataFrame:
-    """Join `rows`, which should be cheap to read twice, with a table of one row per account.
-
-    That table is broadcast if it is under the session's size limit. Beyond that, the busy
-    accounts are cut into slices, so the join is even whatever adaptive execution makes of it.
-    """
-    if _fits_broadcast(per_account):
-        return rows.join(F.broadcast(per_account), "account_id", how)
-    return Slices(rows, "account_id", [row_id]).lookup(rows, per_account, how).drop(SLICE)
+    """The usual `lookup`: transactions with something known about their account."""
+    return lookup(rows, per_account, "account_id", row_id, how)
 
 
 def join_aggregate(

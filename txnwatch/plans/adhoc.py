@@ -13,14 +13,19 @@ from txnwatch.schema import STORED_TABLES
 from txnwatch.sources.database import read_tables
 
 LARGE_PAYMENTS_BY_BRANCH = """
+WITH per_account AS (
+    SELECT account_id, txn_type,
+           count(*) AS txns, sum(amount) AS amount, count(alerted.txn_id) AS alerted_txns
+    FROM bank_transactions AS payment
+    LEFT JOIN (SELECT DISTINCT txn_id FROM alerts) AS alerted ON alerted.txn_id = payment.txn_id
+    WHERE txn_date >= :since AND amount >= :min_amount
+    GROUP BY account_id, txn_type
+)
 SELECT branch, txn_type,
-       count(*) AS txns,
-       sum(amount) AS total_amount,
-       count(alerted.txn_id) AS alerted_txns
-FROM bank_transactions AS payment
-JOIN accounts USING (account_id)
-LEFT JOIN (SELECT DISTINCT txn_id FROM alerts) AS alerted ON alerted.txn_id = payment.txn_id
-WHERE txn_date >= :since AND amount >= :min_amount
+       sum(txns) AS txns,
+       cast(sum(amount) AS decimal(25, 2)) AS total_amount,
+       sum(alerted_txns) AS alerted_txns
+FROM per_account JOIN accounts USING (account_id)
 GROUP BY branch, txn_type
 """
 LARGE_PAYMENTS_PARAMETERS = {"since": LAST_HALF_YEAR, "min_amount": 5_000}
