@@ -18,7 +18,8 @@ _BITS_PER_PASS = 10
 
 def assign_ids(rows: DataFrame, id_column: str, order: Sequence[str], start: int = 1) -> DataFrame:
     """Number `rows` from `start`, without gaps, along an `order` that has no ties."""
-    rows = rows.withColumn("_all", F.lit(0))
+    # All rows share one key. As a literal it would make Spark warn about unpartitioned windows.
+    rows = rows.withColumn("_all", F.explode(F.lit([0])))
     numbered = Slices(rows, "_all", order).with_running_sums(rows, _number=F.lit(1))
     return numbered.withColumn(id_column, F.col("_number") + (start - 1)).drop(
         "_all", "_number", SLICE
