@@ -13,23 +13,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.operators.joins import join_aggregate
-from txnwatch.sources.scratch import materialize
+from txnwatch.sources.scratch import Steps, materialize
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
-    """(`node`, `component`) for every node with a link; a component is named by its least node.
+    """(`node`, `component`) for every node with a link; a component is named by its least node."""
+    with Steps() as steps:
+        memberships = steps.materialize(memberships.distinct())
+        leaders = memberships.groupBy("group").agg(F.min("node").alias("low"))
+        led = join_aggregate(memberships, leaders, "group")
+        return components_of_links(led.withColumnRenamed("node", "high"))
+
+
+def components_of_links(links: DataFrame) -> DataFrame:
+    """The same for a table of links, each from a `low` node to a `high` one.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), so even a long chain settles in a logarithmic number of passes.
     """
-    memberships = materialize(memberships.distinct())
-    leaders = memberships.groupBy("group").agg(F.min("node").alias("low"))
-    links = join_aggregate(memberships, leaders, "group").select(F.col("node").alias("high"), "low")
-    links = materialize(links.where("high <> low").distinct())
-    while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
-    return ends.distinct().withColumnRenamed("low", "component")
+    with Steps() as steps:
+        links = steps.materialize(links.select("high", "low").where("high <> low").distinct())
+        while not _only_stars(links):
+            links = steps.materialize(_large_star(links), replacing=links)
+            links = steps.materialize(_small_star(links), replacing=links)
+        ends = links.select(F.explode(F.array("high", "low")).alias("node"), "low")
+        return materialize(ends.distinct().withColumnRenamed("low", "component"))
 
 
 def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:

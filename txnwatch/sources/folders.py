@@ -48,13 +48,6 @@ class Folders:
     def set_modified(self, path: str, epoch_millis: int) -> None:
         self._fs.setTimes(self._path(path), epoch_millis, -1)
 
-    def temporary(self, parent: str, prefix: str) -> str:
-        """Make a new folder under `parent` that is removed when the application ends."""
-        folder = f"{parent}/{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
-        self._fs.deleteOnExit(self._path(folder))
-        return folder
-
     @contextmanager
     def staged(self, final: str) -> Iterator[str]:
         """Yield an unused hidden path to write a folder at, then rename that to `final`.
@@ -69,3 +62,18 @@ class Folders:
         except BaseException:
             self._fs.delete(self._path(staging), True)
             raise
+
+
+class OwnFolder(Folders):
+    """A new folder under `parent`. As it was made here, it is safe to remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/{prefix}-{uuid4().hex}"
+        self._fs.mkdirs(self._path(self.path))
+
+    def remove(self) -> None:
+        self._fs.delete(self._path(self.path), True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path(self.path))

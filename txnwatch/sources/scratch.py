@@ -8,15 +8,49 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnwatch.session import is_local
-from txnwatch.sources.folders import Folders
+from txnwatch.session import defaulting, is_local
+from txnwatch.sources.folders import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a step is written, nothing reads the shuffle files that led to it.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+class Steps:
+    """The intermediate tables of one computation. Leaving the `with` block removes them.
+
+    A result that is needed after the block must be written with the plain `materialize`.
+    """
+
+    def __init__(self) -> None:
+        self._written: dict[int, tuple[DataFrame, OwnFolder]] = {}
+
+    def __enter__(self) -> Steps:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*(table for table, _ in self._written.values()))
+
+    def materialize(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Write a step, and then release the one that it is `replacing`."""
+        spark = rows.sparkSession
+        folder = OwnFolder(spark, _application_folder(spark, shared_folder(spark)), "step")
+        table = _written(rows, f"{folder.path}/rows")
+        self._written[id(table)] = table, folder
+        self.release(replacing)
+        return table
+
+    def release(self, *tables: DataFrame | None) -> None:
+        """Remove steps that are no longer needed. Tables written elsewhere are left alone."""
+        for table in tables:
+            if id(table) in self._written:
+                self._written.pop(id(table))[1].remove()
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the cluster's shared folder. It lasts until the application ends."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    return f"{_application_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -24,10 +58,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives lost executors and tells the optimizer the real size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, "table"))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +71,14 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    with defaulting(rows.sparkSession, _DROP_SHUFFLE_FILES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @cache
-def _own_folder(spark: SparkSession, parent: str) -> str:
-    return Folders(spark, parent).temporary(parent, "txnwatch")
+def _application_folder(spark: SparkSession, parent: str) -> str:
+    folder = OwnFolder(spark, parent, "txnwatch")
+    folder.remove_at_exit()
+    return folder.path
