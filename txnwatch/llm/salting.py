@@ -1,0 +1,47 @@
+"""Joins on keys of which one may hold a third of all rows.
+
+Each row draws one of 64 salts. The salts that a key's rows use are gathered as the bits of one
+number, and whatever is known about the key is copied to just those. A rare key so costs no extra
+rows and a hot one is cut into 64 parts, which adaptive execution can split further.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_SALT, _USED_SALTS = "_salt", "_used_salts"
+
+
+def with_leader(
+    rows: DataFrame, key: str, spread_by: str, leader: Column, how: str = "left"
+) -> DataFrame:
+    """Add `leader`, an aggregate over the rows that share `key`, and their number, `group_size`.
+
+    Both are null for a row that has its key to itself; with `how="inner"` it is left out.
+    """
+    rows = _salted(rows, spread_by)
+    groups = rows.groupBy(key).agg(
+        leader.alias("leader"), F.count("*").alias("group_size"), _used_salts()
+    )
+    return rows.join(_per_salt(groups.where("group_size > 1")), [key, _SALT], how).drop(_SALT)
+
+
+def salted_join(rows: DataFrame, other: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner join of `rows`, in which a key may be hot, with a table in which none is."""
+    rows = _salted(rows, spread_by)
+    wanted = other.join(rows.groupBy(key).agg(_used_salts()), key)
+    return rows.join(_per_salt(wanted), [key, _SALT]).drop(_SALT)
+
+
+def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(64)).cast("int"))
+
+
+def _used_salts() -> Column:
+    return F.expr(f"bit_or(shiftleft(1L, {_SALT}))").alias(_USED_SALTS)
+
+
+def _per_salt(per_key: DataFrame) -> DataFrame:
+    used = F.expr(f"filter(sequence(0, 63), salt -> bit_get({_USED_SALTS}, salt) = 1)")
+    return per_key.withColumn(_SALT, F.explode(used)).drop(_USED_SALTS)
