@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, rows_of
 from txnwatch import crosscheck
 from txnwatch.analytics.outliers import clipped_outliers
-from txnwatch.operators import graphs, quantiles, timelines
+from txnwatch.operators import cuts, graphs, quantiles, timelines
 from txnwatch.operators.cuts import SLICE, SLICE_ROWS_SETTING
 from txnwatch.operators.numbering import assign_ids
 from txnwatch.operators.slices import Slices
@@ -139,6 +139,15 @@ def test_planning_stays_quick_with_the_most_cuts(spark, configure):
     assert assign_ids(table, "new_id", ["id"], start=0).where("id <> new_id").count() == 0
 
 
+def test_tiny_slices_on_a_large_table_leave_no_oversized_one(spark, configure, monkeypatch):
+    monkeypatch.setattr(cuts, "MAX_CUTS", 200)
+    configure(cuts.SLICE_ROWS_SETTING, 10)
+    rows = spark.range(90_000).selectExpr("id", "id % 1 AS key")
+    sizes = Slices(rows, "key", ["id"]).assign(rows).groupBy(cuts.SLICE).count()
+    slices, largest = sizes.selectExpr("count(*)", "max(count)").first()
+    assert slices <= 200 and largest < 2_000
+
+
 def test_components_of_a_long_shuffled_chain_and_a_huge_group(spark):
     chain = Random(5).sample(range(1_000), 100)
     memberships = [(node, link) for link, pair in enumerate(zip(chain, chain[1:])) for node in pair]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,7 @@ from txnwatch.session import shuffle_partitions
 
 SLICE = "_slice"
 
-# Rows per slice. Unless it is set, the rows are counted and shared among the shuffle partitions.
+# Rows per slice, as far as MAX_CUTS allows. Unless it is set, the shuffle partitions decide.
 SLICE_ROWS_SETTING = "spark.txnwatch.sliceRows"
 
 # Bounds the sample, the collected cut points and any table with a row per slice.
@@ -110,7 +111,6 @@ def _sample_points(positions: DataFrame) -> list[tuple[str, ...]]:
     is_busy = F.count("*").over(all_of_key) >= _SLICES_OF_A_BUSY_KEY * step
     points = (
         positions.where(F.rand(seed=0) < step / slice_rows)
-        .limit(MAX_CUTS * step)
         .dropna()
         .withColumn("_chosen", is_busy & (F.row_number().over(of_key) % step == 0))
         .where("_chosen")
@@ -123,10 +123,10 @@ def _sample_points(positions: DataFrame) -> list[tuple[str, ...]]:
 def _slice_rows(rows: DataFrame) -> int | None:
     """The number of rows to aim for in a slice; None if there are too few to be worth cutting."""
     spark = rows.sparkSession
+    row_count, most_slices = rows.count(), MAX_CUTS * 9 // 10
     if configured := spark.conf.get(SLICE_ROWS_SETTING, None):
-        return int(configured)
-    row_count = rows.count()
+        return max(int(configured), math.ceil(row_count / most_slices))
     if row_count < _SLICES_OF_A_BUSY_KEY * _MIN_SLICE_ROWS:
         return None
-    slices = min(shuffle_partitions(spark) * _SLICES_PER_PARTITION, MAX_CUTS * 9 // 10)
-    return max(row_count // slices, _MIN_SLICE_ROWS)
+    slices = min(shuffle_partitions(spark) * _SLICES_PER_PARTITION, most_slices)
+    return max(math.ceil(row_count / slices), _MIN_SLICE_ROWS)
