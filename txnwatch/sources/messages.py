@@ -18,11 +18,8 @@ _TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2
 _AMOUNT_PATTERN = r"\A-?[0-9]{1,13}([.][0-9]{1,2})?\z"
 
 _BODY_KEYS = [name for name in TXN_DETAILS if name != "account_id"]
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_unreadable",
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -31,14 +28,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     A body that is not one JSON object is `MALFORMED`. One whose values have the wrong JSON type or
     form, or don't fit the transaction table, is `INVALID`.
     """
-    # As variants, the values keep their JSON type, and an explicit null differs from no key.
-    as_variants = ", ".join(f"{key} variant" for key in _BODY_KEYS)
-    parsed = F.from_json("body", f"{as_variants}, _unreadable string", _STRICT_JSON)
-    kinds = (F.schema_of_variant(f"parsed.{key}").alias(key) for key in _BODY_KEYS)
-    flag = F.coalesce(F.to_json("parsed.is_flagged"), F.lit("0"))
+    # Every value is read as text. A mark in front of each JSON string, keys included, keeps a
+    # string apart from any other value. The default flag goes first, for a real one to override.
+    marked = F.regexp_replace("body", _JSON_STRING, '"s$1"')
+    completed = F.regexp_replace(marked, r"\A\s*\{", '{"sis_flagged":0,')
+    as_texts = ", ".join(f"s{key} string" for key in _BODY_KEYS)
     typed = (
-        messages.withColumn("parsed", parsed)
-        .withColumns({"kind": F.struct(*kinds), "flag": flag})
+        messages.withColumn("is_object", _is_one_object("body"))
+        .withColumn("parsed", F.when(F.col("is_object"), F.from_json(completed, as_texts)))
         .withColumns(
             {
                 "txn_date": _text("txn_date", _TIME_PATTERN).try_cast(MOMENT),
@@ -46,25 +43,24 @@ def parse_messages(messages: DataFrame) -> DataFrame:
                 "txn_type": _text("txn_type"),
                 "merchant": _text("merchant"),
                 "city": _text("city"),
-                "is_flagged": F.col("flag").try_cast("tinyint"),
+                "is_flagged": F.col("parsed.sis_flagged").try_cast("tinyint"),
             }
         )
     )
     fits = (
         value_fault(TRANSACTIONS).isNull()
-        & F.col("parsed._unreadable").isNull()
-        & F.coalesce("kind.merchant", F.lit("VOID")).isin("STRING", "VOID")
-        & F.col("flag").isin("0", "1", "null")
+        & (F.isnull("parsed.smerchant") | F.isnotnull("merchant"))
+        & F.coalesce(F.col("parsed.sis_flagged").isin("0", "1"), F.lit(True))
     )
-    status = F.when(~_is_one_object("body"), MALFORMED).when(fits, OK).otherwise(INVALID)
+    status = F.when(~F.col("is_object"), MALFORMED).when(fits, OK).otherwise(INVALID)
     txn = F.when(F.col("status") == OK, F.struct(*TXN_DETAILS))
     return typed.withColumn("status", status).select(*messages.columns, "status", txn.alias("txn"))
 
 
 def _text(key: str, pattern: str | None = None) -> Column:
     """A key's value if it is a JSON string, of the given form if any; else null."""
-    text = F.col(f"parsed.{key}").cast("string")
-    wanted = F.col(f"kind.{key}") == "STRING"
+    value = F.col(f"parsed.s{key}")
+    text, wanted = F.substr(value, F.lit(2)), value.startswith("s")
     return F.when(wanted & text.rlike(pattern) if pattern else wanted, text)
 
 
