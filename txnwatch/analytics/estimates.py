@@ -12,7 +12,7 @@ from txnwatch.functions.figures import cents, is_flagged
 from txnwatch.functions.text import has_merchant, merchant_key
 from txnwatch.operators.joins import with_account
 from txnwatch.schema import MONEY
-from txnwatch.session import shuffle_partitions
+from txnwatch.session import estimated_bytes, shuffle_partitions
 from txnwatch.sources.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8 percent.
@@ -21,15 +21,28 @@ _REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 4_000
 
+_MERGE_LANES = 256
+_TASK_BYTES = 1 << 32
+
 
 def active_accounts(transactions: DataFrame, days: int = TREND_DAYS) -> DataFrame:
     """Estimated distinct accounts on each day, and over that day and the `days` before it."""
     account = F.col("account_id")
-    by_day = _in_fewer_tasks(transactions).groupBy(F.to_date("txn_date").alias("day"))
-    daily = by_day.agg(
-        F.count("*").alias("txns"),
-        F.hll_sketch_agg(account, _REGISTER_BITS).alias("active"),
-        F.hll_sketch_agg(F.when(is_flagged(), account), _REGISTER_BITS).alias("flagged"),
+    # Sketches merge in two levels, so no task gathers a day's sketches from the whole scan.
+    lane = F.spark_partition_id() % _MERGE_LANES
+    daily = (
+        transactions.withColumn("lane", lane)
+        .groupBy(F.to_date("txn_date").alias("day"), "lane")
+        .agg(
+            F.count("*").alias("txns"),
+            F.hll_sketch_agg(account, _REGISTER_BITS).alias("active"),
+            F.hll_sketch_agg(F.when(is_flagged(), account), _REGISTER_BITS).alias("flagged"),
+        )
+        .groupBy("day")
+        .agg(
+            F.sum("txns").alias("txns"),
+            *(F.hll_union_agg(sketch).alias(sketch) for sketch in ("active", "flagged")),
+        )
     )
 
     # Cut the calendar into blocks as long as the trailing span. Every span is then the start of
@@ -112,9 +125,10 @@ def heavy_merchants(transactions: DataFrame, min_share: float = 0.005) -> DataFr
 
 
 def _in_fewer_tasks(rows: DataFrame) -> DataFrame:
-    """One task merges a group's sketches, so tie their number to the cluster, not to the files."""
+    """One task merges a group's sketches, so make few: one per core or per few gigabytes."""
     spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism))
+    for_the_cluster = max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+    return rows.coalesce(max(for_the_cluster, min(estimated_bytes(rows) // _TASK_BYTES, 1 << 30)))
 
 
 def _mark(at: Column, direction: int, adds: bool, reads: bool) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,8 @@ from txnwatch.functions.clock import moment, period_number
 from txnwatch.functions.figures import flagged_count, is_flagged
 from txnwatch.functions.text import has_merchant, merchant_key
 from txnwatch.operators.graphs import connected_components, distances
-from txnwatch.operators.joins import join_aggregate, referred_to
-from txnwatch.sources.scratch import materialize
+from txnwatch.operators.joins import join_aggregate, laid_out, referred_to
+from txnwatch.sources.scratch import Steps, materialize
 
 
 def fraud_rings(transactions: DataFrame) -> DataFrame:
@@ -42,9 +43,10 @@ def risk_propagation(
     """Each account's own flag rate, and its risk after mixing in that of its merchants' customers.
 
     In a step, a merchant takes the mean risk of its visits' accounts, and an account then blends
-    its own rate with the mean over its visits' merchants.
+    its own rate with the mean over its visits' merchants. The links between accounts and merchants
+    are laid out once for each side, and only the risks move.
     """
-    links = materialize(
+    visits = (
         transactions.where(has_merchant())
         .groupBy("account_id", merchant_key())
         .agg(F.count("*").alias("visits"), flagged_count().alias("flagged"))
@@ -57,16 +59,19 @@ def risk_propagation(
     mean_risk = per_visit(F.col("risk") * F.col("visits"))
     blended = own_weight * own_rate + (1 - own_weight) * mean_risk
 
-    accounts = links.groupBy("account_id").agg(own_rate.alias("own_rate"), own_rate.alias("risk"))
-    for _ in range(steps):
-        customers = links.join(materialize(accounts.drop("own_rate")), "account_id")
-        merchants = customers.groupBy("merchant_key").agg(mean_risk.alias("risk"))
-        accounts = (
-            links.join(materialize(merchants), "merchant_key")
-            .groupBy("account_id")
-            .agg(own_rate.alias("own_rate"), blended.alias("risk"))
+    with Steps() as scratch, ExitStack() as layouts:
+        links = scratch.materialize(visits)
+        merchants_of = layouts.enter_context(laid_out(links, "account_id", "merchant_key"))
+        customers_of = layouts.enter_context(laid_out(links, "merchant_key", "account_id"))
+        risks = scratch.materialize(
+            links.groupBy("account_id").agg(own_rate.alias("own_rate"), own_rate.alias("risk"))
         )
-    return accounts
+        for _ in range(steps):
+            merchants = merchants_of(risks).groupBy("merchant_key").agg(mean_risk.alias("risk"))
+            accounts = customers_of(merchants).groupBy("account_id")
+            mixed = accounts.agg(own_rate.alias("own_rate"), blended.alias("risk"))
+            risks = scratch.materialize(mixed, replacing=risks)
+        return materialize(risks)
 
 
 def _flagged_visits(transactions: DataFrame) -> DataFrame:

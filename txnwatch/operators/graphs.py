@@ -7,12 +7,13 @@ space, which keeps the lineage short and survives lost executors.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnwatch.operators.joins import join_aggregate
+from txnwatch.operators.joins import join_aggregate, laid_out
 from txnwatch.sources.scratch import Steps, materialize
 
 
@@ -45,25 +46,31 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
 
     `hops` is the fewest links to any node of `sources`, and `source` the least one that near.
     """
-    memberships = memberships.distinct()
+    memberships = memberships.select("node", F.to_json(F.struct("group")).alias("group")).distinct()
     shared = memberships.groupBy("group").count().where("count > 1").select("group")
-    memberships = materialize(join_aggregate(memberships, shared, "group", how="left_semi"))
     start = sources.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    hops, source = F.min("hops").alias("hops"), F.min("source").alias("source")
-    levels = [materialize(start)]
-    while not levels[-1].isEmpty():
-        entered = memberships.join(levels[-1], "node")
-        groups = materialize(entered.groupBy("group").agg(hops, source))
-        found = memberships.join(groups, "group").selectExpr("node", "hops + 1 AS hops", "source")
-        # Links go both ways, so a node that was reached before lies in one of the last two levels.
-        known = reduce(DataFrame.unionByName, levels[-2:]).withColumn("known", F.lit(True))
-        nearest = (
-            found.unionByName(known, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(hops, source, F.max("known").alias("known"))
-        )
-        levels.append(materialize(nearest.where("known IS NULL").drop("known")))
-    return reduce(DataFrame.unionByName, levels)
+    with Steps() as steps, ExitStack() as layouts:
+        links = steps.materialize(join_aggregate(memberships, shared, "group", how="left_semi"))
+        groups_of = layouts.enter_context(laid_out(links, "node", "group"))
+        members_of = layouts.enter_context(laid_out(links, "group", "node"))
+        levels, entered = [steps.materialize(start)], []
+        while not levels[-1].isEmpty():
+            # Links go both ways, so what was reached before lies in the last one or two levels.
+            groups = steps.materialize(_first_reached(groups_of(levels[-1]), "group", entered))
+            steps.release(*entered)
+            entered, found = [groups], members_of(groups).withColumn("hops", F.col("hops") + 1)
+            levels.append(steps.materialize(_first_reached(found, "node", levels[-2:])))
+        return materialize(reduce(DataFrame.unionByName, levels))
+
+
+def _first_reached(found: DataFrame, key: str, earlier: list[DataFrame]) -> DataFrame:
+    """The hops and least source of each `key` that is `found` and in none of the `earlier`."""
+    marked = [
+        rows.select(key, "hops", "source", F.lit(rows is found).alias("is_new"))
+        for rows in (found, *earlier)
+    ]
+    least = (F.min(name).alias(name) for name in ("hops", "source", "is_new"))
+    return reduce(DataFrame.union, marked).groupBy(key).agg(*least).where("is_new").drop("is_new")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

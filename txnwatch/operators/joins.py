@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.operators.cuts import SLICE
 from txnwatch.operators.slices import Slices
+from txnwatch.session import estimated_bytes, shuffle_partitions
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, key: str, row_id: str, how: str) -> DataFrame:
@@ -20,6 +24,24 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: str, row_id: str, how: str)
     return Slices(rows, key, [row_id]).lookup(rows, per_key, how).drop(SLICE)
 
 
+@contextmanager
+def laid_out(rows: DataFrame, key: str, row_id: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that joins `rows` with any table of one row per `key`, moving only that.
+
+    `rows` are partitioned once, with busy keys in slices, and cached. They should be a stored
+    table, from which the part of a lost executor is rebuilt.
+    """
+    slices = Slices(rows, key, [row_id])
+    placed = slices.assign(rows).repartition(shuffle_partitions(rows.sparkSession), key, SLICE)
+    placed = placed.sortWithinPartitions(key, SLICE).persist()
+    try:
+        # The planner trusts a cache's partitioning only once the cache is filled.
+        placed.count()
+        yield lambda per_key: slices.lookup(placed, per_key, "inner")
+    finally:
+        placed.unpersist()
+
+
 def with_account(
     rows: DataFrame, per_account: DataFrame, how: str = "inner", row_id: str = "txn_id"
 ) -> DataFrame:
@@ -65,4 +87,4 @@ def in_range_of(batch: DataFrame, column: str, margin: int = 0) -> Column:
 
 def _fits_broadcast(rows: DataFrame) -> bool:
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
