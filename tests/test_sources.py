@@ -26,6 +26,7 @@ from txnwatch.schema import (
 from txnwatch.sources import scratch
 from txnwatch.sources.database import Database, read_table
 from txnwatch.sources.files import FILE_FORMATS, read_files, write_files
+from txnwatch.sources.folders import Folders
 from txnwatch.sources.jdbc import private_database
 from txnwatch.sources.store import Store
 from txnwatch.sources.synthetic import synthetic_accounts, synthetic_transactions
@@ -39,11 +40,11 @@ def test_a_table_is_its_last_replacement_and_what_was_appended_since(spark, tmp_
     store.commit(append={NUMBERS: spark.range(1)})
     reader_from_before = store.read(NUMBERS)
     store.commit(replace={NUMBERS: spark.range(5, 7)})
-    store.commit(append={NUMBERS: spark.range(9, 10)}, label="third")
+    store.commit(append={NUMBERS: spark.range(9, 10)}, progress={"count": 3})
 
     assert ids_of(store.read(NUMBERS), "id") == [5, 6, 9]
     assert ids_of(reader_from_before, "id") == [0]
-    assert store.has_commit("third") and not store.has_commit("fourth")
+    assert (store.progress("count"), store.progress("other")) == (3, -1)
 
 
 def test_a_commit_that_fails_part_way_leaves_no_trace(spark, tmp_path):
@@ -58,6 +59,33 @@ def test_a_commit_that_fails_part_way_leaves_no_trace(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["commit=00000001"]
 
 
+def test_the_folders_to_read_do_not_grow_with_the_commits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Store, "_scans", lambda *_: [])
+    monkeypatch.setattr("txnwatch.sources.store.write_parquet", lambda *_: None)
+    monkeypatch.delattr(Folders, "matching")
+    store, rows, folders = Store(spark, tmp_path), spark.range(1), []
+    for batch in range(1, 501):
+        store.commit(append={NUMBERS: rows}, progress={"count": batch})
+        folders.append(len(store.parts(NUMBERS.name)))
+        store.compact([NUMBERS], most_folders=25)
+
+    assert max(folders) == max(folders[:50]) == 25
+    assert Store(spark, tmp_path).progress("count") == 500
+
+
+def test_compaction_keeps_the_rows_and_the_newest_of_each_key(spark, tmp_path):
+    store, latest = Store(spark, tmp_path), NUMBERS.extended("latest", batch="int").keyed_by("id")
+    for batch in range(6):
+        rows = spark.range(batch, batch + 2).selectExpr("id", f"{batch} AS batch")
+        store.commit(**{"append" if batch else "replace": {NUMBERS: rows, latest: rows}})
+        if batch in (2, 5):
+            store.compact([NUMBERS, latest], most_folders=3)
+
+    assert [len(store.parts(table.name)) for table in (NUMBERS, latest)] == [2, 2]
+    assert ids_of(store.read(NUMBERS), "id") == sorted([*range(6), *range(1, 7)])
+    assert sorted(rows_of(store.read(latest))) == [(n, min(n, 5)) for n in range(7)]
+
+
 def test_a_target_belongs_to_one_source(spark, handmade_source, empty_source, tmp_path):
     Database.over(spark, handmade_source, tmp_path)
     with pytest.raises(ValueError, match="holds changes to"):

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import os
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
+from datetime import date
 from functools import partial
 
 import pytest
 
+from tests import handmade
 from tests.support import (
     alert,
     assert_matches_sql,
@@ -18,10 +18,13 @@ from tests.support import (
     ids_of,
     rows_of,
     txn,
+    write_source,
     write_table,
 )
 from tests.test_messages import expected_ingest
 from txnwatch import crosscheck
+from txnwatch.jobs.alerting import flag_transactions
+from txnwatch.jobs.loading import load_transactions
 from txnwatch.jobs.setup import setup_bank_database
 from txnwatch.schema import ALERTS, RAPID, TRANSACTIONS, TXN_INTAKE
 from txnwatch.sources.messages import MESSAGE_QUARANTINE
@@ -84,48 +87,53 @@ def test_incomplete_and_very_late_rows_are_set_aside(spark, awkward_source, tmp_
     assert assert_matches_sql(set_aside, awkward_source, others) > 0
 
 
-def test_a_table_in_many_files_is_replayed_without_a_copy(spark, handmade_source, tmp_path):
-    setup_bank_database(spark, handmade_source, tmp_path / "bank", by_day_from=1)
-    for age, file in enumerate((tmp_path / "bank").glob("bank_transactions.parquet/*/part-*")):
-        os.utime(file, (0, 1_700_000_000 - age * 30 * 86_400))
+@pytest.mark.parametrize("in_many_files", [False, True])
+def test_a_replay_takes_each_row_once_as_its_source_grows(spark, tmp_path, in_many_files):
+    intake = [txn(0, 1, "2024-03-01", intake_id=1, received_at=at("2026-01-01"))]
+    bank = write_source(tmp_path / "one", {**handmade.tables(), TXN_INTAKE: intake})
+    if in_many_files:
+        setup_bank_database(spark, bank, bank := tmp_path / "many")
 
-    result = totals.stream_dashboard(spark, tmp_path / "bank", tmp_path / "live")
+    def counted() -> int:
+        figures = totals.stream_dashboard(spark, bank, tmp_path / "live")
+        return sum(total for (total,) in rows_of(figures, "total"))
 
-    assert_matches_sql(result, handmade_source, SQL["stream_dashboard"])
+    assert counted() == 32
     assert len(list((tmp_path / "live").glob("commit=*"))) == 3
-    assert not (tmp_path / "live" / "replay").exists()
+    load_transactions(spark, bank, bank, inbox=tmp_path / "one")
+    assert counted() == 33
+    flag_transactions(spark, bank, bank)
+    assert counted() == 33
 
 
-def test_compaction_keeps_the_figures(spark, awkward_source, tmp_path, monkeypatch):
-    monkeypatch.setattr(sink, "_BATCHES_PER_COMPACTION", 2)
-    result = totals.stream_dashboard(spark, awkward_source, tmp_path)
-    assert_matches_sql(result, awkward_source, SQL["stream_dashboard"])
-    assert len(Store(spark, tmp_path).parts(totals.LIVE_FIGURES.name)) == 2
-
-
-@pytest.mark.parametrize("job", [pace.stream_high_frequency, pace.stream_rapid_transactions])
-def test_forgetting_old_state_changes_no_result(spark, typical_source, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(sink, "_BATCHES_PER_COMPACTION", 1)
-    monkeypatch.setattr(pace, "MAX_DISORDER", timedelta(0))
-
-    assert_matches_sql(job(spark, typical_source, tmp_path), typical_source, SQL[job.__name__])
-
-    store = Store(spark, tmp_path)
-    assert store.read(pace.DAY_TALLIES).where("txn_day < '2026-01-23'").isEmpty()
-    assert store.read(pace.SLOT_EDGES).where("last_at < '2026-01-23'").isEmpty()
+@pytest.mark.parametrize(
+    "job",
+    [
+        pace.stream_high_frequency,
+        pace.stream_rapid_transactions,
+        totals.stream_dashboard,
+        matching.stream_alert_matching,
+    ],
+)
+def test_compaction_changes_no_result(spark, awkward_source, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(sink, "_MOST_FOLDERS", 2)
+    assert_matches_sql(job(spark, awkward_source, tmp_path), awkward_source, SQL[job.__name__])
+    assert (tmp_path / "commit=00000004").exists()
 
 
-def test_a_row_from_before_what_was_forgotten_is_set_aside(
-    spark, empty_source, tmp_path, monkeypatch
+@pytest.mark.parametrize("most_folders", [2, 25])
+def test_a_delayed_file_counts_before_and_after_compaction(
+    spark, empty_source, tmp_path, monkeypatch, most_folders
 ):
-    monkeypatch.setattr(sink, "_BATCHES_PER_COMPACTION", 1)
-    for intake_id, day in enumerate(["2026-01-20", "2026-01-10"]):
-        row = txn(0, 1, day, intake_id=intake_id, received_at=at(day))
-        write_table(tmp_path / "feed" / "txn_intake" / f"{intake_id}.parquet", TXN_INTAKE, [row])
-        pace.stream_high_frequency(spark, empty_source, tmp_path, tmp_path / "feed")
+    monkeypatch.setattr(sink, "_MOST_FOLDERS", most_folders)
+    feed = tmp_path / "feed"
+    for number, (day, ids) in enumerate([("01-10", [1]), ("03-20", [2]), ("01-10", [1, 3])]):
+        rows = [txn(0, 1, f"2026-{day}", intake_id=n, received_at=at(f"2026-{day}")) for n in ids]
+        write_table(feed / "txn_intake" / f"{number}.parquet", TXN_INTAKE, rows)
+        busy = pace.stream_high_frequency(spark, empty_source, tmp_path, feed, more_than=1)
 
-    set_aside = Store(spark, tmp_path).read(pace.set_aside_by("high_frequency"))
-    assert rows_of(set_aside, "intake_id", "reason") == [(1, "out_of_order")]
+    assert rows_of(busy, "txn_day", "txns_that_day") == [(date(2026, 1, 10), 2)]
+    assert Store(spark, tmp_path).read(pace.set_aside_by("high_frequency")).isEmpty()
 
 
 def test_a_stream_with_an_interval_keeps_taking_files(spark, handmade_source, tmp_path):
@@ -138,7 +146,7 @@ def test_a_stream_with_an_interval_keeps_taking_files(spark, handmade_source, tm
         for batch in range(2):
             write_table(tmp_path / "next", TRANSACTIONS, [txn(batch, 1, "2026-01-05", "5000")])
             (tmp_path / "next").rename(feed / TRANSACTIONS.name / f"{batch}.parquet")
-            while not (store.has_commit(f"rule_alerts-{batch}") or running.done()):
+            while store.progress("rule_alerts") < batch and not running.done():
                 time.sleep(0.1)
         for query in spark.streams.active:
             query.processAllAvailable()
@@ -158,19 +166,19 @@ def test_a_late_arrival_makes_an_earlier_arrival_rapid(spark, empty_source, tmp_
     assert deliver(3, "2025-12-31 10:00:00") == [1, 2]
 
 
-def test_a_live_transaction_waits_for_its_alert_until_both_feeds_move_on(
-    spark, empty_source, tmp_path, configure
-):
-    configure("spark.sql.shuffle.partitions", 2)
-
-    def deliver(name: str, transactions: list[dict], alerts: list[dict]) -> list[tuple]:
+def test_matching_survives_a_silent_alert_feed_and_late_rows(spark, empty_source, tmp_path):
+    def deliver(transactions: list[dict], alerts: list[dict]) -> dict[int, int | None]:
         for table, rows in ((TRANSACTIONS, transactions), (ALERTS, alerts)):
-            write_table(tmp_path / "feed" / table.name / f"{name}.parquet", table, rows)
+            write_table(tmp_path / "feed" / table.name / f"{time.time_ns()}.parquet", table, rows)
         found = matching.stream_alert_matching(spark, empty_source, tmp_path, tmp_path / "feed")
-        return sorted(rows_of(found, "txn_id", "alert_id"))
+        pairs = rows_of(found, "txn_id", "alert_id")
+        assert len(pairs) == len(dict(pairs))
+        return dict(pairs)
 
     morning = [txn(txn_id, 1, "2026-01-05 09:00", is_flagged=1) for txn_id in (1, 2)]
-    assert deliver("first", morning, [alert(7, 1, RAPID, "2026-01-05 09:01")]) == [(1, 7)]
-    noon = [txn(3, 1, "2026-01-05 12:00", is_flagged=1)]
-    matched = deliver("second", noon, [alert(8, 3, RAPID, "2026-01-05 12:05")])
-    assert matched == [(1, 7), (2, None), (3, 8)]
+    raised = [alert(7, 1, RAPID, "2026-01-05 09:01"), alert(8, 4, RAPID, "2026-01-01 00:05")]
+    assert deliver(morning, raised) == {1: 7}
+    assert deliver([txn(3, 1, "2026-01-05 09:16")], []) == {1: 7, 2: None}
+    days_late = [txn(txn_id, 1, "2026-01-01", is_flagged=1) for txn_id in (4, 5)]
+    assert deliver(days_late, []) == {1: 7, 2: None, 4: 8, 5: None}
+    assert deliver([], [alert(9, 2, RAPID, "2026-01-05 09:05")]) == {1: 7, 2: 9, 4: 8, 5: None}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from datetime import date
 from functools import partial, reduce
 
@@ -15,34 +14,27 @@ from txnwatch.jobs.alerting import raise_alerts_for_flags
 from txnwatch.periods import REPORTING_DAY
 from txnwatch.schema import ACCOUNTS, ALERTS, STORED_TABLES, TRANSACTIONS, Table
 from txnwatch.session import run_together
-from txnwatch.sources.database import BY_DAY_FROM, Database, read_table
+from txnwatch.sources.database import Database, read_table
 from txnwatch.sources.synthetic import synthetic_accounts, synthetic_transactions
 
 
 def setup_bank_database(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    name: str | None = None,
-    by_day_from: int = BY_DAY_FROM,
+    spark: SparkSession, source: str, target: str | None = None, name: str | None = None
 ) -> DataFrame:
     """Copy the three tables to `target` and enter them in Spark's catalog as database `name`.
 
-    From `by_day_from` rows on, transactions are kept in a folder per day. Whatever exists already
-    is left as it is. To show that, the set-up is made twice before the stored columns are counted
-    and returned; the second time costs next to nothing.
+    Transactions are kept in a folder per day. The catalog follows every later job on `target`.
+    Whatever exists already is left as it is. To show that, the set-up is made twice before the
+    stored columns are counted and returned; the second time writes nothing.
     """
     database = Database(spark, target)
-    location = database.folders.absolute(database.location)
-    name = name or f"bank_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
 
     def set_up(table: Table) -> None:
-        path = database.create_if_absent(table, read_table(spark, source, table), by_day_from)
-        _enter_in_catalog(database, f"{name}.{table.name}", table, path)
+        database.create_if_absent(table, read_table(spark, source, table))
 
     for _ in range(2):
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", args=[name, location])
         run_together(spark, [partial(set_up, table) for table in STORED_TABLES])
+        name = database.enter_in_catalog(name)
     described = [_describe(spark.table(f"{name}.{table.name}"), table) for table in STORED_TABLES]
     return reduce(DataFrame.unionByName, described)
 
@@ -82,17 +74,6 @@ def generate_transactions(
     return synthetic_transactions(accounts, per_account * accounts.count(), today, flag_rate, seed)
 
 
-def _enter_in_catalog(database: Database, full_name: str, table: Table, path: str) -> None:
-    by_day = table.partition and database.folders.matching(f"{path}/{table.partition}=*")
-    layout = f"PARTITIONED BY ({table.partition} date)" if by_day else ""
-    database.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({table.ddl}) USING parquet {layout} LOCATION ?",
-        args=[full_name, path],
-    )
-    if by_day:
-        database.spark.catalog.recoverPartitions(full_name)
-
-
 def _describe(rows: DataFrame, table: Table) -> DataFrame:
     columns = [
         F.struct(

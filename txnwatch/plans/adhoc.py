@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnwatch.functions.clock import moment
 from txnwatch.periods import LAST_HALF_YEAR
-from txnwatch.schema import STORED_TABLES
-from txnwatch.sources.database import read_tables
+from txnwatch.sources.database import offer_by_name
 
 LARGE_PAYMENTS_BY_BRANCH = """
 WITH per_account AS (
@@ -37,7 +36,7 @@ def run_sql(
     statement: str | None = None,
     parameters: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Run a Spark SQL statement on `accounts`, `bank_transactions` and `alerts`.
+    """Run Spark SQL on `accounts`, `bank_transactions` (or `transactions`) and `alerts`.
 
     Spark binds each `:name` to its parameter as a value, so no value can alter the statement.
     Without a statement, this reports the recent large payments of each branch.
@@ -45,8 +44,7 @@ def run_sql(
     if statement is None:
         statement = LARGE_PAYMENTS_BY_BRANCH
         parameters = {**LARGE_PAYMENTS_PARAMETERS, **(parameters or {})}
-    for table, rows in zip(STORED_TABLES, read_tables(spark, source, *STORED_TABLES)):
-        rows.createOrReplaceTempView(table.name)
+    offer_by_name(spark, source)
     values = {name: _bindable(value) for name, value in (parameters or {}).items()}
     return spark.sql(statement, args=values)
 

@@ -53,6 +53,8 @@ class Table:
 
     `partition` names an extra column, the day of `partition_time`, by which rows may be laid out
     in folders. With an `upsert_key`, a row takes the place of any earlier one with the same key.
+    Compaction sorts rows by `lookup_column`, or else by the first. `aliases` are further names
+    under which the table is looked for and offered.
     """
 
     name: str
@@ -61,6 +63,8 @@ class Table:
     partition: str | None = None
     partition_time: str | None = None
     upsert_key: tuple[str, ...] = ()
+    lookup_column: str | None = None
+    aliases: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, name: str, /, **types: str) -> Table:
@@ -81,6 +85,14 @@ class Table:
         """The same table, holding only the newest row for each value of `columns`."""
         return replace(self, upsert_key=columns)
 
+    def looked_up_by(self, column: str) -> Table:
+        """The same table, kept so that reading a range of `column` skips most files."""
+        return replace(self, lookup_column=column)
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        return self.name, *self.aliases
+
     @property
     def key(self) -> str:
         return self.fields[0].name
@@ -135,8 +147,11 @@ class Table:
 
 def _intake(name: str, table: Table, **envelope: str) -> Table:
     """Rows waiting to be loaded into `table`: no id yet, and nothing about them is checked."""
-    details = {f.name: UNCHECKED_MONEY if f.type == MONEY else f.type for f in table.details}
-    return Table.of(name, intake_id="bigint", **envelope, **details)
+    return Table.of(name, intake_id="bigint", **envelope, **_unchecked(table.details))
+
+
+def _unchecked(fields: tuple[Field, ...]) -> dict[str, str]:
+    return {field.name: UNCHECKED_MONEY if field.type == MONEY else field.type for field in fields}
 
 
 ACCOUNTS = Table(
@@ -168,6 +183,7 @@ TRANSACTIONS = Table(
     row_name="transaction",
     partition="txn_day",
     partition_time="txn_date",
+    aliases=("transactions",),
 )
 
 ALERTS = Table(
@@ -214,6 +230,22 @@ DELETE_REQUESTS = Table.of(
     txn_id="bigint",
 )
 
+PAYMENT_ATTEMPTS = Table.of(
+    "payment_attempts",
+    attempt_id="bigint",
+    account_id="bigint",
+    attempted_at=MOMENT,
+    amount=MONEY,
+    merchant="string",
+    status="string",
+)
+
+# The dump of another database, which enforced no constraint and whose ids are its own.
+LEGACY_TABLES = {
+    table: Table.of(f"legacy_{table.row_name}s", row_id="bigint", **_unchecked(table.fields))
+    for table in STORED_TABLES
+}
+
 # The tables that a source may supply. Any other table is made by a job and starts out empty.
 SUPPLIED_TABLES = (
     *STORED_TABLES,
@@ -221,4 +253,6 @@ SUPPLIED_TABLES = (
     TXN_MESSAGES,
     ACCOUNT_UPDATES,
     DELETE_REQUESTS,
+    PAYMENT_ATTEMPTS,
+    *LEGACY_TABLES.values(),
 )

@@ -7,17 +7,17 @@ The target remembers its source and can itself be the source of any other job.
 
 from __future__ import annotations
 
+import hashlib
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnwatch.schema import SUPPLIED_TABLES, Table
+from txnwatch.schema import STORED_TABLES, SUPPLIED_TABLES, Table
 from txnwatch.sources.folders import Folders
-from txnwatch.sources.store import Store, write_parquet
-
-# Fewer transactions than this are not worth a folder per day: the files would be tiny.
-BY_DAY_FROM = 20_000_000
+from txnwatch.sources.store import Store, Writers, write_parquet
 
-_SOURCE_NOTE = "_source"
+_SOURCE_NOTE, _CATALOG_NOTE = "_source", "_catalog"
 
 
 class Database(Store):
@@ -28,26 +28,46 @@ class Database(Store):
         """Open `target` for changes to the tables of `source`. Both may be the same folder."""
         database = cls(spark, target)
         source = Folders(spark, str(source)).absolute(str(source))
-        known = database._source()
+        known = database._note(_SOURCE_NOTE)
         if source in (known, database.folders.absolute(database.location)):
             return database
         if known:
             raise ValueError(f"{database.location} holds changes to {known}, not to {source}")
-        with database.folders.staged(f"{database.location}/{_SOURCE_NOTE}") as staging:
-            database.folders.write_text(f"{staging}/location", source)
+        database._leave_note(_SOURCE_NOTE, source)
         return database
 
-    def create_if_absent(
-        self, table: Table, rows: DataFrame, by_day_from: int = BY_DAY_FROM
-    ) -> str:
-        """Store `rows` as an opening table, unless there is one. Returns where it lies."""
+    def create_if_absent(self, table: Table, rows: DataFrame) -> None:
+        """Store `rows` as an opening table, unless there is one. Transactions are kept by day."""
         path = self._opening_path(table)
         if not self.folders.exists(path):
-            if table.partition and rows.count() >= by_day_from:
-                rows = table.laid_out(rows)
             with self.folders.staged(path) as staging:
-                write_parquet(rows, table, staging)
-        return self.folders.absolute(path)
+                write_parquet(table.laid_out(rows), table, staging)
+
+    def enter_in_catalog(self, name: str | None = None) -> str:
+        """Offer the stored tables as views in a database of Spark's catalog. Returns its name.
+
+        Each later commit points the views at the tables' new folders.
+        """
+        known = self._note(_CATALOG_NOTE)
+        if known and name not in (None, known):
+            raise ValueError(f"{self.location} is in the catalog as {known}, not as {name}")
+        location = self.folders.absolute(self.location)
+        name = name or known or f"bank_{hashlib.sha256(location.encode()).hexdigest()[:12]}"
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [name, location])
+        if unquote(self.spark.catalog.getDatabase(name).locationUri) != unquote(location):
+            raise ValueError(f"the catalog's database {name} does not lie at {self.location}")
+        if not known:
+            self._leave_note(_CATALOG_NOTE, name)
+        for table in STORED_TABLES:
+            self._refresh_views(name, table)
+        return name
+
+    def has(self, table: Table) -> bool:
+        """Whether the table exists here or in the source, even without rows."""
+        if self.parts(table.name) or self.folders.exists(self._opening_path(table)):
+            return True
+        source = self._note(_SOURCE_NOTE)
+        return bool(source) and Database(self.spark, source).has(table)
 
     def next_id(self, table: Table) -> int:
         """One above the table's largest key, or 1 if it has no rows."""
@@ -58,37 +78,70 @@ class Database(Store):
         """The tables that the rows of `table` must refer to."""
         return {field.parent: self.read(field.parent) for field in table.fields if field.parent}
 
-    def sole_folder(self, table: Table) -> str | None:
-        """Where all of the table's rows lie, if it is an opening table that has not changed."""
-        path = self._opening_path(table)
-        return path if self.folders.exists(path) and not self.parts(table.name) else None
-
-    def _source(self) -> str | None:
-        note = f"{self.location}/{_SOURCE_NOTE}/location"
+    def _note(self, kind: str) -> str | None:
+        note = f"{self.location}/{kind}/location"
         return self.folders.read_text(note) if self.folders.exists(note) else None
 
+    def _leave_note(self, kind: str, text: str) -> None:
+        with self.folders.staged(f"{self.location}/{kind}") as staging:
+            self.folders.write_text(f"{staging}/location", text)
+
+    def _commit(self, writers: Writers, *notes, **named_notes) -> None:
+        super()._commit(writers, *notes, **named_notes)
+        name, changed = self._note(_CATALOG_NOTE), {folder.partition("=")[2] for folder in writers}
+        if name and self.spark.catalog.databaseExists(name):
+            for table in (table for table in STORED_TABLES if table.name in changed):
+                self._refresh_views(name, table)
+
+    def _refresh_views(self, database: str, table: Table) -> None:
+        def typed(value: str) -> str:
+            casts = (f"CAST({value or f.name} AS {f.type}) AS {f.name}" for f in table.fields)
+            return f"SELECT {', '.join(casts)}"
+
+        filled = [path for path in self._folders_of(table) if self.folders.holds_data(path)]
+        scans = [f"{typed('')} FROM parquet.`{path.replace('`', '``')}`" for path in filled]
+        query = " UNION ALL ".join(scans) or f"{typed('NULL')} WHERE false"
+        view = f"`{database}`.{table.name}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+        for alias in (f"`{database}`.{alias}" for alias in table.aliases):
+            if not self.spark.catalog.tableExists(alias):
+                self.spark.sql(f"CREATE VIEW {alias} AS SELECT * FROM {view}")
+
+    def _folders_of(self, table: Table) -> list[str]:
+        parts = self.parts(table.name)
+        opening = [] if _replace_opening(table, parts) else [self._opening_path(table)]
+        return [self.folders.absolute(path) for path in opening + parts]
+
     def _scans(self, table: Table, parts: list[str]) -> list[DataFrame]:
         scans = super()._scans(table, parts)
-        if not (parts and parts[0].endswith(f"/replace={table.name}")):
+        if not _replace_opening(table, parts):
             scans = self._opening_scans(table) + scans
         if any(table.partition in scan.columns for scan in scans):
             return [table.laid_out(scan) for scan in scans]
         return scans
 
     def _opening_path(self, table: Table) -> str:
-        return f"{self.location}/{table.name}.parquet"
+        paths = [f"{self.location}/{name}.parquet" for name in table.names]
+        return next(filter(self.folders.exists, paths), paths[0])
 
     def _opening_scans(self, table: Table) -> list[DataFrame]:
         path = self._opening_path(table)
         if self.folders.exists(path):
             return [self._scan_whole(table, path)]
-        if source := self._source():
+        if source := self._note(_SOURCE_NOTE):
             return [Database(self.spark, source).read(table).withColumn("commit", F.lit(0))]
         if table in SUPPLIED_TABLES:
             raise FileNotFoundError(f"there is no table at {path}")
         return []
 
 
+def offer_by_name(spark: SparkSession, source: str) -> None:
+    """Make the stored tables, as they are now, temporary views with just their declared columns."""
+    for table, rows in zip(STORED_TABLES, read_tables(spark, source, *STORED_TABLES)):
+        for name in table.names:
+            rows.select(*table.columns).createOrReplaceTempView(name)
+
+
 def read_tables(spark: SparkSession, source: str, *tables: Table) -> list[DataFrame]:
     """Scan several tables of `source` with their declared schemas."""
     database = Database(spark, source)
@@ -98,3 +151,7 @@ def read_tables(spark: SparkSession, source: str, *tables: Table) -> list[DataFr
 def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     """Scan one table of `source` with its declared schema."""
     return Database(spark, source).read(table)
+
+
+def _replace_opening(table: Table, parts: list[str]) -> bool:
+    return bool(parts) and parts[0].endswith(f"/replace={table.name}")

@@ -30,6 +30,11 @@ class Folders:
         found = self._fs.globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in found)
 
+    def holds_data(self, path: str) -> bool:
+        """Whether `path` is a file, or a folder with anything in it that Spark would read."""
+        entries = self._fs.listStatus(self._path(path))
+        return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -45,8 +50,13 @@ class Folders:
         finally:
             stream.close()
 
-    def set_modified(self, path: str, epoch_millis: int) -> None:
-        self._fs.setTimes(self._path(path), epoch_millis, -1)
+    def make(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
+    def rename(self, path: str, unused_path: str) -> None:
+        self.make(posixpath.dirname(unused_path))
+        if self.exists(unused_path) or not self._fs.rename(*map(self._path, (path, unused_path))):
+            raise FileExistsError(f"could not commit {unused_path}; is another job writing there?")
 
     @contextmanager
     def staged(self, final: str) -> Iterator[str]:
@@ -57,8 +67,7 @@ class Folders:
         staging = posixpath.join(posixpath.dirname(final), f"_staging-{uuid4().hex}")
         try:
             yield staging
-            if self.exists(final) or not self._fs.rename(self._path(staging), self._path(final)):
-                raise FileExistsError(f"could not commit {final}; is another job writing there?")
+            self.rename(staging, final)
         except BaseException:
             self._fs.delete(self._path(staging), True)
             raise
@@ -70,7 +79,7 @@ class OwnFolder(Folders):
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, parent)
         self.path = f"{parent}/{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(self._path(self.path))
+        self.make(self.path)
 
     def remove(self) -> None:
         self._fs.delete(self._path(self.path), True)

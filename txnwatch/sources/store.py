@@ -5,14 +5,16 @@ A job writes its tables into a hidden folder and renames that to the next commit
     <location>/commit=00000001/append=alerts/part-...parquet
     <location>/commit=00000002/replace=accounts/part-...parquet
 
-A table is its newest `replace` folder plus the `append` folders after it. Committed files are
-never changed or removed, so a reader is not disturbed by a writer. One job writes at a time, and
-the file system must rename folders atomically, as for a streaming checkpoint.
+A table is its newest `replace` folder plus the `append` folders after it. Each commit notes which
+folders those are, so opening a table lists no others, however many commits there have been.
+Committed files are never changed or removed, so a reader is not disturbed by a writer. One job
+writes at a time, and the file system must rename folders atomically, as for a streaming checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,6 +30,8 @@ Changes = Mapping[Table, DataFrame]
 # Functions that each fill the new folder whose path they are given.
 Writers = Mapping[str, Callable[[str], None]]
 
+_CONTENTS = "_contents.json"
+
 
 class Store:
     """The tables committed under `location`; without one, under a fresh scratch folder."""
@@ -36,25 +40,45 @@ class Store:
         self.spark = spark
         self.location = str(location or scratch_path(spark, "output")).rstrip("/")
         self.folders = Folders(spark, self.location)
+        self._commits = 0
+        self._contents: dict[str, dict] = {"parts": {}, "progress": {}}
 
     def commit(
         self,
         *,
         append: Changes | None = None,
         replace: Changes | None = None,
-        label: str | None = None,
+        progress: Mapping[str, int] | None = None,
     ) -> None:
-        """Add rows to some tables and replace others, all in one step."""
+        """Add rows to some tables, replace others and note a job's `progress`, all in one step."""
         writers = {
             f"{mode}={table.name}": partial(write_parquet, rows, table)
             for mode, changes in (("append", append), ("replace", replace))
             for table, rows in (changes or {}).items()
         }
-        self._commit(writers, label)
+        self._commit(writers, progress)
 
     def commit_folders(self, writers: Writers) -> None:
         """Replace named folders in any format, such as exports or models, all in one step."""
-        self._commit({f"replace={name}": write for name, write in writers.items()}, label=None)
+        self._commit({f"replace={name}": write for name, write in writers.items()})
+
+    def compact(self, tables: Iterable[Table], most_folders: int) -> None:
+        """Of each table with `most_folders`, merge the latest into one, sorted for lookups.
+
+        An older folder joins only if it spans at most twice as many commits as those after it. So
+        the times that a row is rewritten grow only logarithmically.
+        """
+        writers, superseded = {}, []
+        for table in tables:
+            parts = self.parts(table.name)
+            if len(parts) >= most_folders and len(latest := _worth_merging(parts)) > 1:
+                order = table.lookup_column or table.key
+                rows = self._combined(table, Store._scans(self, table, latest))
+                rows = rows.repartitionByRange(order, table.key).sortWithinPartitions(order)
+                writers[f"append={table.name}"] = partial(write_parquet, rows, table)
+                superseded += latest
+        if writers:
+            self._commit(writers, superseded=superseded)
 
     def folder(self, name: str) -> str:
         """Where the newest folder of that name from `commit_folders` is."""
@@ -69,19 +93,19 @@ class Store:
         self.commit(replace=tables)
         return {table.name: self.read(table) for table in tables}
 
-    def has_commit(self, label: str) -> bool:
-        """Whether the step with this label is done, so that a resumed job can skip it."""
-        return bool(self.folders.matching(f"{self.location}/commit=*/_label-{label}"))
+    def progress(self, job: str) -> int:
+        """The last step that a job committed, so that it can resume after it; -1 if none."""
+        return self._current()["progress"].get(job, -1)
 
     def parts(self, name: str) -> list[str]:
         """The folders that make up a table now, oldest first."""
-        written = self.folders.matching(f"{self.location}/commit=*/{{append,replace}}={name}")
-        replaced = [i for i, part in enumerate(written) if part.endswith(f"/replace={name}")]
-        return written[max(replaced, default=0) :]
+        return [f"{self.location}/{part}" for part in self._current()["parts"].get(name, [])]
 
     def read(self, table: Table) -> DataFrame:
         """A table's current rows, in its declared types; no rows if it was never written."""
-        scans = self._scans(table, self.parts(table.name))
+        return self._combined(table, self._scans(table, self.parts(table.name)))
+
+    def _combined(self, table: Table, scans: list[DataFrame]) -> DataFrame:
         if not scans:
             return table.no_rows(self.spark)
         rows = reduce(DataFrame.unionByName, scans)
@@ -90,12 +114,36 @@ class Store:
             rows = rows.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
         return table.conform(rows)
 
-    def _commit(self, writers: Writers, label: str | None) -> None:
-        commits = self.folders.matching(f"{self.location}/commit=*")
-        number = int(commits[-1].rpartition("=")[2]) + 1 if commits else 1
-        with self.folders.staged(f"{self.location}/commit={number:08d}") as staging:
-            if label:
-                self.folders.write_text(f"{staging}/_label-{label}")
+    def _current(self) -> dict[str, dict]:
+        """The newest commit's note. Commits are numbered without gaps, so strides find it."""
+        newest, stride = self._commits, 1
+        while stride:
+            if self.folders.exists(f"{self.location}/{_commit_name(newest + stride)}"):
+                newest, stride = newest + stride, 2 * stride
+            else:
+                stride //= 2
+        if newest > self._commits:
+            note = self.folders.read_text(f"{self.location}/{_commit_name(newest)}/{_CONTENTS}")
+            self._contents, self._commits = json.loads(note), newest
+        return self._contents
+
+    def _commit(
+        self,
+        writers: Writers,
+        progress: Mapping[str, int] | None = None,
+        superseded: Collection[str] = (),
+    ) -> None:
+        before = self._current()
+        commit = _commit_name(self._commits + 1)
+        parts = dict(before["parts"])
+        for folder in writers:
+            mode, _, name = folder.partition("=")
+            older = parts.get(name, []) if mode == "append" else []
+            kept = [part for part in older if f"{self.location}/{part}" not in superseded]
+            parts[name] = [*kept, f"{commit}/{folder}"]
+        contents = {"parts": parts, "progress": {**before["progress"], **(progress or {})}}
+        with self.folders.staged(f"{self.location}/{commit}") as staging:
+            self.folders.write_text(f"{staging}/{_CONTENTS}", json.dumps(contents))
             writes = [partial(write, f"{staging}/{name}") for name, write in writers.items()]
             run_together(self.spark, writes)
 
@@ -119,3 +167,17 @@ def write_parquet(rows: DataFrame, table: Table, path: str) -> None:
         rows.hint("rebalance", table.partition).write.partitionBy(table.partition).parquet(path)
     else:
         rows.write.parquet(path)
+
+
+def _commit_name(number: int) -> str:
+    return f"commit={number:08d}"
+
+
+def _worth_merging(parts: list[str]) -> list[str]:
+    numbers = [0, *(int(part.rpartition("/commit=")[2].partition("/")[0]) for part in parts)]
+    first = len(parts) - 1
+    while first > 0 and parts[first - 1].rpartition("/")[2].startswith("append="):
+        if numbers[first] - numbers[first - 1] > 2 * (numbers[-1] - numbers[first]):
+            break
+        first -= 1
+    return parts[first:]

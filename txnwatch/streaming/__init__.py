@@ -2,5 +2,6 @@
 
 Given a `feed` folder, a job takes in the Parquet files that have landed there since its last run;
 with `every`, it keeps running and looks at that interval. Without a feed it replays the source's
-own table, as a backfill. Each batch is committed once, so a job may be stopped at any moment.
+own table as a backfill, and on later runs the rows that the table has gained. Each batch is
+committed once, so a job may be stopped at any moment.
 """

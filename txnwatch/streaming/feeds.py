@@ -1,70 +1,109 @@
-"""Tables as streams: files landing in a folder, or a stored table replayed as a backfill."""
+"""Tables as streams: files landing in a folder, or a stored table replayed as a backfill.
+
+A replay works alike at every size. Each run copies the source's rows that the replay does not have
+yet into a few waiting parts, and then lets the parts arrive one by one, each as one batch:
+
+    <target>/replay/<stream>/<table>/waiting/<run>/part=<n>/
+    <target>/replay/<stream>/<table>/arrived/<run>-<n>/
+
+So a row is replayed once, as it was when first seen, even if a job rewrites the source's files.
+"""
 
 from __future__ import annotations
 
-import math
-import re
-import time
+from collections import defaultdict
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from txnwatch.schema import Table
-from txnwatch.sources.database import Database
+from txnwatch.sources.database import read_table
+from txnwatch.sources.scratch import Steps
 from txnwatch.sources.store import Store
 
-# The most files that one batch takes.
+# The most files that one batch takes from a feed folder.
 FILES_PER_BATCH_SETTING = "spark.txnwatch.filesPerBatch"
 _DEFAULT_FILES_PER_BATCH = "1000"
 
-# The number of batches that a replay aims for, if the limit on files doesn't make it more.
+# The number of batches in which a replay brings the source's new rows.
 REPLAY_BATCHES_SETTING = "spark.txnwatch.replayBatches"
 _DEFAULT_REPLAY_BATCHES = "3"
 
+# A replayed row's key, and a hash of its required values: a deleted row's key may be given again.
+_IDENTITY = {"_key": "bigint", "_values": "bigint"}
+
+
+class Feed:
+    """What the stream `name` reads: the tables in `folder`, or else a replay of `source`."""
+
+    def __init__(self, store: Store, name: str, source: str, folder: str | None):
+        self.store, self.name, self.is_replay = store, name, folder is None
+        self._source = source
+        self._folder = f"{store.location}/replay/{name}" if folder is None else folder
+        self._cut_points: list[str] | None = None
+
+    def open(
+        self, table: Table, *columns: str, order: str | None = None, needed: Column | None = None
+    ) -> DataFrame:
+        """`columns` of `table`, by default all, as a stream.
+
+        A replay brings only the `needed` rows, in rising ranges of `order` or else of the key. The
+        ranges are those of the first table opened, so that several tables keep in step.
+        """
+        layout = Table.of(table.name, **{c: table.types[c] for c in columns or table.columns})
+        spark, folder = self.store.spark, f"{self._folder}/{table.name}"
+        # By default Spark ignores a file that is a week older than the newest one it has seen.
+        reader = spark.readStream.schema(layout.ddl).option("maxFileAge", "36500d")
+        if self.is_replay:
+            needed = F.lit(True) if needed is None else needed
+            self._take_new_rows(table, layout, order or table.key, needed)
+            reader, folder = reader.option("recursiveFileLookup", True), f"{folder}/arrived"
+            self.store.folders.make(folder)
+        else:
+            most_files = spark.conf.get(FILES_PER_BATCH_SETTING, _DEFAULT_FILES_PER_BATCH)
+            reader = reader.option("maxFilesPerTrigger", most_files)
+        return reader.parquet(folder).select(*layout.columns)
+
+    def deliveries(self) -> Iterator[None]:
+        """Yield whenever there may be something to read: once, or after each part of a replay."""
+        parts = defaultdict(list)
+        waiting = f"{self._folder}/*/waiting/[0-9]*/part=*"
+        for path in self.store.folders.matching(waiting) if self.is_replay else ():
+            table_folder, _, run, part = path.rsplit("/", 3)
+            number = int(part.partition("=")[2])
+            parts[int(run), number].append((path, f"{table_folder}/arrived/{run}-{number}"))
+        if not parts:
+            yield
+        for _, moves in sorted(parts.items()):
+            for move in moves:
+                self.store.folders.rename(*move)
+            yield
+
+    def _take_new_rows(self, table: Table, layout: Table, order: str, needed: Column) -> None:
+        spark, folders = self.store.spark, self.store.folders
+        folder = f"{self._folder}/{table.name}"
+        values = F.xxhash64(table.key, *(field.name for field in table.details if field.required))
+        rows = read_table(spark, self._source, table).where(needed)
+        rows = rows.withColumns(dict(zip(_IDENTITY, (F.col(table.key), values))))
+        runs = len(folders.matching(f"{folder}/waiting/[0-9]*"))
+        with Steps() as steps:
+            if runs:
+                reader = spark.read.schema(Table.of("replayed", **_IDENTITY).ddl)
+                replayed = reader.option("recursiveFileLookup", True).parquet(folder)
+                new = steps.materialize(rows.select(*_IDENTITY).subtract(replayed))
+                if new.isEmpty():
+                    return
+                rows = rows.join(new, list(_IDENTITY), "left_semi")
+            parted = rows.select(*layout.columns, *_IDENTITY, self._part(rows, order).alias("part"))
+            with folders.staged(f"{folder}/waiting/{runs}") as staging:
+                parted.hint("rebalance", "part").write.partitionBy("part").parquet(staging)
 
-def open_stream(
-    store: Store, table: Table, source: str, feed: str | None, order: str | None = None
-) -> DataFrame:
-    """`table` as a stream: from the folder of that name in `feed`, or else replayed from `source`.
-
-    A replay arrives sorted by `order`, if given.
-    """
-    settings = store.spark.conf
-    files_per_batch = int(settings.get(FILES_PER_BATCH_SETTING, _DEFAULT_FILES_PER_BATCH))
-    if feed is None:
-        batches = int(settings.get(REPLAY_BATCHES_SETTING, _DEFAULT_REPLAY_BATCHES))
-        folder, files = _replay(Database(store.spark, source), table, order, store, batches)
-        files_per_batch = min(files_per_batch, max(math.ceil(files / batches), 1))
-    else:
-        folder = f"{feed}/{table.name}"
-    reader = store.spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(folder).select(*table.columns)
-
-
-def _replay(
-    source: Database, table: Table, order: str | None, store: Store, batches: int
-) -> tuple[str, int]:
-    """The folder to replay, the table's own if that will do, and the number of files in it."""
-    copy = f"{store.location}/replay/{table.name}{f'_by_{order}' if order else ''}"
-    if not store.folders.exists(copy):
-        rows = source.read(table).select(*table.columns)
-        own_folder = source.sole_folder(table)
-        if own_folder and not order and (files := len(rows.inputFiles())) >= batches:
-            return own_folder, files
-        _write_in_order(rows.orderBy(order, table.key) if order else rows, store, copy, batches)
-    return copy, len(store.folders.matching(f"{copy}/part-*"))
-
-
-def _write_in_order(rows: DataFrame, store: Store, folder: str, batches: int) -> None:
-    rows_per_file = max(math.ceil(rows.count() / batches), 1)
-    with store.folders.staged(folder) as staging:
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(staging)
-        # A file stream takes files by modification time, so stamp them in the order of their rows.
-        files = sorted(store.folders.matching(f"{staging}/part-*"), key=_file_position)
-        for stamp, file in enumerate(files, start=int(time.time()) - len(files)):
-            store.folders.set_modified(file, stamp * 1_000)
-
-
-def _file_position(path: str) -> tuple[int, int]:
-    task, sequence = re.search(r"/part-(\d+)-[^/]*-c(\d+)\.[^/]*$", path).groups()
-    return int(task), int(sequence)
+    def _part(self, rows: DataFrame, order: str) -> Column:
+        """Numbers ranges of `order` that hold about equally many rows."""
+        batches = int(self.store.spark.conf.get(REPLAY_BATCHES_SETTING, _DEFAULT_REPLAY_BATCHES))
+        if not self._cut_points:
+            ends = F.percentile_approx(order, [(n + 1) / batches for n in range(batches)])
+            self._cut_points = rows.agg(ends.cast("array<string>")).first()[0]
+        points = F.lit((self._cut_points or [])[:-1]).cast(f"array<{dict(rows.dtypes)[order]}>")
+        return F.size(F.filter(points, lambda point: F.col(order) > point))

@@ -10,7 +10,7 @@ from txnwatch.schema import ACCOUNTS, TXN_MESSAGES, Table
 from txnwatch.sources.database import read_table
 from txnwatch.sources.messages import MESSAGE_QUARANTINE, OK, TXN_DETAILS, parse_messages
 from txnwatch.sources.store import Changes, Store
-from txnwatch.streaming.feeds import open_stream
+from txnwatch.streaming.feeds import Feed
 from txnwatch.streaming.sink import Keep, run_stream
 
 INGESTED = Table.of("ingested_messages", message_id="bigint", delivery_id="bigint", **TXN_DETAILS)
@@ -44,6 +44,6 @@ def stream_ingest_messages(
             MESSAGE_QUARANTINE: batch.where(~is_valid),
         }
 
-    messages = open_stream(store, TXN_MESSAGES, source, feed, order="delivery_id")
-    run_stream(messages, store, "ingest", additions, every)
+    arrivals = Feed(store, "ingest", source, feed)
+    run_stream(arrivals.open(TXN_MESSAGES), arrivals, additions, every)
     return store.read(INGESTED)

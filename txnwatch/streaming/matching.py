@@ -1,32 +1,42 @@
-"""Checking, as both arrive, that every flagged transaction gets its alert in time."""
+"""Checking, as both arrive, that every flagged transaction gets its alert in time.
+
+The flagged transactions and the alerts seen so far are stored, and each batch is matched against
+the range of ids that it touches. So either side may come first, and however late.
+"""
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.analytics.alerts import ALERT_DEADLINE_SECONDS
-from txnwatch.functions.clock import EPOCH, moment, seconds_between, shifted
+from txnwatch.functions.clock import seconds_between, shifted
 from txnwatch.functions.figures import is_flagged
-from txnwatch.schema import ALERTS, TRANSACTIONS, Table
-from txnwatch.sources.database import read_tables
-from txnwatch.sources.store import Store
-from txnwatch.streaming.feeds import open_stream
-from txnwatch.streaming.sink import run_stream
-
-ALERT_MATCHES = Table.of(
-    "alert_matches", txn_id="bigint", alert_id="bigint", account_id="bigint", delay_seconds="bigint"
+from txnwatch.operators.joins import in_range_of, lookup, not_referred_to
+from txnwatch.schema import ALERTS, MOMENT, TRANSACTIONS, Table
+from txnwatch.sources.store import Changes, Store
+from txnwatch.streaming.feeds import Feed
+from txnwatch.streaming.sink import Keep, run_stream
+
+TIMELY_ALERTS = Table.of(
+    "timely_alerts", txn_id="bigint", alert_id="bigint", account_id="bigint", delay_seconds="bigint"
 )
 
-_SOONEST = timedelta(seconds=1)
-_DEADLINE = timedelta(seconds=ALERT_DEADLINE_SECONDS)
+# The transactions that had no timely alert when their time to wait ran out.
+OVERDUE = Table.of("overdue_transactions", txn_id="bigint", account_id="bigint")
 
-# How far out of time order either feed may run.
-_ORDER_SLACK = "10 minutes"
+_FLAGGED = Table.of("matching_flagged", txn_id="bigint", account_id="bigint", txn_date=MOMENT)
+_RAISED = Table.of("matching_raised", txn_id="bigint", alert_id="bigint", flagged_at=MOMENT)
+_WAITING = _FLAGGED.extended("matching_waiting")
 
-_CLOSING = "matching-closed"
+# The latest time that either feed has reached.
+_CLOCK = Table.of("matching_clock", reached=MOMENT)
+
+_SOONEST = timedelta(seconds=1)
+_DEADLINE = timedelta(seconds=ALERT_DEADLINE_SECONDS)
 
 
 def stream_alert_matching(
@@ -35,61 +45,57 @@ def stream_alert_matching(
     target: str | None = None,
     feed: str | None = None,
     every: str | None = None,
+    grace_minutes: int = 10,
 ) -> DataFrame:
     """Pair flagged transactions with their timely alerts; those without get a null `alert_id`.
 
-    Both feeds must come in time order. A transaction is known to have missed its alert once they
-    have moved past its deadline. A replay has an end, at which those still waiting are settled too.
+    A transaction is overdue once either feed is `grace_minutes` past its deadline, so a silent
+    alert feed is noticed, or when a replay ends. A timely alert that is delivered later clears it.
     """
     store = Store(spark, target)
-    flagged = _flagged(open_stream(store, TRANSACTIONS, source, feed, order="txn_date"))
-    raised = _raised(open_stream(store, ALERTS, source, feed, order="flagged_at"))
-    matches = _matches(
-        flagged.withWatermark("txn_clock", _ORDER_SLACK),
-        raised.withWatermark("alert_clock", _ORDER_SLACK),
+    arrivals = Feed(store, "matching", source, feed)
+    transactions = arrivals.open(
+        TRANSACTIONS, *_FLAGGED.columns, "is_flagged", order="txn_date", needed=is_flagged()
     )
-    run_stream(matches, store, "matching", lambda batch, _: {ALERT_MATCHES: batch}, every)
-
-    if feed is None and not store.has_commit(_CLOSING):
-        transactions, alerts = read_tables(spark, source, TRANSACTIONS, ALERTS)
-        waiting = _flagged(transactions).join(store.read(ALERT_MATCHES), "txn_id", "left_anti")
-        store.commit(append={ALERT_MATCHES: _matches(waiting, _raised(alerts))}, label=_CLOSING)
-    return store.read(ALERT_MATCHES)
-
-
-def _flagged(transactions: DataFrame) -> DataFrame:
-    clock = _event_time("txn_date").alias("txn_clock")
-    return transactions.where(is_flagged()).select("txn_id", "account_id", "txn_date", clock)
+    alerts = arrivals.open(ALERTS, *_RAISED.columns, order="flagged_at")
+    events = transactions.unionByName(alerts, allowMissingColumns=True)
+    match = partial(_match, store, _DEADLINE + timedelta(minutes=grace_minutes))
+    run_stream(events, arrivals, match, every, replaced=(_WAITING, _CLOCK))
 
+    if arrivals.is_replay and not (waiting := store.read(_WAITING)).isEmpty():
+        store.commit(append={OVERDUE: waiting}, replace={_WAITING: _WAITING.no_rows(spark)})
+    timely = store.read(TIMELY_ALERTS)
+    unalerted = not_referred_to(store.read(OVERDUE), timely, "txn_id")
+    return timely.unionByName(unalerted, allowMissingColumns=True)
 
-def _raised(alerts: DataFrame) -> DataFrame:
-    clock = _event_time("flagged_at").alias("alert_clock")
-    return alerts.select("alert_id", F.col("txn_id").alias("alerted_id"), "flagged_at", clock)
 
+def _match(store: Store, patience: timedelta, events: DataFrame, keep: Keep) -> Changes:
+    events = keep(events)
+    is_alert = F.isnotnull("alert_id")
+    new = {_FLAGGED: events.where(is_flagged()), _RAISED: events.where(is_alert)}
+    touched = in_range_of(events.where(is_flagged() | is_alert), "txn_id")
 
-def _event_time(wall_clock: str) -> Column:
-    """A wall-clock time as the instant that watermarks need, the same in every session zone.
+    def known(table: Table, marker: str) -> DataFrame:
+        earlier = store.read(table).where(touched).withColumn(marker, F.lit(False))
+        return earlier.unionByName(table.conform(new[table]).withColumn(marker, F.lit(True)))
 
-    A watermark starts at 1970, so earlier times are moved just past it instead of being dropped.
-    """
-    return F.timestamp_seconds(F.greatest(seconds_between(moment(EPOCH), wall_clock), F.lit(1)))
-
-
-def _matches(flagged: DataFrame, raised: DataFrame) -> DataFrame:
-    delay = seconds_between("txn_date", "flagged_at").alias("delay_seconds")
-    return flagged.join(raised, _is_timely(), "left").select(
-        "txn_id", "alert_id", "account_id", delay
-    )
-
-
-def _is_timely() -> Column:
-    """The stored times decide; the looser bound on the clocks tells Spark when to drop its state.
-
-    The first is wrapped so that Spark does not try to read a bound from it too.
-    """
+    sides = known(_RAISED, "new_alert"), known(_FLAGGED, "new_txn")
     soonest, latest = shifted("txn_date", _SOONEST), shifted("txn_date", _DEADLINE)
-    return (
-        (F.col("txn_id") == F.col("alerted_id"))
-        & F.coalesce(F.col("flagged_at").between(soonest, latest), F.lit(False))
-        & F.col("alert_clock").between(F.col("txn_clock"), shifted("txn_clock", _DEADLINE))
+    timely = keep(
+        lookup(*sides, "txn_id", "alert_id", "inner")
+        .where(F.expr("new_alert OR new_txn") & F.col("flagged_at").between(soonest, latest))
+        .withColumn("delay_seconds", seconds_between("txn_date", "flagged_at"))
     )
+
+    times = events.selectExpr("coalesce(txn_date, flagged_at) AS reached").union(store.read(_CLOCK))
+    clock = keep(times.agg(F.max("reached").alias("reached")))
+    unmatched = store.read(_WAITING).unionByName(_FLAGGED.conform(new[_FLAGGED]))
+    unmatched = not_referred_to(unmatched, timely, "txn_id")
+    is_overdue = shifted("txn_date", patience) < clock.scalar()
+    return {
+        **new,
+        TIMELY_ALERTS: timely,
+        OVERDUE: unmatched.where(is_overdue),
+        _WAITING: unmatched.where(~is_overdue),
+        _CLOCK: clock,
+    }

@@ -1,42 +1,43 @@
 """The two rules about an account's pace, on an intake that arrives repeated and out of order.
 
 Both keep a few fixed-size figures per account and stretch of time in a stored table. Those merge by
-plain aggregation, so a busy account's rows are never gathered in one task.
+plain aggregation, so a busy account's rows are never gathered in one task. Nothing is forgotten, so
+a delayed file counts whenever it comes. A batch reads only the stretch of time that it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnwatch.analytics.detectors import BUSY_DAY_TXNS
 from txnwatch.analytics.rules import DEFAULT_RULES, Rules
-from txnwatch.functions.clock import interval, period_number, seconds_between, shifted
+from txnwatch.functions.clock import period_number, seconds_between, shifted
 from txnwatch.operators.joins import in_range_of, join_aggregate, not_yet_stored
 from txnwatch.schema import MOMENT, TXN_INTAKE, Table
 from txnwatch.sources.store import Changes, Store
-from txnwatch.streaming.feeds import open_stream
+from txnwatch.streaming.feeds import Feed
 from txnwatch.streaming.sink import Keep, run_stream
 
 # How long after a transaction its row may be received.
 MAX_LATENESS = timedelta(hours=168)
 
-# How far the files of a feed may be out of order, by `received_at`.
-MAX_DISORDER = timedelta(days=3)
-
 # Per account-day, the count and as many of the earliest times as it takes to be busy.
-DAY_TALLIES = Table.of(
-    "day_tallies",
-    account_id="bigint",
-    txn_day="date",
-    txns_that_day="bigint",
-    earliest=f"array<{MOMENT}>",
-).keyed_by("account_id", "txn_day")
+DAY_TALLIES = (
+    Table.of(
+        "day_tallies",
+        account_id="bigint",
+        txn_day="date",
+        txns_that_day="bigint",
+        earliest=f"array<{MOMENT}>",
+    )
+    .keyed_by("account_id", "txn_day")
+    .looked_up_by("txn_day")
+)
 
 BUSY_DAYS = Table.of(
     "busy_days", account_id="bigint", txn_day="date", txns_that_day="bigint", crossed_at=MOMENT
@@ -50,21 +51,11 @@ SLOT_EDGES = Table.of(
     txn_date=MOMENT,
     intake_id="bigint",
     last_at=MOMENT,
-)
+).looked_up_by("slot")
 
 RAPID_ARRIVALS = Table.of(
     "rapid_arrivals", intake_id="bigint", account_id="bigint", txn_date=MOMENT, slot="bigint"
-)
-
-
-@dataclass(frozen=True)
-class _Watcher:
-    """A rule, the table that it keeps, and the last transaction time that a row of it bears on."""
-
-    name: str
-    detect: Callable[[DataFrame], Changes]
-    state: Table
-    needed_until: Column
+).looked_up_by("slot")
 
 
 def stream_high_frequency(
@@ -77,9 +68,8 @@ def stream_high_frequency(
 ) -> DataFrame:
     """Keep a table of the account-days with too many transactions, and when each got there."""
     store = Store(spark, target)
-    end_of_day = F.date_add("txn_day", 1).cast(MOMENT)
-    watcher = _Watcher("high_frequency", partial(_tally, store, more_than), DAY_TALLIES, end_of_day)
-    _watch_intake(watcher, store, source, feed, every)
+    tally = partial(_tally, store, more_than)
+    _watch_intake(Feed(store, "high_frequency", source, feed), tally, every)
     return store.read(BUSY_DAYS)
 
 
@@ -96,9 +86,7 @@ def stream_rapid_transactions(
     More rows can only make more transactions rapid, so nothing has to wait for stragglers.
     """
     store = Store(spark, target)
-    end_of_gap = shifted("last_at", rules.rapid_gap)
-    watcher = _Watcher("rapid", partial(_find_rapid, store, rules), SLOT_EDGES, end_of_gap)
-    _watch_intake(watcher, store, source, feed, every)
+    _watch_intake(Feed(store, "rapid", source, feed), partial(_find_rapid, store, rules), every)
     return store.read(RAPID_ARRIVALS).drop("slot")
 
 
@@ -107,42 +95,21 @@ def set_aside_by(name: str) -> Table:
     return TXN_INTAKE.extended(f"{name}_set_aside", reason="string")
 
 
-def _watch_intake(
-    watcher: _Watcher, store: Store, source: str, feed: str | None, every: str | None
-) -> None:
-    """Pass each intake row to the watcher once, and forget what is too old to matter any more.
-
-    A watermark would silently drop a row from before that horizon; here it is set aside, like the
-    incomplete and the too late.
-    """
-    seen = Table.of(f"{watcher.name}_seen", intake_id="bigint", received_at=MOMENT)
-    forgotten = Table.of(f"{watcher.name}_forgotten", horizon=MOMENT)
-    received = F.col("received_at")
+def _watch_intake(feed: Feed, detect: Callable[[DataFrame], Changes], every: str | None) -> None:
+    """Pass each intake row to `detect` once, and set aside the incomplete and the too late."""
+    seen = Table.of(f"{feed.name}_seen", intake_id="bigint")
+    is_too_late = F.col("received_at") > shifted("txn_date", MAX_LATENESS)
+    is_incomplete = F.isnull("account_id") | F.isnull("txn_date")
+    reason = F.when(is_incomplete, "missing_value").when(is_too_late, "too_late")
 
     def additions(batch: DataFrame, keep: Keep) -> Changes:
-        reason = (
-            F.when(F.isnull("account_id") | F.isnull("txn_date"), "missing_value")
-            .when(received > shifted("txn_date", MAX_LATENESS), "too_late")
-            .when(received < store.read(forgotten).scalar(), "out_of_order")
-        )
-        fresh = not_yet_stored(batch, store.read(seen), "intake_id").dropDuplicates(["intake_id"])
-        fresh = keep(fresh.withColumn("reason", reason))
+        fresh = not_yet_stored(batch, feed.store.read(seen), "intake_id")
+        fresh = keep(fresh.dropDuplicates(["intake_id"]).withColumn("reason", reason))
         usable = fresh.where("reason IS NULL").select("intake_id", "account_id", "txn_date")
         unusable = fresh.where("reason IS NOT NULL")
-        return {**watcher.detect(usable), set_aside_by(watcher.name): unusable, seen: fresh}
-
-    def trimmed() -> Changes:
-        arrivals = store.read(seen)
-        horizon = arrivals.agg((F.max(received) - interval(MAX_DISORDER)).alias("horizon"))
-        oldest_txn = horizon.scalar() - interval(MAX_LATENESS)
-        return {
-            forgotten: horizon,
-            seen: arrivals.where(received >= horizon.scalar()),
-            watcher.state: store.read(watcher.state).where(watcher.needed_until >= oldest_txn),
-        }
-
-    intake = open_stream(store, TXN_INTAKE, source, feed, order="received_at")
-    run_stream(intake, store, watcher.name, additions, every, trimmed=trimmed)
+        return {**detect(usable), set_aside_by(feed.name): unusable, seen: fresh}
+
+    run_stream(feed.open(TXN_INTAKE, order="received_at"), feed, additions, every)
 
 
 def _tally(store: Store, more_than: int, arrivals: DataFrame) -> Changes:

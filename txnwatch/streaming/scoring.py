@@ -25,7 +25,7 @@ from txnwatch.schema import (
 )
 from txnwatch.sources.database import read_table
 from txnwatch.sources.store import Changes, Store
-from txnwatch.streaming.feeds import open_stream
+from txnwatch.streaming.feeds import Feed
 from txnwatch.streaming.sink import Keep, run_stream
 
 RULE_ALERTS = Table.of(
@@ -65,8 +65,9 @@ def stream_rule_alerts(
         placed = with_account(batch, homes, "left")
         return {RULE_ALERTS: one_row_per_hit(placed, instant_rules(rules), *TXN_SUMMARY)}
 
-    transactions = open_stream(store, TRANSACTIONS, source, feed).drop("merchant", "is_flagged")
-    run_stream(transactions, store, "rule_alerts", additions, every)
+    arrivals = Feed(store, "rule_alerts", source, feed)
+    transactions = arrivals.open(TRANSACTIONS, *TXN_SUMMARY, "txn_type", "city")
+    run_stream(transactions, arrivals, additions, every)
     return store.read(RULE_ALERTS)
 
 
@@ -94,7 +95,7 @@ def stream_outlier_scoring(
         stored = store.read(ARRIVED_OUTLIERS)
         return {ARRIVED_OUTLIERS: not_yet_stored(outliers, stored, "intake_id")}
 
-    intake = open_stream(store, TXN_INTAKE, source, feed)
-    amounts = intake.select("intake_id", "account_id", "amount")
-    run_stream(amounts, store, "outlier_scoring", additions, every)
+    arrivals = Feed(store, "outlier_scoring", source, feed)
+    amounts = arrivals.open(TXN_INTAKE, "intake_id", "account_id", "amount")
+    run_stream(amounts, arrivals, additions, every)
     return store.read(ARRIVED_OUTLIERS)

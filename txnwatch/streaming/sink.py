@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from contextlib import ExitStack
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnwatch.session import defaulting
-from txnwatch.sources.store import Changes, Store
+from txnwatch.schema import Table
+from txnwatch.session import defaulting, is_local
+from txnwatch.sources.store import Changes
+from txnwatch.streaming.feeds import Feed
 
 # Caches a DataFrame that is used more than once, until its batch is committed.
 Keep = Callable[[DataFrame], DataFrame]
 
-# Keyed and trimmed tables are rewritten after this many batches, which keeps them quick to read.
-_BATCHES_PER_COMPACTION = 50
+# A stream's table is compacted when it has this many folders, which keeps it quick to read.
+_MOST_FOLDERS = 25
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -25,22 +27,23 @@ _STARTING = Lock()
 
 def run_stream(
     stream: DataFrame,
-    store: Store,
-    name: str,
-    additions: Callable[[DataFrame, Keep], Changes],
+    feed: Feed,
+    changes_of: Callable[[DataFrame, Keep], Changes],
     every: str | None = None,
     output_mode: str = "append",
-    trimmed: Callable[[], Changes] = dict,
+    replaced: Collection[Table] = (),
 ) -> None:
-    """Append each batch's `additions` to the store, in one commit named after the batch.
+    """Commit the `changes_of` each batch together with its number, to the feed's store.
 
-    Spark repeats the batch during which it was stopped; if that one was committed, it is skipped.
-    Now and then, tables are compacted, and replaced by what `trimmed` says is still needed of them.
+    The rows are appended, except to the tables that are `replaced`. Spark repeats the batch during
+    which it was stopped; if that one was committed, it is skipped.
     """
+    if every and feed.is_replay:
+        raise ValueError("a stream that keeps running needs a feed folder")
+    store = feed.store
 
     def commit(batch: DataFrame, number: int) -> None:
-        label = f"{name}-{number}"
-        if store.has_commit(label):
+        if number <= store.progress(feed.name):
             # The batch must still be computed, because that is what saves the stream's state.
             batch.write.format("noop").mode("append").save()
             return
@@ -50,34 +53,38 @@ def run_stream(
                 batch_scope.callback(rows.unpersist)
                 return rows.persist()
 
-            changes = additions(batch, keep)
-            store.commit(append=changes, label=label)
-        if (number + 1) % _BATCHES_PER_COMPACTION == 0:
-            keyed = {table: store.read(table) for table in changes if table.upsert_key}
-            if rewritten := {**keyed, **trimmed()}:
-                store.commit(replace=rewritten)
+            changes = changes_of(batch, keep)
+            append = {table: rows for table, rows in changes.items() if table not in replaced}
+            replace = {table: changes[table] for table in replaced}
+            store.commit(append=append, replace=replace, progress={feed.name: number})
+        store.compact(append, _MOST_FOLDERS)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
         stream.writeStream.foreachBatch(commit)
         .outputMode(output_mode)
-        .option("checkpointLocation", f"{store.location}/checkpoints/{name}")
+        .option("checkpointLocation", f"{store.location}/checkpoints/{feed.name}")
         .trigger(**trigger)
     )
-    # A stream copies the session's settings when it starts.
-    with _STARTING, defaulting(store.spark, _stream_settings(store.spark)):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    for _ in feed.deliveries():
+        # A stream copies the session's settings when it starts.
+        with _STARTING, defaulting(store.spark, _stream_settings(store.spark)):
+            query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """A checkpoint keeps for good the `spark.sql.shuffle.partitions` of its first start.
+
+    So only a local session, whose cores cannot change, gets one partition per core by default.
+    """
     state = "spark.sql.streaming.stateStore"
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     return {
-        # Every partition of the state is saved with every batch, whether it changed or not.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        **(per_core if is_local(spark) else {}),
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # State on disk, saved as changes, can grow beyond an executor's memory.
         f"{state}.providerClass": _ROCKSDB,

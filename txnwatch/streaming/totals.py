@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from txnwatch.analytics.reports import daily_sums_by_type
 from txnwatch.functions.figures import is_flagged, money_total
 from txnwatch.functions.text import has_merchant, merchant_key
+from txnwatch.operators.joins import in_range_of
 from txnwatch.operators.merging import changed_totals
 from txnwatch.schema import ACCOUNTS, MOMENT, MONEY_TOTAL, TRANSACTIONS, Table
 from txnwatch.sources.database import read_table
 from txnwatch.sources.store import Changes, Store
-from txnwatch.streaming.feeds import open_stream
+from txnwatch.streaming.feeds import Feed
 from txnwatch.streaming.sink import Keep, run_stream
 
 LIVE_FIGURES = Table.of(
@@ -43,16 +44,16 @@ def stream_dashboard(
     """Keep the figures per day and account type current, by adding each batch to those stored."""
     store = Store(spark, target)
     accounts = read_table(spark, source, ACCOUNTS)
-    transactions = open_stream(store, TRANSACTIONS, source, feed).select(
-        "account_id", "txn_date", "amount", "is_flagged"
-    )
+    arrivals = Feed(store, "dashboard", source, feed)
+    transactions = arrivals.open(TRANSACTIONS, "account_id", "txn_date", "amount", "is_flagged")
     terms = {"total": F.lit(1), "total_amount": F.col("amount"), "flagged": F.col("is_flagged")}
 
-    def additions(batch: DataFrame, _: Keep) -> Changes:
-        figures = daily_sums_by_type(batch, accounts, **terms)
-        return {LIVE_FIGURES: changed_totals(LIVE_FIGURES, store.read(LIVE_FIGURES), figures)}
+    def additions(batch: DataFrame, keep: Keep) -> Changes:
+        figures = keep(daily_sums_by_type(batch, accounts, **terms))
+        stored = store.read(LIVE_FIGURES).where(in_range_of(figures, "day"))
+        return {LIVE_FIGURES: changed_totals(LIVE_FIGURES, stored, figures)}
 
-    run_stream(transactions, store, "dashboard", additions, every)
+    run_stream(transactions, arrivals, additions, every)
     return store.read(LIVE_FIGURES)
 
 
@@ -69,14 +70,15 @@ def stream_merchant_surges(
     No window ever closes, so the state, which lies on disk, grows with the history.
     """
     store = Store(spark, target)
+    arrivals, counts = Feed(store, "surges", source, feed), is_flagged() & has_merchant()
     surges = (
-        open_stream(store, TRANSACTIONS, source, feed)
-        .where(is_flagged() & has_merchant())
+        arrivals.open(TRANSACTIONS, "merchant", "txn_date", "amount", "is_flagged", needed=counts)
+        .where(counts)
         .select(merchant_key(), "txn_date", "amount")
         .groupBy("merchant_key", F.window("txn_date", "24 hours", "6 hours"))
         .agg(F.count("*").alias("flagged"), money_total("amount").alias("flagged_amount"))
         .where(F.col("flagged") >= min_flagged)
         .withColumn("window_start", F.col("window.start"))
     )
-    run_stream(surges, store, "surges", lambda batch, _: {MERCHANT_SURGES: batch}, every, "update")
+    run_stream(surges, arrivals, lambda batch, _: {MERCHANT_SURGES: batch}, every, "update")
     return store.read(MERCHANT_SURGES)
