@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from txnwatch.analytics import detectors
 from txnwatch.analytics.rules import DEFAULT_RULES, Rules
 from txnwatch.functions.figures import money_mean, money_total
+from txnwatch.session import shuffle_partitions
 
 REPORT_ROWS = 20
 
+# Up to this limit, Spark trims each group to its first rows before the shuffle.
+_EARLY_TRIM_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def first_rows(rows: DataFrame, limit: int | None, *order: Column | str) -> DataFrame:
     """The first `limit` rows in `order`. Each task keeps only that many, so nothing is sorted."""
@@ -24,9 +28,13 @@ def first_with_account(
     """The `first_rows` of those whose account exists, with that account's columns.
 
     Only an account's own first rows can be among them, so a busy one shrinks before the join.
+    Where the limit is too high for that to happen before the shuffle, accounts are salted.
     """
     if limit is not None:
-        place = F.row_number().over(Window.partitionBy("account_id").orderBy(*order))
+        spark, group = rows.sparkSession, [F.col("account_id")]
+        if limit > int(spark.conf.get(_EARLY_TRIM_SETTING)):
+            group.append(F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(spark))))
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         rows = rows.withColumn("place", place).where(F.col("place") <= limit).drop("place")
     return first_rows(rows.join(accounts, "account_id"), limit, *order)
 

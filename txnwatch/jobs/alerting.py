@@ -10,17 +10,17 @@ from txnwatch.analytics.reports import alert_summary
 from txnwatch.analytics.rules import (
     DEFAULT_RULES,
     Rules,
-    any_rule_fired,
     apply_rules,
     fired_rules,
     one_row_per_hit,
+    with_flags_on,
     with_hits_flagged,
 )
 from txnwatch.functions.draws import DEFAULT_SEED
 from txnwatch.functions.figures import is_flagged
 from txnwatch.schema import ACCOUNTS, ALERTS, MONEY_TOTAL, TRANSACTIONS, Table
 from txnwatch.sources.database import Database
-from txnwatch.sources.scratch import materialize
+from txnwatch.sources.scratch import Steps
 
 MONITORING_SUMMARY = Table.of(
     "monitoring_summary",
@@ -62,20 +62,22 @@ def detect_flag_and_alert(
     Each of the three writes does only what is still missing, so the run can stop between any two.
     """
     database = Database.over(spark, source, target)
-    accounts = database.read(ACCOUNTS)
-    judged = materialize(apply_rules(database.read(TRANSACTIONS), accounts, rules))
-
-    if not judged.where(any_rule_fired() & ~is_flagged()).isEmpty():
-        database.commit(replace={TRANSACTIONS: with_hits_flagged(judged)})
-
-    hits = one_row_per_hit(judged, fired_rules(), "txn_id", "txn_date")
-    raised = materialize(alerts_for_hits(hits, database.read(ALERTS), database.next_id(ALERTS)))
-    if not raised.isEmpty():
-        database.commit(append={ALERTS: raised, _UNREPORTED: raised})
+    transactions, accounts = database.read(TRANSACTIONS), database.read(ACCOUNTS)
+    judged = apply_rules(transactions, accounts, rules)
+    with Steps() as steps:
+        columns = "txn_id", "txn_date", "is_flagged"
+        hits = steps.materialize(one_row_per_hit(judged, fired_rules(), *columns))
+        if not (unflagged := hits.where(~is_flagged())).isEmpty():
+            database.commit(replace={TRANSACTIONS: with_flags_on(transactions, unflagged)})
+
+        first_id = database.next_id(ALERTS)
+        raised = steps.materialize(alerts_for_hits(hits, database.read(ALERTS), first_id))
+        if not raised.isEmpty():
+            database.commit(append={ALERTS: raised, _UNREPORTED: raised})
 
     unreported = database.read(_UNREPORTED).withColumn("is_new", F.lit(True))
     alerts = database.read(ALERTS).join(unreported, "alert_id", "left")
-    summary = alert_summary(alerts, judged, accounts, new_alerts=F.col("is_new"))
+    summary = alert_summary(alerts, transactions, accounts, new_alerts=F.col("is_new"))
     database.commit(replace={MONITORING_SUMMARY: summary, _UNREPORTED: _UNREPORTED.no_rows(spark)})
     return database.read(MONITORING_SUMMARY)
 

@@ -7,7 +7,6 @@ from the source, or from an `inbox` folder if one is given.
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +16,15 @@ from txnwatch.functions.clock import nearest_second
 from txnwatch.functions.figures import flagged_count, percentage
 from txnwatch.jobs.alerting import raise_alerts_for_flags
 from txnwatch.operators.constraints import VALID, with_status
+from txnwatch.operators.joins import in_range_of, referred_to
 from txnwatch.operators.numbering import assign_ids
 from txnwatch.schema import ACCOUNTS, ALERTS, INTAKES, MOMENT, STORED_TABLES, TRANSACTIONS, Table
 from txnwatch.sources.database import Database, read_table
-from txnwatch.sources.scratch import materialize
+from txnwatch.sources.scratch import Steps
 
-# Unless a batch size is given, a load is committed in this many batches of at least this size.
-_BATCHES = 4
-_MIN_BATCH_ROWS = 20_000
+# The rows in one commit, and so the most that a stop can cost. It suits loads of some gigabytes;
+# give a larger `batch_rows` to keep a large cluster busy.
+BATCH_ROWS = 10_000_000
 
 LOAD_REPORT = Table.of(
     "load_report",
@@ -43,9 +43,7 @@ def load_accounts(
     spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Load the waiting accounts. Returns what became of each."""
-    database = Database.over(spark, source, target)
-    load_intake(database, ACCOUNTS, inbox or source)
-    return _outcomes(database, ACCOUNTS)
+    return _load(Database.over(spark, source, target), ACCOUNTS, inbox or source)
 
 
 def load_transactions(
@@ -53,21 +51,17 @@ def load_transactions(
     source: str,
     target: str | None = None,
     inbox: str | None = None,
-    batch_rows: int | None = None,
+    batch_rows: int = BATCH_ROWS,
 ) -> DataFrame:
     """Load the waiting transactions into folders by day. Returns what became of each."""
-    database = Database.over(spark, source, target)
-    load_intake(database, TRANSACTIONS, inbox or source, batch_rows)
-    return _outcomes(database, TRANSACTIONS)
+    return _load(Database.over(spark, source, target), TRANSACTIONS, inbox or source, batch_rows)
 
 
 def load_alerts(
     spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Load the alerts that other systems raised. Returns what became of each."""
-    database = Database.over(spark, source, target)
-    load_intake(database, ALERTS, inbox or source)
-    return _outcomes(database, ALERTS)
+    return _load(Database.over(spark, source, target), ALERTS, inbox or source)
 
 
 def load_bank_database(
@@ -75,7 +69,7 @@ def load_bank_database(
     source: str,
     target: str | None = None,
     inbox: str | None = None,
-    batch_rows: int | None = None,
+    batch_rows: int = BATCH_ROWS,
 ) -> DataFrame:
     """Load accounts, then transactions, then alert on every unalerted flag.
 
@@ -85,8 +79,8 @@ def load_bank_database(
     database = Database.over(spark, source, target)
     if database.read(_OPENING_COUNTS).isEmpty():
         database.commit(replace={_OPENING_COUNTS: _counts(database)})
-    load_intake(database, ACCOUNTS, inbox or source)
-    load_intake(database, TRANSACTIONS, inbox or source, batch_rows)
+    for table in (ACCOUNTS, TRANSACTIONS):
+        load_intake(database, table, read_table(spark, inbox or source, INTAKES[table]), batch_rows)
     raise_alerts_for_flags(database)
 
     before = database.read(_OPENING_COUNTS).toDF("table_name", "rows_before", "refused_before")
@@ -104,37 +98,37 @@ def load_bank_database(
 
 
 def load_intake(
-    database: Database, table: Table, inbox: str, batch_rows: int | None = None
+    database: Database, table: Table, intake: DataFrame, batch_rows: int = BATCH_ROWS
 ) -> None:
-    """Append the valid new rows of `table`'s intake in intake order, and quarantine the others."""
+    """Append the intake's valid new rows to `table` in intake order, and quarantine the others."""
     receipts, quarantine = receipts_of(table), quarantine_of(table)
-    waiting = materialize(
-        read_table(database.spark, inbox, INTAKES[table])
+    waiting = (
+        with_status(intake, "intake_id", table, database.parents_of(table))
         .dropDuplicates(["intake_id"])
         .join(database.read(receipts), "intake_id", "left_anti")
         .join(database.read(quarantine), "intake_id", "left_anti")
     )
-    checked = materialize(with_status(waiting, "intake_id", table, database.parents_of(table)))
     is_valid = F.col("status") == VALID
-    valid_rows, refused_rows = checked.agg(F.count_if(is_valid), F.count_if(~is_valid)).first()
-    if refused_rows:
-        database.commit(append={quarantine: checked.where(~is_valid)})
-    if not valid_rows:
-        return
-
-    first_id = database.next_id(table)
-    whole_seconds = {f.name: nearest_second(f.name) for f in table.fields if f.type == MOMENT}
-    numbered = assign_ids(checked.where(is_valid), table.key, ["intake_id"], first_id)
-    numbered = materialize(numbered.withColumns(whole_seconds))
-    batch_rows = batch_rows or max(math.ceil(valid_rows / _BATCHES), _MIN_BATCH_ROWS)
-    for start in range(first_id, first_id + valid_rows, batch_rows):
-        batch = numbered.where(F.col(table.key).between(start, start + batch_rows - 1))
-        database.commit(append={table: table.laid_out(batch), receipts: batch})
+    with Steps() as steps:
+        checked = steps.materialize(waiting)
+        valid_rows, refused_rows = checked.agg(F.count_if(is_valid), F.count_if(~is_valid)).first()
+        if refused_rows:
+            database.commit(append={quarantine: checked.where(~is_valid)})
+        if not valid_rows:
+            return
+
+        first_id = database.next_id(table)
+        whole_seconds = {f.name: nearest_second(f.name) for f in table.fields if f.type == MOMENT}
+        numbered = assign_ids(checked.where(is_valid), table.key, ["intake_id"], first_id)
+        numbered = steps.materialize(numbered.withColumns(whole_seconds), replacing=checked)
+        for start in range(first_id, first_id + valid_rows, batch_rows):
+            batch = numbered.where(F.col(table.key).between(start, start + batch_rows - 1))
+            database.commit(append={table: table.laid_out(batch), receipts: batch})
 
 
 def receipts_of(table: Table) -> Table:
-    """The table that records which id each loaded intake row was given."""
-    return Table.of(f"{INTAKES[table].name}_receipts", intake_id="bigint", **{table.key: "bigint"})
+    """The table that records the id and the values with which each intake row was stored."""
+    return Table.of(f"{INTAKES[table].name}_receipts", intake_id="bigint", **table.types)
 
 
 def quarantine_of(table: Table) -> Table:
@@ -142,17 +136,15 @@ def quarantine_of(table: Table) -> Table:
     return INTAKES[table].extended(f"{INTAKES[table].name}_quarantine", status="string")
 
 
-def _outcomes(database: Database, table: Table) -> DataFrame:
-    """Every intake row dealt with so far: as it is stored, or the reason why it was refused."""
-    receipts = database.read(receipts_of(table))
-    # As a literal, this bound lets the scan skip the files that were there before the load.
-    first_id = receipts.agg(F.min(table.key)).first()[0]
-    stored = database.read(table).where(F.col(table.key) >= first_id)
-    loaded = receipts.join(stored, table.key, "left")
+def _load(database: Database, table: Table, inbox: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
+    """Load the inbox's intake. Returns each of its rows as it was stored, or why it was refused."""
+    intake = read_table(database.spark, inbox, INTAKES[table])
+    load_intake(database, table, intake, batch_rows)
+    loaded = database.read(receipts_of(table))
+    loaded = loaded.select("intake_id", F.lit(VALID).alias("status"), *table.columns)
     refused = database.read(quarantine_of(table)).select("intake_id", "status")
-    return loaded.select("intake_id", F.lit(VALID).alias("status"), *table.columns).unionByName(
-        refused, allowMissingColumns=True
-    )
+    outcomes = loaded.unionByName(refused, allowMissingColumns=True)
+    return referred_to(outcomes.where(in_range_of(intake, "intake_id")), intake, "intake_id")
 
 
 def _counts(database: Database) -> DataFrame:
