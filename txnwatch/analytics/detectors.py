@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.analytics.rules import (
@@ -15,11 +13,10 @@ from txnwatch.analytics.rules import (
     is_away,
     seconds_since_previous,
 )
-from txnwatch.functions.clock import shifted
 from txnwatch.functions.text import has_merchant, merchant_key
 from txnwatch.operators.joins import with_account
 from txnwatch.operators.slices import Slices
-from txnwatch.operators.timelines import Timeline, with_trailing_totals
+from txnwatch.operators.timelines import Timeline
 from txnwatch.sources.scratch import materialize
 
 BUSY_DAY_TXNS = 10
@@ -43,8 +40,10 @@ def busy_days(transactions: DataFrame, more_than: int = BUSY_DAY_TXNS) -> DataFr
 def amount_outliers(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Transactions above their account's high-value threshold, with its statistics."""
     z_score = F.try_divide(F.col("amount") - F.col("account_mean"), "account_stddev")
+    # Written down, the profiles are weighed by their real size and not by that of their input.
+    profiles = materialize(amount_profiles(transactions, rules))
     return (
-        with_account(transactions, amount_profiles(transactions, rules))
+        with_account(transactions, profiles)
         .where(F.col("amount") > F.col("threshold"))
         .withColumn("z_score", z_score)
     )
@@ -120,36 +119,3 @@ def unusual_merchants(
         (F.col("visits") - 1).alias("prior_txns"),
         (F.col("merchants") - 1).alias("prior_merchants"),
     )
-
-
-def multiple_failed_attempts(
-    transactions: DataFrame,
-    failed: Column | None = None,
-    min_failures: int = 2,
-    within: timedelta = timedelta(minutes=15),
-) -> DataFrame:
-    """Payments straight after a failed attempt, once that has happened several times `within`.
-
-    `failed` tells the failed attempts apart. The stored table has no status, so by default an
-    attempt failed if it moved no money, was a reversal, or had to be repeated: the account's next
-    transaction is of the same type at the same merchant.
-    """
-    declined = F.col("amount") <= 0 if failed is None else failed.eqNullSafe(True)
-    inferred = has_merchant() & F.lit(failed is None)
-    attempts = transactions.select(
-        *TXN_SUMMARY,
-        declined.alias("declined"),
-        F.when(inferred, F.struct(merchant_key(), "txn_type")).alias("payee"),
-    )
-    follow_ups = materialize(
-        account_histories(attempts)
-        .with_previous(attempts, "txn_date", "amount", "declined", "payee")
-        .where(F.col("txn_date") < shifted("prev_txn_date", within))
-        .where("prev_declined OR prev_payee = payee")
-        .select(*TXN_SUMMARY, "declined", "prev_amount")
-    )
-    counted = with_trailing_totals(
-        by_account(follow_ups), within, failed_attempts=F.lit(1), failed_amount=F.abs("prev_amount")
-    )
-    suspicious = ~F.col("declined") & (F.col("failed_attempts") >= min_failures)
-    return counted.where(suspicious).drop("declined", "prev_amount")

@@ -78,6 +78,26 @@ def with_trailing_totals(timeline: Timeline, length: timedelta, **terms: Column)
     return summed.where(enters).select(*timeline.rows.columns, *terms)
 
 
+def with_recent_totals(
+    anchors: Timeline, events: Timeline, length: timedelta, **terms: Column
+) -> DataFrame:
+    """Add each term's sum over the key's events that are at most `length` old at the anchor's time.
+
+    An event enters the running sums and leaves them again, so each anchor is shuffled only once.
+    """
+    enters = F.col("_delay") == 0
+    changes = (
+        _events(events, anchors.key, {f"_{name}": term for name, term in terms.items()})
+        .withColumn("_delay", F.explode(F.lit([0, length // _TICK + 1])))
+        .withColumn("_moment", F.col("_moment") + F.col("_delay"))
+    )
+    marks = _readings(anchors).unionByName(changes, allowMissingColumns=True)
+    values = {name: F.zeroifnull(f"_{name}") for name in terms}
+    signed = {name: F.when(enters, value).otherwise(-value) for name, value in values.items()}
+    running = Slices(marks, anchors.key, _MARK_ORDER).with_running_sums(marks, **signed)
+    return running.where("_reads").select(*anchors.rows.columns, *terms)
+
+
 def with_span_totals(
     anchors: Timeline, events: Timeline, spans: Mapping[str, Span], **terms: Column
 ) -> DataFrame:

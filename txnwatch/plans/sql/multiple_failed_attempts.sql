@@ -1,18 +1,10 @@
-WITH follow_ups AS (
-    SELECT txn.txn_id, txn.account_id, txn.txn_date, txn.amount, abs(attempt.amount) AS attempted
-    FROM ({with_previous}) AS txn
-    JOIN bank_transactions AS attempt ON attempt.txn_id = txn.prev_txn_id
-    WHERE txn.pause < 900 AND (
-        attempt.amount <= 0
-        OR attempt.txn_type = txn.txn_type
-            AND lower(trim(attempt.merchant, ' ')) = nullif(lower(trim(txn.merchant, ' ')), '')
-    )
+WITH failures AS (
+    SELECT DISTINCT * FROM payment_attempts WHERE lower(trim(status, ' ')) IN ('declined', 'timeout')
 )
-SELECT txn_id, account_id, txn_date, amount, count(*) OVER lately AS failed_attempts,
-       (sum(attempted) OVER lately)::DECIMAL(25, 2) AS failed_amount
-FROM follow_ups
-WINDOW lately AS (
-    PARTITION BY account_id ORDER BY epoch_us(txn_date)
-    RANGE BETWEEN 899999999 PRECEDING AND CURRENT ROW
-)
-QUALIFY amount > 0 AND failed_attempts >= 2
+SELECT txn_id, t.account_id, txn_date, t.amount, count(*) AS failed_attempts,
+       coalesce(sum(f.amount), 0)::DECIMAL(25, 2) AS failed_amount, 'log' AS evidence
+FROM bank_transactions t
+JOIN failures f
+  ON f.account_id = t.account_id AND attempted_at BETWEEN txn_date - INTERVAL 15 MINUTE AND txn_date
+GROUP BY ALL
+HAVING count(*) >= 2

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnwatch.analytics import detectors
+from txnwatch.analytics import attempts, detectors
 from txnwatch.analytics import rules as fraud_rules
 from txnwatch.analytics.detectors import BUSY_DAY_TXNS
 from txnwatch.analytics.rules import DEFAULT_RULES, Rules
-from txnwatch.schema import ACCOUNTS, TRANSACTIONS
-from txnwatch.sources.database import read_table, read_tables
+from txnwatch.schema import ACCOUNTS, PAYMENT_ATTEMPTS, TRANSACTIONS
+from txnwatch.sources.database import Database, read_table, read_tables
+from txnwatch.sources.scratch import materialize
 
 
 def high_frequency_days_all(
@@ -59,10 +62,23 @@ def unusual_merchants(spark: SparkSession, source: str) -> DataFrame:
     return detectors.unusual_merchants(read_table(spark, source, TRANSACTIONS))
 
 
-def multiple_failed_attempts(spark: SparkSession, source: str, min_failures: int = 2) -> DataFrame:
-    """Every payment that follows several void, reversed or repeated ones within minutes."""
-    transactions = read_table(spark, source, TRANSACTIONS)
-    return detectors.multiple_failed_attempts(transactions, min_failures=min_failures)
+def multiple_failed_attempts(
+    spark: SparkSession, source: str, min_failures: int = 2, minutes: int = 15
+) -> DataFrame:
+    """Every payment that follows several failed attempts of its account within minutes.
+
+    The `evidence` is the authorisation `log`. If the source has none, it is `retries`: a payment
+    failed if it was at once repeated in merchant, type and amount.
+    """
+    database, within = Database(spark, source), timedelta(minutes=minutes)
+    payments = database.read(TRANSACTIONS)
+    if database.has(PAYMENT_ATTEMPTS):
+        evidence, failures = "log", attempts.logged_failures(database.read(PAYMENT_ATTEMPTS))
+    else:
+        evidence, failures = "retries", materialize(attempts.retried_payments(payments, within))
+        payments = payments.join(failures.selectExpr("attempt_id AS txn_id"), "txn_id", "left_anti")
+    found = attempts.after_failures(payments, failures, min_failures, within)
+    return found.selectExpr("*", f"'{evidence}' AS evidence")
 
 
 def rule_hits(spark: SparkSession, source: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
