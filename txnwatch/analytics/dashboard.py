@@ -37,12 +37,11 @@ def of_type(accounts: DataFrame, account_type: str) -> DataFrame:
 
 
 def key_figures(
-    transactions: DataFrame, accounts: DataFrame, alerts: DataFrame, account_type: str = ALL_TYPES
+    totals: DataFrame, accounts: DataFrame, alerts: DataFrame, account_type: str = ALL_TYPES
 ) -> DataFrame:
-    """One row with the five key figures and their card texts. The alert count is not filtered."""
-    selected = of_type(accounts, account_type)
-    totals = reports.account_totals(transactions).join(selected, "account_id")
-    return _with_cards(totals.agg(*_summed()), alerts)
+    """The five key figures and their card texts, from `account_totals`. Alerts are not filtered."""
+    selected = totals.join(of_type(accounts, account_type), "account_id")
+    return _with_cards(selected.agg(*_summed()), alerts)
 
 
 def key_figures_by_choice(
@@ -72,22 +71,31 @@ def key_figures_by_choice(
 
 def flagged_by_account_type(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """All against flagged transactions per account type, busiest first."""
-    volume = reports.volume_by_account_type(transactions, accounts)
-    flagged = F.col("total_flagged").alias("flagged")
-    return volume.select("account_type", "total_transactions", flagged)
+    return _flagged_by_type(reports.account_totals(transactions), accounts)
 
 
 def daily_trend(
     transactions: DataFrame, today: date | None = None, days: int = TREND_DAYS
 ) -> DataFrame:
     """All and flagged transactions per day, from `days` before `today` on; post-dated ones too."""
-    first_day = (today or date.today()) - timedelta(days)
-    recent = transactions.where(F.col("txn_date") >= moment(first_day))
-    if TRANSACTIONS.partition in transactions.columns:
-        recent = recent.where(F.col(TRANSACTIONS.partition) >= F.to_date(moment(first_day)))
+    return _recent_totals(transactions, today, days).orderBy("day")
+
+
+def daily_trend_of_type(
+    transactions: DataFrame,
+    accounts: DataFrame,
+    account_type: str,
+    today: date | None = None,
+    days: int = TREND_DAYS,
+) -> DataFrame:
+    """`daily_trend` for a choice of the filter. An account joins as one row per recent day."""
+    if account_type == ALL_TYPES:
+        return daily_trend(transactions, today, days)
     return (
-        recent.groupBy(F.to_date("txn_date").alias("day"))
-        .agg(F.count("*").alias("total"), F.sum("is_flagged").alias("flagged"))
+        _recent_totals(transactions, today, days, "account_id")
+        .join(of_type(accounts, account_type), "account_id", "left_semi")
+        .groupBy("day")
+        .agg(F.sum("total").alias("total"), F.sum("flagged").alias("flagged"))
         .orderBy("day")
     )
 
@@ -164,11 +172,12 @@ def datasets(
     today: date | None = None,
 ) -> dict[str, DataFrame]:
     """The dashboard's tables by name. The filter reaches only the key figures and the trend."""
+    totals = materialize(reports.account_totals(transactions))
     return {
         "types": account_types(accounts),
-        "kpi": key_figures(transactions, accounts, alerts, account_type),
-        "trend": daily_trend(transactions_of_type(transactions, accounts, account_type), today),
-        "by_type": flagged_by_account_type(transactions, accounts),
+        "kpi": key_figures(totals, accounts, alerts, account_type),
+        "trend": daily_trend_of_type(transactions, accounts, account_type, today),
+        "by_type": _flagged_by_type(totals, accounts),
         "by_rule": alerts_by_rule(alerts),
         "recent": recent_alerts(transactions, accounts, alerts),
         "high_frequency": high_frequency_detail(transactions, accounts),
@@ -182,7 +191,7 @@ def filtered_datasets(
     account_type: str,
     today: date | None = None,
 ) -> dict[str, DataFrame]:
-    """The dashboard's tables and the flag split, with the filter applied to every one of them."""
+    """The dashboard's tables, the alert card and the flag split, all of them under the filter."""
     selected = transactions_of_type(transactions, accounts, account_type)
     accounts = of_type(accounts, account_type)
     if account_type != ALL_TYPES:
@@ -190,7 +199,27 @@ def filtered_datasets(
     # Each table that reads transactions joins the accounts itself, which applies the filter.
     tables = datasets(transactions, accounts, alerts, account_type, today)
     del tables["types"]
-    return {**tables, "split": flag_split(selected)}
+    alert_count = alerts.agg(F.count("*").alias("total_alerts"))
+    alert_card = alert_count.withColumn("alerts_text", F.format_number("total_alerts", 0))
+    return {**tables, "kpi_alerts": alert_card, "split": flag_split(selected)}
+
+
+def _flagged_by_type(totals: DataFrame, accounts: DataFrame) -> DataFrame:
+    return (
+        totals.join(accounts, "account_id")
+        .groupBy("account_type")
+        .agg(F.sum("txns").alias("total_transactions"), F.sum("flags").alias("flagged"))
+        .orderBy(F.desc("total_transactions"), "account_type")
+    )
+
+
+def _recent_totals(transactions: DataFrame, today: date | None, days: int, *keys: str) -> DataFrame:
+    first_day = (today or date.today()) - timedelta(days)
+    recent = transactions.where(F.col("txn_date") >= moment(first_day))
+    if TRANSACTIONS.partition in transactions.columns:
+        recent = recent.where(F.col(TRANSACTIONS.partition) >= F.to_date(moment(first_day)))
+    by_day = recent.groupBy(F.to_date("txn_date").alias("day"), *keys)
+    return by_day.agg(F.count("*").alias("total"), F.sum("is_flagged").alias("flagged"))
 
 
 def _summed() -> list[Column]:

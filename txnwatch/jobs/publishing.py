@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from txnwatch.analytics import dashboard, reports
 from txnwatch.analytics.rules import DEFAULT_RULES, Rules
-from txnwatch.periods import REPORTING_DAY
 from txnwatch.schema import ACCOUNTS, ALERTS, MONEY_TOTAL, TRANSACTIONS, Table
 from txnwatch.sources.database import read_tables
 from txnwatch.sources.store import Store
@@ -84,8 +83,8 @@ def dashboard_refresh(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    account_type: str = "Savings",
-    today: date = REPORTING_DAY,
+    account_type: str = dashboard.ALL_TYPES,
+    today: date | None = None,
 ) -> DataFrame:
     """Publish the dashboard's tables, filtering the cards and the trend. Returns a digest."""
     tables = read_tables(spark, source, TRANSACTIONS, ACCOUNTS, ALERTS)
@@ -97,14 +96,13 @@ def dashboard_filter_everything(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    account_type: str = "Checking",
-    today: date = REPORTING_DAY,
+    account_type: str = dashboard.ALL_TYPES,
+    today: date | None = None,
 ) -> DataFrame:
     """Publish a dashboard that shows one account type and nothing else. Returns a digest."""
     tables = read_tables(spark, source, TRANSACTIONS, ACCOUNTS, ALERTS)
     datasets = dashboard.filtered_datasets(*tables, account_type, today)
-    published = Store(spark, target).publish(datasets)
-    return _dashboard_digest({**published, "kpi_alerts": published["kpi"]})
+    return _dashboard_digest(Store(spark, target).publish(datasets))
 
 
 def _dashboard_digest(published: dict[str, DataFrame]) -> DataFrame:

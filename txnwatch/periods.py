@@ -1,6 +1,7 @@
-"""The reporting period that plans and jobs use unless their caller names another.
+"""The reporting period that analyses of the past use unless their caller names another.
 
-The dates are fixed, not read from the clock, so that a report can be reproduced.
+The dates are fixed, not read from the clock, so that a report can be reproduced. The dashboard
+does not use them: it follows the clock.
 """
 
 from datetime import date, datetime

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from txnwatch.analytics import dashboard
-from txnwatch.periods import REPORTING_DAY
 from txnwatch.schema import ACCOUNTS, ALERTS, TRANSACTIONS
 from txnwatch.sources.database import read_table, read_tables
 
@@ -28,18 +27,20 @@ def flagged_by_account_type(spark: SparkSession, source: str) -> DataFrame:
     return dashboard.flagged_by_account_type(*read_tables(spark, source, TRANSACTIONS, ACCOUNTS))
 
 
-def daily_trend(spark: SparkSession, source: str, today: date = REPORTING_DAY) -> DataFrame:
+def daily_trend(spark: SparkSession, source: str, today: date | None = None) -> DataFrame:
     """The line chart of all and flagged transactions over the last 90 days."""
     return dashboard.daily_trend(read_table(spark, source, TRANSACTIONS), today)
 
 
 def daily_trend_filtered(
-    spark: SparkSession, source: str, account_type: str = "Savings", today: date = REPORTING_DAY
+    spark: SparkSession,
+    source: str,
+    account_type: str = dashboard.ALL_TYPES,
+    today: date | None = None,
 ) -> DataFrame:
     """The 90-day line chart for the accounts of one type."""
-    transactions, accounts = read_tables(spark, source, TRANSACTIONS, ACCOUNTS)
-    selected = dashboard.transactions_of_type(transactions, accounts, account_type)
-    return dashboard.daily_trend(selected, today)
+    tables = read_tables(spark, source, TRANSACTIONS, ACCOUNTS)
+    return dashboard.daily_trend_of_type(*tables, account_type, today)
 
 
 def alerts_by_rule(spark: SparkSession, source: str) -> DataFrame:
