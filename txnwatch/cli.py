@@ -9,12 +9,12 @@ import argparse
 import dataclasses
 import inspect
 import pkgutil
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import suppress
 from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
 from importlib import import_module
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -33,6 +33,8 @@ _HELP = {
     "inbox": "the folder that holds the waiting rows, if not the source",
     "feed": "the folder in which new files land; without it, the source is replayed",
     "every": 'keep running, looking for new files this often, like "1 minute"',
+    "today": "the day up to which the dashboard looks; without it, the current date",
+    "legacy": "the folder that holds the other database's three tables",
     "batch_rows": "commit this many rows at a time",
     "url": "the database's JDBC URL",
     "properties": "JDBC properties, such as the user",
@@ -42,12 +44,16 @@ _HELP = {
 
 
 def commands() -> dict[str, Command]:
-    """The public functions of the plans, jobs and streams that start from a session, by name."""
-    modules = [
+    """The commands of the plans, jobs and streams."""
+    return commands_in(
         import_module(f"{package.__name__}.{module.name}")
         for package in (plans, jobs, streaming)
         for module in pkgutil.iter_modules(package.__path__)
-    ]
+    )
+
+
+def commands_in(modules: Iterable[ModuleType]) -> dict[str, Command]:
+    """The modules' public functions that start from a session, by name."""
     return {
         name: function
         for module in modules
@@ -58,8 +64,10 @@ def commands() -> dict[str, Command]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    available = commands()
+def main(
+    arguments: Sequence[str] | None = None, available: Mapping[str, Command] | None = None
+) -> None:
+    available = available or commands()
     options = vars(_parser(available).parse_args(arguments))
     command = available[options["command"]]
     spark = get_session()

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnwatch.analytics import alerts, networks, profiles
-from txnwatch.periods import LAST_MONTH
-from txnwatch.schema import ALERTS, STORED_TABLES, TRANSACTIONS
+from txnwatch.analytics import alerts, ledgers, networks, profiles
+from txnwatch.periods import HISTORY_START, LAST_MONTH, REPORTING_DAY
+from txnwatch.schema import ACCOUNTS, ALERTS, STORED_TABLES, TRANSACTIONS
 from txnwatch.sources.database import read_table, read_tables
 
 
@@ -53,3 +53,14 @@ def hops_from_alerted_accounts(
 def risk_propagation(spark: SparkSession, source: str, steps: int = 10) -> DataFrame:
     """Each account's exposure through the other customers of its merchants."""
     return networks.risk_propagation(read_table(spark, source, TRANSACTIONS), steps)
+
+
+def monthly_statements(
+    spark: SparkSession,
+    source: str,
+    first_month: date = HISTORY_START,
+    last_month: date = REPORTING_DAY,
+) -> DataFrame:
+    """Each account's money in and out per month, and its opening, lowest and closing balance."""
+    tables = read_tables(spark, source, TRANSACTIONS, ACCOUNTS)
+    return ledgers.monthly_statements(*tables, first_month, last_month)
