@@ -19,6 +19,8 @@ from txnwatch.schema import (
     ALERT_INTAKE,
     ALERTS,
     DELETE_REQUESTS,
+    LEGACY_TABLES,
+    PAYMENT_ATTEMPTS,
     RULE_LABELS,
     TRANSACTIONS,
     TXN_INTAKE,
@@ -60,6 +62,8 @@ def tables(seed: int = 1) -> dict[Table, list[dict]]:
         TXN_MESSAGES: _messages(random),
         ACCOUNT_UPDATES: _updates(random, transactions),
         DELETE_REQUESTS: _requests(random, txn_ids),
+        PAYMENT_ATTEMPTS: _attempts(random, transactions),
+        **_legacy(random),
     }
 
 
@@ -222,6 +226,38 @@ def _requests(random: Random, txn_ids: list[int]) -> list[dict]:
     return _with_copies(random, rows)
 
 
+def _attempts(random: Random, transactions: list[dict]) -> list[dict]:
+    leads = [-0.000001, 0, 1, 400, 900, 900.000001]
+    rows = [
+        {
+            "attempt_id": number,
+            "account_id": random.choice([row["account_id"]] * 9 + [None]),
+            "attempted_at": row["txn_date"] - timedelta(seconds=random.choice(leads)),
+            "amount": random.choice([row["amount"], None]),
+            "status": random.choice(["declined", "DECLINED ", "timeout", "approved", None]),
+        }
+        for number, row in enumerate(random.sample(transactions, 60) * 4)
+    ]
+    return _with_copies(random, rows)
+
+
+def _legacy(random: Random) -> dict[Table, list[dict]]:
+    """The intakes' faulty rows again, under ids that repeat, are missing or refer to nothing."""
+    faulty = {
+        ACCOUNTS: _account_intake(random),
+        TRANSACTIONS: _txn_intake(random),
+        ALERTS: _alert_intake(random, list(range(60))),
+    }
+    ids = [*range(50), BUSY, None]
+    return {
+        LEGACY_TABLES[table]: [
+            {**row, "row_id": -number, table.key: random.choice(ids)}
+            for number, row in enumerate(rows)
+        ]
+        for table, rows in faulty.items()
+    }
+
+
 def _messages(random: Random) -> list[dict]:
     bodies = [*_bodies() * 2, *(_body(amount=f"{number}.5") for number in range(150))]
     return [
@@ -256,6 +292,9 @@ def _bodies() -> list[str | None]:
         *(_body(',"merchant":"a\nb"'), _body(',"x":NaN'), _body(',"seal":"1"')),
         *(_body(',"amount":"7"'), _body(',"amount":null'), _body(',"amount":"7"', amount=[1])),
         *(_body(',"x":{"amount":"1","k":1,"k":2}'), _body(',"merchant":{"k":1,"k":2}')),
+        _body(',"city":{"x":{"k":1,"k":2}},"city":"ok"'),
+        *(_body(',"is_flagged":null', is_flagged=1), _body(x='\\"$1' * 20_000)),
+        *(_body(',"merchant":{"a":1,"a":2},"merchant":"ok"'), _body(',"erchant":5,"scity":5')),
         *(_body(',"Merchant":5'), _body(',"cit\\u0079":"Agra"'), _body(',"x":' + "9" * 60)),
         *(_body(without=key) for key in ("txn_date", "amount", "txn_type", "city")),
         *(_body(txn_date=f"{day} 10:00:00") for day in days),

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import awkward, handmade
 from tests.support import write_source
@@ -62,6 +63,8 @@ def thin_slices(configure):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -110,3 +113,17 @@ def stopped(monkeypatch):
                 job()
 
     return run
+
+
+@pytest.fixture
+def writes(monkeypatch) -> list[tuple[str, str, list[str]]]:
+    """Gathers the path, physical plan and columns of everything written as Parquet in a test."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str, **options) -> None:
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        seen.append((path, plan, writer._df.columns))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return seen

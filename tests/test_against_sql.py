@@ -7,12 +7,12 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support import assert_matches_sql
-from txnwatch import crosscheck
+from txnwatch import crosscheck, presets
 from txnwatch.cli import commands
 from txnwatch.operators.cuts import SLICE_ROWS_SETTING
 from txnwatch.session import defaulting
 
-COMMANDS = commands()
+COMMANDS = {name: getattr(presets, name, command) for name, command in commands().items()}
 STATEMENTS = crosscheck.statements()
 SORTED = {
     "volume_by_account_type",

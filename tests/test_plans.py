@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import re
 from datetime import date
 
 import pytest
 
+from txnwatch import presets
+from txnwatch.analytics import detectors
 from txnwatch.cli import commands
 from txnwatch.jobs.setup import setup_bank_database
 from txnwatch.operators.joins import join_aggregate
@@ -69,11 +72,56 @@ def test_scans_read_only_the_columns_and_rows_needed(spark, typical_source, plan
 
 
 def test_the_trend_skips_old_days(spark, handmade_source, tmp_path, plan_of):
-    setup_bank_database(spark, handmade_source, tmp_path, by_day_from=1)
-    plan = plan_of(dashboard.daily_trend_filtered(spark, tmp_path, today=date(2024, 5, 31)))
+    setup_bank_database(spark, handmade_source, tmp_path)
+    plan = plan_of(dashboard.daily_trend_filtered(spark, tmp_path, "Savings", date(2024, 5, 31)))
     assert re.search(r"PartitionFilters: \[[^]]*txn_day#\d+ >= 2024-03-02", plan)
 
 
+def test_the_filtered_trend_never_reads_outside_its_days_and_joins_only_totals(
+    spark, typical_source, plan_of, as_if_large, monkeypatch
+):
+    monkeypatch.delattr("txnwatch.operators.cuts._sample_points")
+    plan = plan_of(presets.daily_trend_filtered(spark, typical_source))
+    (scan,) = (line for line in plan.splitlines() if "bank_transactions" in line)
+    assert "GreaterThanOrEqual(txn_date,2025-10-02" in scan
+    assert re.search(r"SortMergeJoin.*HashAggregate.*bank_transactions", plan, re.DOTALL)
+
+
+def test_many_transactions_of_few_accounts_are_not_shuffled_for_outliers(
+    spark, tmp_path, plan_of, configure
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "100k")
+    columns = "id AS txn_id", "id % 50 AS account_id", "cast(hash(id) AS decimal(15, 2)) AS amount"
+    spark.range(300_000).selectExpr(*columns).write.parquet(str(tmp_path / "many"))
+    plan = plan_of(detectors.amount_outliers(spark.read.parquet(str(tmp_path / "many"))))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_monitoring_writes_the_whole_table_once(spark, handmade_source, writes):
+    COMMANDS["detect_flag_and_alert"](spark, handmade_source)
+    (path,) = (path for path, _, columns in writes if {"txn_id", "amount"} <= set(columns))
+    assert path.endswith("replace=bank_transactions")
+
+
+@pytest.mark.parametrize("name", ["risk_propagation", "hops_from_alerted_accounts"])
+def test_graph_passes_move_no_links_and_leave_only_their_result(
+    spark, awkward_source, configure, thin_slices, writes, name
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    COMMANDS[name](spark, awkward_source)
+
+    passes = [plan for _, plan, _ in writes if "InMemoryTableScan" in plan]
+    reshuffled = r"Exchange.*\n(.*(Filter|Project).*\n)*.*InMemoryTableScan"
+    assert len(passes) >= 10 and not any(re.search(reshuffled, plan) for plan in passes)
+    assert [path for path, _, _ in writes if os.path.exists(path)] == [writes[-1][0]]
+
+
+def test_a_long_ranked_list_does_not_gather_an_account(spark, typical_source, plan_of):
+    long_list = reports.amount_outliers(spark, typical_source, limit=5_000)
+    assert re.search(r"Exchange hashpartitioning\(account_id#\d+L, _w", plan_of(long_list))
+    assert long_list.take(20) == reports.amount_outliers(spark, typical_source).collect()
+
+
 def test_all_five_rules_shuffle_the_transactions_once(spark, typical_source, plan_of, as_if_large):
     plan = plan_of(worklists.rule_hits(spark, typical_source))
     by_slice = re.findall(r"Exchange hashpartitioning\(account_id#\d+L, _slice", plan)
@@ -87,7 +135,6 @@ def test_all_five_rules_shuffle_the_transactions_once(spark, typical_source, pla
         "amount_outliers",
         "amount_outliers_all",
         "city_mismatches_all",
-        "daily_trend_filtered",
         "median_outliers",
         "approx_amount_quantiles",
     ],

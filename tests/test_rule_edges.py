@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import account, at, ids_of, rows_of, txn, write_source
-from txnwatch.analytics import detectors
+from tests.support import account, at, ids_of, rows_of, txn, write_source, write_table
 from txnwatch.analytics.rules import Rules
 from txnwatch.plans import dashboard, reports, worklists
-from txnwatch.schema import ACCOUNTS, TRANSACTIONS
-from txnwatch.sources.database import read_table
+from txnwatch.schema import ACCOUNTS, PAYMENT_ATTEMPTS, TRANSACTIONS
 
 pytestmark = pytest.mark.usefixtures("thin_slices")
 
@@ -71,27 +68,34 @@ def test_one_transaction_can_hit_several_rules(spark, handmade_source):
     assert hits == [111, 111, 111, 302, 303, 304, 304, 401, 402, 402, 403, 502]
 
 
-def test_void_and_repeated_payments_count_as_failed_attempts(spark, tmp_path):
+def test_failures_count_at_their_own_times_up_to_fifteen_minutes_back(spark, tmp_path):
+    log = [("10:00", "declined"), ("10:14", "Timeout "), ("10:14", "approved"), ("10:14", None)]
     attempts = [
-        txn(1, 1, "2025-01-01 10:00", "0"),
-        txn(2, 1, "2025-01-01 10:01", "900", merchant="Gems"),
-        txn(3, 1, "2025-01-01 10:02", "500", merchant="GEMS "),
-        txn(4, 1, "2025-01-01 10:03", "20", merchant="Tea"),
-        txn(5, 1, "2025-01-01 10:18", "20", merchant="Tea"),
+        txn(0, 1, None, "70", attempt_id=n, attempted_at=at(f"2025-01-01 {time}"), status=status)
+        for n, (time, status) in enumerate(log)
     ]
-    source = write_source(tmp_path, {TRANSACTIONS: attempts})
+    times = ["10:13:59", "10:14", "10:15", "10:15:01", "10:28"]
+    payments = [txn(n, 1, f"2025-01-01 {time}") for n, time in enumerate(times)]
+    source = write_source(tmp_path, {TRANSACTIONS: payments, PAYMENT_ATTEMPTS: attempts * 2})
+
     found = worklists.multiple_failed_attempts(spark, source)
-    assert rows_of(found, "txn_id", "failed_attempts", "failed_amount") == [(3, 2, 900)]
+    figures = rows_of(found, "txn_id", "failed_attempts", "failed_amount", "evidence")
+    assert sorted(figures) == [(1, 2, 140, "log"), (2, 2, 140, "log")]
+
 
+def test_without_a_log_only_exact_retries_count_as_failures(spark, tmp_path):
+    purchases = [(1, "00", "40"), (1, "01", "350"), (1, "02", "75")]
+    retries = [(2, "00", "90"), (2, "01", "90"), (2, "02", "90")]
+    slow_retries = [(3, "00", "90"), (3, "14", "90"), (3, "28", "90")]
+    payments = [
+        txn(n, account_id, f"2025-01-01 10:{minute}", amount, merchant="Gems")
+        for n, (account_id, minute, amount) in enumerate(purchases + retries + slow_retries)
+    ]
+    write_table(tmp_path / "bank_transactions.parquet", TRANSACTIONS, payments)
 
-def test_failed_attempts_can_be_told_by_a_status_of_the_callers(spark, handmade_source):
-    found = detectors.multiple_failed_attempts(
-        read_table(spark, handmade_source, TRANSACTIONS),
-        failed=F.col("txn_id").isin(201, 202, 203),
-        min_failures=3,
-        within=timedelta(hours=5),
-    )
-    assert ids_of(found) == [204]
+    found = worklists.multiple_failed_attempts(spark, tmp_path)
+    figures = rows_of(found, "txn_id", "failed_attempts", "failed_amount", "evidence")
+    assert figures == [(5, 2, 180, "retries")]
 
 
 def test_key_figures_of_everything_and_of_an_idle_type(spark, handmade_source):
