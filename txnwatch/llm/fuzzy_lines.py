@@ -125,18 +125,13 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
         .withColumn("word", F.explode(F.array_distinct("normal")))
         .withColumn("hash", F.xxhash64("word"))
     )
+    both_halves = 1 << 32 | 1
     votes = hashes.groupBy("doc_id", "line", "words", "digest").agg(
-        F.expr("count(*) DIV 2").alias("half"),
-        *(
-            F.expr(f"sum((hash >>> {bit}) & {1 << 32 | 1})").alias(f"votes{bit}")
-            for bit in range(32)
-        ),
-    )
-    bits = (
-        f"if((votes{bit} & {(1 << 32) - 1}) > half, 1L << {bit}, 0)"
-        f" | if((votes{bit} >> 32) > half, 1L << {bit + 32}, 0)"
-        for bit in range(32)
+        F.expr(f"({(1 << 30) - 1} - count(*) DIV 2) * {both_halves}").alias("bias"),
+        *(F.expr(f"sum((hash >>> {bit}) & {both_halves}) AS votes{bit}") for bit in range(32)),
     )
+    # With the bias added, a majority is what carries into bit 30 of its half.
+    bits = (f"((((votes{bit} + bias) >> 30) & {both_halves}) << {bit})" for bit in range(32))
     return votes.selectExpr(
         "doc_id", "line", "words", "digest", f"{' | '.join(bits)} AS fingerprint"
     )
