@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from txnwatch.llm.linking import verified_groups
 from txnwatch.llm.salting import salted_join
 from txnwatch.llm.tables import unused_name
+from txnwatch.session import defaulting
 from txnwatch.sources.scratch import Steps, materialize
 
 _LETTERS = r"[\p{L}\p{M}]+"
@@ -36,6 +37,9 @@ _LETTERS = r"[\p{L}\p{M}]+"
 # Keeps a product such as (1 - 0.8) * 10 from rounding down to 1.
 _ROUNDING = 1e-9
 
+# Where every partition proves to be under this size, joins hash their narrow rows and sort nothing.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
 
 @dataclass(frozen=True)
 class FuzzyLines:
@@ -86,7 +90,7 @@ def drop_repeated_lines(
 def repeated_lines(documents: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFrame:
     """(`doc_id`, `line`) of every occurrence but the first of its group; lines count from 0."""
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
-    with Steps() as steps:
+    with Steps() as steps, defaulting(texts.sparkSession, _HASH_JOINS):
         occurrences = steps.materialize(line_fingerprints(texts))
         distinct = steps.materialize(
             occurrences.groupBy("fingerprint", "digest", "words")
@@ -147,21 +151,16 @@ def _shared_buckets(distinct: DataFrame, method: FuzzyLines, steps: Steps) -> Da
     The semi-join runs on distinct fingerprints and returns each once, however many are near it.
     """
     prints = steps.materialize(distinct.groupBy("fingerprint").count())
-    masks = F.array(*(F.lit(mask).cast("long") for mask in method.masks()))
-    tables = prints.select("fingerprint", F.explode(F.lit(list(range(len(method.masks()))))))
-    # The key is derived again after the shuffle, which then moves only half as many bytes.
-    own, other = tables.toDF("fingerprint", "table"), tables.toDF("other", "other_table")
-
-    def bucket(fingerprint: str, table: str) -> Column:
-        return F.xxhash64(table, F.col(fingerprint).bitwiseAND(masks[F.col(table)]))
-
-    distance = F.expr("bit_count(fingerprint ^ other)")
-    is_near = (bucket("fingerprint", "table") == bucket("other", "other_table")) & (
-        distance.between(1, method.max_distance)
+    keys = (
+        F.xxhash64(F.lit(table), F.col("fingerprint").bitwiseAND(mask))
+        for table, mask in enumerate(method.masks())
     )
-    near = own.join(other, is_near, "semi").select("fingerprint", bucket("fingerprint", "table"))
+    tables = prints.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
+    distance = F.expr("bit_count(own.fingerprint ^ other.fingerprint)")
+    is_near = F.expr("own.bucket = other.bucket") & distance.between(1, method.max_distance)
+    near = tables.alias("own").join(tables.alias("other"), is_near, "semi")
     equal = prints.where("count > 1").select("fingerprint", F.xxhash64("fingerprint"))
-    return steps.materialize(near.union(equal).toDF("fingerprint", "bucket"))
+    return steps.materialize(near.union(equal))
 
 
 def _contents(texts: DataFrame, members: DataFrame) -> DataFrame:
