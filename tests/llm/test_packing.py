@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +55,9 @@ def fills_piece_by_piece(lengths: list[int], max_length: int) -> list[int]:
 def test_encoding_by_distinct_words_gives_the_tokenizer_s_ids(name, texts):
     tokenizer, encoder = encoders(name)
     expected = [tokenizer.encode(content or "", add_special_tokens=False).ids for content in texts]
-    assert encoder.encode(pa.array(["skipped", *texts])[1:]).to_pylist() == expected
+    runs = encoder.encode(pa.array(["skipped", *texts])[1:])
+    with patch("txnwatch.llm.tokens._BYTES_PER_RESULT", 8):
+        assert [ids for run in runs for ids in run.to_pylist()] == expected
 
 
 @settings(max_examples=300, deadline=None)

@@ -136,24 +136,26 @@ def _pieces(
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     encoder = Encoder(definition.value)
     for batch in batches:
-        encoded = encoder.encode(batch["text"])
-        bounds = encoded.offsets.to_numpy()
-        ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False)
-        tokens = np.diff(bounds) + 1
-        counts = -(-tokens // max_length)
-        document = np.repeat(np.arange(len(tokens)), counts)
-        starts = (np.arange(len(document)) - (np.cumsum(counts) - counts)[document]) * max_length
-        lengths = np.minimum(tokens[document] - starts, max_length)
-        ends = np.cumsum(lengths)
-        for first in range(0, len(document), 1024):
-            part = slice(first, first + 1024)
-            spans = zip((ends - lengths)[part].tolist(), ends[part].tolist())
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(document[part]),
-                    "start": starts[part],
-                    "length": lengths[part],
-                    "doc_tokens": tokens[document[part]],
-                    "ids": [ids[begin:end].tobytes() for begin, end in spans],
-                }
-            )
+        doc_ids = batch["doc_id"]
+        for encoded in encoder.encode(batch["text"]):
+            yield _cut(doc_ids[: len(encoded)], encoded, end_id, max_length)
+            doc_ids = doc_ids[len(encoded) :]
+
+
+def _cut(doc_ids: pa.Array, encoded: pa.Array, end_id: int, max_length: int) -> pa.RecordBatch:
+    bounds = encoded.offsets.to_numpy()
+    ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False)
+    tokens = np.diff(bounds) + 1
+    counts = -(-tokens // max_length)
+    document = np.repeat(np.arange(len(tokens)), counts)
+    starts = (np.arange(len(document)) - (np.cumsum(counts) - counts)[document]) * max_length
+    lengths = np.minimum(tokens[document] - starts, max_length)
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(document),
+            "start": starts,
+            "length": lengths,
+            "doc_tokens": tokens[document],
+            "ids": [piece.tobytes() for piece in np.split(ids, np.cumsum(lengths)[:-1])],
+        }
+    )

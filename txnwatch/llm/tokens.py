@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from txnwatch.llm.words import runs_of_bytes
+
 # The tokenizer's results are bulky, so it is given about this many bytes at a time.
 _BYTES_PER_CALL = 1 << 16
 
+_BYTES_PER_RESULT = 1 << 20
+
 
 class Encoder:
     """Gives the ids that a `tokenizers` definition gives, without added special tokens."""
@@ -22,28 +27,34 @@ class Encoder:
         self._tokenizer.no_padding()
         self._words_are_independent = _splits_at_words(json.loads(definition))
 
-    def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        """The uint32 ids of each text; a null text has none."""
-        texts = texts.fill_null("").cast(pa.large_string())
+    def encode(self, texts: pa.Array) -> Iterator[pa.LargeListArray]:
+        """The uint32 ids of each text, a few texts at a time. A null text has none."""
+        runs = _runs(texts.fill_null("").cast(pa.string()), _BYTES_PER_RESULT)
         if not self._words_are_independent:
-            return self._encode_each(texts)
-        words, bounds = _split_into_words(texts)
-        coded = pc.dictionary_encode(words)
-        per_word = self._encode_each(coded.dictionary).take(coded.indices)
-        return pa.LargeListArray.from_arrays(per_word.offsets.take(bounds), per_word.values)
+            yield from map(self._encode_each, runs)
+            return
+        split = [_split_into_words(run) for run in runs]
+        coded = pc.dictionary_encode(pa.chunked_array([words for words, _ in split], pa.string()))
+        vocabulary = self._encode_each(coded[:1].combine_chunks().dictionary)
+        for words, bounds in split:
+            own, coded = coded[: len(words)], coded[len(words) :]
+            numbers = pa.chunked_array([chunk.indices for chunk in own.chunks], pa.int32())
+            per_word = vocabulary.take(numbers.combine_chunks())
+            yield pa.LargeListArray.from_arrays(per_word.offsets.take(bounds), per_word.values)
 
     def _encode_each(self, texts: pa.Array) -> pa.LargeListArray:
-        calls = np.cumsum(pc.binary_length(texts).to_numpy() + 1) // _BYTES_PER_CALL
-        starts = np.flatnonzero(np.diff(calls, prepend=-1)).tolist()
         layout = pa.large_list(pa.uint32())
         parts = [pa.array([], layout)]
-        for start, end in zip(starts, [*starts[1:], len(texts)]):
-            part = texts[start:end].to_pylist()
-            encoded = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
+        for run in _runs(texts, _BYTES_PER_CALL):
+            encoded = self._tokenizer.encode_batch_fast(run.to_pylist(), add_special_tokens=False)
             parts.append(pa.array([each.ids for each in encoded], layout))
         return pa.concat_arrays(parts)
 
 
+def _runs(texts: pa.Array, size: int) -> list[pa.Array]:
+    return [texts[run] for run in runs_of_bytes(texts, size)]
+
+
 def _splits_at_words(definition: dict) -> bool:
     """Whether no token can span a cut of `_split_into_words`, as in plain byte-level BPE."""
     splitter = definition.get("pre_tokenizer") or {}
@@ -59,13 +70,13 @@ def _splits_at_words(definition: dict) -> bool:
     )
 
 
-def _split_into_words(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+def _split_into_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     """Cut texts, without copying, where the byte-level pattern is sure to cut them too.
 
     That is before a space or line break that follows a visible character, and before a full stop
     or comma that follows a Latin letter. Returns the parts and the bounds of each text's parts.
     """
-    offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
+    offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
     buffer = texts.buffers()[2] or pa.py_buffer(b"")
     data = np.frombuffer(buffer, np.uint8)[offsets[0] : offsets[-1]]
     is_cut = np.zeros(len(data) + 1, bool)
@@ -80,6 +91,6 @@ def _split_into_words(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray,
     last = data[stops - 1] | 0x20
     is_cut[stops[(last >= ord("a")) & (last <= ord("z"))]] = True
 
-    cuts = np.flatnonzero(is_cut) + offsets[0]
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), buffer)
+    cuts = np.flatnonzero(is_cut).astype(np.int32) + offsets[0]
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), buffer)
     return words, np.searchsorted(cuts, offsets)

@@ -20,14 +20,19 @@ _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 def text_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut batches into short runs of whole rows, each with its `text` values; null is empty."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        run = np.cumsum(sizes, dtype=np.int64) // _RUN_BYTES
-        starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
-        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
-            rows = batch.slice(start, end - start)
+        for run in runs_of_bytes(batch["text"], _RUN_BYTES):
+            rows = batch[run]
             yield rows, [text or "" for text in rows["text"].to_pylist()]
 
 
+def runs_of_bytes(texts: pa.Array, size: int) -> list[slice]:
+    """Consecutive runs of whole texts, each of about `size` bytes."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+    run = np.cumsum(sizes + 1, dtype=np.int64) // size
+    starts = np.flatnonzero(np.diff(run, prepend=-1)).tolist()
+    return list(map(slice, starts, [*starts[1:], len(texts)]))
+
+
 def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all texts, each closed by a line break, and the bounds between texts."""
     points = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), np.uint32)
@@ -83,6 +88,11 @@ def occurrence_numbers(values: np.ndarray) -> np.ndarray:
     return numbers
 
 
+def labelled_by_occurrence(values: np.ndarray) -> np.ndarray:
+    """A hash of each value with its occurrence number, which turns a multiset into a set."""
+    return mixed(mixed(values.astype(np.uint64)) + occurrence_numbers(values))
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, with the constants of the SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
