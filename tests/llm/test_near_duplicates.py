@@ -1,14 +1,17 @@
 from __future__ import annotations
 
+from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import corpus
 from tests.support import ids_of, rows_of
-from txnwatch.llm import linking
+from txnwatch.llm import linking, overlaps
 from txnwatch.llm.alignment import banded_distance
 from txnwatch.llm.near_duplicates import (
     OrderMinHash,
@@ -110,6 +113,36 @@ def test_a_large_group_is_connected_with_few_comparisons(spark):
     assert sum(compared) <= 2 * 3_000
 
 
+def test_two_large_groups_that_just_miss_each_other_are_not_paired_up(spark):
+    members = spark.range(600).selectExpr("0L AS bucket", "id AS node", "id % 2 AS sketch")
+    compared = []
+
+    def confirm(pairs):
+        compared.append(pairs.count())
+        return pairs.where("low_content = high_content")
+
+    contents = members.selectExpr("node", "array(7, 7, 8, int(sketch)) AS content")
+    screen = partial(overlaps.overlapping_pairs, share=0.8)
+    groups = linking.verified_groups(members, contents, lambda a, b: a + b >= 0, confirm, screen)
+    assert sorted(rows_of(groups.groupBy("component").count())) == [(0, 300), (1, 300)]
+    assert sum(compared) <= 2 * 600
+
+
+def test_tiled_overlaps_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(overlaps, "BLOCK_MEMBERS", 7)
+    draw = np.random.default_rng(0)
+    rows = [(n % 2, n, n % 3 * (n % 5), draw.integers(4, size=8 + n % 3)) for n in range(120)]
+    expected = [
+        (a[1], b[1])
+        for a, b in combinations(rows, 2)
+        if a[0] == b[0] and a[2] != b[2]
+        if 5 * (Counter(a[3]) & Counter(b[3])).total() >= 4 * max(len(a[3]), len(b[3]))
+    ]
+    ids = dict.fromkeys(("arena", "node", "component"), pa.int64())
+    members = corpus.table(spark, rows, **ids, content=pa.list_(pa.int64()))
+    assert sorted(rows_of(overlaps.overlapping_pairs(members, 0.8))) == expected != []
+
+
 def test_odd_rows(spark):
     long = corpus.prose(5, 120_000)
     rows = [

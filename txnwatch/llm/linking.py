@@ -20,6 +20,12 @@ from txnwatch.sources.scratch import Steps
 # A larger bucket is cut into tiles of about this many members, which go to different tasks.
 TILE_MEMBERS = 256
 
+# A member and a visitor of its tile that lie in different components, each such pair once.
+_ACROSS_GROUPS = """
+    bucket = other.bucket AND tile = visited
+    AND (component = largest OR component < other.component)
+"""
+
 MayLink = Callable[[Column, Column], Column]
 
 
@@ -28,6 +34,7 @@ def verified_groups(
     contents: DataFrame,
     may_link: MayLink,
     confirm: Callable[[DataFrame], DataFrame],
+    screen: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """(`node`, `component`) for every node with a link; a component is named by its least node.
 
@@ -35,15 +42,21 @@ def verified_groups(
     node; both should be cheap to read again. Two nodes are linked if they share a bucket, their
     sketches satisfy `may_link`, and `confirm` keeps their row of
     (`low`, `high`, `low_content`, `high_content`).
+
+    Two large groups that just miss each other have many pairs that sketches cannot rule out.
+    With a `screen`, those are never listed. It gets their nodes as (`arena`, `node`, `component`,
+    `content`), where an arena unites the buckets that have the same largest component, and returns
+    the (`low`, `high`) pairs worth confirming.
     """
-    with Steps() as steps:
+    contents = contents.select("node", "content")
 
-        def links_among(pairs: DataFrame) -> DataFrame:
-            for side, other in (("low", "high"), ("high", "low")):
-                own = contents.selectExpr(f"node AS {side}", f"content AS {side}_content")
-                pairs = salted_join(pairs, own, side, spread_by=other)
-            return confirm(pairs).select("low", "high")
+    def links_among(pairs: DataFrame) -> DataFrame:
+        for side, other in (("low", "high"), ("high", "low")):
+            own = contents.toDF(side, f"{side}_content")
+            pairs = salted_join(pairs, own, side, spread_by=other)
+        return confirm(pairs).select("low", "high")
 
+    with Steps() as steps:
         tiled = steps.materialize(_tiled(members))
         first_pairs = steps.materialize(_spanning_pairs(tiled, may_link))
         groups = components_of_links(links_among(first_pairs))
@@ -51,7 +64,16 @@ def verified_groups(
         grouped = tiled.join(groups, "node", "left").drop("leader")
         component = F.coalesce("component", "node")
         grouped = steps.materialize(grouped.withColumn("component", component))
-        untried = _pairs_across_groups(grouped, may_link).join(first_pairs, ["low", "high"], "anti")
+        hosts, visitors = _unsettled_tiles(grouped)
+        meet = F.expr(_ACROSS_GROUPS) & may_link(F.col("sketch"), F.col("other.sketch"))
+        if screen:
+            visitors = steps.materialize(visitors.join(hosts, meet, "semi"))
+            sides = hosts.join(visitors, meet, "semi"), visitors.select("other.*")
+            met, visiting = (s.selectExpr("largest AS arena", "node", "component") for s in sides)
+            across = screen(met.union(visiting).distinct().join(contents, "node"))
+        else:
+            across = _distinct_pairs(hosts.join(visitors, meet))
+        untried = across.subtract(first_pairs)
         bridges = steps.materialize(links_among(steps.materialize(untried)))
         if bridges.isEmpty():
             return groups
@@ -71,18 +93,30 @@ def _tiled(members: DataFrame) -> DataFrame:
 
 
 def _spanning_pairs(tiled: DataFrame, may_link: MayLink) -> DataFrame:
-    """Pair each member with its bucket's leader and with the member before it in sketch order."""
+    """Pair each member with its bucket's leader and with the member before it in sketch order.
+
+    A large bucket is also tiled in a second way. A quarter of its members take the one before them
+    there in place of the leader, which ties the tiles together for groups unlike the leader.
+    """
+    tilings = "if(tiles > 1, array(tile, tiles + pmod(xxhash64(bucket, node), tiles)), array(tile))"
+    tiled = tiled.withColumn("tile", F.explode(F.expr(tilings)))
     in_tile = Window.partitionBy("bucket", "tile").orderBy("sketch", "node")
     partners = tiled.withColumn("previous", F.lag(F.struct("node", "sketch")).over(in_tile))
-    pairs = partners.withColumn("other", F.explode(F.array("leader", "previous")))
-    return _distinct_pairs(pairs.where("other.node <> node"), may_link)
+    chosen = (
+        F.when(F.col("tiles") == 1, F.array("leader", "previous"))
+        .when(F.expr("tile < tiles OR hash(bucket, node) % 4 = 0"), F.array("previous"))
+        .otherwise(F.array("leader"))
+    )
+    pairs = partners.withColumn("other", F.explode(chosen))
+    plausible = may_link(F.col("sketch"), F.col("other.sketch"))
+    return _distinct_pairs(pairs.where("other.node <> node").where(plausible))
 
 
-def _pairs_across_groups(grouped: DataFrame, may_link: MayLink) -> DataFrame:
-    """The candidate pairs whose sides lie in different components.
+def _unsettled_tiles(grouped: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of the buckets that have several components, and the visitors of their tiles.
 
-    One side of such a pair is outside its bucket's largest component. Only those outsiders visit
-    the bucket's tiles, so a bucket that is connected already costs nothing.
+    Of a pair across components, one side is outside the bucket's largest. Only those outsiders
+    visit, so a bucket that is connected already costs nothing.
     """
     sizes = grouped.groupBy("bucket", "tiles", "component").count()
     largest = (
@@ -94,19 +128,12 @@ def _pairs_across_groups(grouped: DataFrame, may_link: MayLink) -> DataFrame:
         )
     )
     unsettled = grouped.join(largest, ["bucket", "tile"])
-    outsiders = unsettled.where("component <> largest").selectExpr(
-        "bucket",
-        "explode(sequence(0, tiles - 1)) AS tile",
-        "struct(node, sketch, component) AS other",
+    return unsettled, unsettled.where("component <> largest").selectExpr(
+        "explode(sequence(0, tiles - 1)) AS visited",
+        "struct(bucket, largest, node, sketch, component) AS other",
     )
-    pairs = unsettled.join(outsiders, ["bucket", "tile"])
-    across = pairs.where("component = largest OR component < other.component")
-    return _distinct_pairs(across, may_link)
 
 
-def _distinct_pairs(pairs: DataFrame, may_link: MayLink) -> DataFrame:
-    return (
-        pairs.where(may_link(F.col("sketch"), F.col("other.sketch")))
-        .selectExpr("least(node, other.node) AS low", "greatest(node, other.node) AS high")
-        .distinct()
-    )
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
+    ends = "least(node, other.node) AS low", "greatest(node, other.node) AS high"
+    return pairs.selectExpr(*ends).distinct()

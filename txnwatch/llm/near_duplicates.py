@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 
 from txnwatch.llm.alignment import banded_distance
 from txnwatch.llm.linking import verified_groups
+from txnwatch.llm.overlaps import overlapping_pairs
 from txnwatch.llm.salting import with_leader
-from txnwatch.llm.words import mixed, occurrence_numbers, text_runs, window_hashes, words_of
+from txnwatch.llm.words import labelled_by_occurrence, mixed, text_runs, window_hashes, words_of
 from txnwatch.sources.scratch import Steps, materialize
 
 # The shingles of a text are counted, modulo 2, in this many 64-bit words of counters.
@@ -78,7 +79,7 @@ def duplicate_classes(documents: DataFrame, method: OrderMinHash = OrderMinHash(
             texts.join(candidates, "doc_id")
             .mapInArrow(
                 partial(_contents, method=method),
-                "node long, sketch struct<shingles long, parity array<long>>, content binary",
+                "node long, sketch struct<shingles long, parity array<long>>, content array<int>",
             )
             .dropDuplicates(["node"])
         )
@@ -87,6 +88,7 @@ def duplicate_classes(documents: DataFrame, method: OrderMinHash = OrderMinHash(
             contents,
             partial(_may_link, method=method),
             lambda pairs: pairs.mapInArrow(partial(_aligned, method=method), "low long, high long"),
+            partial(overlapping_pairs, share=method.threshold),
         )
         return materialize(_classes(originals, groups))
 
@@ -99,7 +101,7 @@ def drop_near_duplicates(documents: DataFrame, method: OrderMinHash = OrderMinHa
 
 def order_sketch(shingles: np.ndarray, method: OrderMinHash) -> np.ndarray:
     """One hash per tuple of least occurrence-labelled shingles, taken in text order."""
-    labelled = _labelled(shingles)
+    labelled = labelled_by_occurrence(shingles)
     size = min(method.tuple_size, len(labelled))
     seeds = mixed(np.arange(1, method.tuples + 1, dtype=np.uint64))
     keys, multipliers = labelled.astype(np.uint32), seeds.astype(np.uint32) | 1
@@ -120,7 +122,7 @@ def are_alike(first: np.ndarray, second: np.ndarray, threshold: float) -> bool:
     """Whether two shingle sequences reach the threshold. The band widens only as far as needed."""
     longer = max(len(first), len(second))
     allowed = int((1 - threshold) * longer + _ROUNDING)
-    shared = np.intersect1d(_labelled(first), _labelled(second), assume_unique=True)
+    shared = np.intersect1d(*map(labelled_by_occurrence, (first, second)), assume_unique=True)
     band = longer - len(shared)
     if band > allowed:
         return False
@@ -132,10 +134,6 @@ def are_alike(first: np.ndarray, second: np.ndarray, threshold: float) -> bool:
     return True
 
 
-def _labelled(shingles: np.ndarray) -> np.ndarray:
-    return mixed(shingles + occurrence_numbers(shingles))
-
-
 def _sketches(batches: Iterator[pa.RecordBatch], method: OrderMinHash) -> Iterator[pa.RecordBatch]:
     for rows, texts in text_runs(batches):
         digests, buckets = [], []
@@ -155,25 +153,22 @@ def _sketches(batches: Iterator[pa.RecordBatch], method: OrderMinHash) -> Iterat
 
 
 def _contents(batches: Iterator[pa.RecordBatch], method: OrderMinHash) -> Iterator[pa.RecordBatch]:
-    """What verification needs of a candidate: its words, at 32 bits each, and a parity sketch."""
+    """What verification needs of a candidate: its shingles, in 32 bits, and a parity sketch."""
     counters = 64 * _PARITY_WORDS
+    layout = pa.struct({"shingles": pa.int64(), "parity": pa.list_(pa.int64())})
     for rows, texts in text_runs(batches):
-        contents = [words.astype("<u4").tobytes() for words in words_of(texts)]
-        sketches = []
-        for content in contents:
-            shingles = _labelled(_shingles(content, method))
-            odd = np.bincount((shingles % counters).astype(np.intp), minlength=counters) % 2
-            sketches.append({"shingles": len(shingles), "parity": np.packbits(odd).view(np.int64)})
-        layout = pa.struct({"shingles": pa.int64(), "parity": pa.list_(pa.int64())})
+        contents, sketches = [], []
+        for words in words_of(texts):
+            shingles = mixed(window_hashes(words, method.shingle_words)).astype(np.int32)
+            chosen = (labelled_by_occurrence(shingles) % counters).astype(int)
+            parity = np.packbits(np.bincount(chosen, minlength=counters) % 2).view(np.int64)
+            contents.append(shingles)
+            sketches.append({"shingles": len(shingles), "parity": parity})
         yield pa.record_batch(
             {"node": rows["doc_id"], "sketch": pa.array(sketches, layout), "content": contents}
         )
 
 
-def _shingles(content: bytes, method: OrderMinHash) -> np.ndarray:
-    return window_hashes(np.frombuffer(content, "<u4").astype(np.uint64), method.shingle_words)
-
-
 def _may_link(first: Column, second: Column, method: OrderMinHash) -> Column:
     """False only for pairs under the threshold: each unequal counter proves an unshared shingle."""
     unshared = sum(
@@ -189,7 +184,7 @@ def _may_link(first: Column, second: Column, method: OrderMinHash) -> Column:
 def _aligned(batches: Iterator[pa.RecordBatch], method: OrderMinHash) -> Iterator[pa.RecordBatch]:
     for pairs in batches:
         alike = [
-            are_alike(*(_shingles(side.as_py(), method) for side in sides), method.threshold)
+            are_alike(*(side.values.to_numpy() for side in sides), method.threshold)
             for sides in zip(pairs["low_content"], pairs["high_content"])
         ]
         yield pairs.select(["low", "high"]).filter(pa.array(alike, pa.bool_()))
