@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests import awkward, handmade
-from tests.support import write_source
+from tests.support import account, write_source
 from txnwatch.operators.cuts import SLICE_ROWS_SETTING
+from txnwatch.schema import ACCOUNTS, ALERTS, TRANSACTIONS
 from txnwatch.session import get_session
 from txnwatch.sources.store import Store
 
@@ -93,6 +94,17 @@ def source(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a query on the given rows. Unless `tables` has others, account 1 is the only one."""
+
+    def result_of(query, transactions, alerts=(), tables=None, **options):
+        given = {ACCOUNTS: [account(1)], TRANSACTIONS: transactions, ALERTS: list(alerts)}
+        return query(spark, write_source(tmp_path, given | (tables or {})), **options)
+
+    return result_of
+
+
 @pytest.fixture
 def stopped(monkeypatch):
     """Runs a job and cuts it off once `commits` commits are done, just before or after one."""

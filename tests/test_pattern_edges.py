@@ -7,24 +7,13 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import account, alert, at, rows_of, txn, write_source
+from tests.support import alert, at, rows_of, txn
 from txnwatch.plans import behaviour, investigation, reports, trends, worklists
-from txnwatch.schema import ACCOUNTS, ALERTS, RAPID, TRANSACTIONS
+from txnwatch.schema import RAPID
 
 pytestmark = pytest.mark.usefixtures("thin_slices")
 
 
-@pytest.fixture
-def run(spark, tmp_path):
-    """Runs a query on the given transactions and alerts of savings account 1."""
-
-    def result_of(query, transactions, alerts=(), **options):
-        tables = {ACCOUNTS: [account(1)], TRANSACTIONS: transactions, ALERTS: list(alerts)}
-        return query(spark, write_source(tmp_path, tables), **options)
-
-    return result_of
-
-
 def test_the_alert_summary_counts_alerts_and_rounds_away_from_zero(run):
     payments = [txn(1, 1, "2025-01-01", "10"), txn(2, 1, "2025-01-01", "-10.01")]
     without_account = txn(3, 9, "2025-01-01")

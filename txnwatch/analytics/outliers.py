@@ -16,7 +16,7 @@ from txnwatch.operators.joins import with_account
 from txnwatch.operators.quantiles import median, ranked, value_counts
 from txnwatch.operators.slices import Slices
 from txnwatch.operators.timelines import with_earlier_totals
-from txnwatch.sources.scratch import materialize
+from txnwatch.sources.scratch import Steps, materialize
 
 # For normally distributed amounts, this many median deviations make three standard deviations.
 MEDIAN_DEVIATIONS = Decimal("4.4478")
@@ -94,7 +94,9 @@ def clipped_outliers(
         )
     )
     first = amount_profiles(transactions, rules).select("account_id", F.array("threshold"))
-    applied = _thresholds_in_turn(candidates, first.toDF("account_id", "thresholds"))
+    with Steps() as steps:
+        chains = _thresholds_in_turn(candidates, first.toDF("account_id", "thresholds"), steps)
+        applied = materialize(chains)
     survived = F.size(F.filter("thresholds", lambda threshold: threshold >= F.col("amount")))
     return (
         with_account(candidates, applied)
@@ -105,7 +107,7 @@ def clipped_outliers(
     )
 
 
-def _thresholds_in_turn(candidates: DataFrame, chains: DataFrame) -> DataFrame:
+def _thresholds_in_turn(candidates: DataFrame, chains: DataFrame, steps: Steps) -> DataFrame:
     """Extend each account's `thresholds` by those that come to be applied after them.
 
     A candidate's `lowered` is the threshold once it and all larger amounts are gone. Each pass
@@ -117,7 +119,7 @@ def _thresholds_in_turn(candidates: DataFrame, chains: DataFrame) -> DataFrame:
     start = F.struct("thresholds", F.coalesce("lowered", current).alias("lowered"))
     settled = []
     while True:
-        chains = materialize(
+        chains = steps.materialize(
             candidates.groupBy("account_id", "chunk")
             .agg(entries.alias("entries"))
             .join(chains, "account_id")
@@ -135,7 +137,8 @@ def _thresholds_in_turn(candidates: DataFrame, chains: DataFrame) -> DataFrame:
         chains = chains.where("more").drop("more")
         if chains.isEmpty():
             return reduce(DataFrame.unionByName, settled)
-        candidates = materialize(with_account(candidates, chains, "left_semi"))
+        unsettled = with_account(candidates, chains, "left_semi")
+        candidates = steps.materialize(unsettled, replacing=candidates)
 
 
 def _step_down(chain: Column, entry: Column) -> Column:

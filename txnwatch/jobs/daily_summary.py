@@ -15,7 +15,7 @@ from txnwatch.operators.merging import changed_totals
 from txnwatch.periods import INTAKE_CUTOFF
 from txnwatch.schema import ACCOUNTS, MONEY_TOTAL, TRANSACTIONS, TXN_INTAKE, Table
 from txnwatch.sources.database import read_table, read_tables
-from txnwatch.sources.scratch import materialize
+from txnwatch.sources.scratch import Steps
 from txnwatch.sources.store import Store
 
 DAILY_SUMMARY = Table.of(
@@ -51,18 +51,20 @@ def merge_delivery(store: Store, delivery: DataFrame, accounts: DataFrame) -> No
 
     The merged intake ids are committed with the figures, so a row delivered twice counts once.
     """
-    fresh = materialize(
+    unmerged = (
         delivery.where(value_fault(TRANSACTIONS).isNull())
         .withColumn("txn_date", nearest_second("txn_date"))
         .select("intake_id", "account_id", "txn_date", "amount", "is_flagged")
         .dropDuplicates(["intake_id"])
         .join(store.read(_MERGED), "intake_id", "left_anti")
     )
-    if fresh.isEmpty():
-        return
-    additions = _summarise(fresh, accounts).withColumn("new_txns", F.col("txns"))
-    changed = changed_totals(DAILY_SUMMARY, store.read(DAILY_SUMMARY), additions)
-    store.commit(append={DAILY_SUMMARY: changed, _MERGED: fresh})
+    with Steps() as steps:
+        fresh = steps.materialize(unmerged)
+        if fresh.isEmpty():
+            return
+        additions = _summarise(fresh, accounts).withColumn("new_txns", F.col("txns"))
+        changed = changed_totals(DAILY_SUMMARY, store.read(DAILY_SUMMARY), additions)
+        store.commit(append={DAILY_SUMMARY: changed, _MERGED: fresh})
 
 
 def _summarise(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
