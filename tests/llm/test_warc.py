@@ -53,7 +53,7 @@ def test_each_record_is_read_once_however_the_files_are_cut(spark, tmp_path, ran
 def test_any_gzip_reader_sees_well_formed_records(spark, tmp_path):
     given = [(1, "https://example.org/a b\r\nX: y", "<p>é</p>"), (2, None, "<p>é</p>")]
     write_warc(pages(spark, given).coalesce(1), str(tmp_path / "out"))
-    (file,) = (tmp_path / "out").glob("part-*")
+    (file,) = (tmp_path / "out").glob("part-*.warc.gz")
     revisit, response = gzip.decompress(file.read_bytes()).decode().split("WARC/1.1\r\n")[1:]
     record_id = response.partition("WARC-Record-ID: ")[2].partition("\r\n")[0]
     assert f"WARC-Refers-To: {record_id}\r\n" in revisit and "<p>" not in revisit

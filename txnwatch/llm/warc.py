@@ -79,7 +79,7 @@ class _Record(NamedTuple):
 def write_warc(
     pages: DataFrame, path: str, revisit_from_bytes: int = 0, fetched_at: datetime | None = None
 ) -> None:
-    """Write (`page_id`, `url`, `html`) into a new folder of archives, one per task.
+    """Write (`page_id`, `url`, `html`) into a new folder of `.warc.gz` files, one per task.
 
     Among equal payloads of at least `revisit_from_bytes`, the largest id is stored as a response
     and the others as revisit records that refer to it. `fetched_at` defaults to now.
@@ -100,6 +100,9 @@ def write_warc(
     # Spark's text writer commits each file once, on any file system, whatever tasks are retried.
     # It ends each row with a separator, and so supplies the zero byte that ends each member.
     members.select(F.col("member").cast("string")).write.text(path, "none", lineSep="\0")
+    with Steps() as steps:
+        files = steps.materialize(_files(pages.sparkSession, path))
+        files.mapInArrow(_name_as_archives, files.schema).write.save(format="noop", mode="append")
 
 
 def read_warc(spark: SparkSession, path: str, range_bytes: int = 1 << 24) -> DataFrame:
@@ -109,13 +112,30 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = 1 << 24) -> Dat
     its payload. A revisit has no payload, and shows the size and digest that it states. The page
     ids are null in archives from other writers. Executors open the files through `pyarrow.fs`.
     """
-    files = spark.read.format("binaryFile").load(path).where("length > 0")
-    ranges = files.selectExpr("path", f"explode(sequence(0, length - 1, {range_bytes}L)) AS start")
+    starts = f"explode(sequence(0, length - 1, {range_bytes}L)) AS start"
+    ranges = _files(spark, path).selectExpr("path", starts)
     return ranges.repartition(shuffle_partitions(spark), "path", "start").mapInArrow(
         partial(_read_ranges, range_bytes=range_bytes), from_arrow_schema(RECORD_COLUMNS)
     )
 
 
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path).where("length > 0").select("path", "length")
+
+
+def _located(hadoop_path: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", hadoop_path), safe=":/@"))
+
+
+def _name_as_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give the files just written their usual ending. A retried task skips those that have it."""
+    for files in batches:
+        for system, name in map(_located, files["path"].to_pylist()):
+            if system.get_file_info(name).is_file:
+                system.move(name, f"{name.removesuffix('.txt')}.warc.gz")
+        yield files
+
+
 def _members(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[pa.RecordBatch]:
     """Each page as a gzip member without its last byte, the top byte of its size.
 
@@ -174,7 +194,7 @@ def _digest(payload: bytes) -> str:
 def _read_ranges(batches: Iterator[pa.RecordBatch], range_bytes: int) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for part in (part for batch in batches for part in batch.to_pylist()):
-        system, name = FileSystem.from_uri(_as_uri(part["path"]))
+        system, name = _located(part["path"])
         with system.open_input_file(name) as file:
             archive = _Archive(file, file.size(), part["path"])
             for record in archive.owned(part["start"], part["start"] + range_bytes):
@@ -186,10 +206,6 @@ def _read_ranges(batches: Iterator[pa.RecordBatch], range_bytes: int) -> Iterato
     yield pa.RecordBatch.from_pylist(rows, RECORD_COLUMNS)
 
 
-def _as_uri(hadoop_path: str) -> str:
-    return quote(re.sub("^s3a:", "s3:", hadoop_path), safe=":/@")
-
-
 def _row(file: str, record: _Record) -> dict:
     headers, http, payload = record.headers, {}, record.block
     if headers.get("content-type", "").startswith("application/http"):
