@@ -56,6 +56,11 @@ def assert_clashing_columns_kept(result: DataFrame) -> None:
     ]
 
 
+def assert_no_python(writes: list[tuple]) -> None:
+    plans = "".join(plan for _, plan, _ in writes)
+    assert plans and not re.search("Python|Arrow|Pandas|RDD", plans)
+
+
 def words_in(content: str | None) -> list[str]:
     return re.findall(r"[^\W_]+", (content or "").lower())
 

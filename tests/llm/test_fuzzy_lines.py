@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import re
 from itertools import combinations
 
 import pytest
@@ -114,6 +113,6 @@ def test_an_empty_table(spark):
     assert texts_after(spark, []) == {}
 
 
-def test_no_step_runs_python(spark, written_plans):
+def test_no_step_runs_python(spark, writes):
     texts_after(spark, [(1, "a b c\nc b a\na b c")])
-    assert written_plans and not re.search("Python|Arrow|Pandas|RDD", "".join(written_plans))
+    corpus.assert_no_python(writes)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pytest
 
@@ -81,9 +79,7 @@ def test_odd_rows(scanned):
     ]
 
 
-def test_the_query_finds_the_sample_s_declarations_without_python(
-    spark, typical_source, written_plans
-):
+def test_the_query_finds_the_sample_s_declarations_without_python(spark, typical_source, writes):
     marks = {
         "Apache": "Apache License",
         "CC-BY-NC": "CC BY-NC",
@@ -95,7 +91,7 @@ def test_the_query_finds_the_sample_s_declarations_without_python(
     expected = {n: [family for family in marks if marks[family] in content] for n, content in texts}
     assert sum(map(len, expected.values())) > 20
     assert dict(rows_of(document_licenses(spark, typical_source), "doc_id", "families")) == expected
-    assert written_plans and not re.search("Python|Arrow|Pandas|RDD", "".join(written_plans))
+    corpus.assert_no_python(writes)
 
 
 def test_an_empty_table(spark):
