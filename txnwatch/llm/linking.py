@@ -73,9 +73,8 @@ def verified_groups(
             across = screen(met.union(visiting).distinct().join(contents, "node"))
         else:
             across = _distinct_pairs(hosts.join(visitors, meet))
-        untried = across.subtract(first_pairs)
-        bridges = steps.materialize(links_among(steps.materialize(untried)))
-        if bridges.isEmpty():
+        untried = steps.materialize(across.subtract(first_pairs))
+        if untried.isEmpty() or (bridges := steps.materialize(links_among(untried))).isEmpty():
             return groups
         known = groups.selectExpr("component AS low", "node AS high")
         return components_of_links(known.unionByName(bridges))

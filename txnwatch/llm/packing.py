@@ -140,6 +140,8 @@ def _pieces(
         for encoded in encoder.encode(batch["text"]):
             yield _cut(doc_ids[: len(encoded)], encoded, end_id, max_length)
             doc_ids = doc_ids[len(encoded) :]
+        # The worker process lives on, and Arrow would keep the batch's memory for itself.
+        pa.default_memory_pool().release_unused()
 
 
 def _cut(doc_ids: pa.Array, encoded: pa.Array, end_id: int, max_length: int) -> pa.RecordBatch:

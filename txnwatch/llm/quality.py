@@ -69,11 +69,9 @@ def fit_quality_model(
             ).dropDuplicates(["draw"])
         )
         left_out = _over_budget(sorted(bags.select("draw", "passages").collect()), max_passages)
-        table = bags.where(~F.col("draw").isin(left_out)).toArrow().sort_by("draw")
-    features = [
-        np.frombuffer(bag.as_buffer(), "<f2").reshape(-1, FEATURES) for bag in table["features"]
-    ]
-    network = fit_attention(features, table["label"].to_numpy(), FEATURES, steps, seed)
+        rows = sorted(bags.where(~F.col("draw").isin(left_out)).toLocalIterator())
+    features = [np.frombuffer(row.features, "<f2").reshape(-1, FEATURES) for row in rows]
+    network = fit_attention(features, np.array([row.label for row in rows]), FEATURES, steps, seed)
     return QualityModel(passage_words, network)
 
 
