@@ -7,6 +7,9 @@ columns and empty tables are handled as each operator in `txnwatch.llm` describe
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,14 +31,16 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated lines, drop the documents that this leaves blank, and update `n_chars`."""
     removed = unused_name(docs, "lines_removed")
-    shortened = drop_repeated_lines(docs, count_as=removed)
+    with _without_broadcast_joins(spark):
+        shortened = drop_repeated_lines(docs, count_as=removed)
     kept = shortened.where((F.col(removed) == 0) | F.col("text").rlike(r"\S"))
     return kept.withColumn("n_chars", F.length("text")).to(docs.schema.toNullable())
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of exact and near copies."""
-    return drop_near_duplicates(docs)
+    with _without_broadcast_joins(spark):
+        return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +70,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = steps.materialize(stage(spark, docs, sf_dir), replacing=docs)
         return materialize(last(spark, docs, sf_dir))
+
+
+@contextmanager
+def _without_broadcast_joins(spark: SparkSession) -> Iterator[None]:
+    """Deduplication makes dozens of joins, whose broadcast tables would pile up in one process."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    chosen = spark.conf.get(setting, None)
+    spark.conf.set(setting, "-1")
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, chosen)
