@@ -34,17 +34,22 @@ Pattern = tuple[int, ...]
 
 
 def token_pieces(
-    documents: DataFrame, tokenizer_file: str, end_id: int, max_length: int = SEQUENCE_LENGTH
+    documents: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    max_length: int = SEQUENCE_LENGTH,
+    frugal: bool = False,
 ) -> DataFrame:
     """Tokenise each document, close it with `end_id`, and cut it after every `max_length` ids.
 
     Returns `doc_id`, `start` (the document's ids before the piece), `length`, `doc_tokens` and
     `ids`, as little-endian unsigned 32-bit numbers. Executors need not see `tokenizer_file`.
+    With `frugal`, workers give each batch's memory back, at some cost in time.
     """
     context = documents.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        partial(_pieces, definition=definition, end_id=end_id, max_length=max_length),
+        partial(_pieces, definition, end_id, max_length, frugal),
         "doc_id long, start long, length long, doc_tokens long, ids binary",
     )
 
@@ -130,7 +135,11 @@ def _places(plan: Mapping[Pattern, int]) -> pa.Table:
 
 
 def _pieces(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int, max_length: int
+    definition: Broadcast,
+    end_id: int,
+    max_length: int,
+    frugal: bool,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     # Spark already runs a task on each core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -140,8 +149,8 @@ def _pieces(
         for encoded in encoder.encode(batch["text"]):
             yield _cut(doc_ids[: len(encoded)], encoded, end_id, max_length)
             doc_ids = doc_ids[len(encoded) :]
-        # The worker process lives on, and Arrow would keep the batch's memory for itself.
-        pa.default_memory_pool().release_unused()
+        if frugal:
+            pa.default_memory_pool().release_unused()
 
 
 def _cut(doc_ids: pa.Array, encoded: pa.Array, end_id: int, max_length: int) -> pa.RecordBatch:

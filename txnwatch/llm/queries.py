@@ -135,10 +135,12 @@ def quality_model(documents: DataFrame, source: str) -> QualityModel:
     return fit_quality_model(documents, labels.where(~_is_held_out()))
 
 
-def checked_pieces(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+def checked_pieces(
+    documents: DataFrame, tokenizer_file: str | None = None, frugal: bool = False
+) -> DataFrame:
     """The documents' token pieces with `ids_crc32`. The default tokenizer is in `TOKENIZER_DIR`."""
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return token_pieces(documents, file, END_OF_DOCUMENT).select(
+    return token_pieces(documents, file, END_OF_DOCUMENT, frugal=frugal).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"
     )
 
