@@ -50,7 +50,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token `ids` and its place in a sequence."""
-    return pack(checked_pieces(docs))
+    return pack(checked_pieces(docs, frugal=True))
 
 
 STAGES = [
