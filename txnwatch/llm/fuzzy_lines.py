@@ -124,11 +124,8 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     # As a generated column the words are computed once, not again in each expression below.
     lines = lines.select("doc_id", "line", F.explode(F.array(_words("text"))).alias("normal"))
-    hashes = (
-        lines.selectExpr("*", "size(normal) AS words", "xxhash64(normal) AS digest")
-        .withColumn("word", F.explode(F.array_distinct("normal")))
-        .withColumn("hash", F.xxhash64("word"))
-    )
+    lines = lines.selectExpr("*", "size(normal) AS words", "xxhash64(normal) AS digest")
+    hashes = lines.withColumn("hash", F.explode(F.array_distinct("normal")))
     both_halves = 1 << 32 | 1
     votes = hashes.groupBy("doc_id", "line", "words", "digest").agg(
         F.expr(f"({(1 << 30) - 1} - count(*) DIV 2) * {both_halves}").alias("bias"),
@@ -142,7 +139,9 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
 
 
 def _words(line: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(line), F.lit(_LETTERS), 0)
+    """The hash of each word. Numbers are much cheaper to compare and deduplicate than texts."""
+    words = F.regexp_extract_all(F.lower(line), F.lit(_LETTERS), 0)
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
 def _shared_buckets(distinct: DataFrame, method: FuzzyLines, steps: Steps) -> DataFrame:
@@ -175,7 +174,7 @@ def _contents(texts: DataFrame, members: DataFrame) -> DataFrame:
     lines = split.withColumn("line", F.explode("wanted"))
     symbols = F.transform(
         _words(F.get("lines", "line")),
-        lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(1 << 20)) + (1 << 16)), 8, "0"),
+        lambda word: F.lpad(F.hex(F.pmod(word, F.lit(1 << 20)) + (1 << 16)), 8, "0"),
     )
     content = F.decode(F.unhex(F.array_join(symbols, "")), "UTF-32")
     return lines.select(F.struct("doc_id", "line").alias("node"), content.alias("content"))
@@ -193,9 +192,11 @@ def _may_link(first: Column, second: Column, method: FuzzyLines) -> Column:
 
 
 def _alike(pairs: DataFrame, method: FuzzyLines) -> DataFrame:
+    """Most candidates differ in a few words, so a narrow band is tried before the full one."""
     allowed = _allowed_edits(F.length("low_content"), F.length("high_content"), method)
     return pairs.withColumn("allowed", allowed).where(
-        "levenshtein(low_content, high_content, allowed) >= 0"
+        "levenshtein(low_content, high_content, int(ceil(allowed / 6))) >= 0"
+        " OR levenshtein(low_content, high_content, allowed) >= 0"
     )
 
 
