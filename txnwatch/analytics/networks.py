@@ -12,17 +12,16 @@ from txnwatch.functions.clock import moment, period_number
 from txnwatch.functions.figures import flagged_count, is_flagged
 from txnwatch.functions.text import has_merchant, merchant_key
 from txnwatch.operators.graphs import connected_components, distances
-from txnwatch.operators.joins import join_aggregate, laid_out, referred_to
+from txnwatch.operators.joins import laid_out, referred_to
+from txnwatch.operators.salting import with_leader
 from txnwatch.sources.scratch import Steps, materialize
 
 
 def fraud_rings(transactions: DataFrame) -> DataFrame:
     """Accounts joined by chains of flagged visits to the same merchant in the same hour."""
     members = connected_components(_flagged_visits(transactions))
-    sizes = members.groupBy("component").agg(F.count("*").alias("ring_size"))
-    return join_aggregate(members, sizes, "component").select(
-        F.col("node").alias("account_id"), F.col("component").alias("ring_id"), "ring_size"
-    )
+    sized = with_leader(members, "component", "node", F.min("node"), how="inner")
+    return sized.selectExpr("node AS account_id", "leader AS ring_id", "group_size AS ring_size")
 
 
 def hops_from_alerted_accounts(

@@ -1,8 +1,9 @@
 """Components and distances among nodes that are linked by belonging to the same group.
 
 The input is a table of (`node`, `group`) memberships. A group is never expanded into its pairs,
-so the work grows with the memberships however large one group is. Each pass is written to scratch
-space, which keeps the lineage short and survives lost executors.
+so the work grows with the memberships however large one group is. Large groups and the centres of
+large components are salted. Each pass is written to scratch space, which keeps the lineage short
+and survives lost executors.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnwatch.operators.joins import join_aggregate, laid_out
+from txnwatch.operators.joins import laid_out
+from txnwatch.operators.salting import with_leader
 from txnwatch.sources.scratch import Steps, materialize
 
 
@@ -21,9 +23,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     """(`node`, `component`) for every node with a link; a component is named by its least node."""
     with Steps() as steps:
         memberships = steps.materialize(memberships.distinct())
-        leaders = memberships.groupBy("group").agg(F.min("node").alias("low"))
-        led = join_aggregate(memberships, leaders, "group")
-        return components_of_links(led.withColumnRenamed("node", "high"))
+        return components_of_links(_shared(memberships).selectExpr("leader AS low", "node AS high"))
 
 
 def components_of_links(links: DataFrame) -> DataFrame:
@@ -47,10 +47,9 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     `hops` is the fewest links to any node of `sources`, and `source` the least one that near.
     """
     memberships = memberships.select("node", F.to_json(F.struct("group")).alias("group")).distinct()
-    shared = memberships.groupBy("group").count().where("count > 1").select("group")
     start = sources.distinct().select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
     with Steps() as steps, ExitStack() as layouts:
-        links = steps.materialize(join_aggregate(memberships, shared, "group", how="left_semi"))
+        links = steps.materialize(_shared(memberships).select("node", "group"))
         groups_of = layouts.enter_context(laid_out(links, "node", "group"))
         members_of = layouts.enter_context(laid_out(links, "group", "node"))
         levels, entered = [steps.materialize(start)], []
@@ -63,6 +62,11 @@ def distances(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         return materialize(reduce(DataFrame.unionByName, levels))
 
 
+def _shared(memberships: DataFrame) -> DataFrame:
+    """The memberships of groups with several nodes, each with the least of those as `leader`."""
+    return with_leader(memberships, "group", "node", F.min("node"), how="inner")
+
+
 def _first_reached(found: DataFrame, key: str, earlier: list[DataFrame]) -> DataFrame:
     """The hops and least source of each `key` that is `found` and in none of the `earlier`."""
     marked = [
@@ -74,18 +78,20 @@ def _first_reached(found: DataFrame, key: str, earlier: list[DataFrame]) -> Data
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move the low end of every link to that end's own least neighbour."""
-    least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    moved = join_aggregate(links, least, "low", how="left")
-    return moved.select("high", F.coalesce("least", "low").alias("low"))
+    """Move the low end of every link to that end's own least neighbour.
+
+    Many links may become equal. The former end stays as `via`, so that a salt still spreads them.
+    """
+    both_ways = links.selectExpr("stack(2, low, high, high, low) AS (via, other)")
+    led = with_leader(both_ways, "via", "other", F.min("other")).where("via < other")
+    return led.selectExpr("other AS high", "least(leader, via) AS low", "via")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and all its lower neighbours to the least of them."""
-    least = links.groupBy("high").agg(F.min("low").alias("least"))
-    moved_end = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    moved = join_aggregate(links, least, "high")
-    return moved.select(moved_end.alias("high"), F.col("least").alias("low")).distinct()
+    led = with_leader(links, "high", "via", F.min("low"))
+    moved = led.selectExpr("if(leader < low, low, high) AS high", "least(leader, low) AS low")
+    return moved.distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:
