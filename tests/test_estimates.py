@@ -10,7 +10,7 @@ from datetime import timedelta
 import pytest
 
 from tests.support import rows_of, run_duckdb
-from txnwatch.analytics.estimates import heavy_merchants
+from txnwatch.analytics.estimates import amount_quantiles, heavy_merchants
 from txnwatch.operators.numbering import mark_exact_sample
 from txnwatch.plans import quality, trends
 
@@ -54,6 +54,17 @@ def test_quantiles_are_stored_amounts_of_nearly_the_right_rank(spark, source):
             assert first - slack <= share * txns <= last + slack
 
 
+def test_quantiles_hold_for_a_group_far_larger_than_its_sketch(spark):
+    count = 1_000_000
+    transactions = spark.range(1, count + 1, numPartitions=24).selectExpr(
+        "id AS txn_id", "0L AS account_id", "'ATM' AS txn_type", "id::decimal(15,2) AS amount"
+    )
+    accounts = spark.range(1).selectExpr("id AS account_id", "'Savings' AS account_type")
+    [found] = rows_of(amount_quantiles(transactions, accounts), "p50", "p90", "p99")
+    for share, value in zip((0.5, 0.9, 0.99), found, strict=True):
+        assert abs(float(value) - share * count) <= 0.001 * count
+
+
 def test_a_heavy_merchant_is_found_wherever_its_rows_lie(spark):
     name = "CASE WHEN id < 100 THEN 'early' WHEN id % 199 = 100 THEN 'spread' ELSE string(id) END"
     transactions = spark.range(0, 20_000, numPartitions=7).selectExpr(f"{name} AS merchant")
@@ -83,7 +94,12 @@ def test_sample_is_exact_and_ignores_how_rows_are_split(spark, rate, size):
 
 @pytest.mark.parametrize(
     "query",
-    [trends.approx_active_accounts, trends.approx_amount_quantiles, quality.flag_exact_sample],
+    [
+        trends.approx_active_accounts,
+        trends.approx_amount_quantiles,
+        trends.approx_heavy_merchants,
+        quality.flag_exact_sample,
+    ],
 )
 def test_empty_tables_give_no_rows(spark, empty_source, query):
     assert rows_of(query(spark, empty_source)) == []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,26 +13,22 @@ from txnwatch.functions.figures import cents, is_flagged
 from txnwatch.functions.text import has_merchant, merchant_key
 from txnwatch.operators.joins import with_account
 from txnwatch.schema import MONEY
-from txnwatch.session import estimated_bytes, shuffle_partitions
 from txnwatch.sources.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8 percent.
 _REGISTER_BITS = 14
 
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 4_000
+# At this sketch size, 99 in 100 quantiles are off by less than 0.02 percent in rank.
+_QUANTILE_ITEMS = 16_384
 
 _MERGE_LANES = 256
-_TASK_BYTES = 1 << 32
 
 
 def active_accounts(transactions: DataFrame, days: int = TREND_DAYS) -> DataFrame:
     """Estimated distinct accounts on each day, and over that day and the `days` before it."""
     account = F.col("account_id")
-    # Sketches merge in two levels, so no task gathers a day's sketches from the whole scan.
-    lane = F.spark_partition_id() % _MERGE_LANES
     daily = (
-        transactions.withColumn("lane", lane)
+        transactions.withColumn("lane", _lane())
         .groupBy(F.to_date("txn_date").alias("day"), "lane")
         .agg(
             F.count("*").alias("txns"),
@@ -88,19 +85,30 @@ def active_accounts(transactions: DataFrame, days: int = TREND_DAYS) -> DataFram
 def amount_quantiles(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Estimated percentiles of the amount per account type and transaction type."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    # The sketch holds doubles, in which whole cents are exact.
-    estimates = F.percentile_approx(cents("amount"), list(quantiles.values()), _QUANTILE_ACCURACY)
+    group = "account_type", "txn_type"
+
+    def estimate(share: float) -> Column:
+        whole_cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit(share))
+        known = F.when(F.isnotnull("max_amount"), whole_cents)
+        return (known.cast("decimal(15,0)") / 100).cast(MONEY)
+
     return (
-        with_account(_in_fewer_tasks(transactions), accounts.select("account_id", "account_type"))
-        .groupBy("account_type", "txn_type")
+        with_account(transactions, accounts.select("account_id", "account_type"))
+        .withColumn("lane", _lane())
+        .groupBy(*group, "lane")
         .agg(
             F.count("*").alias("txns"),
             F.max("amount").alias("max_amount"),
-            *(
-                (estimates[i].cast("decimal(15,0)") / 100).cast(MONEY).alias(name)
-                for i, name in enumerate(quantiles)
-            ),
+            F.kll_sketch_agg_bigint(cents("amount"), _QUANTILE_ITEMS).alias("sketch"),
+        )
+        .groupBy(*group)
+        .agg(
+            F.sum("txns").alias("txns"),
+            F.max("max_amount").alias("max_amount"),
+            F.kll_merge_agg_bigint("sketch", _QUANTILE_ITEMS).alias("sketch"),
         )
+        .withColumns({name: estimate(share) for name, share in quantiles.items()})
+        .drop("sketch")
     )
 
 
@@ -110,9 +118,17 @@ def heavy_merchants(transactions: DataFrame, min_share: float = 0.005) -> DataFr
     A frequent-items sketch names at most 2 / `min_share` candidates, missing none that qualifies,
     and a second scan counts only those. The long tail of small merchants is never shuffled.
     """
-    visits = _in_fewer_tasks(transactions).where(has_merchant()).select(merchant_key())
-    candidates = visits.freqItems(["merchant_key"], min_share / 2).toDF("keys")
-    candidates = candidates.select(F.explode("keys").alias("candidate"))
+    visits = transactions.where(has_merchant()).select(merchant_key())
+    # With four counters per candidate, a count is off by less than a third of `min_share`.
+    most = math.ceil(2 / min_share)
+    candidates = (
+        visits.withColumn("lane", _lane())
+        .groupBy("lane")
+        .agg(F.expr(f"approx_top_k_accumulate(merchant_key, {4 * most}) AS sketch"))
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {4 * most}) AS sketch"))
+        .selectExpr(f"explode(approx_top_k_estimate(sketch, {most}).item) AS candidate")
+    )
     counts = materialize(
         visits.join(F.broadcast(candidates), F.col("merchant_key") == F.col("candidate"), "left")
         .groupBy(F.col("candidate").alias("merchant_key"))
@@ -124,11 +140,9 @@ def heavy_merchants(transactions: DataFrame, min_share: float = 0.005) -> DataFr
     )
 
 
-def _in_fewer_tasks(rows: DataFrame) -> DataFrame:
-    """One task merges a group's sketches, so make few: one per core or per few gigabytes."""
-    spark = rows.sparkSession
-    for_the_cluster = max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
-    return rows.coalesce(max(for_the_cluster, min(estimated_bytes(rows) // _TASK_BYTES, 1 << 30)))
+def _lane() -> Column:
+    """Sketches merge lane by lane first, so no task gathers a group's from the whole scan."""
+    return F.spark_partition_id() % _MERGE_LANES
 
 
 def _mark(at: Column, direction: int, adds: bool, reads: bool) -> Column:
