@@ -12,7 +12,8 @@ and a spanning forest, never its pairs.
 Odd input:
 - A vector links with nothing if it is null, empty or zero, if it holds a null or non-finite
   component, or if its label is null. Vectors of different lengths do not link.
-- Rows repeated under one id are one vector. Rows without an id are left out.
+- Rows under one id are one vector: of different usable ones, the least by label and components.
+- Rows without an id are left out.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnwatch.llm.salting import with_leader
 from txnwatch.operators.graphs import components_of_links
+from txnwatch.operators.salting import with_leader
 from txnwatch.session import shuffle_partitions
 from txnwatch.sources.scratch import Steps, materialize
 
@@ -53,7 +54,7 @@ def embedding_components(
         F.col("vec_id").cast("long"), F.when(is_usable, F.struct("label", "embedding")).alias("key")
     )
     with Steps() as steps:
-        usable = vectors.where("key IS NOT NULL").dropDuplicates(["vec_id"])
+        usable = vectors.where("key IS NOT NULL").groupBy("vec_id").agg(F.min("key").alias("key"))
         copies = steps.materialize(
             with_leader(usable, "key", "vec_id", F.min("vec_id")).selectExpr(
                 "vec_id",

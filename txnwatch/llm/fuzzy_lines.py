@@ -13,8 +13,9 @@ nine in ten lines of 100 words, two in three of 35 words and one in three of 15.
 
 Odd input:
 - Lines without a letter, blank ones included, always stay. Null and empty texts are unchanged.
-- Rows repeated under one id are one document and get the same text. Rows without an id are
-  unchanged and remove nothing from others.
+- Rows with the same id and text are one document and get the same result. Different texts under
+  one id are different documents, in the order of their hashes.
+- Rows without an id are unchanged and remove nothing from others.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.llm.linking import verified_groups
-from txnwatch.llm.salting import salted_join
-from txnwatch.llm.tables import unused_name
+from txnwatch.llm.tables import text_version, unused_name
+from txnwatch.operators.salting import salted_join
 from txnwatch.session import defaulting
 from txnwatch.sources.scratch import Steps, materialize
 
@@ -70,31 +71,36 @@ def drop_repeated_lines(
 
     Every row is returned, even if its text becomes empty. Other columns are unchanged.
     """
-    dropped = unused_name(documents, "dropped")
+    dropped, version = (unused_name(documents, name) for name in ("dropped", "version"))
     per_document = materialize(
         repeated_lines(documents, method)
-        .groupBy("doc_id")
+        .groupBy("doc_id", F.col("version").alias(version))
         .agg(F.sort_array(F.collect_list("line")).alias(dropped))
     )
     # The removals are never larger than the texts, which a hash join lets through unsorted.
-    marked = documents.join(per_document.hint("shuffle_hash"), "doc_id", "left")
+    marked = documents.withColumn(version, text_version()).join(
+        per_document.hint("shuffle_hash"), ["doc_id", version], "left"
+    )
     shortened = marked.withColumns(
         {
             "text": F.when(F.isnull(dropped), F.col("text")).otherwise(_without(F.col(dropped))),
             count_as: F.coalesce(F.array_size(dropped), F.lit(0)),
         }
     )
-    return shortened.drop(dropped)
+    return shortened.drop(dropped, version)
 
 
 def repeated_lines(documents: DataFrame, method: FuzzyLines = FuzzyLines()) -> DataFrame:
-    """(`doc_id`, `line`) of every occurrence but the first of its group; lines count from 0."""
+    """(`doc_id`, `version`, `line`) of every occurrence but the first of its group.
+
+    The version is the document's `text_version`, and lines count from 0.
+    """
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
     with Steps() as steps, defaulting(texts.sparkSession, _HASH_JOINS):
         occurrences = steps.materialize(line_fingerprints(texts))
         distinct = steps.materialize(
             occurrences.groupBy("fingerprint", "digest", "words")
-            .agg(F.min(F.struct("doc_id", "line")).alias("node"))
+            .agg(F.min(F.struct("doc_id", "place")).alias("node"))
             .drop("digest")
         )
         buckets = _shared_buckets(distinct, method, steps)
@@ -110,34 +116,45 @@ def repeated_lines(documents: DataFrame, method: FuzzyLines = FuzzyLines()) -> D
             partial(_alike, method=method),
         )
         first = distinct.select("node.*")
-        later_copies = occurrences.select("doc_id", "line").join(first, ["doc_id", "line"], "anti")
+        later_copies = occurrences.select(first.columns).join(first, first.columns, "anti")
         variants = groups.where("node <> component").select("node.*")
-        return materialize(later_copies.unionByName(variants).distinct())
+        return materialize(_located(later_copies.unionByName(variants).distinct()))
 
 
 def line_fingerprints(texts: DataFrame) -> DataFrame:
-    """(`doc_id`, `line`, `words`, `digest`, `fingerprint`) for every line that has a word.
+    """(`doc_id`, `place`, `words`, `digest`, `fingerprint`) for every line that has a word.
 
     A bit of the fingerprint is set if most distinct words' hashes have it. One sum counts two
     bits, in its two halves, and the whole vote runs as one aggregation in generated code.
     """
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = texts.withColumn("version", text_version()).select(
+        "doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line", "text")
+    )
     # As a generated column the words are computed once, not again in each expression below.
-    lines = lines.select("doc_id", "line", F.explode(F.array(_words("text"))).alias("normal"))
+    lines = lines.select("doc_id", _place(), F.explode(F.array(_words("text"))).alias("normal"))
     lines = lines.selectExpr("*", "size(normal) AS words", "xxhash64(normal) AS digest")
     hashes = lines.withColumn("hash", F.explode(F.array_distinct("normal")))
     both_halves = 1 << 32 | 1
-    votes = hashes.groupBy("doc_id", "line", "words", "digest").agg(
+    votes = hashes.groupBy("doc_id", "place", "words", "digest").agg(
         F.expr(f"({(1 << 30) - 1} - count(*) DIV 2) * {both_halves}").alias("bias"),
         *(F.expr(f"sum((hash >>> {bit}) & {both_halves}) AS votes{bit}") for bit in range(32)),
     )
     # With the bias added, a majority is what carries into bit 30 of its half.
     bits = (f"((((votes{bit} + bias) >> 30) & {both_halves}) << {bit})" for bit in range(32))
     return votes.selectExpr(
-        "doc_id", "line", "words", "digest", f"{' | '.join(bits)} AS fingerprint"
+        "doc_id", "place", "words", "digest", f"{' | '.join(bits)} AS fingerprint"
     )
 
 
+def _place() -> Column:
+    """A text's `version` and a `line` of it as one number, which keeps the shuffled rows narrow."""
+    return F.expr("shiftleft(bigint(version), 32) | line").alias("place")
+
+
+def _located(places: DataFrame) -> DataFrame:
+    return places.selectExpr("doc_id", "int(place >> 32) version", f"int(place & {2**31 - 1}) line")
+
+
 def _words(line: Column | str) -> Column:
     """The hash of each word. Numbers are much cheaper to compare and deduplicate than texts."""
     words = F.regexp_extract_all(F.lower(line), F.lit(_LETTERS), 0)
@@ -167,9 +184,13 @@ def _contents(texts: DataFrame, members: DataFrame) -> DataFrame:
 
     A word's hash picks one of the 2^20 supplementary characters.
     """
-    wanted = members.groupBy("node.doc_id").agg(F.collect_set("node.line").alias("wanted"))
-    split = texts.join(wanted.hint("shuffle_hash"), "doc_id").select(
-        "doc_id", "wanted", F.split("text", "\n").alias("lines")
+    document = ["doc_id", "version"]
+    candidates = _located(members.select("node.*"))
+    wanted = candidates.groupBy(document).agg(F.collect_set("line").alias("wanted"))
+    split = (
+        texts.withColumn("version", text_version())
+        .join(wanted.hint("shuffle_hash"), document)
+        .select(*document, "wanted", F.split("text", "\n").alias("lines"))
     )
     lines = split.withColumn("line", F.explode("wanted"))
     symbols = F.transform(
@@ -177,7 +198,7 @@ def _contents(texts: DataFrame, members: DataFrame) -> DataFrame:
         lambda word: F.lpad(F.hex(F.pmod(word, F.lit(1 << 20)) + (1 << 16)), 8, "0"),
     )
     content = F.decode(F.unhex(F.array_join(symbols, "")), "UTF-32")
-    return lines.select(F.struct("doc_id", "line").alias("node"), content.alias("content"))
+    return lines.select(F.struct("doc_id", _place()).alias("node"), content.alias("content"))
 
 
 def _allowed_edits(first_words: Column, second_words: Column, method: FuzzyLines) -> Column:

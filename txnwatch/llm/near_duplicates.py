@@ -12,7 +12,8 @@ the defaults, a pair of 100 words or more at the threshold is missed about once
 Odd input:
 - A text of fewer words than a shingle matches only the texts with the same words.
 - A text without words matches only equal texts, and a null text counts as empty.
-- Rows repeated under one id are one document. Rows without an id are left out.
+- Rows under one id are one document; of different texts, that with the least hash stands for it.
+- Rows without an id are left out.
 """
 
 from __future__ import annotations
@@ -30,8 +31,9 @@ from pyspark.sql import functions as F
 from txnwatch.llm.alignment import banded_distance
 from txnwatch.llm.linking import verified_groups
 from txnwatch.llm.overlaps import overlapping_pairs
-from txnwatch.llm.salting import with_leader
+from txnwatch.llm.tables import one_per_id, text_version
 from txnwatch.llm.words import labelled_by_occurrence, mixed, text_runs, window_hashes, words_of
+from txnwatch.operators.salting import with_leader
 from txnwatch.sources.scratch import Steps, materialize
 
 # The shingles of a text are counted, modulo 2, in this many 64-bit words of counters.
@@ -57,32 +59,30 @@ def duplicate_classes(documents: DataFrame, method: OrderMinHash = OrderMinHash(
     Classes are connected: copies of copies belong together even if they are not alike themselves.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
+    texts = texts.withColumn("version", text_version())
     with Steps() as steps:
         sketches = steps.materialize(
             texts.mapInArrow(
-                partial(_sketches, method=method), "doc_id long, digest binary, buckets array<long>"
+                partial(_sketches, method=method),
+                "doc_id long, version int, digest binary, buckets array<long>",
             )
         )
-        digests = sketches.select("doc_id", "digest")
-        originals = steps.materialize(
-            with_leader(digests, "digest", "doc_id", F.min("doc_id"))
-            .groupBy("doc_id")
-            .agg(F.min(F.coalesce("leader", "doc_id")).alias("node"))
-        )
+        digests = sketches.groupBy("doc_id").agg(F.min_by("digest", "version").alias("digest"))
+        led = with_leader(digests, "digest", "doc_id", F.min("doc_id"))
+        originals = steps.materialize(led.selectExpr("doc_id", "coalesce(leader, doc_id) AS node"))
         distinct = sketches.join(originals.where("doc_id = node"), "doc_id")
-        hashed = distinct.dropDuplicates(["doc_id"]).selectExpr("node", "explode(buckets) bucket")
+        distinct = distinct.groupBy("doc_id").agg(F.min_by("buckets", "version").alias("buckets"))
+        hashed = distinct.selectExpr("doc_id AS node", "explode(buckets) AS bucket")
         members = steps.materialize(
             with_leader(hashed, "bucket", "node", F.min("node"), "inner").select("node", "bucket")
         )
         candidates = members.selectExpr("node AS doc_id").distinct().hint("shuffle_hash")
-        contents = steps.materialize(
-            texts.join(candidates, "doc_id")
-            .mapInArrow(
-                partial(_contents, method=method),
-                "node long, sketch struct<shingles long, parity array<long>>, content array<int>",
-            )
-            .dropDuplicates(["node"])
+        contents = texts.join(candidates, "doc_id").mapInArrow(
+            partial(_contents, method=method),
+            "node long, version int, sketch struct<shingles long, parity array<long>>,"
+            " content array<int>",
         )
+        contents = steps.materialize(one_per_id(contents, "node", "version"))
         groups = verified_groups(
             steps.materialize(members.join(contents.select("node", "sketch"), "node")),
             contents,
@@ -96,7 +96,8 @@ def duplicate_classes(documents: DataFrame, method: OrderMinHash = OrderMinHash(
 def drop_near_duplicates(documents: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """One document of each class, with all its columns."""
     kept = duplicate_classes(documents, method).where("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "semi").dropDuplicates(["doc_id"]).to(documents.schema)
+    chosen = one_per_id(documents.join(kept, "doc_id", "semi"), "doc_id", text_version())
+    return chosen.to(documents.schema.toNullable())
 
 
 def order_sketch(shingles: np.ndarray, method: OrderMinHash) -> np.ndarray:
@@ -146,6 +147,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], method: OrderMinHash) -> Iterat
         yield pa.record_batch(
             {
                 "doc_id": rows["doc_id"],
+                "version": rows["version"],
                 "digest": digests,
                 "buckets": pa.array(buckets, pa.list_(pa.int64())),
             }
@@ -165,7 +167,12 @@ def _contents(batches: Iterator[pa.RecordBatch], method: OrderMinHash) -> Iterat
             contents.append(shingles)
             sketches.append({"shingles": len(shingles), "parity": parity})
         yield pa.record_batch(
-            {"node": rows["doc_id"], "sketch": pa.array(sketches, layout), "content": contents}
+            {
+                "node": rows["doc_id"],
+                "version": rows["version"],
+                "sketch": pa.array(sketches, layout),
+                "content": contents,
+            }
         )
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from txnwatch.llm.attention import AttentionModel, fit_attention
 from txnwatch.llm.passages import FEATURES, describe_passages
+from txnwatch.llm.tables import one_per_id
 from txnwatch.llm.words import text_runs
 from txnwatch.sources.scratch import Steps
 
@@ -61,13 +62,12 @@ def fit_quality_model(
         .limit(max_documents)
     )
     labelled = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    described = labelled.mapInArrow(
+        partial(_bags, passage_words=passage_words),
+        "draw long, label int, passages long, features binary",
+    )
     with Steps() as scratch:
-        bags = scratch.materialize(
-            labelled.mapInArrow(
-                partial(_bags, passage_words=passage_words),
-                "draw long, label int, passages long, features binary",
-            ).dropDuplicates(["draw"])
-        )
+        bags = scratch.materialize(one_per_id(described, "draw", F.xxhash64("features")))
         left_out = _over_budget(sorted(bags.select("draw", "passages").collect()), max_passages)
         rows = sorted(bags.where(~F.col("draw").isin(left_out)).toLocalIterator())
     features = [np.frombuffer(row.features, "<f2").reshape(-1, FEATURES) for row in rows]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COLUMNS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -18,6 +19,17 @@ def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.schema(COLUMNS[name]).parquet(f"{source}/{name}.parquet")
 
 
+def text_version() -> Column:
+    """A 32-bit hash of `text`, which tells apart different texts that have the same id."""
+    return F.shiftright(F.xxhash64("text"), 32).cast("int")
+
+
+def one_per_id(rows: DataFrame, id_column: str, by: Column | str) -> DataFrame:
+    """Of each id's rows, that with the least `by`. Unlike `dropDuplicates`, a retry picks alike."""
+    least = F.min_by(F.struct(rows["*"]), by)
+    return rows.groupBy(id_column).agg(least.alias("row")).select("row.*")
+
+
 def unused_name(rows: DataFrame, wish: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}

@@ -8,6 +8,7 @@ Odd input:
 - A null page is an empty payload, and a null address is written as `about:blank`. White space and
   control characters in an address are percent-encoded.
 - Every row gives a record, even a repeated one. A row without an id is always a response.
+  Different payloads under one id are each judged by themselves.
 - An empty table gives an archive without records. A damaged archive raises `DamagedArchive`.
 """
 
@@ -30,8 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from txnwatch.llm.salting import with_leader
 from txnwatch.llm.words import text_runs
+from txnwatch.operators.salting import with_leader
 from txnwatch.session import shuffle_partitions
 from txnwatch.sources.scratch import Steps, materialize
 
@@ -86,16 +87,15 @@ def write_warc(
     """
     pages = pages.select(
         F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("text")
-    )
+    ).withColumn("key", F.unhex(F.sha2("text", 256)))
     eligible = pages.where(F.isnotnull("page_id") & (F.octet_length("text") >= revisit_from_bytes))
     with Steps() as steps:
-        digests = steps.materialize(eligible.selectExpr("page_id", "unhex(sha2(text, 256)) AS key"))
+        digests = steps.materialize(eligible.select("page_id", "key"))
         led = with_leader(digests, "key", "page_id", F.max("page_id"), how="inner")
-        revisits = materialize(
-            led.where("page_id <> leader").groupBy("page_id").agg(F.max("leader").alias("original"))
-        )
+        later = led.where("page_id <> leader").selectExpr("page_id", "key", "leader AS original")
+        revisits = materialize(later.distinct())
     date = (fetched_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    marked = pages.join(revisits, "page_id", "left")
+    marked = pages.join(revisits, ["page_id", "key"], "left").drop("key")
     members = marked.mapInArrow(partial(_members, date=date), "member binary")
     # Spark's text writer commits each file once, on any file system, whatever tasks are retried.
     # It ends each row with a separator, and so supplies the zero byte that ends each member.
