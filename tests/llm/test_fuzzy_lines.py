@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 import pytest
@@ -47,15 +48,9 @@ def test_the_result_equals_that_of_comparing_all_lines(spark, monkeypatch):
         shuffled = sorted(parent)
         lines.append(shuffled if number % 11 == 0 else corpus.edited(parent, number % 3, number))
     lines.reverse()
-    prints, method = simhashes(spark, lines), FuzzyLines()
 
     def linked(a: int, b: int) -> bool:
-        differing = prints[a] ^ prints[b]
-        return (
-            any(not differing & mask & ALL_BITS for mask in method.masks())
-            and differing.bit_count() <= method.max_distance
-            and 5 * corpus.edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
-        )
+        return 5 * corpus.edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
 
     numbers = range(len(lines))
     first = corpus.least_connected(numbers, (p for p in combinations(numbers, 2) if linked(*p)))
@@ -76,8 +71,8 @@ def test_fingerprints_within_the_pigeonhole_distance_share_a_key(method):
         assert any(not sum(1 << bit for bit in bits) & mask for mask in method.masks())
 
 
-def test_the_documented_share_of_changed_lines_is_found(spark):
-    least_shares, rows = {15: 0.25, 35: 0.6, 100: 0.85}, []
+def test_every_line_with_one_word_changed_is_found(spark):
+    least_shares, rows = {15: 1.0, 35: 1.0, 100: 1.0}, []
     for count in least_shares:
         for seed in range(1000 * count, 1000 * count + 300):
             words = corpus.prose(seed, count)
@@ -88,6 +83,39 @@ def test_the_documented_share_of_changed_lines_is_found(spark):
     assert all(shares[count] >= least for count, least in least_shares.items()), shares
 
 
+def test_evenly_spread_edits_count_up_to_the_threshold_and_no_further(spark):
+    rows, expected = [], {}
+    for count in (*range(5, 32), 100, 400):
+        for kind in ("replaced", "dropped", "added", "too many"):
+            words = corpus.prose(len(rows), count)
+            changed = list(words)
+            for place in reversed(range(3, count - 1, 5)):
+                changed[place : place + 1] = [] if kind in ("dropped", "added") else ["xx"]
+            if kind == "too many":
+                changed[0] = "xx"
+            lines = [" ".join(words), " ".join(changed)][:: -1 if kind == "added" else 1]
+            expected[len(rows)] = "\n".join(lines) if kind == "too many" else lines[0]
+            rows.append((len(rows), "\n".join(lines)))
+    assert texts_after(spark, rows) == expected
+
+
+@pytest.mark.parametrize(("percent", "vocabulary"), [(80, 3), (40, 25)])
+def test_lines_of_common_words_are_grouped_as_by_plain_edit_similarity(spark, percent, vocabulary):
+    draw, words = random.Random(0), corpus.prose(0, vocabulary)
+    lines = [draw.choices(words, k=draw.randint(1, 12)) for _ in range(200)]
+    links = [
+        (a, b)
+        for (a, one), (b, other) in combinations(enumerate(lines), 2)
+        if 100 * corpus.edit_distance(one, other) <= (100 - percent) * max(len(one), len(other))
+    ]
+    first = corpus.least_connected(range(len(lines)), links)
+    assert 30 < len(set(first.values())) < 170
+
+    rows = list(enumerate(map(" ".join, lines)))
+    found = texts_after(spark, rows, FuzzyLines(threshold=percent / 100))
+    assert found == {n: line if first[n] == n else "" for n, line in rows}
+
+
 def test_odd_rows(spark):
     long = corpus.text(3, 70_000)
     before_and_after = [

@@ -1,15 +1,20 @@
 """Removing lines that recur across a corpus, exactly or with small changes, in Spark SQL alone.
 
 A line is normalised to its words: the runs of letters, in lower case. Lines with the same words
-are equal, whatever their punctuation, spacing or numbers. Each distinct line gets a 64-bit SimHash
-of its set of words, which is cut into blocks. Lines that agree on some blocks are candidates; by
-the pigeonhole principle that includes all lines within `blocks - matching_blocks` bits (Manku et
-al., "Detecting Near-Duplicates for Web Crawling", 2007). Candidates are linked if their edit
+are equal, whatever their punctuation, spacing or numbers. Two lines are linked if their edit
 similarity, counted in words, reaches the threshold. Of each connected group, only the first
-occurrence in (`doc_id`, line number) order stays.
+occurrence in (`doc_id`, line number) order stays. The groups are those of comparing all lines.
 
-SimHash moves further when a short line changes. With one word replaced, the defaults find about
-nine in ten lines of 100 words, two in three of 35 words and one in three of 15.
+Candidates come from two kinds of key:
+- Blocks of a 64-bit SimHash of the line's set of words. By the pigeonhole principle, all lines
+  within `blocks - matching_blocks` bits share one (Manku et al., "Detecting Near-Duplicates for Web
+  Crawling", 2007). They connect close copies even where all their wording is common.
+- The line's rarest pairs of adjacent words, which leave no link out. An edit breaks at most two
+  pairs, so if each line takes one more than it can lose, linked lines both take the rarest that
+  they share (Xiao et al., "Ed-Join", 2008).
+
+A line that has more pairs to itself than it can lose has no link, and gets no keys. Lines that are
+mostly one template, yet not alike, are held against each other in tiles, at a quadratic cost.
 
 Odd input:
 - Lines without a letter, blank ones included, always stay. Null and empty texts are unchanged.
@@ -21,7 +26,7 @@ Odd input:
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -41,14 +46,21 @@ _ROUNDING = 1e-9
 # Where every partition proves to be under this size, joins hash their narrow rows and sort nothing.
 _HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
+# Word pairs are counted in so many parts, one after the other, which bounds the shuffle files.
+_COUNTING_PASSES = 4
+
+# Each of these columns holds 64 bits: whether an odd number of a line's words hash to the bit.
+_PARITIES = [f"parity{part}" for part in range(4)]
+
 
 @dataclass(frozen=True)
 class FuzzyLines:
     """When two lines count as the same.
 
-    Candidates agree on `matching_blocks` of the `blocks` and differ in at most `max_distance` bits.
-    The default keys have 25 bits, which suits up to some billions of distinct lines; for more,
-    raise both block counts by one or two.
+    Only `threshold` decides the result. The rest tunes the SimHash keys, which pair the lines that
+    agree on `matching_blocks` of the `blocks` and differ in at most `max_distance` bits. The
+    default keys have 25 bits, which suits up to some billions of distinct lines; for more, raise
+    both block counts by one or two.
     """
 
     threshold: float = 0.8
@@ -56,6 +68,15 @@ class FuzzyLines:
     matching_blocks: int = 2
     max_distance: int = 8
 
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1:
+            raise ValueError("the threshold must be above 0 and at most 1")
+
+    @property
+    def span(self) -> int:
+        """The words in a pair. Lines less than half alike may share only single words."""
+        return 2 if self.threshold >= 0.5 else 1
+
     def masks(self) -> list[int]:
         """The bits of each choice of matching blocks, as signed 64-bit numbers."""
         edges = [64 * block // self.blocks for block in range(self.blocks + 1)]
@@ -97,42 +118,59 @@ def repeated_lines(documents: DataFrame, method: FuzzyLines = FuzzyLines()) -> D
     """
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
     with Steps() as steps, defaulting(texts.sparkSession, _HASH_JOINS):
-        occurrences = steps.materialize(line_fingerprints(texts))
+        occurrences = steps.materialize(_lines(texts))
         distinct = steps.materialize(
-            occurrences.groupBy("fingerprint", "digest", "words")
-            .agg(F.min(F.struct("doc_id", "place")).alias("node"))
-            .drop("digest")
+            occurrences.groupBy("digest", "words").agg(F.min(_node()).alias("node"))
         )
-        buckets = _shared_buckets(distinct, method, steps)
-        members = steps.materialize(
-            salted_join(distinct, buckets, "fingerprint", spread_by="node").select(
-                "bucket", "node", F.struct("fingerprint", "words").alias("sketch")
-            )
+        first = distinct.select("node.*")
+        later_copies = steps.materialize(
+            occurrences.select(first.columns).join(first, first.columns, "anti")
         )
+        passes = [
+            steps.materialize(_pair_counts(occurrences, part, method))
+            for part in range(_COUNTING_PASSES)
+        ]
+        counts = reduce(DataFrame.union, passes)
+        linkable = steps.materialize(_linkable(distinct, counts, method))
+        lines = steps.materialize(occurrences.join(linkable, first.columns), replacing=occurrences)
+        rarest = steps.materialize(_rarest_pairs(lines, counts, method))
+        steps.release(distinct, linkable, *passes)
+        sketches = steps.materialize(_sketches(lines))
+        buckets = _shared_buckets(sketches, method, steps)
+        by_blocks = salted_join(sketches, buckets, "fingerprint", spread_by="node")
+        by_pairs = rarest.join(sketches, "node").withColumn("bucket", F.explode("bucket"))
         groups = verified_groups(
-            members,
-            steps.materialize(_contents(texts, members)),
+            steps.materialize(by_blocks.unionByName(by_pairs).select("bucket", "node", "sketch")),
+            steps.materialize(_contents(lines), replacing=lines),
             partial(_may_link, method=method),
             partial(_alike, method=method),
         )
-        first = distinct.select("node.*")
-        later_copies = occurrences.select(first.columns).join(first, first.columns, "anti")
         variants = groups.where("node <> component").select("node.*")
         return materialize(_located(later_copies.unionByName(variants).distinct()))
 
 
 def line_fingerprints(texts: DataFrame) -> DataFrame:
-    """(`doc_id`, `place`, `words`, `digest`, `fingerprint`) for every line that has a word.
+    """(`doc_id`, `place`, `words`, `digest`, `fingerprint`) for every line that has a word."""
+    return _fingerprints(_lines(texts))
 
-    A bit of the fingerprint is set if most distinct words' hashes have it. One sum counts two
-    bits, in its two halves, and the whole vote runs as one aggregation in generated code.
-    """
+
+def _lines(texts: DataFrame) -> DataFrame:
+    """(`doc_id`, `place`, `normal`, `words`, `digest`) for every line that has a word."""
     lines = texts.withColumn("version", text_version()).select(
         "doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line", "text")
     )
     # As a generated column the words are computed once, not again in each expression below.
     lines = lines.select("doc_id", _place(), F.explode(F.array(_words("text"))).alias("normal"))
     lines = lines.selectExpr("*", "size(normal) AS words", "xxhash64(normal) AS digest")
+    return lines.where("words > 0")
+
+
+def _fingerprints(lines: DataFrame) -> DataFrame:
+    """A bit of the fingerprint is set if most distinct words' hashes have it.
+
+    One sum counts two bits, in its two halves, and the whole vote runs as one aggregation in
+    generated code.
+    """
     hashes = lines.withColumn("hash", F.explode(F.array_distinct("normal")))
     both_halves = 1 << 32 | 1
     votes = hashes.groupBy("doc_id", "place", "words", "digest").agg(
@@ -151,6 +189,10 @@ def _place() -> Column:
     return F.expr("shiftleft(bigint(version), 32) | line").alias("place")
 
 
+def _node() -> Column:
+    return F.struct("doc_id", "place").alias("node")
+
+
 def _located(places: DataFrame) -> DataFrame:
     return places.selectExpr("doc_id", "int(place >> 32) version", f"int(place & {2**31 - 1}) line")
 
@@ -161,6 +203,71 @@ def _words(line: Column | str) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
+def _with_pairs(lines: DataFrame, method: FuzzyLines) -> DataFrame:
+    """A row per `pair` of adjacent words. The outer words also pair with the line's ends."""
+    starts = F.expr(f"explode(sequence({1 - method.span}, words - 1))")
+    words = (F.expr(f"coalesce(get(normal, start + {step}), 0L)") for step in range(method.span))
+    return lines.withColumn("start", starts).withColumn("pair", F.xxhash64(*words))
+
+
+def _pair_counts(lines: DataFrame, part: int, method: FuzzyLines) -> DataFrame:
+    """(`pair`, `digest`, `uses`) for one part of all pairs. A row has either a pair or a digest.
+
+    A pair that different lines share comes with its uses, and a line's digest with the number of
+    distinct pairs that it has to itself.
+    """
+    holders = (
+        _with_pairs(lines, method)
+        .where(f"pmod(pair, {_COUNTING_PASSES}) = {part}")
+        .groupBy("pair")
+        .agg(*map(F.expr, ("min(digest) AS low", "max(digest) AS high", "count(*) AS uses")))
+    )
+    return holders.groupBy(
+        F.expr("if(low < high, pair, NULL) AS pair"), F.expr("if(low = high, low, NULL) AS digest")
+    ).agg(F.expr("sum(if(low < high, uses, 1)) AS uses"))
+
+
+def _linkable(distinct: DataFrame, counts: DataFrame, method: FuzzyLines) -> DataFrame:
+    """(`doc_id`, `place`, `keys`) of the lines that may have a link, with the shared pairs to take.
+
+    A longer partner allows more edits, but its further words are insertions, which break one pair
+    each. So a line's own length bounds what it can lose.
+    """
+    own = counts.where("digest IS NOT NULL").groupBy("digest").agg(F.sum("uses").alias("own"))
+    words = F.col("words")
+    losable = F.floor(method.span * (1 - method.threshold) * words + method.span * _ROUNDING)
+    keys = (losable + 1 - F.coalesce("own", F.lit(0))).cast("int").alias("keys")
+    editable = distinct.where(_allowed_edits(words, words + 1, method) > 0)
+    return editable.join(own, "digest", "left").select("node.*", keys).where("keys > 0")
+
+
+def _rarest_pairs(lines: DataFrame, counts: DataFrame, method: FuzzyLines) -> DataFrame:
+    """(`node`, `bucket`) with an array of each line's rarest shared pairs, `keys` at most.
+
+    Adaptive execution splits the rows of a very common pair.
+    """
+    pairs = _with_pairs(lines, method).select(_node(), "keys", "pair")
+    shared = counts.where("pair IS NOT NULL").select("pair", "uses")
+    ranked = (
+        pairs.join(shared, "pair")
+        .groupBy("node", "keys")
+        .agg(F.sort_array(F.collect_list(F.struct("uses", "pair"))).alias("ranked"))
+    )
+    return ranked.selectExpr("node", "array_distinct(slice(ranked.pair, 1, keys)) AS bucket")
+
+
+def _sketches(lines: DataFrame) -> DataFrame:
+    """(`node`, `fingerprint`, `sketch`), where the sketch gives a lower bound on the edits."""
+    words = lines.select("doc_id", "place", F.explode("normal").alias("word"))
+    part, bit = f"pmod(word >> 6, {len(_PARITIES)})", "shiftleft(1L, int(word & 63))"
+    parities = words.groupBy("doc_id", "place").agg(
+        *(F.expr(f"bit_xor(if({part} = {n}, {bit}, 0L)) {p}") for n, p in enumerate(_PARITIES))
+    )
+    both = _fingerprints(lines).join(parities, ["doc_id", "place"])
+    sketch = F.struct("fingerprint", "words", *_PARITIES)
+    return both.select(_node(), "fingerprint", sketch.alias("sketch"))
+
+
 def _shared_buckets(distinct: DataFrame, method: FuzzyLines, steps: Steps) -> DataFrame:
     """(`fingerprint`, `bucket`) wherever a fingerprint has company: a near one, or several lines.
 
@@ -179,26 +286,17 @@ def _shared_buckets(distinct: DataFrame, method: FuzzyLines, steps: Steps) -> Da
     return steps.materialize(near.union(equal))
 
 
-def _contents(texts: DataFrame, members: DataFrame) -> DataFrame:
+def _contents(lines: DataFrame) -> DataFrame:
     """Each candidate line spelt with one character per word, so that `levenshtein` counts words.
 
     A word's hash picks one of the 2^20 supplementary characters.
     """
-    document = ["doc_id", "version"]
-    candidates = _located(members.select("node.*"))
-    wanted = candidates.groupBy(document).agg(F.collect_set("line").alias("wanted"))
-    split = (
-        texts.withColumn("version", text_version())
-        .join(wanted.hint("shuffle_hash"), document)
-        .select(*document, "wanted", F.split("text", "\n").alias("lines"))
-    )
-    lines = split.withColumn("line", F.explode("wanted"))
     symbols = F.transform(
-        _words(F.get("lines", "line")),
+        "normal",
         lambda word: F.lpad(F.hex(F.pmod(word, F.lit(1 << 20)) + (1 << 16)), 8, "0"),
     )
     content = F.decode(F.unhex(F.array_join(symbols, "")), "UTF-32")
-    return lines.select(F.struct("doc_id", _place()).alias("node"), content.alias("content"))
+    return lines.select(_node(), content.alias("content"))
 
 
 def _allowed_edits(first_words: Column, second_words: Column, method: FuzzyLines) -> Column:
@@ -207,9 +305,11 @@ def _allowed_edits(first_words: Column, second_words: Column, method: FuzzyLines
 
 
 def _may_link(first: Column, second: Column, method: FuzzyLines) -> Column:
-    is_near = F.bit_count(first.fingerprint.bitwiseXOR(second.fingerprint)) <= method.max_distance
+    """Replacing a word flips at most two parities; adding or dropping one flips one."""
+    flipped = sum(F.bit_count(first[name].bitwiseXOR(second[name])) for name in _PARITIES)
+    added = F.abs(first.words - second.words)
     allowed = _allowed_edits(first.words, second.words, method)
-    return is_near & (F.abs(first.words - second.words) <= allowed)
+    return (added <= allowed) & (flipped + added <= 2 * allowed)
 
 
 def _alike(pairs: DataFrame, method: FuzzyLines) -> DataFrame:
