@@ -57,7 +57,9 @@ def test_matches_equal_those_of_tiling_all_pairs(spark, filter_bits):
     for doc_id, words in enumerate(texts):
         for item_id, item in enumerate(items):
             tiles = tiles_by_search(item, words, 4)
-            if (coverage := sum(tile[2] for tile in tiles) / len(item)) >= 0.5:
+            lengths = [tile[2] for tile in tiles]
+            is_excerpt = max(lengths, default=0) >= 13 or sum(n for n in lengths if n >= 8) >= 20
+            if (coverage := sum(lengths) / len(item)) >= 0.5 or is_excerpt:
                 expected[doc_id, item_id] = coverage, tiles
     assert 20 < len({doc_id for doc_id, _ in expected}) < 60
 
@@ -72,6 +74,22 @@ def test_matches_equal_those_of_tiling_all_pairs(spark, filter_bits):
     }
 
 
+def test_an_excerpt_counts_however_long_its_item_is(spark):
+    stock = corpus.prose(99, 12)
+    items = [stock + corpus.prose(n, 238) for n in range(6)]
+    leaking = [[(50, 100)], [(50, 13)], [(0, 13)], [(200, 12), (50, 8)]]
+    clean = [[(50, 12)], [(0, 12)], [(200, 11), (50, 8)], [(50, 7), (100, 7), (150, 7)]]
+    texts = [
+        " aside ".join(" ".join(items[0][start : start + length]) for start, length in runs)
+        for runs in leaking + clean
+    ]
+    found = contamination(
+        corpus.documents(spark, enumerate(texts)), benchmark(spark, enumerate(map(" ".join, items)))
+    )
+    expected = [(n, 0, words / 250) for n, words in enumerate((100, 13, 13, 20))]
+    assert sorted(rows_of(found, "doc_id", "item_id", "coverage")) == expected
+
+
 def test_odd_rows(spark):
     item = corpus.prose(1, 24)
     reordered = ", ".join(item[16:] + item[8:16] + item[:8]).upper()

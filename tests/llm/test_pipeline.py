@@ -51,6 +51,17 @@ def test_every_stage_s_decisions_reach_the_packed_ids(spark, folder):
     assert found == {doc_id: document_ids(content) for doc_id, content in expected.items()}
 
 
+def test_a_leak_is_dropped_after_its_inner_lines_were_cut_as_repeats(spark, tmp_path):
+    item = "\n".join(corpus.text(910 + n, count) for n, count in enumerate((11, 15, 15, 11)))
+    items = corpus.documents(spark, [(1, item)]).toDF("item_id", "text")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    holders = [(n, f"{CLEAN[n]} {item} {CLEAN[n + 10]}") for n in (1, 2)]
+    docs = as_documents(spark, [*holders, (3, CLEAN[3])])
+    for name in ("line_dedup", "near_dedup", "decontamination"):
+        docs = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert rows_of(docs, "doc_id") == [(3,)]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, stage):
     given = [(1, None), (2, ""), (None, CLEAN[4]), (3, CLEAN[3]), (3, CLEAN[3]), (61, JUNK[61])]

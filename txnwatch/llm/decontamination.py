@@ -3,7 +3,8 @@
 Texts are compared as words, ignoring case and punctuation. A seed is a run of `min_match` words.
 Documents and items are joined on their seeds, and each pair with enough of them is tiled: its
 longest common runs are marked one after the other, without overlap. A document is contaminated if
-tiles cover `min_coverage` of an item's words.
+tiles cover `min_coverage` of an item's words or, however long the item is, if they make up an
+excerpt: one long run, or enough words in several shorter ones.
 
 The corpus is read once and its texts are not shuffled. A Bloom filter of fixed size passes on only
 the excerpts that may hold a seed. The benchmark is never broadcast, so it may be of any size.
@@ -25,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnwatch.llm.tiling import greedy_tiles
+from txnwatch.llm.tiling import Tile, greedy_tiles
 from txnwatch.llm.words import mixed, text_runs, window_hashes, words_of
 from txnwatch.operators.salting import salted_join, with_leader
 from txnwatch.sources.scratch import Steps, materialize
@@ -41,6 +42,8 @@ _ROUNDING = 1e-9
 class Tiling:
     """What counts as contamination.
 
+    An excerpt is one tile of `min_run` words, or `min_total` words in tiles of `min_part` or more.
+
     The filter has 2^`filter_bits` bits, at most 2^32. It affects only the speed, and works well
     with a hundred or more bits per word of the benchmark.
     """
@@ -48,6 +51,9 @@ class Tiling:
     min_match: int = 4
     min_coverage: float = 0.5
     filter_bits: int = 26
+    min_run: int = 13
+    min_total: int = 20
+    min_part: int = 8
 
 
 def contamination(
@@ -95,13 +101,14 @@ def decontaminate(
 
 
 def _candidate_pairs(excerpts: DataFrame, items: DataFrame, method: Tiling) -> DataFrame:
-    """The pairs whose shared seeds could cover enough of the item.
+    """The pairs whose shared seeds could cover enough of the item, or an excerpt of it.
 
     A stock phrase, as in a question template, would pair its every document with its every item.
     So it is not joined, but credited to all of the item's pairs. That loses none, unless the stock
     phrases alone cover enough of the item; then they are joined like any seed.
     """
-    seeds = items.select("item_id", "needed", F.posexplode("seeds").alias("start", "seed"))
+    needed = F.least("needed", F.lit(min(method.min_run, method.min_total))).alias("needed")
+    seeds = items.select("item_id", needed, F.posexplode("seeds").alias("start", "seed"))
     seeds = with_leader(seeds, "seed", "item_id", F.min("item_id"))
     is_stock = F.coalesce(F.col("group_size") > _STOCK_PHRASE_USES, F.lit(False))
     stock_places = F.when(is_stock, F.expr(f"sequence(start, start + {method.min_match - 1})"))
@@ -181,6 +188,11 @@ def _excerpts(
             yield pa.record_batch(dict(zip(("doc_id", "words", "places", "seeds"), zip(*found))))
 
 
+def _is_excerpt(tiles: list[Tile], method: Tiling) -> bool:
+    in_parts = sum(tile.length for tile in tiles if tile.length >= method.min_part)
+    return in_parts >= method.min_total or any(tile.length >= method.min_run for tile in tiles)
+
+
 def _tiled(batches: Iterator[pa.RecordBatch], method: Tiling) -> Iterator[pa.RecordBatch]:
     for pairs in batches:
         found = []
@@ -189,7 +201,7 @@ def _tiled(batches: Iterator[pa.RecordBatch], method: Tiling) -> Iterator[pa.Rec
             places = np.frombuffer(pair["places"], np.int64)
             tiles = greedy_tiles(item, np.frombuffer(pair["words"], np.uint64), method.min_match)
             covered = sum(tile.length for tile in tiles)
-            if tiles and covered >= pair["needed"]:
+            if tiles and (covered >= pair["needed"] or _is_excerpt(tiles, method)):
                 spans = [
                     {"item_start": in_item, "doc_start": int(places[in_excerpt]), "length": length}
                     for in_item, in_excerpt, length in tiles
