@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import corpus
 from tests.support import rows_of
-from txnwatch.llm import linking
+from txnwatch.llm import fuzzy_lines, linking
 from txnwatch.llm.fuzzy_lines import FuzzyLines, drop_repeated_lines, line_fingerprints
 
 ALL_BITS = 2**64 - 1
@@ -116,6 +116,32 @@ def test_lines_of_common_words_are_grouped_as_by_plain_edit_similarity(spark, pe
     assert found == {n: line if first[n] == n else "" for n, line in rows}
 
 
+def test_lines_that_share_word_pairs_by_chance_are_no_candidates(spark, monkeypatch):
+    draw, words, candidates = random.Random(0), corpus.prose(0, 60), set()
+    lines = [draw.choices(words, k=40) for _ in range(400)]
+    lines.append(corpus.edited(lines[0], 8, 0))
+
+    def recording(members, *others):
+        candidates.update(rows_of(members.select("node.doc_id")))
+        return linking.verified_groups(members, *others)
+
+    monkeypatch.setattr(fuzzy_lines, "verified_groups", recording)
+    texts = dict(enumerate(map(" ".join, lines)))
+    assert texts_after(spark, texts.items()) == texts | {400: ""}
+    assert candidates == {(0,), (400,)}
+
+
+def test_copies_and_a_sparse_sample_of_common_phrases_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_SAMPLE_WORDS", 500)
+    monkeypatch.setattr(fuzzy_lines, "_COMMON_USES", 2)
+    originals = {count: corpus.prose(count, count) for count in range(5, 40)}
+    rows = [
+        (n, "\n".join(map(" ".join, [words] * 3 + [corpus.edited(words, n // 5, n)] * 2)))
+        for n, words in originals.items()
+    ]
+    assert texts_after(spark, rows) == {n: " ".join(words) for n, words in originals.items()}
+
+
 def test_odd_rows(spark):
     long = corpus.text(3, 70_000)
     before_and_after = [
