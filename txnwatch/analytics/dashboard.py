@@ -12,8 +12,8 @@ from txnwatch.analytics.detectors import BUSY_DAY_TXNS
 from txnwatch.functions.clock import moment
 from txnwatch.functions.figures import flagged_count, money_total, percentage
 from txnwatch.functions.text import CURRENCY_SIGN, loose, money_text, reads_as
-from txnwatch.operators.joins import with_account
-from txnwatch.schema import TRANSACTIONS
+from txnwatch.operators.joins import fits_broadcast, with_account
+from txnwatch.schema import MOMENT, TRANSACTIONS
 from txnwatch.sources.scratch import materialize
 
 ALL_TYPES = "All"
@@ -23,6 +23,9 @@ TREND_DAYS = 90
 CITY_MISMATCH = "🚨 Mismatch"
 CITY_SAME = "✅ Same"
 
+# The search for recent alerts goes back to each of these quantiles of time, and then to the start.
+_SEARCHED_SINCE = (0.999, 0.97)
+
 
 def account_types(accounts: DataFrame) -> DataFrame:
     """Every spelling of an account type, in code point order."""
@@ -122,7 +125,8 @@ def recent_alerts(
     """The alerts on the newest transactions, for display. Here cities must match to the letter."""
     holders = accounts.withColumnRenamed("city", "account_city")
     order = (F.desc("txn_date"), "txn_id", "alert_id")
-    newest = reports.first_with_account(alerts.join(transactions, "txn_id"), holders, limit, *order)
+    alerted = _latest_alerted(transactions, accounts, alerts, limit)
+    newest = reports.first_with_account(alerted, holders, limit, *order)
     same_city = F.col("city") == F.col("account_city")
     return newest.select(
         "alert_id",
@@ -204,6 +208,24 @@ def filtered_datasets(
     return {**tables, "kpi_alerts": alert_card, "split": flag_split(selected)}
 
 
+def _latest_alerted(
+    transactions: DataFrame, accounts: DataFrame, alerts: DataFrame, limit: int | None
+) -> DataFrame:
+    """Alerts with their transactions, back to a time since which `limit` have an account.
+
+    No older transaction can be among the newest, so those need not be shuffled. The sample decides
+    which times are tried, never a result.
+    """
+    if limit is not None and not fits_broadcast(alerts):
+        times = F.percentile_approx("txn_date", _SEARCHED_SINCE).cast("array<string>")
+        for since in transactions.sample(0.01, seed=0).agg(times).first()[0] or ():
+            latest = transactions.where(F.col("txn_date") >= F.lit(since).cast(MOMENT))
+            alerted = materialize(alerts.join(latest, "txn_id"))
+            if alerted.join(accounts, "account_id", "left_semi").count() >= limit:
+                return alerted
+    return alerts.join(transactions, "txn_id")
+
+
 def _flagged_by_type(totals: DataFrame, accounts: DataFrame) -> DataFrame:
     return (
         totals.join(accounts, "account_id")

@@ -19,7 +19,7 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: str, row_id: str, how: str)
     That table is broadcast if it is under the session's size limit. Beyond that, the busy keys are
     cut into slices along `row_id`, so the join is even whatever adaptive execution makes of it.
     """
-    if _fits_broadcast(per_key):
+    if fits_broadcast(per_key):
         return rows.join(F.broadcast(per_key), key, how)
     return Slices(rows, key, [row_id]).lookup(rows, per_key, how).drop(SLICE)
 
@@ -85,6 +85,7 @@ def in_range_of(batch: DataFrame, column: str, margin: int = 0) -> Column:
     return F.col(column).between(low, high)
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer expects `rows` to be under the session's size limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= limit
