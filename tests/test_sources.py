@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -135,6 +136,18 @@ def test_any_text_and_time_survives_an_export(spark, tmp_path, file_format):
     assert_same_rows(rows_of(reloaded), [tuple(row.values()) for row in rows])
 
 
+@pytest.mark.parametrize(("file_format", "start"), [("csv", b"txn_id,"), ("json", b'{"txn_id":')])
+def test_text_exports_are_compressed(spark, tmp_path, file_format, start):
+    rows = [txn(n, n % 9, "2025-01-01", n) for n in range(2_000)]
+    original = read_table(spark, write_source(tmp_path, {TRANSACTIONS: rows}), TRANSACTIONS)
+
+    write_files(original, TRANSACTIONS, file_format, f"{tmp_path}/export")
+
+    (stored,) = (path.read_bytes() for path in (tmp_path / "export").glob("part-*"))
+    text = gzip.decompress(stored)
+    assert text.startswith(start) and 3 * len(stored) < len(text)
+
+
 def test_a_second_export_replaces_the_first(spark, awkward_source, handmade_source, tmp_path):
     exchange.export_and_reload_files(spark, awkward_source, tmp_path)
     assert exchange.export_and_reload_files(spark, handmade_source, tmp_path).count() == 3 * 32

@@ -11,11 +11,15 @@ from txnwatch.schema import Table
 # Spark's default pattern drops the microseconds.
 _TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
+# Plain text takes five to ten times the room of Parquet. The fastest level removes most of that.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 _OPTIONS = {
     # RFC 4180: quotes are doubled, spaces and line breaks are data. A null is an empty field and
     # empty text is a pair of quotes.
     "csv": {
         **_TIMES,
+        **_GZIP,
         "header": True,
         "escape": '"',
         "lineSep": "\n",
@@ -23,13 +27,13 @@ _OPTIONS = {
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     },
-    "json": {**_TIMES, "ignoreNullFields": False},
+    "json": {**_TIMES, **_GZIP, "ignoreNullFields": False},
     "parquet": {},
 }
 
 FILE_FORMATS = tuple(_OPTIONS)
 
-# A CSV file with line breaks in its values is read by one task, so none may grow large.
+# A gzip file is read by one task, so none may grow large.
 _MAX_ROWS_PER_FILE = 2_000_000
 
 
