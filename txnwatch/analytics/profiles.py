@@ -10,6 +10,7 @@ from txnwatch.analytics.rules import DEFAULT_RULES, Rules, home_cities, is_away
 from txnwatch.functions.figures import flagged_count, is_flagged, money_total
 from txnwatch.functions.spread import mean_and_stddev, outlier_threshold
 from txnwatch.functions.text import has_merchant, loose, merchant_key
+from txnwatch.operators.cuts import Cuts
 from txnwatch.operators.joins import referred_to
 from txnwatch.schema import MONEY
 
@@ -80,23 +81,32 @@ def volume_cube(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Volume and exact active accounts by account type, transaction type and month, with subtotals.
 
     `rolled_up` adds 4, 2 and 1 for these three when they are summed over. An account has one type,
-    so distinct accounts add up across types and only the other two are expanded per account.
+    and is counted in only the first of its cells of each subtotal, so distinct accounts add up.
     """
-    month = F.trunc(F.to_date("txn_date"), "month").alias("txn_month")
-    subsets = (["txn_type", "txn_month"], ["txn_type"], ["txn_month"], [])
-    level = (F.grouping("txn_type") * 2 + F.grouping("txn_month")).alias("level")
-    per_account = (
-        transactions.groupBy("account_id", "txn_type", month)
-        .agg(*_volume())
-        .groupingSets([["account_id", *subset] for subset in subsets], "account_id", *subsets[0])
-        .agg(level, *_summed_volume())
-    )
-    cell = ["level", "txn_type", "txn_month"]
-    rolled_up = (F.grouping("account_type") * 4 + F.col("level")).alias("rolled_up")
+    cell = ["account_type", "txn_type", "txn_month"]
+    by_type = Window.partitionBy("account_id").orderBy("txn_type", "txn_month")
+    by_month = Window.partitionBy("account_id", "txn_month").orderBy("txn_type")
+    is_first = F.row_number().over(by_type) == 1
+    # In the order of the two low bits of `rolled_up`.
+    counts_account = {
+        "in_cell": F.lit(True),
+        "in_type": is_first | ~F.lag("txn_type").over(by_type).eqNullSafe(F.col("txn_type")),
+        "in_month": F.row_number().over(by_month) == 1,
+        "in_all": is_first,
+    }
     return (
-        per_account.join(accounts.select("account_id", "account_type"), "account_id")
-        .groupingSets([["account_type", *cell], cell], "account_type", *cell)
-        .agg(rolled_up, *_summed_volume(), F.count("*").alias("active_accounts"))
+        _account_cells(transactions)
+        .withColumns(counts_account)
+        .join(accounts.select("account_id", "account_type"), "account_id")
+        .groupBy(*cell)
+        .agg(*_summed_volume(), *(F.count_if(name).alias(name) for name in counts_account))
+        .cube(*cell)
+        .agg(
+            F.grouping_id().cast("int").alias("rolled_up"),
+            *_summed_volume(),
+            F.array(*map(F.sum, counts_account)).alias("active"),
+        )
+        .withColumn("active_accounts", F.expr("active[rolled_up % 4]"))
         .select(
             "rolled_up",
             "account_type",
@@ -176,6 +186,22 @@ def _alert_record(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
     )
 
 
+def _account_cells(transactions: DataFrame) -> DataFrame:
+    """The volume per account, transaction type and month, in partitions of bounded size.
+
+    Most cells hold a row or two, so summing before the shuffle would fill memory and save little.
+    Only the busy accounts are, which keeps their rows from meeting in one task.
+    """
+    cuts = Cuts(transactions.select("account_id", "txn_date"))
+    is_busy = F.coalesce(cuts.is_cut, F.lit(False))
+    cell = ["account_id", "txn_type", "txn_month"]
+    rows = transactions.withColumn("txn_month", F.trunc(F.to_date("txn_date"), "month"))
+    busy = rows.where(is_busy).groupBy(*cell).agg(*_volume())
+    others = rows.where(~is_busy).select(*cell, F.lit(1), "amount", is_flagged().cast("int"))
+    placed = busy.union(others).repartition(cuts.partitions, "account_id")
+    return placed.groupBy(*cell).agg(*_summed_volume())
+
+
 def _volume() -> list[Column]:
     return [
         F.count("*").alias("txns"),

@@ -6,7 +6,7 @@ import json
 import math
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnwatch.session import shuffle_partitions
@@ -19,6 +19,9 @@ SLICE_ROWS_SETTING = "spark.txnwatch.sliceRows"
 # Bounds the sample, the collected cut points and any table with a row per slice.
 MAX_CUTS = 16_383
 
+# The rows that a task should hold at once, however few shuffle partitions the session has.
+TASK_ROWS = 400_000
+
 # Many slices per partition even out when they are hashed; a key with only a few is left whole.
 _MIN_SLICE_ROWS = 1_000
 _SLICES_PER_PARTITION = 12
@@ -30,12 +33,15 @@ class Cuts:
     """Cut points sampled from `positions`, whose first column is the key and the rest its order.
 
     They follow the data, so they also divide a key whose rows share one day or one instant.
+    `partitions` is a number of partitions that leaves each at most about `TASK_ROWS` of the rows.
     """
 
     def __init__(self, positions: DataFrame):
         self._types = dict(positions.dtypes)
         self._key = positions.columns[0]
-        self._points = _sample_points(positions)
+        spark, row_count = positions.sparkSession, positions.count()
+        self.partitions = max(shuffle_partitions(spark), math.ceil(row_count / TASK_ROWS))
+        self._points = _sample_points(positions, row_count)
         self._slices_by_key: dict[str, list[int]] = {}
         for number, (key, *_) in enumerate(self._points):
             self._slices_by_key.setdefault(key, [number]).append(number + 1)
@@ -99,9 +105,9 @@ class Cuts:
         return parsed.cast(f"array<struct<{as_typed}>>")
 
 
-def _sample_points(positions: DataFrame) -> list[tuple[str, ...]]:
+def _sample_points(positions: DataFrame, row_count: int) -> list[tuple[str, ...]]:
     """Evenly spaced positions, in order and as text, inside the keys that fill several slices."""
-    slice_rows = _slice_rows(positions)
+    slice_rows = _slice_rows(positions.sparkSession, row_count)
     if slice_rows is None:
         return []
     step = min(_SAMPLES_PER_SLICE, slice_rows)
@@ -120,13 +126,14 @@ def _sample_points(positions: DataFrame) -> list[tuple[str, ...]]:
     return [tuple(point) for point in points.collect()]
 
 
-def _slice_rows(rows: DataFrame) -> int | None:
+def _slice_rows(spark: SparkSession, row_count: int) -> int | None:
     """The number of rows to aim for in a slice; None if there are too few to be worth cutting."""
-    spark = rows.sparkSession
-    row_count, most_slices = rows.count(), MAX_CUTS * 9 // 10
+    most_slices = MAX_CUTS * 9 // 10
     if configured := spark.conf.get(SLICE_ROWS_SETTING, None):
         return max(int(configured), math.ceil(row_count / most_slices))
     if row_count < _SLICES_OF_A_BUSY_KEY * _MIN_SLICE_ROWS:
         return None
-    slices = min(shuffle_partitions(spark) * _SLICES_PER_PARTITION, most_slices)
+    # With at least so many slices, a key that is left whole fits in a task.
+    fewest = _SLICES_OF_A_BUSY_KEY * math.ceil(row_count / TASK_ROWS)
+    slices = min(max(shuffle_partitions(spark) * _SLICES_PER_PARTITION, fewest), most_slices)
     return max(math.ceil(row_count / slices), _MIN_SLICE_ROWS)
