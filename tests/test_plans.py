@@ -8,12 +8,15 @@ from datetime import date
 
 import pytest
 
+from tests.support import account, rows_of, txn, write_source
 from txnwatch import presets
 from txnwatch.analytics import detectors
 from txnwatch.cli import commands
 from txnwatch.jobs.setup import setup_bank_database
 from txnwatch.operators.joins import join_aggregate
 from txnwatch.plans import dashboard, reports, worklists
+from txnwatch.schema import ACCOUNTS, TRANSACTIONS
+from txnwatch.sources.database import read_table
 
 COMMANDS = commands()
 CORE_QUERIES = [
@@ -103,6 +106,23 @@ def test_monitoring_writes_the_whole_table_once(spark, handmade_source, writes):
     assert path.endswith("replace=bank_transactions")
 
 
+@pytest.mark.parametrize(("hit", "shuffles"), [({"amount": "1000"}, 1), ({"city": "Agra"}, 2)])
+def test_monitoring_never_joins_the_hits_back(spark, tmp_path, configure, writes, hit, shuffles):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    transactions = [txn(1, 1, "2025-01-01", **hit), txn(2, 1, "2025-02-01", is_flagged=None)]
+    source = write_source(tmp_path, {ACCOUNTS: [account(1)], TRANSACTIONS: transactions})
+
+    COMMANDS["detect_flag_and_alert"](spark, source, source)
+    assert sum("lag(txn_date" in plan for _, plan, _ in writes) == shuffles
+    COMMANDS["detect_flag_and_alert"](spark, source, source)
+
+    (plan,) = (plan for path, plan, _ in writes if path.endswith("replace=bank_transactions"))
+    assert "hashpartitioning(txn_id" not in plan
+    stored = read_table(spark, source, TRANSACTIONS)
+    assert stored.columns == TRANSACTIONS.columns
+    assert dict(rows_of(stored, "txn_id", "is_flagged")) == {1: 1, 2: None}
+
+
 @pytest.mark.parametrize("name", ["risk_propagation", "hops_from_alerted_accounts"])
 def test_graph_passes_move_no_links_and_leave_only_their_result(
     spark, awkward_source, configure, thin_slices, writes, name

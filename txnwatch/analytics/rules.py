@@ -145,14 +145,11 @@ def rule_hits(
     return one_row_per_hit(apply_rules(transactions, accounts, rules), fired_rules(), "txn_id")
 
 
-def with_hits_flagged(judged: DataFrame) -> DataFrame:
-    """The result of `apply_rules` as plain transactions, flagged wherever a rule fired."""
-    flag = F.when(any_rule_fired(), 1).otherwise(F.col("is_flagged")).cast("tinyint")
-    return judged.withColumn("is_flagged", flag).drop(*RULE_COLUMNS.values())
+def flag_after_rules() -> Column:
+    """For the result of `apply_rules`: 1 wherever a rule fired, and elsewhere the flag as it is."""
+    return F.when(any_rule_fired(), 1).otherwise(F.col("is_flagged")).cast("tinyint")
 
 
-def with_flags_on(transactions: DataFrame, hits: DataFrame) -> DataFrame:
-    """`transactions`, flagged wherever `hits` has their `txn_id`."""
-    hit = hits.select("txn_id").distinct().withColumn("hit", F.lit(1).cast("tinyint"))
-    marked = transactions.join(hit, "txn_id", "left")
-    return marked.withColumn("is_flagged", F.coalesce("hit", "is_flagged")).drop("hit")
+def with_hits_flagged(judged: DataFrame) -> DataFrame:
+    """The result of `apply_rules` as plain transactions, flagged wherever a rule fired."""
+    return judged.withColumn("is_flagged", flag_after_rules()).drop(*RULE_COLUMNS.values())
