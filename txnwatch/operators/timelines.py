@@ -170,29 +170,36 @@ def runs(timeline: Timeline, gap: timedelta, min_rows: int, **terms: Column) ->
     slices = Slices(pieces, key, ("started_at", "first_id"))
     long_enough = F.col("row_count") >= min_rows
     may_continue = F.col("_at_end") & slices.cuts.is_cut
-    pieces = (
-        _join_pieces(slices.assign(pieces), slices, gap, sums)
-        .where(long_enough | may_continue)
-        .withColumn(SLICE, F.when(may_continue, -1).otherwise(F.col(SLICE)))
-    )
-    return _join_pieces(pieces, slices, gap, sums).where(long_enough).drop(SLICE, "_at_end")
+    placed = slices.assign(pieces).repartition(slices.cuts.partitions, key, SLICE)
+    pieces = _join_pieces(placed, slices, gap, sums, wanted=long_enough | may_continue)
+    pieces = pieces.withColumn(SLICE, F.when(may_continue, -1).otherwise(F.col(SLICE)))
+    return _join_pieces(pieces, slices, gap, sums, wanted=long_enough).drop(SLICE, "_at_end")
 
 
-def _join_pieces(pieces: DataFrame, slices: Slices, gap: timedelta, sums: list[str]) -> DataFrame:
+def _join_pieces(
+    pieces: DataFrame, slices: Slices, gap: timedelta, sums: list[str], wanted: Column
+) -> DataFrame:
+    """The `wanted` runs of each slice. A lone piece is judged at once, before it takes memory."""
     window = slices.window
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pause = seconds_between(F.lag("ended_at").over(window), "started_at")
-    opens = F.col("_pause").isNull() | (F.col("_pause") >= gap.total_seconds())
+    pauses = {
+        "_before": seconds_between(F.lag("ended_at").over(window), "started_at"),
+        "_after": seconds_between("ended_at", F.lead("started_at").over(window)),
+    }
+    opens, closes = (F.isnull(name) | (F.col(name) >= gap.total_seconds()) for name in pauses)
     return (
-        pieces.withColumns({"_pause": pause, "_next": F.lead("first_id").over(window)})
+        pieces.withColumns(pauses)
+        .withColumn("_at_end", F.isnull("_before") | F.isnull("_after"))
+        .where(~(opens & closes) | wanted)
         .withColumn("_run", F.last(F.when(opens, F.col("first_id")), True).over(so_far))
         .groupBy(slices.key, SLICE, F.col("_run").alias("first_id"))
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             *(F.sum(name).alias(name) for name in sums),
-            F.bool_or(F.col("_pause").isNull() | F.col("_next").isNull()).alias("_at_end"),
+            F.bool_or("_at_end").alias("_at_end"),
         )
+        .where(wanted)
     )
 
 
