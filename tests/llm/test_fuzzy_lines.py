@@ -142,6 +142,22 @@ def test_copies_and_a_sparse_sample_of_common_phrases_change_no_result(spark, mo
     assert texts_after(spark, rows) == {n: " ".join(words) for n, words in originals.items()}
 
 
+def test_far_fewer_rows_are_shuffled_than_there_are_words(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_SAMPLE_WORDS", 5_000)
+    context = spark.sparkContext
+    texts = {n: corpus.text(n, 1_000) for n in range(100)}
+    context.setLocalProperty("spark.jobGroup.id", "unrelated lines")
+    try:
+        assert texts_after(spark, texts.items()) == texts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("unrelated lines"))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    assert 0 < sum(store.lastStageAttempt(n).shuffleWriteRecords() for n in stages) < 30_000
+
+
 def test_odd_rows(spark):
     long = corpus.text(3, 70_000)
     before_and_after = [
@@ -163,6 +179,13 @@ def test_odd_rows(spark):
     corpus.assert_clashing_columns_kept(result)
 
 
+def test_a_near_copy_is_cut_from_a_row_that_comes_twice(spark):
+    words = corpus.prose(0, 40)
+    variant = (2, " ".join(corpus.edited(words, 2, 0)))
+    original = " ".join(words)
+    assert texts_after(spark, [(1, original), variant, variant]) == {1: original, 2: ""}
+
+
 def test_an_empty_table(spark):
     assert texts_after(spark, []) == {}
 
