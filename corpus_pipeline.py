@@ -20,7 +20,8 @@ from txnwatch.llm.packing import pack
 from txnwatch.llm.quality import keep_good
 from txnwatch.llm.queries import checked_pieces, quality_model
 from txnwatch.llm.tables import read_corpus_table, unused_name
-from txnwatch.sources.scratch import Steps, materialize
+from txnwatch.session import overriding
+from txnwatch.sources.scratch import Steps, forgetting_finished_steps, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated lines, drop the documents that this leaves blank, and update `n_chars`."""
     removed = unused_name(docs, "lines_removed")
-    with _without_broadcast_joins(spark):
+    with _in_little_memory(spark):
         shortened = drop_repeated_lines(docs, count_as=removed)
     kept = shortened.where((F.col(removed) == 0) | F.col("text").rlike(r"\S"))
     return kept.withColumn("n_chars", F.length("text")).to(docs.schema.toNullable())
@@ -39,7 +40,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of exact and near copies."""
-    with _without_broadcast_joins(spark):
+    with _in_little_memory(spark):
         return drop_near_duplicates(docs)
 
 
@@ -73,15 +74,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 @contextmanager
-def _without_broadcast_joins(spark: SparkSession) -> Iterator[None]:
-    """Deduplication makes dozens of joins, whose broadcast tables would pile up in one process."""
-    setting = "spark.sql.autoBroadcastJoinThreshold"
-    chosen = spark.conf.get(setting, None)
-    spark.conf.set(setting, "-1")
-    try:
-        yield
-    finally:
-        if chosen is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, chosen)
+def _in_little_memory(spark: SparkSession) -> Iterator[None]:
+    """Deduplication takes dozens of steps, whose plans and broadcasts would pile up in memory."""
+    with overriding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with forgetting_finished_steps():
+            yield

@@ -19,3 +19,17 @@ def test_many_pairs_are_verified_in_bounded_passes_and_none_is_lost(spark, monke
     assert dict(rows_of(groups, "node", "component")) == {n: n % 7 for n in range(30)}
     # The six pairs among 7, 14, 21 and 28 are settled by their links to the leader.
     assert sum(verified) == 30 * 29 // 2 - 6 and max(verified) < 170
+
+
+def test_pairs_get_both_contents_in_few_shuffles(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    nodes = spark.range(9).selectExpr("0 AS bucket", "id node", "0 AS sketch", "-id AS content")
+    shuffles = []
+
+    def confirm(pairs):
+        shuffles.append(pairs._jdf.queryExecution().executedPlan().toString().count("Exchange"))
+        return pairs.where("low_content = -low AND high_content = -high")
+
+    groups = linking.verified_groups(nodes.drop("content"), nodes, lambda *_: F.lit(True), confirm)
+    assert dict(rows_of(groups, "node", "component")) == dict.fromkeys(range(9), 0)
+    assert max(shuffles) <= 8

@@ -10,6 +10,7 @@ import corpus_pipeline
 from tests.llm import corpus
 from tests.llm.test_packing import document_ids
 from tests.support import rows_of
+from txnwatch.sources import scratch
 
 FOOTER = "Subscribe to our newsletter for more"
 ITEM = corpus.prose(900, 30)
@@ -62,6 +63,17 @@ def test_a_leak_is_dropped_after_its_inner_lines_were_cut_as_repeats(spark, tmp_
     assert rows_of(docs, "doc_id") == [(3,)]
 
 
+@pytest.mark.parametrize("name", ["line_dedup", "near_dedup"])
+def test_deduplication_lets_go_of_finished_steps_while_it_runs(spark, folder, monkeypatch, name):
+    collections = []
+    monkeypatch.setattr(scratch, "_collect_garbage", collections.append)
+    dict(corpus_pipeline.STAGES)[name](spark, as_documents(spark, CLEAN.items()), folder)
+    during_stage = len(collections)
+    for _ in range(3):
+        scratch.materialize(spark.range(1))
+    assert len(collections) == during_stage >= 3
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, stage):
     given = [(1, None), (2, ""), (None, CLEAN[4]), (3, CLEAN[3]), (3, CLEAN[3]), (61, JUNK[61])]
