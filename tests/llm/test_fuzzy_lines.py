@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import corpus
 from tests.support import rows_of
-from txnwatch.llm import fuzzy_lines, linking
+from txnwatch.llm import fuzzy_lines, linking, recurrence
 from txnwatch.llm.fuzzy_lines import FuzzyLines, drop_repeated_lines, line_fingerprints
 
 ALL_BITS = 2**64 - 1
@@ -158,6 +158,40 @@ def test_far_fewer_rows_are_shuffled_than_there_are_words(spark, monkeypatch):
     assert 0 < sum(store.lastStageAttempt(n).shuffleWriteRecords() for n in stages) < 30_000
 
 
+def test_a_line_is_cut_into_phrases_once_however_many_copies_it_has(spark, monkeypatch):
+    line, counted = corpus.text(0, 40), []
+
+    def recording(uses, *others):
+        counted.append(uses.count())
+        return recurrence.recurring_keys(uses, *others)
+
+    monkeypatch.setattr(fuzzy_lines, "recurring_keys", recording)
+    settings = spark.conf.getAll
+    assert texts_after(spark, enumerate([line] * 50)) == dict(enumerate([line] + [""] * 49))
+    assert counted == [41]
+    assert spark.conf.getAll == settings
+
+
+def test_lines_that_repeat_different_words_are_seldom_aligned(spark, monkeypatch):
+    lines = [["again"] * 40 + corpus.prose(seed, 3) * 20 for seed in range(30)]
+    lines.append(corpus.edited(lines[0], 15, 0))
+    alike, aligned = fuzzy_lines._alike, []
+
+    def recording(pairs, method):
+        aligned.append(pairs.count())
+        return alike(pairs, method)
+
+    monkeypatch.setattr(fuzzy_lines, "_alike", recording)
+    texts = dict(enumerate(map(" ".join, lines)))
+    assert texts_after(spark, texts.items()) == texts | {30: ""}
+    assert sum(aligned) < 2 * len(lines)
+
+
+def test_a_line_too_long_to_tally_is_linked_to_one_that_is_not(spark):
+    longest = " ".join(["echo"] * (2**15 - 1))
+    assert texts_after(spark, [(1, longest), (2, f"{longest} echo")]) == {1: longest, 2: ""}
+
+
 def test_odd_rows(spark):
     long = corpus.text(3, 70_000)
     before_and_after = [
