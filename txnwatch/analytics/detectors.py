run_reports: share passes over the transactions between reports

Symptom: Each report read the transactions for itself, and the two ranked by amount shuffled the whole table to keep 20 rows.
Evidence: On 5,000,000 transactions the job scanned the table 13 times. Volume and outliers each summed every account, and the outlier and city joins each counted, sampled and shuffled all rows (247 of 479 MB).
Fix: Sum the accounts once for volume and outliers. Read the large amounts once and build both ranked reports from them; a report that they do not fill is built from the whole table, so results are unchanged.
Effect: at 1 GB of input CPU 764 -> 469 s, shuffle 3.19 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 3.30 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 439 -> 386 MB; at 6 GB of input CPU 3235 -> 1724 s, shuffle 29.24 -> 14.66 GB, spill 0.00 -> 0.00 GB, read 27.67 -> 19.82 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 680 -> 437 s, shuffle 3.03 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 3.26 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 439 -> 386 MB.

@@ -37,11 +37,16 @@ def busy_days(transactions: DataFrame, more_than: int = BUSY_DAY_TXNS) -> DataFr
     )
 
 
-def amount_outliers(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Transactions above their account's high-value threshold, with its statistics."""
+def amount_outliers(
+    transactions: DataFrame, rules: Rules = DEFAULT_RULES, totals: DataFrame | None = None
+) -> DataFrame:
+    """Transactions above their account's high-value threshold, with its statistics.
+
+    The statistics come from `totals` if they are given, as in `amount_profiles`.
+    """
     z_score = F.try_divide(F.col("amount") - F.col("account_mean"), "account_stddev")
     # Written down, the profiles are weighed by their real size and not by that of their input.
-    profiles = materialize(amount_profiles(transactions, rules))
+    profiles = materialize(amount_profiles(transactions, rules, totals))
     return (
         with_account(transactions, profiles)
         .where(F.col("amount") > F.col("threshold"))

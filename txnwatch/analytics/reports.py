@@ -6,15 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnwatch.analytics import detectors
-from txnwatch.analytics.rules import DEFAULT_RULES, Rules
+from txnwatch.analytics.rules import DEFAULT_RULES, Rules, amount_stddev
 from txnwatch.functions.figures import money_mean, money_total
 from txnwatch.session import shuffle_partitions
+from txnwatch.sources.scratch import materialize
 
 REPORT_ROWS = 20
 
 # Up to this limit, Spark trims each group to its first rows before the shuffle.
 _EARLY_TRIM_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
+# Amounts count as large from this quantile of the accounts' largest. It never decides a result.
+_LARGE_FROM = 0.95
+
 
 def first_rows(rows: DataFrame, limit: int | None, *order: Column | str) -> DataFrame:
     """The first `limit` rows in `order`. Each task keeps only that many, so nothing is sorted."""
@@ -39,12 +43,13 @@ def first_with_account(
     return first_rows(rows.join(accounts, "account_id"), limit, *order)
 
 
-def account_totals(transactions: DataFrame) -> DataFrame:
-    """Count, amount and flag sum per account: joining this, a busy account is a single row."""
+def account_totals(transactions: DataFrame, *more: Column) -> DataFrame:
+    """Count, amount, flag sum and `more` per account: joining this, a busy account is one row."""
     return transactions.groupBy("account_id").agg(
         F.count("*").alias("txns"),
         F.sum("amount").alias("amount"),
         F.sum("is_flagged").alias("flags"),
+        *more,
     )
 
 
@@ -59,11 +64,14 @@ def daily_sums_by_type(transactions: DataFrame, accounts: DataFrame, **terms: Co
     )
 
 
-def volume_by_account_type(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Activity per account type, busiest first."""
+def volume_by_account_type(
+    transactions: DataFrame, accounts: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
+    """Activity per account type, busiest first; from `account_totals` if they are at hand."""
+    if totals is None:
+        totals = account_totals(transactions)
     return (
-        account_totals(transactions)
-        .join(accounts, "account_id")
+        totals.join(accounts, "account_id")
         .groupBy("account_type")
         .agg(
             F.sum("txns").alias("total_transactions"),
@@ -99,9 +107,10 @@ def amount_outliers(
     accounts: DataFrame,
     rules: Rules = DEFAULT_RULES,
     limit: int | None = REPORT_ROWS,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """The largest high-value transactions, beside their account's mean and threshold."""
-    outliers = detectors.amount_outliers(transactions, rules)
+    outliers = detectors.amount_outliers(transactions, rules, totals)
     return first_with_account(outliers, accounts, limit, F.desc("amount"), "txn_id").select(
         "txn_id",
         "account_id",
@@ -161,12 +170,30 @@ def alert_summary(
 def all_reports(
     transactions: DataFrame, accounts: DataFrame, alerts: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
-    """The six reports by the names they are published under."""
+    """The six reports by the names they are published under.
+
+    Two of them rank by amount. If the large transactions fill one, no smaller transaction can be
+    in it, so the whole table is joined only for a report that they leave short.
+    """
+    largest = F.max("amount").alias("largest")
+    totals = materialize(account_totals(transactions, amount_stddev(), largest))
+    floor = totals.agg(F.percentile_approx("largest", _LARGE_FROM)).first()[0]
+    large = transactions.where(F.col("amount") >= floor)
+    large = materialize(large.select(*detectors.TXN_SUMMARY, "city", "is_flagged"))
+    their_totals = totals.where(F.col("largest") >= floor)
+    outliers = _if_full(amount_outliers(large, accounts, rules, totals=their_totals))
+    away = _if_full(city_mismatches(large, accounts))
     return {
-        "volume": volume_by_account_type(transactions, accounts),
+        "volume": volume_by_account_type(transactions, accounts, totals),
         "high_frequency": high_frequency_accounts(transactions, accounts),
-        "outliers": amount_outliers(transactions, accounts, rules),
+        "outliers": outliers or amount_outliers(transactions, accounts, rules, totals=totals),
         "rapid": rapid_transactions(transactions, rules),
-        "city_mismatch": city_mismatches(transactions, accounts),
+        "city_mismatch": away or city_mismatches(transactions, accounts),
         "alerts": alert_summary(alerts, transactions, accounts),
     }
+
+
+def _if_full(report: DataFrame) -> DataFrame | None:
+    """A ranked report, computed once, unless it has room for more rows."""
+    stored = materialize(report)
+    return stored if stored.count() == REPORT_ROWS else None

@@ -79,16 +79,29 @@ def account_histories(transactions: DataFrame) -> Slices:
     return Slices(transactions, "account_id", ("txn_date", "txn_id"))
 
 
-def amount_profiles(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per account, the statistics of all its amounts and the high-value `threshold`."""
-    mean = (F.sum("amount") / F.count("*")).cast("double")
-    stddev = F.stddev_pop("amount")
-    return transactions.groupBy("account_id").agg(
-        F.count("*").alias("history_txns"),
-        F.sum("amount").alias("history_amount"),
+def amount_stddev() -> Column:
+    return F.stddev_pop("amount").alias("account_stddev")
+
+
+def amount_profiles(
+    transactions: DataFrame, rules: Rules = DEFAULT_RULES, totals: DataFrame | None = None
+) -> DataFrame:
+    """Per account, the statistics of all its amounts and the high-value `threshold`.
+
+    Given `totals`, each account's `txns`, `amount` and `amount_stddev`, no transaction is read.
+    """
+    if totals is None:
+        totals = transactions.groupBy("account_id").agg(
+            F.count("*").alias("txns"), F.sum("amount").alias("amount"), amount_stddev()
+        )
+    mean = (F.col("amount") / F.col("txns")).cast("double")
+    return totals.select(
+        "account_id",
+        F.col("txns").alias("history_txns"),
+        F.col("amount").alias("history_amount"),
         mean.alias("account_mean"),
-        stddev.alias("account_stddev"),
-        outlier_threshold(mean, stddev, rules.sigmas).alias("threshold"),
+        "account_stddev",
+        outlier_threshold(mean, F.col("account_stddev"), rules.sigmas).alias("threshold"),
     )
 
 
