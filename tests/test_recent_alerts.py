@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+import re
+from datetime import date, timedelta
 
 import pytest
 
 from tests.support import alert, at, rows_of, txn
+from txnwatch.jobs.scheduled import scheduled_load_and_publish
 from txnwatch.plans import dashboard
+from txnwatch.sources.store import Store
 
 COUNT = 5_000
+TIMES = [at("2025-01-01") + timedelta(hours=n) for n in range(COUNT)]
 
 
 @pytest.fixture
@@ -36,3 +40,60 @@ def test_old_transactions_are_not_joined(recent, writes):
 @pytest.mark.parametrize("only_oldest", ["alerted", "known"])
 def test_the_search_goes_back_to_the_start_if_it_must(recent, only_oldest):
     assert rows_of(recent(**{only_oldest: 12}), "txn_id") == [(n,) for n in range(11, 1, -1)]
+
+
+@pytest.fixture
+def published(spark, run, configure, tmp_path):
+    """Makes a scheduled run. Returns its recent alerts and its trend, each in the stored order."""
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.maxMetadataStringLength", 2_000)
+
+    def tables(transactions: list[dict], alerted, today: date = TIMES[-1].date()):
+        alerts = [alert(n, n, "Rule", TIMES[0]) for n in alerted]
+        run(scheduled_load_and_publish, transactions, alerts, target=tmp_path / "out", today=today)
+        store = Store(spark, tmp_path / "out")
+        recent, trend = (spark.read.parquet(store.folder(name)) for name in ("recent", "trend"))
+        return [txn_id for (txn_id,) in rows_of(recent, "txn_id")], rows_of(trend, "day", "total")
+
+    return tables
+
+
+def hourly() -> list[dict]:
+    return [txn(n, 1, time) for n, time in enumerate(TIMES)]
+
+
+def test_a_dashboard_searches_only_the_trends_last_days(spark, published, writes, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "sample", lambda *_, **__: pytest.fail("sampled"))
+    recent, trend = published(hourly(), range(COUNT))
+
+    assert recent == list(range(COUNT - 1, COUNT - 11, -1))
+    days = [TIMES[-1].date() - timedelta(n) for n in range(90, -1, -1)]
+    assert trend == list(zip(days, [24] * 90 + [COUNT % 24]))
+    (search,) = (plan for _, plan, _ in writes if "GreaterThanOrEqual(txn_id" in plan)
+    scans = re.findall(r"PushedFilters: \[[^]]*]", search)
+    assert len(scans) > 1 and all("GreaterThanOrEqual(txn_id,4944)" in scan for scan in scans)
+
+
+def test_a_dashboard_does_not_take_ids_for_the_order_in_time(published):
+    backwards = [txn(n, 1, time) for n, time in enumerate(reversed(TIMES))]
+    assert published(backwards, range(COUNT))[0] == list(range(10))
+
+
+@pytest.mark.parametrize("today", [TIMES[-1].date(), date(2030, 1, 1)])
+def test_a_dashboard_finds_alerts_from_before_its_trend(published, today):
+    assert published(hourly(), range(12), today)[0] == list(range(11, 1, -1))
+
+
+def test_a_very_busy_last_day_is_not_joined_whole(published, writes):
+    times = [TIMES[-1] + timedelta(seconds=n) for n in range(COUNT)]
+    recent, _ = published([txn(n, 1, time) for n, time in enumerate(times)], range(COUNT))
+
+    assert recent == list(range(COUNT - 1, COUNT - 11, -1))
+    assert not any(f" >= {TIMES[-1].date()} 00:00:00" in plan for _, plan, _ in writes)
+
+
+def test_a_dashboard_lists_repeats_and_skips_rows_without_an_id_time_or_account(published):
+    *older, third, second, newest = hourly()
+    odd = [{**third, "txn_date": None}, {**second, "account_id": None}, newest, newest]
+    recent, _ = published([*older, *odd, txn(None, 1, "2026-01-01")], range(COUNT))
+    assert recent == [COUNT - 1, COUNT - 1, *range(COUNT - 4, COUNT - 12, -1)]

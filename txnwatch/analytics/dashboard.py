scheduled_load_and_publish: find recent alerts from the trend's pass

Symptom: To list ten recent alerts, every run read all transactions twice more and shuffled all alerts.
Evidence: Three runs on 5,000,000 transactions scanned the table 21 times. In each, one scan only sampled a start time and another filtered on it, and that time filter skipped no Parquet file.
Fix: The unfiltered trend's pass also keeps each day's lowest id. The search starts with the last days and bounds transactions and alerts by that id, so older files are skipped; if it finds too few, it goes on as before. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1511 -> 1326 s, shuffle 2.48 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 10.63 -> 6.97 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 388 -> 388 MB; at 6 GB of input CPU 4656 -> 4815 s, shuffle 20.33 -> 19.13 GB, spill 0.00 -> 0.00 GB, read 64.24 -> 42.28 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 923 -> 923 MB; with hot keys, at 1 GB of input CPU 1265 -> 1322 s, shuffle 2.27 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 10.51 -> 6.89 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 355 -> 355 MB.

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date, timedelta
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from txnwatch.analytics import reports
@@ -78,10 +80,18 @@ def flagged_by_account_type(transactions: DataFrame, accounts: DataFrame) -> Dat
 
 
 def daily_trend(
-    transactions: DataFrame, today: date | None = None, days: int = TREND_DAYS
+    transactions: DataFrame,
+    today: date | None = None,
+    days: int = TREND_DAYS,
+    by_day: DataFrame | None = None,
 ) -> DataFrame:
-    """All and flagged transactions per day, from `days` before `today` on; post-dated ones too."""
-    return _recent_totals(transactions, today, days).orderBy("day")
+    """All and flagged transactions per day, from `days` before `today` on; post-dated ones too.
+
+    If those days' totals are at hand as `by_day`, no transaction is read.
+    """
+    if by_day is None:
+        by_day = _recent_totals(transactions, today, days)
+    return by_day.select("day", "total", "flagged").orderBy("day")
 
 
 def daily_trend_of_type(
@@ -90,10 +100,11 @@ def daily_trend_of_type(
     account_type: str,
     today: date | None = None,
     days: int = TREND_DAYS,
+    by_day: DataFrame | None = None,
 ) -> DataFrame:
     """`daily_trend` for a choice of the filter. An account joins as one row per recent day."""
     if account_type == ALL_TYPES:
-        return daily_trend(transactions, today, days)
+        return daily_trend(transactions, today, days, by_day)
     return (
         _recent_totals(transactions, today, days, "account_id")
         .join(of_type(accounts, account_type), "account_id", "left_semi")
@@ -120,12 +131,19 @@ def alerts_by_rule(alerts: DataFrame) -> DataFrame:
 
 
 def recent_alerts(
-    transactions: DataFrame, accounts: DataFrame, alerts: DataFrame, limit: int | None = 10
+    transactions: DataFrame,
+    accounts: DataFrame,
+    alerts: DataFrame,
+    limit: int | None = 10,
+    by_day: DataFrame | None = None,
 ) -> DataFrame:
-    """The alerts on the newest transactions, for display. Here cities must match to the letter."""
+    """The alerts on the newest transactions, for display. Here cities must match to the letter.
+
+    `by_day`, the `total` and `lowest_id` of each `day` since some date, shows where to look first.
+    """
     holders = accounts.withColumnRenamed("city", "account_city")
     order = (F.desc("txn_date"), "txn_id", "alert_id")
-    alerted = _latest_alerted(transactions, accounts, alerts, limit)
+    alerted = _latest_alerted(transactions, accounts, alerts, limit, by_day)
     newest = reports.first_with_account(alerted, holders, limit, *order)
     same_city = F.col("city") == F.col("account_city")
     return newest.select(
@@ -176,14 +194,18 @@ def datasets(
     today: date | None = None,
 ) -> dict[str, DataFrame]:
     """The dashboard's tables by name. The filter reaches only the key figures and the trend."""
-    totals = materialize(reports.account_totals(transactions))
+    totals, by_day = materialize(reports.account_totals(transactions)), None
+    if account_type == ALL_TYPES:
+        by_day = _recent_totals(transactions, today, TREND_DAYS, lowest_id=F.min("txn_id"))
+        # With just a row per day, one task sorts it without a shuffle.
+        by_day = materialize(by_day).coalesce(1)
     return {
         "types": account_types(accounts),
         "kpi": key_figures(totals, accounts, alerts, account_type),
-        "trend": daily_trend_of_type(transactions, accounts, account_type, today),
+        "trend": daily_trend_of_type(transactions, accounts, account_type, today, by_day=by_day),
         "by_type": _flagged_by_type(totals, accounts),
         "by_rule": alerts_by_rule(alerts),
-        "recent": recent_alerts(transactions, accounts, alerts),
+        "recent": recent_alerts(transactions, accounts, alerts, by_day=by_day),
         "high_frequency": high_frequency_detail(transactions, accounts),
     }
 
@@ -209,23 +231,47 @@ def filtered_datasets(
 
 
 def _latest_alerted(
-    transactions: DataFrame, accounts: DataFrame, alerts: DataFrame, limit: int | None
+    transactions: DataFrame,
+    accounts: DataFrame,
+    alerts: DataFrame,
+    limit: int | None,
+    by_day: DataFrame | None,
 ) -> DataFrame:
     """Alerts with their transactions, back to a time since which `limit` have an account.
 
-    No older transaction can be among the newest, so those need not be shuffled. The sample decides
-    which times are tried, never a result.
+    No older transaction can be among the newest, so those need not be shuffled. Which times are
+    tried never decides a result.
     """
     if limit is not None and not fits_broadcast(alerts):
-        times = F.percentile_approx("txn_date", _SEARCHED_SINCE).cast("array<string>")
-        for since in transactions.sample(0.01, seed=0).agg(times).first()[0] or ():
-            latest = transactions.where(F.col("txn_date") >= F.lit(since).cast(MOMENT))
+        for latest in _newest_parts(transactions, by_day):
             alerted = materialize(alerts.join(latest, "txn_id"))
             if alerted.join(accounts, "account_id", "left_semi").count() >= limit:
                 return alerted
     return alerts.join(transactions, "txn_id")
 
 
+def _newest_parts(transactions: DataFrame, by_day: DataFrame | None) -> Iterator[DataFrame]:
+    """The transactions of the last days and, only if more are needed, those since sampled times."""
+
+    def since(time: str) -> DataFrame:
+        return transactions.where(F.col("txn_date") >= F.lit(time).cast(MOMENT))
+
+    if by_day is not None and (days := _last_days(by_day)):
+        # Scans skip Parquet files by id but not by a zoneless time, and the alerts have the id too.
+        lowest_id = min((day.lowest_id for day in days if day.lowest_id is not None), default=None)
+        yield since(days[-1].day).where(F.col("txn_id") >= lowest_id)
+    times = F.percentile_approx("txn_date", _SEARCHED_SINCE).cast("array<string>")
+    yield from map(since, transactions.sample(0.01, seed=0).agg(times).first()[0] or ())
+
+
+def _last_days(by_day: DataFrame) -> list[Row]:
+    """The days that fit whole in the widest search, newest first; none if the last is too busy."""
+    days = by_day.orderBy(F.desc("day")).withColumn("day", F.col("day").cast("string")).collect()
+    totals = [day.total for day in days]
+    most = (1 - min(_SEARCHED_SINCE)) * sum(totals)
+    return [day for day, so_far in zip(days, accumulate(totals)) if so_far <= most]
+
+
 def _flagged_by_type(totals: DataFrame, accounts: DataFrame) -> DataFrame:
     return (
         totals.join(accounts, "account_id")
@@ -235,13 +281,16 @@ def _flagged_by_type(totals: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def _recent_totals(transactions: DataFrame, today: date | None, days: int, *keys: str) -> DataFrame:
+def _recent_totals(
+    transactions: DataFrame, today: date | None, days: int, *keys: str, **more: Column
+) -> DataFrame:
     first_day = (today or date.today()) - timedelta(days)
     recent = transactions.where(F.col("txn_date") >= moment(first_day))
     if TRANSACTIONS.partition in transactions.columns:
         recent = recent.where(F.col(TRANSACTIONS.partition) >= F.to_date(moment(first_day)))
     by_day = recent.groupBy(F.to_date("txn_date").alias("day"), *keys)
-    return by_day.agg(F.count("*").alias("total"), F.sum("is_flagged").alias("flagged"))
+    figures = {"total": F.count("*"), "flagged": F.sum("is_flagged"), **more}
+    return by_day.agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
 def _summed() -> list[Column]:
