@@ -148,6 +148,35 @@ def test_text_exports_are_compressed(spark, tmp_path, file_format, start):
     assert text.startswith(start) and 3 * len(stored) < len(text)
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_odd_times_and_repeated_rows_are_read_back_without_a_pattern(spark, tmp_path, file_format):
+    times = ["-0001-12-31 23:59:59.999999", "0000-01-01", "1969-12-31 23:59:59.00001", None]
+    times += ["9999-12-31 23:59:59.999999", "+10000-01-01", "+294247-01-10 04:00:54.775807"]
+    rows = [txn(txn_id, 1, None, merchant=time) for time in times for txn_id in (1, 1, None)]
+    original = read_table(spark, write_source(tmp_path, {TRANSACTIONS: rows}), TRANSACTIONS)
+    original = original.withColumn("txn_date", original.merchant.cast("timestamp_ntz"))
+
+    write_files(original, TRANSACTIONS, file_format, f"{tmp_path}/export")
+
+    reloaded = read_files(spark, TRANSACTIONS, file_format, f"{tmp_path}/export")
+    assert reloaded.count() == len(rows) and original.exceptAll(reloaded).isEmpty()
+    options = reloaded._jdf.queryExecution().analyzed().relation().options()
+    assert not options.contains("timestampNTZFormat")
+
+
+@pytest.mark.parametrize("time", ["soon", "2025-02-30T10:00:00", "2025-01-01T10:00:00+05:30"])
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_a_time_that_is_no_wall_clock_time_is_an_error(spark, tmp_path, file_format, time):
+    # Made-up files with a deliberately unusable time.
+    texts = {
+        "csv": f"{','.join(TRANSACTIONS.columns)}\n1,1,{time},1,ATM,,Pune,0\n",
+        "json": f'{{"txn_id": 1, "txn_date": "{time}"}}\n',
+    }
+    (tmp_path / "part").write_text(texts[file_format])
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING|FAILED_READ_FILE"):
+        read_files(spark, TRANSACTIONS, file_format, str(tmp_path)).collect()
+
+
 def test_a_second_export_replaces_the_first(spark, awkward_source, handmade_source, tmp_path):
     exchange.export_and_reload_files(spark, awkward_source, tmp_path)
     assert exchange.export_and_reload_files(spark, handmade_source, tmp_path).count() == 3 * 32

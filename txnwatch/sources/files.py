@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnwatch.schema import Table
 
-# Spark's default pattern drops the microseconds.
+# Spark's default pattern drops the microseconds on writing. Reading needs no pattern: the built-in
+# parser for ISO times keeps them, and is faster.
 _TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 # Plain text takes five to ten times the room of Parquet. The fastest level removes most of that.
@@ -18,7 +19,6 @@ _OPTIONS = {
     # RFC 4180: quotes are doubled, spaces and line breaks are data. A null is an empty field and
     # empty text is a pair of quotes.
     "csv": {
-        **_TIMES,
         **_GZIP,
         "header": True,
         "escape": '"',
@@ -27,7 +27,7 @@ _OPTIONS = {
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     },
-    "json": {**_TIMES, **_GZIP, "ignoreNullFields": False},
+    "json": {**_GZIP, "ignoreNullFields": False},
     "parquet": {},
 }
 
@@ -40,7 +40,7 @@ _MAX_ROWS_PER_FILE = 2_000_000
 def write_files(rows: DataFrame, table: Table, file_format: str, path: str) -> None:
     """Write the table's declared columns to a new folder."""
     writer = table.conform(rows).select(*table.columns).write.options(**_OPTIONS[file_format])
-    writer.save(path, format=file_format, maxRecordsPerFile=_MAX_ROWS_PER_FILE)
+    writer.save(path, format=file_format, maxRecordsPerFile=_MAX_ROWS_PER_FILE, **_TIMES)
 
 
 def read_files(spark: SparkSession, table: Table, file_format: str, path: str) -> DataFrame:
